@@ -24,6 +24,11 @@ def share_within(measure: str, *group: str) -> Column:
     return F.try_divide(measure, F.sum(measure).over(Window.partitionBy(*group)))
 
 
+def pooled_median(log_ratio: Column) -> Column:
+    """The median of a logarithm over any number of rows. At three decimals it is a histogram of bounded size."""
+    return F.median(F.rint(log_ratio * 1000)) / 1000
+
+
 def distinct_sketch(value: Column) -> Column:
     """A mergeable HyperLogLog sketch of the non-null values. They are hashed first, or empty text would not count."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)

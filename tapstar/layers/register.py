@@ -6,6 +6,7 @@ An object that later snapshots drop stays, since past validations still point to
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,10 +56,13 @@ class RegisterTable:
         """The columns of :meth:`candidates` that decide which row wins, in order."""
         return [name for name in {**self.ranks, **self.columns} if name != "id"]
 
+    @cached_property
+    def _expressions(self) -> list[Column]:
+        return [source.expression().alias(name) for name, source in {**self.columns, **self.ranks}.items()]
+
     def candidates(self, raw: DataFrame, *carried: Column | str) -> DataFrame:
         """Every raw row cleaned, with the columns that rank it and any ``carried`` along."""
-        sources = {**self.columns, **self.ranks}
-        return raw.select(*(source.expression().alias(name) for name, source in sources.items()), *carried)
+        return raw.select(*self._expressions, *carried)
 
     def winners(self, candidates: DataFrame, within: Sequence[str] = (), **also: Column) -> DataFrame:
         """The winning candidate of each id, or of each id ``within`` the given columns."""

@@ -7,6 +7,7 @@ again, add an alias here and rebuild; the raw tables need no reload.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,43 +57,48 @@ class Dataset:
             return ("jour", *identity, *self.key.columns, "categorie_titre", "nb_vald")
         return (*identity, *self.key.columns, "cat_jour", "trnc_horr_60", *PERCENT.columns)
 
-    def clean_columns(self, raw_columns: Collection[str]) -> list[Column]:
+    def clean_columns(self, raw_columns: Collection[str]) -> tuple[Column, ...]:
         """The clean table's columns, as expressions over a raw table that has ``raw_columns``.
 
         Aliases that the table lacks are skipped. A table with no alias at all for its key or its
         percent raises :class:`~tapstar.functions.aliases.MissingAliasError`.
         """
-        key = self.key.within(raw_columns)
-        identity = [
-            F.col("code_stif_trns").alias("transporteur_id"),
-            F.col("code_stif_res").alias("reseau_id"),
-            F.trim(f"code_stif_{self.place}").alias(f"{self.place}_code_stif"),
-            F.trim(f"libelle_{self.place}").alias(f"{self.place}_libelle"),
-            key.value().alias(key.name),
-        ]
-        if self.network == RAIL:
-            identity.append(key.meaning().alias("id_jointure_type"))
-        origin = [F.lit(self.network).alias("mode_reseau"), F.col(SOURCE_FILE), F.col(PERIOD)]
-        if self.is_daily:
-            return [
-                parse_day(F.col("jour")).alias("jour"),
-                *identity,
-                fare_category("categorie_titre").alias("categorie_titre"),
-                validation_count(F.col("nb_vald")).alias("nb_validations"),
-                is_masked(F.col("nb_vald")).alias("is_truncated"),
-                *origin,
-            ]
-        return [
-            *identity,
-            upper_label("cat_jour").alias("cat_jour"),
-            F.trim("trnc_horr_60").alias("tranche_horaire"),
-            PERCENT.within(raw_columns).value().alias(PERCENT.name),
-            *origin,
-        ]
+        return _clean_columns(self, tuple(raw_columns))
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The typed rows of a raw table or stream. Nothing is dropped; unreadable values become null."""
-        return raw.select(self.clean_columns(raw.columns))
+        return raw.select(*self.clean_columns(raw.columns))
+
+
+@cache
+def _clean_columns(dataset: Dataset, raw_columns: tuple[str, ...]) -> tuple[Column, ...]:
+    key, place = dataset.key.within(raw_columns), dataset.place
+    identity = [
+        F.col("code_stif_trns").alias("transporteur_id"),
+        F.col("code_stif_res").alias("reseau_id"),
+        F.trim(f"code_stif_{place}").alias(f"{place}_code_stif"),
+        F.trim(f"libelle_{place}").alias(f"{place}_libelle"),
+        key.value().alias(key.name),
+    ]
+    if dataset.network == RAIL:
+        identity.append(key.meaning().alias("id_jointure_type"))
+    origin = [F.lit(dataset.network).alias("mode_reseau"), F.col(SOURCE_FILE), F.col(PERIOD)]
+    if dataset.is_daily:
+        return (
+            parse_day(F.col("jour")).alias("jour"),
+            *identity,
+            fare_category("categorie_titre").alias("categorie_titre"),
+            validation_count(F.col("nb_vald")).alias("nb_validations"),
+            is_masked(F.col("nb_vald")).alias("is_truncated"),
+            *origin,
+        )
+    return (
+        *identity,
+        upper_label("cat_jour").alias("cat_jour"),
+        F.trim("trnc_horr_60").alias("tranche_horaire"),
+        PERCENT.within(raw_columns).value().alias(PERCENT.name),
+        *origin,
+    )
 
 
 RAIL_DAILY = Dataset(

@@ -1 +1,105 @@
-def infer(t): return t
+"""Day categories read from the traffic, half-year by half-year, for when no list of holidays exists.
+
+Network totals will not do, because the stops and lines that report change from day to day. So the
+logarithm of each point's daily total is split, by median polish, into a level of the point and an
+effect of the day. A day that is about as quiet as a Sunday is a holiday; a spell of somewhat quieter
+working days is a school vacation. A general strike looks like a holiday, and is filed as one.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapstar.functions.dates import SATURDAY, SUNDAY, half_year, is_weekend
+from tapstar.functions.measures import pooled_median
+from tapstar.indicators.points import POINT
+from tapstar.layers.dimensions import day_category
+
+_SWEEPS = 4
+# A point tells about a half-year's days only if it reported on this many of them.
+_MIN_DAYS = 5
+# Most days of a kind are in term, so this quantile of them is an ordinary one.
+_ORDINARY = 0.7
+# A holiday has gone this far along the way from its ordinary weekday to a Sunday.
+_WORKDAY_HOLIDAY = 0.65
+_SATURDAY_HOLIDAY = 0.75
+# Vacations are judged over a day and this many on each side, and lie at least this far below term.
+_SPELL_DAYS = 4
+_MIN_VACATION_DROP = 0.05
+# Whatever Sundays are like, a holiday lies at least this far below its ordinary weekday.
+_MIN_HOLIDAY_DROP = 0.2
+
+
+def infer(totals: DataFrame) -> DataFrame:
+    """One row per reported day, with its ``traffic_index`` (1 is a term working day) and ``cat_jour``.
+
+    A day on which no regular point reported has no index, and is categorised by its weekday and the
+    days around it.
+    """
+    half = Window.partitionBy("half_year")
+    weekday, index = F.dayofweek("jour"), F.col("index")
+    is_workday, is_saturday = ~is_weekend("jour"), weekday == SATURDAY
+
+    def quantile(value: Column, among: Column, fraction: float) -> Column:
+        return F.percentile(F.when(among, value), fraction).over(half)
+
+    ordinary = F.when(is_saturday, quantile(index, is_saturday, _ORDINARY)).otherwise(0.0)
+    to_sunday = ordinary - quantile(index, weekday == SUNDAY, 0.5)
+    holiday_drop = to_sunday * F.when(is_saturday, _SATURDAY_HOLIDAY).otherwise(_WORKDAY_HOLIDAY)
+    is_holiday = (weekday != SUNDAY) & (ordinary - index > F.greatest(holiday_drop, F.lit(_MIN_HOLIDAY_DROP)))
+
+    # Vacations start on a Saturday, which therefore goes with the week that follows it.
+    plain_workday, in_order = F.when(is_workday & ~F.col("is_holiday"), index), half.orderBy(F.unix_date("jour"))
+    around = F.collect_list(plain_workday).over(in_order.rangeBetween(-_SPELL_DAYS, _SPELL_DAYS))
+    ahead = F.collect_list(plain_workday).over(in_order.rangeBetween(0, 6))
+    spell = F.col("spell")
+    between_term_and_vacation = (quantile(spell, is_workday, 0.1) + quantile(spell, is_workday, _ORDINARY)) / 2
+    is_vacation = spell < F.least(between_term_and_vacation, F.lit(-_MIN_VACATION_DROP))
+
+    return (
+        day_effects(totals)
+        .withColumn("index", F.col("effect") - quantile(F.col("effect"), is_workday, _ORDINARY))
+        .withColumn("is_holiday", is_holiday.eqNullSafe(True))
+        .withColumn("spell", _middle(F.when(is_weekend("jour"), ahead).otherwise(around)))
+        .withColumn("is_vacation", is_vacation.eqNullSafe(True))
+        .select(
+            "jour",
+            "half_year",
+            "n_points",
+            F.exp(index).alias("traffic_index"),
+            "is_holiday",
+            "is_vacation",
+            day_category(F.col("jour"), F.col("is_holiday"), F.col("is_vacation")).alias("cat_jour"),
+        )
+    )
+
+
+def day_effects(totals: DataFrame) -> DataFrame:
+    """Each day's ``effect`` on the logarithm of traffic, and the ``n_points`` that it rests on.
+
+    The points' days are shuffled once, and every sweep reads that shuffle again. Only the effects go
+    back and forth, and they are one short row per calendar day.
+    """
+    series_key = (*POINT, "half_year")
+    series = Window.partitionBy(*series_key)
+    days = totals.select(*POINT, "jour", half_year("jour").alias("half_year"), F.log("total_validations").alias("y"))
+    days = days.repartition(*series_key)
+
+    def sweep(rows: DataFrame, deseasonalised: Column) -> DataFrame:
+        level = F.when(F.count("y").over(series) >= _MIN_DAYS, F.median(deseasonalised).over(series))
+        return (
+            rows.withColumn("residual", F.col("y") - level)
+            .groupBy("jour", "half_year")
+            .agg(pooled_median(F.col("residual")).alias("effect"), F.count("residual").alias("n_points"))
+        )
+
+    effects = sweep(days, F.when(~is_weekend("jour"), F.col("y")))
+    for _ in range(_SWEEPS - 1):
+        with_effect = days.join(F.broadcast(effects.select("jour", "effect")), "jour", "left")
+        effects = sweep(with_effect, F.col("y") - F.col("effect"))
+    return effects
+
+
+def _middle(values: Column) -> Column:
+    """The median of a short array; null if it is empty."""
+    ordered, last = F.sort_array(values), F.size(values) - 1
+    return (F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))) / 2

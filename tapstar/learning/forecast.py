@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.functions.dates import quarter
+from tapstar.functions.measures import pooled_median
 from tapstar.layers.dimensions import with_day_category
 from tapstar.session import checkpoint
 from tapstar.vocabulary import FIRST_DAY, LINE, TERM_WORKDAY
@@ -99,7 +100,7 @@ def _category_effects(history: DataFrame, traffic: Column) -> dict[str, float]:
         .agg(F.median(traffic).alias("typical"))
         .withColumn("contrast", F.col("typical") - workday.over(Window.partitionBy(_LINE, "quarter")))
     )
-    return dict(contrasts.groupBy("cat_jour").agg(_pooled_median(F.col("contrast"))).collect())
+    return dict(contrasts.groupBy("cat_jour").agg(pooled_median(F.col("contrast"))).dropna().collect())
 
 
 def _yearly_growth(history: DataFrame, adjusted: Column) -> float:
@@ -107,9 +108,4 @@ def _yearly_growth(history: DataFrame, adjusted: Column) -> float:
     by_year = Window.partitionBy(_LINE).orderBy("year")
     slope = (F.col("typical") - F.lag("typical").over(by_year)) / (F.col("year") - F.lag("year").over(by_year))
     years = history.groupBy(_LINE, F.year("jour").alias("year")).agg(F.median(adjusted).alias("typical"))
-    return years.select(slope.alias("slope")).agg(_pooled_median(F.col("slope"))).first()[0]
-
-
-def _pooled_median(log_ratio: Column) -> Column:
-    """A median over all lines; 0 without data. At three decimals it is a histogram of bounded size."""
-    return F.coalesce(F.median(F.round(log_ratio, 3)), F.lit(0.0))
+    return years.select(slope.alias("slope")).agg(pooled_median(F.col("slope"))).first()[0] or 0.0

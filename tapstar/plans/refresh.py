@@ -69,6 +69,16 @@ def rebuild_ridership(warehouse: Warehouse) -> None:
     rebuild.publish_facts(warehouse, PublishedModel(warehouse, stored_up_to=SILVER))
 
 
+def restore_catalog(warehouse: Warehouse) -> None:
+    """Name every table and view of a fully loaded warehouse in a catalog that does not know them."""
+    ingest.publish_raw_register(warehouse)
+    RawRidership(warehouse).publish()
+    for layer in (SILVER, GOLD):
+        for table in warehouse.tables(layer):
+            warehouse.attach(layer, table)
+    rebuild.publish_views(warehouse)
+
+
 def full_load(warehouse: Warehouse, landing_root: str, run_date: date | None = None) -> DataFrame:
     """Build the whole product from a landing zone: the register first, since the views need its dimensions."""
     refresh_register(warehouse, landing_root, run_date)

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw text columns compress to a few bytes per row, so a small file is already a lot of work.
     "spark.sql.files.openCostInBytes": "256k",
+    # A table has a folder per period; listing a few hundred is quicker without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Keep sketches of all months and fares in a hash map instead of sorting their input rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The cleaning rules generate the same code in many jobs.

@@ -6,6 +6,7 @@ gets a status instead of stopping the others.
 """
 
 from dataclasses import dataclass, replace
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,12 +100,10 @@ class Landing:
         Blocks are shuffled once, by period and block number. That gathers a period's small files,
         so that they are stored together, and spreads a large file over many tasks.
         """
-        dated = self._named(self.files).where(F.col("period_label").isNotNull())
+        dated = self._named(self.files).dropna(subset="period_label")
         blocks = self._accepted(read_blocks(dated, self.block_size))
-        lines = F.array_remove(F.split("text", "\r?\n"), "")
-        records = F.coalesce("records", F.transform(lines, lambda line: split_fields(line, F.col("delimiter"))))
         spread = blocks.hint("rebalance", "dataset", "period_label", "block")
-        return named_fields(spread.withColumn("fields", F.explode(records)))
+        return named_fields(spread.withColumn("fields", _records_of_block()))
 
     def _by_name(self, names: DataFrame, how: str) -> "Landing":
         kept = self._named(self.files).join(names.select("dataset", "file_name"), ["dataset", "file_name"], how)
@@ -114,75 +113,96 @@ class Landing:
         return read_headers(self._named(self.files))
 
     def _named(self, files: DataFrame) -> DataFrame:
-        """Add what the path tells. Files that hold no ridership get a null ``format``."""
-        path, name, kind = F.col("file_path"), F.col("file_name"), F.col("format")
-        is_text = path.rlike(rf"^{TEXT_FOLDER}/[^/]*\.(?i:csv|txt)\z")
-        is_parquet = path.rlike(rf"^{PARQUET_FOLDER}/[^/]*\.(?i:parquet)\z")
-        default_year = F.when(kind == PARQUET, F.lit(self.default_year))
-        return files.withColumns(
-            {"file_name": F.substring_index(path, "/", -1), "format": F.when(is_text, TEXT).when(is_parquet, PARQUET)}
-        ).withColumns(
-            {
-                "dataset": F.when(kind.isNotNull(), dataset_of(name)),
-                "network_guessed": F.when(kind.isNotNull(), names_no_network(name)),
-                "period_label": F.when(kind.isNotNull(), period_of(name, default_year)),
-            }
-        )
+        return reduce(lambda rows, columns: rows.withColumns(columns), _name_rules(self.default_year), files)
 
     def _judged(self, headers: DataFrame) -> DataFrame:
-        """Add what path and header tell together."""
-        first_line, columns = F.col("first_line"), F.col("columns")
-        text_columns = F.when(first_line != "", split_fields(first_line, F.col("delimiter")))
-        lower_case = F.transform(F.coalesce("parquet_columns", text_columns), lambda name: F.lower(F.trim(name)))
-        status = (
-            F.when(F.col("format").isNull(), IGNORED)
-            .when(F.col("period_label").isNull(), NO_PERIOD)
-            .when(F.array_distinct(columns) == columns, ACCEPTED)
-            .otherwise(UNREADABLE)
-        )
-        return (
-            self._named(headers)
-            .withColumn("delimiter", delimiter_of(first_line))
-            .withColumn("columns", lower_case)
-            .withColumn("status", status)
-        )
+        return reduce(lambda rows, columns: rows.withColumns(columns), _header_rules(), self._named(headers))
 
     def _accepted(self, headers: DataFrame) -> DataFrame:
-        """Keep accepted files and look up their columns' positions, once per header and not per row."""
-        known = F.lit(list(FILE_COLUMNS))
-        return (
-            self._judged(headers)
-            .where(F.col("status") == ACCEPTED)
-            .withColumns(
-                {"positions": F.transform(known, _position), "unknown_columns": F.array_except("columns", known)}
-            )
-        )
+        return self._judged(headers).where(F.col("status") == ACCEPTED).withColumns(_column_layout())
 
 
 def named_fields(records: DataFrame) -> DataFrame:
-    """Put each record's ``fields`` under their column names. In text files an empty field is null."""
+    """Put the ``fields`` of each record of an accepted file under their column names."""
+    return records.select(*_row_columns())
+
+
+def extra_as_text(rows: DataFrame) -> DataFrame:
+    """Show :data:`EXTRA` as ``extra_columns``: ``name=value`` pairs sorted by name, joined by ``|``."""
+    pairs = F.transform(F.sort_array(F.map_entries(EXTRA)), lambda entry: F.concat_ws("=", entry.key, entry.value))
+    text = F.when(F.size(EXTRA) > 0, F.array_join(pairs, "|"))
+    return rows.withColumn(EXTRA, text).withColumnRenamed(EXTRA, "extra_columns")
+
+
+# The expressions below are cached: building one takes hundreds of calls from Python to the JVM.
+
+
+@cache
+def _name_rules(default_year: int | None) -> tuple[dict[str, Column], ...]:
+    """What a path tells, step by step. Files that hold no ridership get a null ``format``."""
+    path, name, kind = F.col("file_path"), F.col("file_name"), F.col("format")
+    is_text = path.rlike(rf"^{TEXT_FOLDER}/[^/]*\.(?i:csv|txt)\z")
+    is_parquet = path.rlike(rf"^{PARQUET_FOLDER}/[^/]*\.(?i:parquet)\z")
+    period = period_of(name, F.when(kind == PARQUET, F.lit(default_year)))
+    return (
+        {"file_name": F.substring_index(path, "/", -1), "format": F.when(is_text, TEXT).when(is_parquet, PARQUET)},
+        {
+            "dataset": F.when(kind.isNotNull(), dataset_of(name)),
+            "network_guessed": F.when(kind.isNotNull(), names_no_network(name)),
+            "period_label": F.when(kind.isNotNull(), period),
+        },
+    )
+
+
+@cache
+def _header_rules() -> tuple[dict[str, Column], ...]:
+    """What a header tells, step by step. Without a header, or with a name twice, a file is unreadable."""
+    first_line, columns = F.col("first_line"), F.col("columns")
+    text_columns = F.when(first_line != "", split_fields(first_line, F.col("delimiter")))
+    status = (
+        F.when(F.col("format").isNull(), IGNORED)
+        .when(F.col("period_label").isNull(), NO_PERIOD)
+        .when(F.array_distinct(columns) == columns, ACCEPTED)
+        .otherwise(UNREADABLE)
+    )
+    return (
+        {"delimiter": delimiter_of(first_line)},
+        {"columns": F.transform(F.coalesce("parquet_columns", text_columns), lambda name: F.lower(F.trim(name)))},
+        {"status": status},
+    )
+
+
+@cache
+def _column_layout() -> dict[str, Column]:
+    """Where a file has the known columns, and which others it has: looked up per header, not per row."""
+    known = F.lit(list(FILE_COLUMNS))
+    return {"positions": F.transform(known, _position), "unknown_columns": F.array_except("columns", known)}
+
+
+@cache
+def _records_of_block() -> Column:
+    lines = F.array_remove(F.split("text", "\r?\n"), "")
+    return F.explode(F.coalesce("records", F.transform(lines, lambda line: split_fields(line, F.col("delimiter")))))
+
+
+@cache
+def _row_columns() -> tuple[Column, ...]:
+    fields, positions, unknown = F.col("fields"), F.col("positions"), F.col("unknown_columns")
+    keeps_empty_text = F.col("format") == PARQUET
 
     def field(position: Column) -> Column:
-        value = F.get("fields", position)
-        return F.when((F.col("format") == PARQUET) | (value != ""), value)
+        value = F.get(fields, position)
+        return F.when(keeps_empty_text | (value != ""), value)
 
-    unknown = F.col("unknown_columns")
     extra = F.map_from_arrays(unknown, F.transform(unknown, lambda name: field(_position(name))))
-    return records.select(
-        "dataset",
-        *(field(F.col("positions")[index]).alias(name) for index, name in enumerate(FILE_COLUMNS)),
+    return (
+        F.col("dataset"),
+        *(field(positions[index]).alias(name) for index, name in enumerate(FILE_COLUMNS)),
         F.when(F.size(unknown) > 0, F.map_filter(extra, lambda _, value: value.isNotNull())).alias(EXTRA),
         F.col("file_name").alias(SOURCE_FILE),
         F.col("period_label").alias(PERIOD),
     )
 
 
-def extra_as_text(rows: DataFrame) -> DataFrame:
-    """Show :data:`EXTRA` as ``extra_columns``: ``name=value`` pairs sorted by name, joined by ``|``."""
-    pairs = F.transform(F.sort_array(F.map_entries(EXTRA)), lambda entry: F.concat_ws("=", entry.key, entry.value))
-    text = F.when(F.size(EXTRA) > 0, F.array_join(pairs, "|"))
-    return rows.withColumn(EXTRA, text).withColumnRenamed(EXTRA, "extra_columns")
-
-
 def _position(name: Column) -> Column:
     return F.array_position("columns", name).cast("int") - 1

@@ -85,6 +85,10 @@ class Warehouse:
         """Whether the last :meth:`replace` of a table ran to its end."""
         return folders.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
 
+    def tables(self, layer: str) -> list[str]:
+        """The names of a layer's finished tables."""
+        return [marker.split("/")[-2] for marker in folders.matching(self.spark, f"{self.root}/{layer}", "*/_SUCCESS")]
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A stored table."""
         path = self._required(layer, table)

@@ -16,6 +16,7 @@ from tapstar.operators.grouping import aggregate_complete
 from tapstar.plans.ingest import ingest_ridership
 from tapstar.plans.upserts import upsert_current
 from tapstar.sources.landing import Landing
+from tapstar.sources.landing_folder import LandingFolder, arrivals
 from tapstar.sources.sinks import AppendedTable, VersionedTable
 from tapstar.sources.warehouse import Warehouse
 from tapstar.vocabulary import INGESTED_AT, PERIOD
@@ -42,6 +43,15 @@ def ingest_files(landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
     return landing.files.writeStream.foreachBatch(ingest)
 
 
+def watch_folder(landing_root: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Load a landing folder's new files whenever some arrive. The stream itself reads only their names."""
+
+    def ingest(_arrivals: DataFrame, _batch: int) -> None:
+        ingest_ridership(warehouse, LandingFolder.at(warehouse.spark, landing_root))
+
+    return arrivals(warehouse.spark, landing_root).writeStream.foreachBatch(ingest)
+
+
 def monthly_totals(daily: DataFrame, stored: VersionedTable) -> DataStreamWriter:
     """Keep the monthly indicator of a streamed daily fact. Its state is one row per month and network."""
 

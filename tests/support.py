@@ -2,17 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapstar.operators.frames import constant_table
+from tapstar.sources import folders
+from tapstar.sources.warehouse import Warehouse
 
 
 def data_folder(size: str) -> str:
@@ -32,6 +36,20 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
     return constant_table(spark, full, schema)
 
 
+def write_files(root: Path, files: Mapping[str, bytes]) -> str:
+    """Put files on disk under ``root``, and return it."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def stored_files(warehouse: Warehouse) -> dict[str, int]:
+    """A warehouse's data files with the times at which they were written."""
+    files = Path(warehouse.root.removeprefix("file:")).rglob("part-*.parquet")
+    return {str(path): path.stat().st_mtime_ns for path in files}
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows of a result in a canonical order, with instants in UTC."""
     if isinstance(result, DataFrame):
@@ -86,6 +104,20 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def interrupted_at(table_path: str):
+    """Expect the block to die after it has written a table's files, just before it marks them complete."""
+    touch = folders.touch
+
+    def failing_touch(spark: SparkSession, path: str) -> None:
+        if table_path in path:
+            raise RuntimeError("interrupted by the test")
+        touch(spark, path)
+
+    with mock.patch.object(folders, "touch", failing_touch), pytest.raises(Exception, match="interrupted by the test"):
+        yield
+
+
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
