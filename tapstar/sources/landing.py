@@ -1,4 +1,4 @@
-"""Landed ridership files: what each one is, whether it can be loaded, and its rows as text.
+"""Landed ridership files: choosing among them, judging them, and reading their rows as text.
 
 Encoding, delimiter, header and column types differ from file to file. Each is worked out per file
 inside one Spark job, so the number of jobs does not grow with the number of files, and a bad file
@@ -6,54 +6,54 @@ gets a status instead of stopping the others.
 """
 
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstar.functions.delimited import delimiter_of, split_fields
-from tapstar.functions.file_names import dataset_of, names_no_network, period_of
-from tapstar.sources.unpack import BLOCK_SIZE, PARQUET, TEXT, read_blocks, read_headers
-from tapstar.vocabulary import PERIOD, SOURCE_FILE
+from tapstar.functions.delimited import split_fields
+from tapstar.operators.frames import union_all
+from tapstar.sources.large_files import LargeFiles
+from tapstar.sources.manifest import ACCEPTED, DEFAULT_PARQUET_YEAR, MANIFEST_COLUMNS, describe_paths, judge_headers
+from tapstar.sources.records import Layout
+from tapstar.sources.unpack import BLOCK_SIZE, read_blocks, read_headers
 
-# Folders of the landing zone: text files up to 2024, Parquet files since.
-RIDERSHIP_FOLDER = "frequentation"
-TEXT_FOLDER = "frequentation/historique"
-PARQUET_FOLDER = "frequentation/recent"
-# The year of a Parquet file whose name gives only the quarter.
-DEFAULT_PARQUET_YEAR = 2025
+FILES_SCHEMA = "file_path string, deposited_at timestamp, content binary"
 
-ACCEPTED = "ACCEPTED"
-IGNORED = "IGNORED"
-NO_PERIOD = "NO_PERIOD"
-UNREADABLE = "UNREADABLE"
 
-FILES_SCHEMA = "file_path string, deposited_at timestamp, content binary"
+@dataclass(frozen=True)
+class Delivery:
+    """Opened files: the judged ``blocks`` of those read whole, and any ``large`` ones read in splits.
+
+    Inside a ``with`` statement the blocks are kept, so that the manifest and the rows of all four
+    data sets come from one and the same reading of the landed bytes.
+    """
+
+    blocks: DataFrame
+    large: LargeFiles | None = None
 
-# The columns known to occur in ridership files. Any other column is kept, by name, in EXTRA.
-# Stored rows have this layout, so a column that is learnt about later stays in EXTRA.
-FILE_COLUMNS = (
-    "jour",
-    "code_stif_trns",
-    "code_stif_res",
-    "code_stif_arret",
-    "libelle_arret",
-    "id_refa_lda",
-    "lda",
-    "id_zdc",
-    "ida",
-    "code_stif_ligne",
-    "libelle_ligne",
-    "id_groupoflines",
-    "id_groupofligne",
-    "categorie_titre",
-    "nb_vald",
-    "cat_jour",
-    "trnc_horr_60",
-    "pourc_validations",
-    "pourcentage_validations",
-)
-EXTRA = "_extra"
+    def __enter__(self) -> Self:
+        self.blocks.persist()
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        self.blocks.unpersist()
+
+    def manifest(self) -> DataFrame:
+        """One row per file with its data set, period, encoding, delimiter, status and column names."""
+        headers = [self.blocks.where(F.col("block") == 0), *([self.large.headers] if self.large else [])]
+        return union_all(part.select(*MANIFEST_COLUMNS) for part in headers)
+
+    def rows(self, layout: Layout, dataset: str | None = None) -> DataFrame:
+        """The rows of the accepted files, or of those of one ``dataset``.
+
+        Blocks are shuffled once, by period and block number. That gathers a period's small files,
+        so that they are stored together, and spreads a large file or period over many tasks.
+        """
+        is_wanted = F.col("dataset") == dataset if dataset else F.lit(True)
+        blocks = self.blocks.where(is_wanted).hint("rebalance", "dataset", "period_label", "block")
+        parts = [_records(layout.locate(blocks)), *(self.large.records(layout, is_wanted) if self.large else [])]
+        return union_all(map(layout.select, parts))
 
 
 @dataclass(frozen=True)
@@ -64,145 +64,49 @@ class Landing:
     default_year: int | None = DEFAULT_PARQUET_YEAR
     block_size: int = BLOCK_SIZE
 
-    def with_files(self, files: DataFrame) -> "Landing":
+    def with_files(self, files: DataFrame) -> Self:
         """Other files, such as one micro-batch of a stream, read in the same way."""
         return replace(self, files=files)
 
-    def where(self, condition: Column) -> "Landing":
+    def where(self, condition: Column) -> Self:
         """The files that meet a condition on their path or time of deposit."""
         return self.with_files(self.files.where(condition))
 
-    def without(self, names: DataFrame) -> "Landing":
+    def without(self, names: DataFrame) -> Self:
         """The files whose ``dataset`` and ``file_name`` are not in ``names``."""
         return self._by_name(names, "anti")
 
-    def among(self, names: DataFrame) -> "Landing":
+    def among(self, names: DataFrame) -> Self:
         """The files whose ``dataset`` and ``file_name`` are in ``names``."""
         return self._by_name(names, "semi")
 
     def manifest(self) -> DataFrame:
-        """One row per file with its data set, period, encoding, delimiter, status and column names."""
-        return self._judged(self._headers()).select(
-            "file_path",
-            "file_name",
-            "dataset",
-            "network_guessed",
-            "period_label",
-            "encoding",
-            "delimiter",
-            "status",
-            "columns",
-        )
-
-    def rows(self) -> DataFrame:
-        """The rows of all accepted files: ``dataset``, :data:`FILE_COLUMNS`, :data:`EXTRA`, lineage.
-
-        Blocks are shuffled once, by period and block number. That gathers a period's small files,
-        so that they are stored together, and spreads a large file over many tasks.
-        """
-        dated = self._named(self.files).dropna(subset="period_label")
-        blocks = self._accepted(read_blocks(dated, self.block_size))
-        spread = blocks.hint("rebalance", "dataset", "period_label", "block")
-        return named_fields(spread.withColumn("fields", _records_of_block()))
-
-    def _by_name(self, names: DataFrame, how: str) -> "Landing":
-        kept = self._named(self.files).join(names.select("dataset", "file_name"), ["dataset", "file_name"], how)
-        return self.with_files(kept.select(self.files.columns))
+        """The :meth:`Delivery.manifest` alone, for which no row needs to be unpacked."""
+        return Delivery(judge_headers(read_headers(self._contents())), self._large_files()).manifest()
 
-    def _headers(self) -> DataFrame:
-        return read_headers(self._named(self.files))
+    def open(self) -> Delivery:
+        """The files, ready for their manifest and their rows to be read."""
+        return Delivery(judge_headers(read_blocks(self._contents(), self.block_size)), self._large_files())
 
-    def _named(self, files: DataFrame) -> DataFrame:
-        return reduce(lambda rows, columns: rows.withColumns(columns), _name_rules(self.default_year), files)
+    def _described(self) -> DataFrame:
+        return describe_paths(self.files, self.default_year)
 
-    def _judged(self, headers: DataFrame) -> DataFrame:
-        return reduce(lambda rows, columns: rows.withColumns(columns), _header_rules(), self._named(headers))
-
-    def _accepted(self, headers: DataFrame) -> DataFrame:
-        return self._judged(headers).where(F.col("status") == ACCEPTED).withColumns(_column_layout())
-
-
-def named_fields(records: DataFrame) -> DataFrame:
-    """Put the ``fields`` of each record of an accepted file under their column names."""
-    return records.select(*_row_columns())
-
-
-def extra_as_text(rows: DataFrame) -> DataFrame:
-    """Show :data:`EXTRA` as ``extra_columns``: ``name=value`` pairs sorted by name, joined by ``|``."""
-    pairs = F.transform(F.sort_array(F.map_entries(EXTRA)), lambda entry: F.concat_ws("=", entry.key, entry.value))
-    text = F.when(F.size(EXTRA) > 0, F.array_join(pairs, "|"))
-    return rows.withColumn(EXTRA, text).withColumnRenamed(EXTRA, "extra_columns")
-
-
-# The expressions below are cached: building one takes hundreds of calls from Python to the JVM.
-
-
-@cache
-def _name_rules(default_year: int | None) -> tuple[dict[str, Column], ...]:
-    """What a path tells, step by step. Files that hold no ridership get a null ``format``."""
-    path, name, kind = F.col("file_path"), F.col("file_name"), F.col("format")
-    is_text = path.rlike(rf"^{TEXT_FOLDER}/[^/]*\.(?i:csv|txt)\z")
-    is_parquet = path.rlike(rf"^{PARQUET_FOLDER}/[^/]*\.(?i:parquet)\z")
-    period = period_of(name, F.when(kind == PARQUET, F.lit(default_year)))
-    return (
-        {"file_name": F.substring_index(path, "/", -1), "format": F.when(is_text, TEXT).when(is_parquet, PARQUET)},
-        {
-            "dataset": F.when(kind.isNotNull(), dataset_of(name)),
-            "network_guessed": F.when(kind.isNotNull(), names_no_network(name)),
-            "period_label": F.when(kind.isNotNull(), period),
-        },
-    )
-
-
-@cache
-def _header_rules() -> tuple[dict[str, Column], ...]:
-    """What a header tells, step by step. Without a header, or with a name twice, a file is unreadable."""
-    first_line, columns = F.col("first_line"), F.col("columns")
-    text_columns = F.when(first_line != "", split_fields(first_line, F.col("delimiter")))
-    status = (
-        F.when(F.col("format").isNull(), IGNORED)
-        .when(F.col("period_label").isNull(), NO_PERIOD)
-        .when(F.array_distinct(columns) == columns, ACCEPTED)
-        .otherwise(UNREADABLE)
-    )
-    return (
-        {"delimiter": delimiter_of(first_line)},
-        {"columns": F.transform(F.coalesce("parquet_columns", text_columns), lambda name: F.lower(F.trim(name)))},
-        {"status": status},
-    )
-
-
-@cache
-def _column_layout() -> dict[str, Column]:
-    """Where a file has the known columns, and which others it has: looked up per header, not per row."""
-    known = F.lit(list(FILE_COLUMNS))
-    return {"positions": F.transform(known, _position), "unknown_columns": F.array_except("columns", known)}
-
-
-@cache
-def _records_of_block() -> Column:
-    lines = F.array_remove(F.split("text", "\r?\n"), "")
-    return F.explode(F.coalesce("records", F.transform(lines, lambda line: split_fields(line, F.col("delimiter")))))
-
-
-@cache
-def _row_columns() -> tuple[Column, ...]:
-    fields, positions, unknown = F.col("fields"), F.col("positions"), F.col("unknown_columns")
-    keeps_empty_text = F.col("format") == PARQUET
+    def _by_name(self, names: DataFrame, how: str) -> Self:
+        kept = self._described().join(names.select("dataset", "file_name"), ["dataset", "file_name"], how)
+        return self.with_files(kept.select(self.files.columns))
 
-    def field(position: Column) -> Column:
-        value = F.get(fields, position)
-        return F.when(keeps_empty_text | (value != ""), value)
+    def _contents(self) -> DataFrame:
+        """The described files that are read whole, with their ``content``."""
+        return describe_paths(self.files.select("file_path", "content"), self.default_year)
 
-    extra = F.map_from_arrays(unknown, F.transform(unknown, lambda name: field(_position(name))))
-    return (
-        F.col("dataset"),
-        *(field(positions[index]).alias(name) for index, name in enumerate(FILE_COLUMNS)),
-        F.when(F.size(unknown) > 0, F.map_filter(extra, lambda _, value: value.isNotNull())).alias(EXTRA),
-        F.col("file_name").alias(SOURCE_FILE),
-        F.col("period_label").alias(PERIOD),
-    )
+    def _large_files(self) -> LargeFiles | None:
+        return None
 
 
-def _position(name: Column) -> Column:
-    return F.array_position("columns", name).cast("int") - 1
+def _records(blocks: DataFrame) -> DataFrame:
+    """The ``fields`` of each non-empty line or Parquet row in the blocks of accepted files."""
+    lines = F.array_remove(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    # A block has lines or records, never both, so zipping them gives one row for each.
+    entries = F.arrays_zip(lines.alias("line"), F.col("records").alias("record"))
+    exploded = blocks.select("*", F.inline(F.when(F.col("status") == ACCEPTED, entries)))
+    return exploded.withColumn("fields", F.coalesce("record", split_fields(F.col("line"), F.col("delimiter"))))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstar.sources.inputs import read_table
-from tapstar.sources.landing import PARQUET_FOLDER, TEXT_FOLDER, Landing, extra_as_text
+from tapstar.sources.landing import FILES_SCHEMA, Landing
+from tapstar.sources.manifest import PARQUET_FOLDER, TEXT_FOLDER
+from tapstar.sources.records import CommonLayout
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +25,8 @@ def scan_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, folder: str) -> Landing:
-    return Landing(read_table(spark, folder, "landing_files"))
+    return Landing(read_table(spark, folder, "landing_files", FILES_SCHEMA))
 
 
 def _scan(spark: SparkSession, folder: str, landing_folder: str) -> DataFrame:
-    return extra_as_text(_landing(spark, folder).where(F.col("file_path").startswith(landing_folder)).rows())
+    return _landing(spark, folder).where(F.col("file_path").startswith(landing_folder)).open().rows(CommonLayout())

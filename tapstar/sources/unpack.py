@@ -11,6 +11,7 @@ import math
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +19,36 @@ import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tapstar.sources.manifest import PARQUET, TEXT
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TEXT = "TEXT"
-PARQUET = "PARQUET"
-
 # Characters of text in a block, and about as many for Parquet at this many characters per value.
 BLOCK_SIZE = 4 << 20
 _CHARACTERS_PER_VALUE = 16
 
-_BLOCKS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "encoding": pa.string(),
-        "first_line": pa.string(),
-        "parquet_columns": pa.list_(pa.string()),
-        "block": pa.int32(),
-        "text": pa.string(),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
+_BLOCK_SCHEMA = (
+    "encoding string, first_line string, parquet_columns array<string>, "
+    "block int, text string, records array<array<string>>"
 )
+_EMPTY_BLOCK = {"size": 0, "text": "", "records": []}
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """One row per file: ``encoding`` and ``first_line`` of text, or ``parquet_columns`` unless broken."""
-    return _unpack(files, None).drop("block", "text", "records")
+    """Like :func:`read_blocks`, with a single empty block for each file."""
+    return _unpack(files, None)
 
 
 def read_blocks(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Numbered blocks of whole lines (``text``) or rows (``records``), each with its file's header."""
+    """Replace each file's ``content`` by blocks of whole lines (``text``) or rows (``records``), numbered from 0.
+
+    Every block carries its file's header: ``encoding`` and ``first_line`` of text, or else
+    ``parquet_columns`` unless the file is broken. A file without rows has one empty block.
+    """
     return _unpack(files, block_size)
 
 
@@ -64,40 +63,47 @@ def double_text(value: float) -> str:
 
 
 def _unpack(files: DataFrame, block_size: int | None) -> DataFrame:
-    content = F.when(F.col("format").isNotNull(), F.col("content")).alias("content")
-    task = partial(_unpack_batches, block_size=block_size)
-    return files.select("file_path", "format", content).mapInArrow(task, from_arrow_schema(_BLOCKS))
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+    task = partial(_unpack_batches, schema=to_arrow_schema(schema), block_size=block_size)
+    return files.withColumn("content", F.when(F.col("format").isNotNull(), F.col("content"))).mapInArrow(task, schema)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch], block_size: int | None) -> Iterator[pa.RecordBatch]:
-    pending, pending_size = [], 0
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, block_size: int | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, kind, content in zip(*batch.columns, strict=True):
-            opener = {TEXT: _open_text, PARQUET: _open_parquet}.get(kind.as_py())
-            header, blocks = opener(content.as_buffer(), block_size) if opener else ({}, [])
-            for number, (size, block) in enumerate(blocks if block_size else [(0, {})]):
-                pending.append({"file_path": path.as_py(), "block": number, **header, **block})
-                pending_size += size
+        pending, pending_size = [], 0
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            for block in _blocks(file, content.as_buffer(), block_size):
+                pending.append(block)
+                pending_size += block["size"]
                 if pending_size >= BLOCK_SIZE:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
+                    yield pa.RecordBatch.from_pylist(pending, schema)
                     pending, pending_size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-        pending, pending_size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _blocks(file: dict, content: pa.Buffer | None, block_size: int | None) -> Iterator[dict]:
+    opener = {TEXT: _open_text, PARQUET: _open_parquet}.get(file["format"])
+    header, bodies = opener(content, block_size) if opener else ({}, iter([]))
+    wanted = chain([next(bodies, {})], bodies) if block_size else [{}]
+    for number, body in enumerate(wanted):
+        yield {**file, **header, **_EMPTY_BLOCK, **body, "block": number}
 
 
-def _open_text(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterator]:
+def _open_text(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterator[dict]]:
     wide = content[:2].to_pybytes() in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
     reader = io.TextIOWrapper(pa.BufferReader(content), "utf-16" if wide else "utf-8-sig", "replace", newline="\n")
     first_line = reader.readline().removesuffix("\r\n").removesuffix("\n")
 
-    def blocks():
+    def bodies() -> Iterator[dict]:
         while text := reader.read(block_size) + reader.readline():
-            yield len(text), {"text": text}
+            yield {"size": len(text), "text": text}
 
-    return {"encoding": "UTF-16" if wide else "UTF-8", "first_line": first_line}, blocks()
+    return {"encoding": "UTF-16" if wide else "UTF-8", "first_line": first_line}, bodies()
 
 
-def _open_parquet(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterator]:
+def _open_parquet(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterator[dict]]:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
         # Decode every page first: a file that is damaged anywhere must give no row at all.
@@ -106,13 +112,13 @@ def _open_parquet(content: pa.Buffer, block_size: int | None) -> tuple[dict, Ite
     except (pa.ArrowException, OSError, ValueError):
         return {}, iter([])
 
-    def blocks():
-        rows = block_size // (_CHARACTERS_PER_VALUE * max(len(names), 1)) + 1
+    def bodies() -> Iterator[dict]:
+        rows = block_size // (_CHARACTERS_PER_VALUE * len(names)) + 1
         for batch in file.iter_batches(rows, use_threads=False):
             records = _as_records([_as_text(column) for column in batch.columns])
-            yield records.nbytes, {"records": pa.ListArray.from_arrays([0, len(records)], records)[0]}
+            yield {"size": records.nbytes, "records": pa.ListArray.from_arrays([0, len(records)], records)[0]}
 
-    return {"parquet_columns": names}, blocks()
+    return ({"parquet_columns": names}, bodies()) if names else ({}, iter([]))
 
 
 def _as_records(columns: list[pa.Array]) -> pa.ListArray:
