@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tapstar.catalogue import named_queries
 from tapstar.plans import ingest, refresh
 from tapstar.session import build_session
-from tapstar.sources.landing import ACCEPTED
 from tapstar.sources.landing_folder import LandingFolder
+from tapstar.sources.manifest import ACCEPTED
 from tapstar.sources.warehouse import Warehouse
 from tapstar.streaming import jobs
 

@@ -18,8 +18,3 @@ def fare_category(text: Column | str) -> Column:
     for spelling, documented in FARE_SYNONYMS.items():
         category = F.when(label == spelling, documented).otherwise(category)
     return category
-
-
-def quoted(name: str) -> str:
-    """A column name as an identifier, so that dots, spaces and backticks in it mean nothing."""
-    return "`" + name.replace("`", "``") + "`"

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from tapstar.functions.dates import utc_day
 from tapstar.layers import dimensions, facts
-from tapstar.layers.raw_ridership import RawRidership
+from tapstar.layers.raw_ridership import RawRidership, RawTable
 from tapstar.layers.register import INTERCHANGE_ZONES, LINES, REFERENCE_STOPS, RegisterTable
 from tapstar.layers.ridership import RAIL_DAILY, RAIL_HOURLY, SURFACE_DAILY, SURFACE_HOURLY, Dataset
 from tapstar.session import concurrently
 from tapstar.sources import folders
 from tapstar.sources.inputs import read_table
-from tapstar.sources.landing import Landing
-from tapstar.sources.sinks import AppendedTable
+from tapstar.sources.landing import FILES_SCHEMA, Landing
 from tapstar.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
 Table = Dataset | RegisterTable
@@ -61,7 +60,7 @@ class Model:
 
     def landing(self) -> Landing:
         """The ridership files in the input table ``landing_files``."""
-        return Landing(self._input("landing_files"))
+        return Landing(read_table(self.spark, self.folder, "landing_files", FILES_SCHEMA))
 
     def manifest(self) -> DataFrame:
         """The landed ridership files, with their status and column names."""
@@ -112,7 +111,7 @@ class PublishedModel(Model):
         self._stored_layers = LAYERS[: LAYERS.index(stored_up_to) + 1]
 
     @cached_property
-    def _ridership(self) -> dict[Dataset, DataFrame]:
+    def _ridership(self) -> dict[Dataset, RawTable]:
         return RawRidership(self.warehouse).tables()
 
     def _table(self, layer: str, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
@@ -121,8 +120,8 @@ class PublishedModel(Model):
 
     def raw(self, table: Table) -> DataFrame:
         if isinstance(table, Dataset):
-            return self._ridership[table]
-        return AppendedTable(self.spark, self.warehouse.path(BRONZE, table.raw_table)).read()
+            return self._ridership[table].read()
+        return self.warehouse.appended(BRONZE, table.raw_table).read()
 
     def manifest(self) -> DataFrame:
         return RawRidership(self.warehouse).ledger().dropna(subset="file_path")

@@ -1,28 +1,29 @@
 """The four raw ridership tables: every delivered row as text, under the union of its files' columns.
 
-A load writes its rows once, partitioned by data set and period, and then lists its files in the
-ledger. Only loads that the ledger lists are ever read, so a file is loaded whole or not at all, and
-a later run learns what is loaded from the ledger without scanning any rows. Stored rows are never
-changed: a new column simply reads as null in earlier ones.
+A load appends to each table, partitioned by period, and then lists its files in the ledger. Only
+loads that the ledger lists are ever read, so a file is loaded whole or not at all, and a later run
+learns what is loaded from the ledger without scanning any rows. Stored rows are never changed: a new
+column simply reads as null in earlier ones.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from tapstar.functions.labels import quoted
+from tapstar.functions.sql_text import literal, quoted
 from tapstar.layers.ridership import DATASETS, Dataset
 from tapstar.operators.frames import union_all
+from tapstar.session import concurrently
 from tapstar.sources import folders
-from tapstar.sources.landing import ACCEPTED, EXTRA, FILE_COLUMNS
-from tapstar.sources.sinks import BATCH, AppendedTable
-from tapstar.sources.warehouse import BRONZE, Warehouse, sql_text
-from tapstar.vocabulary import INGESTED_AT, LINEAGE, PERIOD, SOURCE_FILE
+from tapstar.sources.manifest import ACCEPTED
+from tapstar.sources.records import column_name
+from tapstar.sources.sinks import AppendedTable
+from tapstar.sources.warehouse import BRONZE, Warehouse
+from tapstar.vocabulary import BATCH, INGESTED_AT, LINEAGE, PERIOD, SOURCE_FILE
 
-ROWS_TABLE = "ridership_rows"
 LEDGER_TABLE = "ridership_files"
 
 # The load that stands for tables taken over from elsewhere.
@@ -30,23 +31,11 @@ ADOPTION = 0
 # Status of a ledger entry that names no file: its load holds the whole period, and replaces it.
 REWRITTEN = "REWRITTEN"
 
-_ROWS_SCHEMA = (
-    "".join(f"{name} string, " for name in FILE_COLUMNS)
-    + f"{EXTRA} map<string, string>, {SOURCE_FILE} string, {INGESTED_AT} timestamp, "
-    + f"{BATCH} int, dataset string, {PERIOD} string"
-)
 _LEDGER_SCHEMA = (
     "load int, file_path string, file_name string, dataset string, period_label string, status string, "
     f"columns array<string>, n_rows bigint, adopted_from string, {BATCH} int"
 )
-
-
-class _Selection(NamedTuple):
-    """The part of a raw table that lies in the warehouse (no ``location``) or in an adopted table."""
-
-    location: str | None
-    columns: list[str]
-    condition: str
+_FILE = ["dataset", "period_label", "file_name"]
 
 
 class RawRidership:
@@ -55,8 +44,7 @@ class RawRidership:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._rows = AppendedTable(self.spark, warehouse.path(BRONZE, ROWS_TABLE))
-        self._ledger = AppendedTable(self.spark, warehouse.path(BRONZE, LEDGER_TABLE))
+        self._ledger = warehouse.appended(BRONZE, LEDGER_TABLE)
 
     def ledger(self, load: int | None = None) -> DataFrame:
         """The files that one load, or any, took or rejected, with their ``status`` and ``n_rows``."""
@@ -74,25 +62,25 @@ class RawRidership:
         if loads:
             raise ValueError(f"{self.warehouse.root} already holds ridership; adopt tables before the first load.")
 
-        def entries(dataset: Dataset, location: str) -> DataFrame:
-            table = self.spark.read.parquet(location)
-            return _rows_per_file(table.withColumn("dataset", F.lit(dataset.name))).withColumns(
+        def entries(dataset: Dataset) -> DataFrame:
+            table = self.spark.read.parquet(locations[dataset])
+            return _rows_per_file(dataset, table).withColumns(
                 {
                     "status": F.lit(ACCEPTED),
                     "columns": F.lit([name for name in table.columns if name not in LINEAGE]),
-                    "adopted_from": F.lit(folders.qualified(self.spark, location)),
+                    "adopted_from": F.lit(folders.qualified(self.spark, locations[dataset])),
                 }
             )
 
-        self._record(ADOPTION, union_all(entries(*item) for item in locations.items()))
+        self._record(ADOPTION, union_all(concurrently(self.spark, entries, locations)))
 
-    def append(self, manifest: DataFrame, rows: DataFrame) -> int:
+    def append(self, manifest: DataFrame, rows: Mapping[Dataset, DataFrame]) -> int:
         """Store the ``rows`` of the files in ``manifest`` as one load, and return its number."""
         load = self._ledger.next_batch()
-        self._record(load, _with_counts(manifest, self._store(load, rows)))
+        self._record(load, manifest.join(self._store(load, rows), _FILE, "left"))
         return load
 
-    def rewrite(self, periods: DataFrame, manifest: DataFrame, rows: DataFrame) -> int:
+    def rewrite(self, periods: DataFrame, manifest: DataFrame, rows: Mapping[Dataset, DataFrame]) -> int:
         """Like :meth:`append`, but ``rows`` become the whole content of some (dataset, period_label)."""
         load = self._ledger.next_batch()
         stored = self._store(load, rows)
@@ -101,48 +89,13 @@ class RawRidership:
             .groupBy("dataset", "period_label")
             .agg(F.sum("n_rows").alias("n_rows"), F.lit(REWRITTEN).alias("status"))
         )
-        self._record(load, union_all([_with_counts(manifest, stored), carried_over]))
+        self._record(load, union_all([manifest.join(stored, _FILE, "left"), carried_over]))
         return load
 
-    def tables(self) -> dict[Dataset, DataFrame]:
+    def tables(self) -> dict[Dataset, "RawTable"]:
         """The four tables as they are now; later loads do not show in them."""
-        parts = self._parts()
-        paths = [f"{self._rows.folder(load)}/dataset={name}/{PERIOD}={period}" for load, name, period in _live(parts)]
-        stored = self._rows.read_folders(paths, _ROWS_SCHEMA)
-
-        def read(selection: _Selection) -> DataFrame:
-            source = self.spark.read.parquet(selection.location) if selection.location else stored
-            return source.where(selection.condition).selectExpr(*selection.columns)
-
-        return {dataset: union_all(map(read, _selections(dataset, parts))) for dataset in DATASETS}
-
-    def publish(self) -> None:
-        """Name the four tables, as they are now, and the ledger in the catalog."""
-        parts, loads = self._parts(), [(load,) for load in self._ledger.batches()]
-        self.warehouse.attach_partitions(BRONZE, LEDGER_TABLE, StructType.fromDDL(_LEDGER_SCHEMA), [BATCH], loads)
-        stored = self.warehouse.attach_partitions(
-            BRONZE, ROWS_TABLE, StructType.fromDDL(_ROWS_SCHEMA), [BATCH, "dataset", PERIOD], _live(parts)
-        )
-
-        def query(selection: _Selection) -> str:
-            source = f"parquet.{quoted(selection.location)}" if selection.location else stored
-            return f"SELECT {', '.join(selection.columns)} FROM {source} WHERE {selection.condition}"
-
-        for dataset in DATASETS:
-            text = " UNION ALL ".join(map(query, _selections(dataset, parts)))
-            self.warehouse.create_view(BRONZE, dataset.raw_table, text, f"Rows of {dataset.name} files, as delivered")
-
-    def _store(self, load: int, rows: DataFrame) -> DataFrame:
-        self._rows.write(load, rows, ["dataset", PERIOD])
-        return _rows_per_file(self._rows.read(_ROWS_SCHEMA, [load]))
-
-    def _record(self, load: int, entries: DataFrame) -> None:
-        entries = entries.withColumn("load", F.lit(load)).fillna(0, "n_rows")
-        self._ledger.write(load, entries.hint("rebalance"))
-
-    def _parts(self) -> list[Row]:
-        """One row per load, data set and period: the tables' partitions, however many files they hold."""
-        return (
+        # One row per load, data set and period: the tables' partitions, however many files they hold.
+        parts = (
             self.ledger()
             .where(F.col("status").isin(ACCEPTED, REWRITTEN))
             .groupBy("load", "dataset", "period_label", "adopted_from")
@@ -153,52 +106,108 @@ class RawRidership:
             )
             .collect()
         )
+        return {
+            dataset: RawTable(self.warehouse, dataset, sorted(part for part in parts if part.dataset == dataset.name))
+            for dataset in DATASETS
+        }
+
+    def publish(self) -> dict[Dataset, "RawTable"]:
+        """Name the ledger and the four tables, as they are now, in the catalog, and return the tables."""
+        tables, loads = self.tables(), [(load,) for load in self._ledger.batches()]
+        self.warehouse.attach_partitions(BRONZE, LEDGER_TABLE, StructType.fromDDL(_LEDGER_SCHEMA), [BATCH], loads)
+        concurrently(self.spark, RawTable.publish, tables.values())
+        return tables
+
+    def _store(self, load: int, rows: Mapping[Dataset, DataFrame]) -> DataFrame:
+        """Write a load, and count what has been stored of each file."""
+
+        def store(dataset: Dataset) -> DataFrame:
+            loads = _loads_of(self.warehouse, dataset)
+            loads.write(load, rows[dataset], [PERIOD])
+            return _rows_per_file(dataset, loads.read(f"{SOURCE_FILE} string, {PERIOD} string", [load]))
+
+        nothing = self._ledger.read(_LEDGER_SCHEMA, []).select(*_FILE, "n_rows")
+        return union_all(concurrently(self.spark, store, rows) or [nothing])
+
+    def _record(self, load: int, entries: DataFrame) -> None:
+        entries = entries.withColumn("load", F.lit(load)).fillna(0, "n_rows")
+        self._ledger.write(load, entries.hint("rebalance"))
+
+
+@dataclass(frozen=True)
+class RawTable:
+    """One raw table, made of the ``parts`` that the ledger lists for it, oldest first."""
 
+    warehouse: Warehouse
+    dataset: Dataset
+    parts: Sequence[Row]
 
-def as_stored(dataset: Dataset, table: DataFrame) -> DataFrame:
-    """Rows of a raw table in the layout that :meth:`RawRidership.append` takes."""
-    unknown = [name for name in table.columns if name not in (*FILE_COLUMNS, *LINEAGE)]
-    pairs = F.create_map(*(part for name in unknown for part in (F.lit(name), F.col(quoted(name)).cast("string"))))
-    return table.select(
-        F.lit(dataset.name).alias("dataset"),
-        *(name for name in table.columns if name not in unknown),
-        F.map_filter(pairs.cast("map<string, string>"), lambda _, value: value.isNotNull()).alias(EXTRA),
-    )
-
-
-def _live(parts: Sequence[Row]) -> list[tuple[int, str, str]]:
-    """The stored partitions that have rows and that no later load has rewritten."""
-    rewritten_by = {(part.dataset, part.period_label): part.load for part in sorted(parts) if part.rewrites}
-    return [
-        (part.load, part.dataset, part.period_label)
-        for part in parts
-        if part.n_rows and part.load >= rewritten_by.get((part.dataset, part.period_label), ADOPTION + 1)
-    ]
-
-
-def _selections(dataset: Dataset, parts: Sequence[Row]) -> list[_Selection]:
-    """How to read a data set's table, with a column for each one that its files ever had."""
-    own = [part for part in parts if part.dataset == dataset.name]
-    delivered = {name for part in own for name in part.columns} - {*dataset.columns_read, *LINEAGE}
-    names = [*dataset.columns_read, *sorted(delivered), *LINEAGE]
-    stored = [
-        quoted(name) if name in (*FILE_COLUMNS, *LINEAGE) else f"{EXTRA}[{sql_text(name)}] AS {quoted(name)}"
-        for name in names
-    ]
-    selections = [_Selection(None, stored, f"dataset = {sql_text(dataset.name)}")]
-    if adopted := next((part for part in own if part.load == ADOPTION), None):
-        present = {*adopted.columns, *LINEAGE}
-        columns = [quoted(name) if name in present else f"CAST(NULL AS string) AS {quoted(name)}" for name in names]
-        rewritten = ", ".join(sorted({sql_text(part.period_label) for part in own if part.rewrites}))
-        condition = f"{PERIOD} NOT IN ({rewritten})" if rewritten else "TRUE"
-        selections.append(_Selection(adopted.adopted_from, columns, condition))
-    return selections
-
-
-def _rows_per_file(rows: DataFrame) -> DataFrame:
-    keys = ["dataset", F.col(PERIOD).alias("period_label"), F.col(SOURCE_FILE).alias("file_name")]
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-
-
-def _with_counts(manifest: DataFrame, stored: DataFrame) -> DataFrame:
-    return manifest.join(stored, ["dataset", "period_label", "file_name"], "left")
+    def read(self) -> DataFrame:
+        """The rows, with a column for each one that the table's files ever had."""
+        loads = _loads_of(self.warehouse, self.dataset)
+        paths = [f"{loads.folder(load)}/{PERIOD}={period}" for load, period in self._partitions]
+        stored = loads.read_folders(paths, self._schema).select(*map(quoted, self._schema.names))
+        if not self._adopted:
+            return stored
+        adopted = self.warehouse.spark.read.schema(self._schema).parquet(self._adopted.adopted_from)
+        return stored.unionByName(adopted.where(self._is_not_rewritten))
+
+    def publish(self) -> None:
+        """Give the table its name in the catalog: a view of its current partitions and any adopted rows."""
+        schema = StructType([*self._schema, StructField(BATCH, IntegerType())])
+        stored = self.warehouse.attach_partitions(
+            BRONZE, _loads_table(self.dataset), schema, [BATCH, PERIOD], self._partitions
+        )
+        query = f"SELECT {', '.join(map(quoted, self._schema.names))} FROM {stored}"
+        if self._adopted:
+            present = {*self._adopted.columns, *LINEAGE}
+            columns = ", ".join(quoted(name) if name in present else "NULL" for name in self._schema.names)
+            source = f"parquet.{quoted(self._adopted.adopted_from)}"
+            query += f" UNION ALL SELECT {columns} FROM {source} WHERE {self._is_not_rewritten}"
+        comment = f"Rows of {self.dataset.name} files, as delivered"
+        self.warehouse.create_view(BRONZE, self.dataset.raw_table, query, comment)
+
+    @property
+    def _schema(self) -> StructType:
+        """The columns that cleaning reads, then any others that were delivered, then the lineage."""
+        delivered = {
+            name if part.load == ADOPTION else column_name(name) for part in self.parts for name in part.columns
+        }
+        texts = [*self.dataset.columns_read, *sorted(delivered - {*self.dataset.columns_read}), SOURCE_FILE, PERIOD]
+        return StructType([StructField(name, StringType()) for name in texts]).add(INGESTED_AT, TimestampType())
+
+    @property
+    def _adopted(self) -> Row | None:
+        return next((part for part in self.parts if part.load == ADOPTION), None)
+
+    @property
+    def _last_rewrites(self) -> dict[str, int]:
+        return {part.period_label: part.load for part in self.parts if part.rewrites}
+
+    @property
+    def _is_not_rewritten(self) -> str:
+        periods = ", ".join(map(literal, self._last_rewrites))
+        return f"{PERIOD} NOT IN ({periods})" if periods else "TRUE"
+
+    @property
+    def _partitions(self) -> list[tuple[int, str]]:
+        """The loads and periods that have stored rows and that no later load has rewritten."""
+        first_valid = self._last_rewrites
+        return [
+            (part.load, part.period_label)
+            for part in self.parts
+            if part.n_rows and part.load >= first_valid.get(part.period_label, ADOPTION + 1)
+        ]
+
+
+def _loads_table(dataset: Dataset) -> str:
+    return f"{dataset.raw_table}_loads"
+
+
+def _loads_of(warehouse: Warehouse, dataset: Dataset) -> AppendedTable:
+    return warehouse.appended(BRONZE, _loads_table(dataset))
+
+
+def _rows_per_file(dataset: Dataset, rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(PERIOD, SOURCE_FILE).count()
+    return counts.select(F.lit(dataset.name), "*").toDF(*_FILE, "n_rows")

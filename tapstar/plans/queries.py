@@ -21,8 +21,7 @@ from tapstar.quality import raw_tables
 from tapstar.session import concurrently, fresh_folder
 from tapstar.sources import folders
 from tapstar.sources.inputs import table_path
-from tapstar.sources.landing import ACCEPTED, TEXT_FOLDER
-from tapstar.sources.sinks import VersionedTable
+from tapstar.sources.manifest import ACCEPTED, TEXT_FOLDER
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.vocabulary import INGESTED_AT, PERIOD, RAIL
 
@@ -53,7 +52,7 @@ def bronze_ridership_ingest(spark: SparkSession, folder: str, output: str | None
     """Load every landed file into the four raw tables; returns their rows and files per period."""
     raw = RawRidership(_warehouse(spark, output))
     ingest.ingest_ridership(raw.warehouse, Model(spark, folder).landing())
-    coverage = raw_tables.period_coverage({dataset.name: table for dataset, table in raw.tables().items()})
+    coverage = raw_tables.period_coverage({dataset.name: table.read() for dataset, table in raw.tables().items()})
     return coverage.select(F.col("table_name").alias("dataset"), PERIOD, "nb_lignes", "n_files")
 
 
@@ -63,7 +62,7 @@ def schema_merge_append(spark: SparkSession, folder: str, output: str | None = N
     is_historical = F.col("file_path").startswith(TEXT_FOLDER)
     for files in (landing.where(is_historical), landing.where(~is_historical)):
         ingest.ingest_ridership(raw.warehouse, files)
-    filled = raw_tables.column_fill({dataset.name: table for dataset, table in raw.tables().items()})
+    filled = raw_tables.column_fill({dataset.name: table.read() for dataset, table in raw.tables().items()})
     return filled.withColumnRenamed("table_name", "dataset")
 
 
@@ -145,7 +144,7 @@ def stop_snapshot_upsert(spark: SparkSession, folder: str, output: str | None =
     """
     snapshots = Model(spark, folder).raw(REFERENCE_STOPS)
     newest = F.timestamp_micros(F.lit(snapshots.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0]).cast("bigint"))
-    stored = VersionedTable(spark, _warehouse(spark, output).path(SILVER, "arret_reference_courant"))
+    stored = _warehouse(spark, output).versioned(SILVER, "arret_reference_courant")
     if stored.version() is None:
         upserts.upsert_current(stored, REFERENCE_STOPS, snapshots.where(F.col(INGESTED_AT) < newest))
     before = stored.read()
@@ -162,7 +161,7 @@ def stop_history_scd2(spark: SparkSession, folder: str, output: str | None = Non
 
 def line_history_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the snapshots of lines, one by one, into their stored history, and return it."""
-    stored = VersionedTable(spark, _warehouse(spark, output).path(SILVER, "ligne_historique"))
+    stored = _warehouse(spark, output).versioned(SILVER, "ligne_historique")
     return upserts.merge_line_snapshots(stored, Model(spark, folder).raw(LINES))
 
 

@@ -2,8 +2,12 @@
 
 import re
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
 
 def escape_glob(path: str) -> str:
@@ -11,6 +15,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def scanned_path(root: str, uri: str = "_metadata.file_path") -> Column:
+    """A scanned file's path below a :func:`qualified` root. Spark percent-encodes it, all but the plus sign."""
+    encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    return F.substr(F.url_decode(encoded), F.lit(len(_prefix(root)) + 1))
+
+
+def listed_path(root: str, uri: str) -> str:
+    """Like :func:`scanned_path`, for one of a DataFrame's ``inputFiles``."""
+    return unquote(re.sub(_SCHEME_AND_HOST, "", uri)).removeprefix(_prefix(root))
+
+
+def _prefix(root: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", root).rstrip("/") + "/"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

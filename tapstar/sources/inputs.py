@@ -16,9 +16,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, with its own columns and types."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """An input table, with its own columns and types unless a ``schema`` is declared."""
+    return spark.read.load(table_path(folder, name), "parquet", schema)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:

@@ -44,6 +44,12 @@ class Delivery:
         headers = [self.blocks.where(F.col("block") == 0), *([self.large.headers] if self.large else [])]
         return union_all(part.select(*MANIFEST_COLUMNS) for part in headers)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of each data set that has an accepted file, under the union of its files' columns."""
+        accepted = self.manifest().where(F.col("status") == ACCEPTED)
+        names = accepted.groupBy("dataset").agg(F.array_distinct(F.flatten(F.collect_set("columns")))).collect()
+        return {dataset: self.rows(Layout(sorted(columns)), dataset) for dataset, columns in names}
+
     def rows(self, layout: Layout, dataset: str | None = None) -> DataFrame:
         """The rows of the accepted files, or of those of one ``dataset``.
 

@@ -4,6 +4,7 @@ A record is an array of text ``fields`` in its own file's order. Where a file ha
 looked up once per header, so that a record costs one array access per column.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.sources.manifest import PARQUET
-from tapstar.vocabulary import PERIOD, SOURCE_FILE
+from tapstar.vocabulary import BATCH, LINEAGE, PERIOD, SOURCE_FILE
 
 # The columns known to occur in ridership files.
 KNOWN_COLUMNS = (
@@ -36,6 +37,13 @@ KNOWN_COLUMNS = (
     "pourcentage_validations",
 )
 
+_RESERVED_NAME = re.compile(f"_*(?:{'|'.join((*LINEAGE, BATCH))})")
+
+
+def column_name(delivered: str) -> str:
+    """The column that keeps a delivered one. A name that loading itself uses gets another underscore."""
+    return f"_{delivered}" if _RESERVED_NAME.fullmatch(delivered) else delivered
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,7 +63,7 @@ class Layout:
 
     def _columns(self) -> list[Column]:
         positions = F.col("positions")
-        return [_field(positions[index]).alias(name) for index, name in enumerate(self.names)]
+        return [_field(positions[index]).alias(column_name(name)) for index, name in enumerate(self.names)]
 
 
 @dataclass(frozen=True)

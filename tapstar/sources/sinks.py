@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapstar.operators.frames import constant_table
 from tapstar.sources import folders
-
-BATCH = "_batch"
+from tapstar.vocabulary import BATCH
 
 
 def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
@@ -57,7 +57,7 @@ class AppendedTable:
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been loaded into {self.path} yet.")
-            return self.spark.createDataFrame([], schema).limit(0)
+            return constant_table(self.spark, [], schema)
         reader = self.spark.read.option("basePath", self.path)
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
         return reader.parquet(*paths).drop(BATCH)
@@ -105,6 +105,6 @@ class VersionedTable:
         if side is None:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-            return self.spark.createDataFrame([], schema).limit(0)
+            return constant_table(self.spark, [], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{side}")

@@ -7,9 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tapstar.functions.labels import quoted
+from tapstar.functions.sql_text import literal, quoted
 from tapstar.sources import folders
-from tapstar.sources.sinks import counted
+from tapstar.sources.sinks import AppendedTable, VersionedTable, counted
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -25,11 +25,6 @@ class MissingTableError(LookupError):
     """A job needs a table that has not been published, or whose last write did not finish."""
 
 
-def sql_text(value: object) -> str:
-    """A value as a SQL string literal, for statements that take no parameters."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Tables at ``<root>/<layer>/<table>``, known to SQL as ``<name>_<layer>.<table>``.
 
@@ -48,6 +43,14 @@ class Warehouse:
         """Where a table lies."""
         return f"{self.root}/{layer}/{table}"
 
+    def appended(self, layer: str, table: str) -> AppendedTable:
+        """A table that grows by batches."""
+        return AppendedTable(self.spark, self.path(layer, table))
+
+    def versioned(self, layer: str, table: str) -> VersionedTable:
+        """A table that is merged into."""
+        return VersionedTable(self.spark, self.path(layer, table))
+
     def progress(self, stream: str) -> str:
         """Where a streaming job records how far it has got."""
         return f"{self.root}/_streams/{stream}"
@@ -61,7 +64,7 @@ class Warehouse:
         if layer in self._namespaces:
             return
         namespace, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(location)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(location)}")
         registered = dict(self.spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())["Location"]
         if registered != location:
             raise ValueError(f"The namespace {namespace} belongs to {registered}; give {self.root} another name.")
@@ -115,10 +118,10 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         self.spark.sql(
             f"CREATE TABLE {identifier} ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {sql_text(path)}"
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {literal(path)}"
         )
         specs = [
-            ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(partition_by, values, strict=True))
+            ", ".join(f"{name} = {literal(value)}" for name, value in zip(partition_by, values, strict=True))
             for values in partitions
         ]
         if specs:
@@ -128,7 +131,7 @@ class Warehouse:
     def create_view(self, layer: str, view: str, query: str, comment: str) -> None:
         """Create or replace a named view."""
         self.create_namespace(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(layer, view)} COMMENT {sql_text(comment)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(layer, view)} COMMENT {literal(comment)} AS {query}")
 
     def view(self, layer: str, view: str) -> DataFrame:
         """The rows of a named view."""

@@ -18,7 +18,6 @@ from tapstar.layers.views import monthly_by_network
 from tapstar.session import fresh_folder
 from tapstar.sources.inputs import read_table, stream_table
 from tapstar.sources.landing import FILES_SCHEMA, Landing
-from tapstar.sources.sinks import AppendedTable, VersionedTable
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.streaming import jobs, schemas
 from tapstar.vocabulary import INGESTED_AT
@@ -39,7 +38,7 @@ def stream_monthly_kpi(spark: SparkSession, folder: str, output: str | None = No
         RAIL_DAILY.clean(stream_table(spark, folder, RAIL_DAILY.input_table, schemas.RAIL_DAILY)),
         SURFACE_DAILY.clean(stream_table(spark, folder, SURFACE_DAILY.input_table, schemas.SURFACE_DAILY)),
     )
-    stored = VersionedTable(spark, warehouse.path(GOLD, name))
+    stored = warehouse.versioned(GOLD, name)
     _catch_up(warehouse, name, jobs.monthly_totals(daily, stored))
     return stored.read(monthly_by_network(daily).schema)
 
@@ -48,7 +47,7 @@ def stream_weekly_networks(spark: SparkSession, folder: str, output: str | None
     """Keep the weekly validations of each commercial bus and tram network up to date."""
     warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "validations_hebdomadaires_par_reseau"
     surface = SURFACE_DAILY.clean(stream_table(spark, folder, SURFACE_DAILY.input_table, schemas.SURFACE_DAILY))
-    stored = VersionedTable(spark, warehouse.path(GOLD, name))
+    stored = warehouse.versioned(GOLD, name)
     lines = Model(spark, folder).administrative_lines()
     _catch_up(warehouse, name, jobs.weekly_network_totals(surface, lines, stored))
     return stored.read(jobs.weekly_networks(surface, lines).schema)
@@ -58,7 +57,7 @@ def stream_latest_stops(spark: SparkSession, folder: str, output: str | None = N
     """Keep the current operator stops up to date, each with the last load that held it."""
     warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "arret_transporteur_courant"
     raw = stream_table(spark, folder, OPERATOR_STOPS.input_table, schemas.OPERATOR_STOPS)
-    stored = VersionedTable(spark, warehouse.path(SILVER, name))
+    stored = warehouse.versioned(SILVER, name)
     _catch_up(warehouse, name, jobs.current_objects(raw, OPERATOR_STOPS, stored))
     current = stored.read(OPERATOR_STOPS.candidates(raw, F.col(INGESTED_AT).alias("last_seen_at")).schema)
     return current.select(
@@ -73,7 +72,7 @@ def stream_clean_surface_rows(spark: SparkSession, folder: str, output: str | No
     schema = StructType.fromDDL(schemas.SURFACE_DAILY)
     gained = read_table(spark, folder, SURFACE_DAILY.input_table).drop(*schema.names).schema
     raw = stream_table(spark, folder, SURFACE_DAILY.input_table, StructType([*schema, *gained]))
-    stored = AppendedTable(spark, warehouse.path(SILVER, name))
+    stored = warehouse.appended(SILVER, name)
     _catch_up(warehouse, name, jobs.distinct_clean_rows(raw, SURFACE_DAILY, stored))
     return stored.read(SURFACE_DAILY.clean(raw).schema)
 

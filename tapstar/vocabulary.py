@@ -7,6 +7,8 @@ SOURCE_FILE = "_source_file"
 PERIOD = "_period_label"
 INGESTED_AT = "_ingested_at"
 LINEAGE = (SOURCE_FILE, PERIOD, INGESTED_AT)
+# The partition column that numbers the appends to a table.
+BATCH = "_batch"
 
 # Values of mode_reseau: the rail network, and the bus and tram network.
 RAIL = "FER"

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tapstar.layers.ridership import DATASETS
-from tapstar.sources.landing import FILE_COLUMNS
+from tapstar.sources.records import KNOWN_COLUMNS
 
 
 @dataclass
@@ -32,9 +32,9 @@ class File:
 
     def scanned_rows(self) -> list[tuple]:
         def extra(row: dict) -> str | None:
-            return "|".join(f"{name}={row[name]}" for name in sorted(row) if name not in FILE_COLUMNS) or None
+            return "|".join(f"{name}={row[name]}" for name in sorted(row) if name not in KNOWN_COLUMNS) or None
 
-        return [(self.dataset, *map(row.get, FILE_COLUMNS), extra(row), self.name, self.period) for row in self.rows]
+        return [(self.dataset, *map(row.get, KNOWN_COLUMNS), extra(row), self.name, self.period) for row in self.rows]
 
 
 def landed_files(folder: str) -> list[File]:

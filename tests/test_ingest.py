@@ -23,7 +23,7 @@ def landing_of(spark, files):
 
 
 def rail_rows(warehouse, *columns):
-    return RawRidership(warehouse).tables()[RAIL_DAILY].select(*columns)
+    return RawRidership(warehouse).tables()[RAIL_DAILY].read().select(*columns)
 
 
 def test_ingest_reports_the_periods_covered(spark, dirty_tables):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tapstar.quality.queries import header_drift
 from tapstar.sources import queries
-from tapstar.sources.landing import Landing, extra_as_text
+from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
+from tapstar.sources.records import CommonLayout
 from tapstar.sources.unpack import double_text
 from tests import by_hand, odd_files
 from tests.odd_files import RECENT, TEXT, parquet_bytes
@@ -64,13 +65,13 @@ def test_bad_files_get_a_status(spark):
 
 
 def test_the_size_of_blocks_changes_no_row(spark):
-    rows = extra_as_text(landing_of(spark, odd_files.FILES, block_size=3).rows())
+    rows = landing_of(spark, odd_files.FILES, block_size=3).open().rows(CommonLayout())
     assert_same_rows(rows, [row for file in ODD for row in file.scanned_rows()])
 
 
 def test_one_large_file_is_spread_over_tasks(spark):
     content = b"nb_vald\n" + b"".join(b"%d\n" % number for number in range(5000))
-    rows = landing_of(spark, {TEXT + "2020S1_NB_FER.txt": content}, block_size=500).rows()
+    rows = landing_of(spark, {TEXT + "2020S1_NB_FER.txt": content}, block_size=500).open().rows(CommonLayout())
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = Counter(task for task, _ in rows.select(F.spark_partition_id(), "nb_vald").collect())
     assert per_task.total() == 5000
@@ -80,9 +81,9 @@ def test_one_large_file_is_spread_over_tasks(spark):
 def test_parquet_columns_of_any_type_become_text(spark):
     columns = {"a": [True], "b": [[1, 2]], "c": [b"\xff"], "d": [Decimal("1.50")], "e": pa.array(["x"]).dictionary_encode()}
     landing = landing_of(spark, {RECENT + "ferre-1er-trimestre.parquet": parquet_bytes(columns)}, default_year=2031)
-    row = landing.rows().first()
-    assert row["_period_label"] == "2031T1"
-    assert row["_extra"] == {"a": "true", "b": "[1, 2]", "c": "b'\\xff'", "d": "1.50", "e": "x"}
+    row = landing.open().tables()["NB_FER"].drop("_source_file").first().asDict()
+    assert row.pop("_period_label") == "2031T1"
+    assert row == {"a": "true", "b": "[1, 2]", "c": "b'\\xff'", "d": "1.50", "e": "x"}
 
 
 @pytest.mark.parametrize("large_file_bytes", [10**9, 1], ids=["read whole", "read in splits"])
@@ -91,7 +92,7 @@ def test_a_landing_folder_reads_like_files_in_a_table(spark, tmp_path, large_fil
     landing = LandingFolder.at(spark, root, large_file_bytes=large_file_bytes)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
         assert_same_rows(landing.manifest().drop("columns"), [file.manifest_row() for file in ODD])
-        assert_same_rows(extra_as_text(landing.rows()), [row for file in ODD for row in file.scanned_rows()])
+        assert_same_rows(landing.open().rows(CommonLayout()), [row for file in ODD for row in file.scanned_rows()])
 
 
 @pytest.mark.parametrize(
