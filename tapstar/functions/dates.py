@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# dd/MM/yyyy, dd/MM/yy or yyyy-MM-dd; there is no year 0000.
-_DAY_SHAPES = r"^(?:\d\d/\d\d/(?!0000)\d\d(?:\d\d)?|(?!0000)\d{4}-\d\d-\d\d)\z"
+# The three ways of writing a day: dd/MM/yyyy, dd/MM/yy and yyyy-MM-dd. There is no year 0000.
+_LONG_DAY = r"^\d\d/\d\d/(?!0000)\d\d\d\d\z"
+_SHORT_DAY = r"^\d\d/\d\d/\d\d\z"
+_ISO_DAY = r"^(?!0000)\d\d\d\d-\d\d-\d\d\z"
 # A year followed by a half-year or a quarter.
 _PERIOD_SHAPE = r"^\d{4}(?:S[12]|T[1-4])\z"
 _SECONDS_PER_DAY = 86_400
@@ -19,10 +21,13 @@ def parse_day(text: Column) -> Column:
 
     The text is put in ISO order and cast once; trying each format in turn takes three times as long.
     """
-    year = F.lpad(F.substring(text, 7, 4), 4, "20")
-    reordered = F.concat_ws("-", year, F.substring(text, 4, 2), F.substring(text, 1, 2))
-    iso = F.when(text.contains("/"), reordered).otherwise(text)
-    return F.when(text.rlike(_DAY_SHAPES), iso.try_cast("date"))
+    reordered = [F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2)]
+    return (
+        F.when(text.rlike(_LONG_DAY), F.concat(*reordered))
+        .when(text.rlike(_SHORT_DAY), F.concat(F.lit("20"), *reordered))
+        .when(text.rlike(_ISO_DAY), text)
+        .try_cast("date")
+    )
 
 
 def is_weekend(day: Column | str) -> Column:
@@ -30,11 +35,6 @@ def is_weekend(day: Column | str) -> Column:
     return F.dayofweek(day).isin(SATURDAY, SUNDAY)
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a day starts in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
-
-
 def utc_day(instant: Column | str) -> Column:
     """The UTC day that holds an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

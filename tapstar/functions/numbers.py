@@ -7,25 +7,26 @@ and hexadecimal, and it pays for an exception on every value that it refuses.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NUMERAL = r"^ *[+-]?(?:\d+(?:[.]\d*)?|[.]\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"^ *[+-]?\d+ *\z"
-# The usual case, short enough for a double to hold exactly: its digits are the answer.
-_PLAIN_WHOLE_NUMBER = r"^\d{1,15}(?:\.0)?\z"
-_BLANKS = r"[\s  ]"
+# The usual cases, which need no further check: a whole number that a double holds exactly, and a percent.
+_PLAIN_WHOLE_NUMBER = r"^\d{1,15}(?:[.]0)?\z"
+_PLAIN_DECIMAL = r"^\d{1,15}[.,]\d+\z"
+# ASCII white space, and the two no-break spaces that group digits.
+_BLANKS = r"[\s\u00a0\u202f]"
 
 # What "Moins de 5", the privacy mask, reads as in lower case without blanks.
 _MASK = "moinsde5"
 
 
 def _numeral(text: Column) -> Column:
-    return F.when(text.rlike(_NUMERAL), text.cast("double"))
+    return F.get(F.regexp_extract_all(text, F.lit(_NUMERAL), 0), 0).cast("double")
 
 
 def _whole_number(text: Column, tidied: Column) -> Column:
-    value = _numeral(tidied)
-    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("bigint")).when(
-        value < 2.0**63, value.try_cast("bigint")
-    )
+    # The cast turns 2^63 into the greatest bigint, which no other double gives; adding one makes it null.
+    any_number = F.try_add(_numeral(tidied).try_cast("bigint"), F.lit(1)) - 1
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("bigint")).otherwise(any_number)
 
 
 def finite_number(text: Column) -> Column:
@@ -36,7 +37,8 @@ def finite_number(text: Column) -> Column:
 
 def decimal_comma(text: Column) -> Column:
     """Like :func:`finite_number`, with ``12,5`` read as ``12.5``."""
-    return finite_number(F.replace(text, F.lit(","), F.lit(".")))
+    pointed = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(text.rlike(_PLAIN_DECIMAL), pointed.cast("double")).otherwise(finite_number(pointed))
 
 
 def strict_int(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Names and values as SQL text, for the statements that take no parameters."""
 
+import re
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and backticks in it mean nothing."""
@@ -7,5 +9,5 @@ def quoted(name: str) -> str:
 
 
 def literal(value: object) -> str:
-    """A value as a string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A value as a string literal. Braces are escaped too, or Spark would take ``${name}`` for a variable."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", str(value)) + "'"

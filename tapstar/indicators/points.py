@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tapstar.functions.measures import point_id, point_type, total_validations
 from tapstar.layers.dimensions import with_day_category
 from tapstar.operators.grouping import aggregate_complete
-from tapstar.vocabulary import MAX_MASKED_COUNT
+from tapstar.vocabulary import MAX_MASKED_COUNT, UNKNOWN_SLOT
 
 POINT = ("point_type", "point_id")
-UNKNOWN_SLOT = "ND"
 
 # The same weekday, a year earlier.
 YEAR_IN_DAYS = 364

@@ -111,12 +111,11 @@ class RawRidership:
             for dataset in DATASETS
         }
 
-    def publish(self) -> dict[Dataset, "RawTable"]:
-        """Name the ledger and the four tables, as they are now, in the catalog, and return the tables."""
-        tables, loads = self.tables(), [(load,) for load in self._ledger.batches()]
+    def publish(self) -> None:
+        """Name the ledger and the four tables, as they are now, in the catalog."""
+        loads = [(load,) for load in self._ledger.batches()]
         self.warehouse.attach_partitions(BRONZE, LEDGER_TABLE, StructType.fromDDL(_LEDGER_SCHEMA), [BATCH], loads)
-        concurrently(self.spark, RawTable.publish, tables.values())
-        return tables
+        concurrently(self.spark, RawTable.publish, self.tables().values())
 
     def _store(self, load: int, rows: Mapping[Dataset, DataFrame]) -> DataFrame:
         """Write a load, and count what has been stored of each file."""

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.session import checkpoint, concurrently
-from tapstar.vocabulary import RAIL, TERM_WORKDAY
+from tapstar.vocabulary import RAIL, SLOTS, TERM_WORKDAY
 
-SLOTS = tuple(f"{hour}H-{(hour + 1) % 24}H" for hour in range(24))
 MIN_SLOTS = 12
 N_KINDS = 4
 
@@ -57,7 +56,8 @@ def cluster_shapes(shapes: DataFrame, n_kinds: int = N_KINDS) -> tuple[DataFrame
 def _best_model(points: DataFrame, n_kinds: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         # As many sampling steps as kinds, so that a rare shape is found beside a very common one.
-        return KMeans(k=n_kinds, seed=seed, initSteps=n_kinds, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
+        search = KMeans(k=n_kinds, seed=seed, initSteps=n_kinds, maxIter=100, tol=1e-5, predictionCol="cluster")
+        return search.fit(points)
 
     def rank(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

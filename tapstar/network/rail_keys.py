@@ -94,8 +94,11 @@ def zones_by_name(rail: DataFrame, places: DataFrame, limit: int = MAX_NAME_DIST
         .groupBy("text")
         .agg(F.min(F.struct("distance", "zone_id", "n_best")).alias("best"))
     )
-    proposals = lookup(labels, "text", best, "text")
-    return proposals.select("arret_libelle", "n_rows", "best.zone_id", "best.distance", "best.n_best").fillna(0, "n_best")
+    return (
+        lookup(labels, "text", best, "text")
+        .select("arret_libelle", "n_rows", "best.zone_id", "best.distance", "best.n_best")
+        .fillna(0, "n_best")
+    )
 
 
 def comparable_name(name: Column | str) -> Column:

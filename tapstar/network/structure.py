@@ -34,6 +34,7 @@ def external_codes(raw_lines: DataFrame) -> DataFrame:
     candidates = LINES.candidates(raw_lines, F.col("privatecode").cast("string"))
     private, short = F.trim("privatecode"), F.col("nom_court")
     code = F.when((private != "") & (short != ""), F.concat_ws(":", private, short))
-    coded = keep_greatest(candidates, ["id"], [*LINES.precedence, "privatecode"]).select("id", code.alias("external_code"))
+    current = keep_greatest(candidates, ["id"], [*LINES.precedence, "privatecode"])
+    coded = current.select("id", code.alias("external_code"))
     shared = coded.groupBy("external_code").agg(F.count("*").alias("n_lines_with_code"))
     return lookup(coded, "external_code", shared, "external_code")

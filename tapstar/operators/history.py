@@ -31,11 +31,12 @@ def dated_states(observations: DataFrame, key: str, time: str, tracked: Sequence
     on_border = F.col("before").isNull() | F.col("valid_to").isNull()
 
     in_time = Window.partitionBy(key).orderBy("valid_from")
+    is_change = F.col("before").isNotNull() | ~F.col("state").eqNullSafe(F.lag("state").over(in_time))
     next_change = F.when(F.col("is_change"), F.col("valid_from")).otherwise(F.col("valid_to"))
     later = Window.partitionBy(key).orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     stitched = (
         weekly.where(on_border)
-        .withColumn("is_change", ~F.col("state").eqNullSafe(F.lag("state").over(in_time)))
+        .withColumn("is_change", is_change)
         .withColumn("valid_to", F.coalesce("valid_to", F.min(next_change).over(later)))
         .where("is_change")
         .drop("is_change")

@@ -19,8 +19,6 @@ from tapstar.session import checkpoint
 MAX_BOX_SIZE = 64
 
 _SPLIT = 4
-_CELL = ["cell_x", "cell_y"]
-_BOX = [*_CELL, "path"]
 
 
 def nearest_within(origins: DataFrame, targets: DataFrame, radius: float, box_size: int = MAX_BOX_SIZE) -> DataFrame:
@@ -39,8 +37,9 @@ def nearest_within(origins: DataFrame, targets: DataFrame, radius: float, box_si
     best = F.min(F.when(F.col("site").isNotNull(), F.struct("distance", "site")))
     per_spot = (
         _reach(probes, _sites(targets, cell_size), radius, undecided, box_size)
-        .groupBy(_label("x", "y").alias("spot"))
+        .groupBy("x", "y")
         .agg(best["site"].alias("nearest"), best["distance"].alias("distance"), F.sum("weight").alias("n_within"))
+        .select(_label("x", "y").alias("spot"), "nearest", "distance", "n_within")
     )
     placed = origins.select("id", _label("x", "y").alias("spot"))
     return lookup(placed, "spot", per_spot, "spot").drop("spot").fillna(0, "n_within")
@@ -54,7 +53,7 @@ def with_walking_cluster(points: DataFrame, radius: float, box_size: int = MAX_B
     """
     cell_size = radius / 1.5
     home = _label(_cell("x", cell_size), _cell("y", cell_size))
-    other = _label(*_CELL)
+    other = F.col("cell")
 
     def undecided(boxes: DataFrame) -> DataFrame:
         links = boxes.withColumn("link", F.concat_ws(">", home, other))
@@ -68,7 +67,7 @@ def with_walking_cluster(points: DataFrame, radius: float, box_size: int = MAX_B
 def _reach(
     probes: DataFrame, sites: DataFrame, radius: float, undecided: Callable[[DataFrame], DataFrame], box_size: int
 ) -> DataFrame:
-    """What each probe finds in reach: single sites with their distance, and whole boxes of sites.
+    """What each probe finds in reach, box by box: the nearest ``site`` of a small box, or a crowded box whole.
 
     ``weight`` counts every site once, in one form or the other. ``undecided`` picks the boxes that
     are worth splitting, given the least (``near``) and greatest (``far``) distance to them.
@@ -76,7 +75,7 @@ def _reach(
     found = []
     while True:
         crowded = checkpoint(
-            sites.groupBy(_BOX)
+            sites.groupBy("box")
             .agg(
                 F.count("*").alias("n_sites"),
                 F.sum("weight").alias("box_weight"),
@@ -85,29 +84,47 @@ def _reach(
             )
             .where(F.col("n_sites") > box_size)
         )
-        distance = _length(F.col("x") - F.col("site_x"), F.col("y") - F.col("site_y"))
-        uncounted = F.when(~F.col("counted"), F.col("weight")).alias("weight")
-        pairs = probes.join(sites.join(crowded, _BOX, "anti"), _BOX).where(distance <= radius)
-        found.append(pairs.select("x", "y", *_CELL, uncounted, "site", distance.alias("distance")))
         if crowded.isEmpty():
-            return union_all(found)
+            return union_all([*found, _search_small_boxes(probes, sites, radius)])
+        found.append(_search_small_boxes(probes, lookup(sites, "box", crowded, "box", "anti"), radius))
 
-        boxes = checkpoint(probes.join(crowded, _BOX).withColumns(_box_distances()).where(F.col("near") <= radius))
+        boxes = lookup(probes, "box", crowded, "box", "inner").withColumns(_box_distances())
+        boxes = checkpoint(boxes.where(F.col("near") <= radius))
         inside = F.col("far") <= radius
         whole = boxes.where(inside & ~F.col("counted"))
-        found.append(whole.select("x", "y", *_CELL, F.col("box_weight").alias("weight")))
+        found.append(whole.select("x", "y", "cell", F.col("box_weight").alias("weight")))
 
         every_part = F.explode(F.sequence(F.lit(0), F.lit(_SPLIT**2 - 1)))
+        own_part = _slice("x") * _SPLIT + _slice("y")
         probes = _descend(undecided(boxes).withColumn("counted", inside), every_part).select(probes.columns)
-        sites = checkpoint(_descend(sites.join(crowded, _BOX), _slice("x") * _SPLIT + _slice("y")).select(sites.columns))
+        sites = checkpoint(_descend(lookup(sites, "box", crowded, "box", "inner"), own_part).select(sites.columns))
+
+
+def _search_small_boxes(probes: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """One row per probe and box with a site in reach. A box travels as one short array, so no pair becomes a row."""
+
+    def measured(site: Column) -> Column:
+        distance = _length(F.col("x") - site["site_x"], F.col("y") - site["site_y"])
+        return F.struct(distance.alias("distance"), site["site"].alias("site"), site["weight"].alias("weight"))
+
+    boxes = sites.groupBy("box").agg(F.collect_list(F.struct("site_x", "site_y", "site", "weight")).alias("sites"))
+    in_reach = F.filter(F.transform("sites", measured), lambda site: site["distance"] <= radius)
+    weight = F.aggregate("in_reach", F.lit(0).cast("bigint"), lambda total, site: total + site["weight"])
+    return (
+        lookup(probes, "box", boxes, "box", "inner")
+        # As a generated row it is computed once; a plain column would be computed again for the filter.
+        .withColumn("in_reach", F.explode(F.array(in_reach)))
+        .where(F.size("in_reach") > 0)
+        .withColumns({"nearest": F.array_min("in_reach"), "weight": F.when(~F.col("counted"), weight)})
+        .select("x", "y", "cell", "weight", "nearest.site", "nearest.distance")
+    )
 
 
 def _sites(points: DataFrame, cell_size: float) -> DataFrame:
-    """The distinct spots of ``points``, each with its number of points, its smallest id and its cell."""
+    """The distinct spots of ``points``, each with its number of points, its smallest id and its cell as ``box``."""
     spots = points.groupBy(F.col("x").alias("site_x"), F.col("y").alias("site_y"))
-    return spots.agg(F.count("*").alias("weight"), F.min("id").alias("site")).withColumns(
-        {"cell_x": _cell("site_x", cell_size), "cell_y": _cell("site_y", cell_size), "path": F.lit("")}
-    )
+    cell = _label(_cell("site_x", cell_size), _cell("site_y", cell_size))
+    return spots.agg(F.count("*").alias("weight"), F.min("id").alias("site")).withColumn("box", cell)
 
 
 def _probes(spots: DataFrame, radius: float, cell_size: float) -> DataFrame:
@@ -116,7 +133,8 @@ def _probes(spots: DataFrame, radius: float, cell_size: float) -> DataFrame:
     for axis in "xy":
         around = F.array(*(_cell(axis, cell_size) + step for step in range(-span, span + 1)))
         spots = spots.withColumn(f"cell_{axis}", F.explode(F.array_distinct(around)))
-    return spots.withColumns({"path": F.lit(""), "counted": F.lit(False)})
+    cell = _label("cell_x", "cell_y")
+    return spots.select("x", "y", cell.alias("cell"), cell.alias("box"), F.lit(False).alias("counted"))
 
 
 def _cell(coordinate: str, cell_size: float) -> Column:
@@ -148,4 +166,4 @@ def _slice(axis: str) -> Column:
 
 
 def _descend(rows: DataFrame, part: Column) -> DataFrame:
-    return rows.withColumn("part", part).withColumn("path", F.concat_ws("/", "path", F.col("part").cast("string")))
+    return rows.withColumn("part", part).withColumn("box", F.concat_ws("/", "box", F.col("part").cast("string")))

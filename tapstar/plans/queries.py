@@ -15,7 +15,7 @@ from tapstar.layers.raw_ridership import ADOPTION, RawRidership
 from tapstar.layers.register import LINES, REFERENCE_STOPS, REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, RAIL_DAILY, Dataset
 from tapstar.network.history import stop_states
-from tapstar.operators.frames import constant_table, labelled_union
+from tapstar.operators.frames import constant_table, labelled_union, union_all
 from tapstar.plans import ingest, rebuild, refresh, repairs, upserts
 from tapstar.quality import raw_tables
 from tapstar.session import concurrently, fresh_folder
@@ -76,13 +76,10 @@ def incremental_ingest(
     warehouse, landing = _adopting_warehouse(spark, folder, output), Model(spark, folder).landing()
     for files in (landing.where(F.col("deposited_at") < first_run_until), landing, landing):
         ingest.ingest_ridership(warehouse, files)
-    loadable = landing.manifest().where(F.col("status") == ACCEPTED).select("file_path", "dataset")
-    return loadable.join(RawRidership(warehouse).loaded_files(), ["file_path", "dataset"], "left").select(
-        "file_path",
-        "dataset",
-        F.coalesce("load", F.lit(ADOPTION)).alias("loaded_in_run"),
-        F.coalesce("n_rows", F.lit(0)).alias("rows_added"),
-    )
+    loaded, was_adopted = RawRidership(warehouse).loaded_files(), F.col("load") == ADOPTION
+    skipped = landing.among(loaded.where(was_adopted)).manifest().where(F.col("status") == ACCEPTED)
+    files = union_all([loaded.where(~was_adopted), skipped.withColumns({"load": F.lit(ADOPTION), "n_rows": F.lit(0)})])
+    return files.selectExpr("file_path", "dataset", "load AS loaded_in_run", "n_rows AS rows_added")
 
 
 def reload_redelivered_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

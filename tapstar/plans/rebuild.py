@@ -5,33 +5,40 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tapstar.layers import dimensions, facts, views
 from tapstar.layers.model import Model
 from tapstar.layers.register import OPERATORS, REGISTER_TABLES
-from tapstar.layers.ridership import DATASETS
+from tapstar.layers.ridership import DATASETS, Dataset
 from tapstar.operators.frames import constant_table
-from tapstar.quality.ridership import null_keys
+from tapstar.quality.ridership import key_check
 from tapstar.session import concurrently
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.vocabulary import COVERAGE_NOTICE
 
+_KEY_CHECK_SCHEMA = "table_name string, key_column string, n_rows bigint, nb_null bigint, statut string"
+
 log = logging.getLogger(__name__)
 
 
 def rebuild_clean_ridership(warehouse: Warehouse, model: Model) -> DataFrame:
     """Replace the four clean ridership tables, and return the check for rows without a key.
 
-    Such rows hint at a key column that no alias covers yet. They are reported and do not fail the run.
+    Such rows hint at a key column that no alias covers yet. The write itself counts them; they are
+    reported and do not fail the run.
     """
-    _replace_all(warehouse, SILVER, {dataset.clean_table: partial(model.clean, dataset) for dataset in DATASETS})
-    check = null_keys({dataset: warehouse.read(SILVER, dataset.clean_table) for dataset in DATASETS})
-    per_table = check.collect()
-    for row in per_table:
-        if row.nb_null:
-            log.warning("%s: %d of %d rows have no %s", row.table_name, row.nb_null, row.n_rows, row.key_column)
-    return constant_table(warehouse.spark, per_table, check.schema)
+
+    def replace(dataset: Dataset) -> list:
+        observation = Observation()
+        warehouse.replace(SILVER, dataset.clean_table, model.clean(dataset).observe(observation, *key_check(dataset)))
+        check = observation.get
+        if check["nb_null"]:
+            log.warning("%(table_name)s: %(nb_null)d of %(n_rows)d rows have no %(key_column)s", check)
+        return list(check.values())
+
+    warehouse.create_namespace(SILVER)
+    return constant_table(warehouse.spark, concurrently(warehouse.spark, replace, DATASETS), _KEY_CHECK_SCHEMA)
 
 
 def rebuild_clean_register(warehouse: Warehouse, model: Model) -> dict[str, int]:

@@ -9,26 +9,28 @@ from tapstar.functions.dates import period_bounds
 from tapstar.functions.measures import point_id, share_within, total, total_validations
 from tapstar.layers.ridership import Dataset
 from tapstar.operators.frames import labelled_union, union_all
-from tapstar.vocabulary import FARES, PERIOD, RAIL, SOURCE_FILE, STOP, SURFACE, ZONE
+from tapstar.operators.grouping import aggregate_complete
+from tapstar.vocabulary import FARES, PERIOD, RAIL, SLOTS, SOURCE_FILE, STOP, SURFACE, UNKNOWN_SLOT, ZONE
 
 # A whole day is 100 percent, give or take the rounding of its slots.
 _PERCENT_RANGE = (99, 101)
 
 
-def null_keys(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Per clean table, its rows and those without a stop or line key."""
+def key_check(dataset: Dataset) -> list[Column]:
+    """The aggregates that tell how many rows of a clean table have no stop or line key."""
+    missing = F.count("*") - F.count(dataset.key.name)
+    return [
+        F.lit(dataset.clean_table).alias("table_name"),
+        F.lit(dataset.key.name).alias("key_column"),
+        F.count("*").alias("n_rows"),
+        missing.alias("nb_null"),
+        F.when(missing == 0, "OK").otherwise("A INVESTIGUER").alias("statut"),
+    ]
 
-    def check(key: str, table: DataFrame) -> DataFrame:
-        missing = F.count("*") - F.count(key)
-        return table.agg(
-            F.lit(key).alias("key_column"),
-            F.count("*").alias("n_rows"),
-            missing.alias("nb_null"),
-            F.when(missing == 0, "OK").otherwise("A INVESTIGUER").alias("statut"),
-        )
 
-    checks = {dataset.clean_table: check(dataset.key.name, table) for dataset, table in tables.items()}
-    return labelled_union(checks, "table_name")
+def null_keys(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """The :func:`key_check` of each clean table."""
+    return union_all(table.agg(*key_check(dataset)) for dataset, table in tables.items())
 
 
 def out_of_period_rows(rail: DataFrame, surface: DataFrame) -> DataFrame:
@@ -57,34 +59,45 @@ def out_of_period_rows(rail: DataFrame, surface: DataFrame) -> DataFrame:
 
 
 def incomplete_profiles(rail: DataFrame, surface: DataFrame) -> DataFrame:
-    """The hourly profiles whose percents do not add up to a day; a file loaded twice gives about 200."""
+    """The hourly profiles whose percents do not add up to a day; a file loaded twice gives about 200.
+
+    The usual slots are counted as bits, so a profile is shuffled as one row rather than one per slot.
+    """
+    profile = ["mode_reseau", SOURCE_FILE, "transporteur_id", "reseau_id", "code", "cat_jour"]
+    slot, number = F.col("tranche_horaire"), F.col("slot_number")
     rows = union_all(
         [rail.withColumnRenamed("arret_code_stif", "code"), surface.withColumnRenamed("ligne_code_stif", "code")]
     )
-    profiles = rows.groupBy("mode_reseau", SOURCE_FILE, "transporteur_id", "reseau_id", "code", "cat_jour").agg(
-        F.round(F.sum("pourcentage_validations"), 2).alias("total_percent"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct("tranche_horaire").alias("n_slots"),
-    )
-    return profiles.where(F.col("total_percent").isNull() | ~F.col("total_percent").between(*_PERCENT_RANGE))
-
-
-def grain_duplicates(daily: DataFrame) -> DataFrame:
-    """Where the daily fact has several rows for one network, day, stop or line, and fare."""
-    grain = ["mode_reseau", "jour", "point_id", "categorie_titre"]
     return (
-        daily.select("*", point_id())
-        .dropna(subset=["jour", "point_id"])
-        .groupBy(grain)
+        rows.withColumn("slot_number", F.find_in_set(slot, F.lit(",".join([*SLOTS, UNKNOWN_SLOT]))))
+        .groupBy(*profile, F.when(number == 0, slot).alias("other_slot"))
         .agg(
+            F.sum("pourcentage_validations").alias("percent"),
             F.count("*").alias("n_rows"),
-            F.count_distinct("nb_validations").alias("n_distinct_counts"),
-            total_validations(),
+            F.expr("bit_or(if(slot_number > 0, shiftleft(1, slot_number), 0))").alias("usual_slots"),
+        )
+        .groupBy(profile)
+        .agg(
+            F.round(F.sum("percent"), 2).alias("total_percent"),
+            F.sum("n_rows").alias("n_rows"),
+            (F.bit_count(F.bit_or("usual_slots")) + F.count("other_slot")).alias("n_slots"),
         )
-        .where(F.col("n_rows") > 1)
+        .where(F.col("total_percent").isNull() | ~F.col("total_percent").between(*_PERCENT_RANGE))
     )
 
 
+def grain_duplicates(daily: DataFrame) -> DataFrame:
+    """Where the daily fact has several rows for one network, day, stop or line, and fare."""
+    return aggregate_complete(
+        daily.select("*", point_id()),
+        ["mode_reseau", "jour", "point_id"],
+        F.count("*").alias("n_rows"),
+        F.count_distinct("nb_validations").alias("n_distinct_counts"),
+        total_validations(),
+        nullable=["categorie_titre"],
+    ).where(F.col("n_rows") > 1)
+
+
 def missing_days(totals: DataFrame) -> DataFrame:
     """The runs of days without a report between two reported days of a stop or line."""
     previous = F.lag("jour").over(Window.partitionBy("point_type", "point_id").orderBy("jour"))

@@ -8,10 +8,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapstar.sources.manifest import PARQUET
+from tapstar.functions.sql_text import literal, quoted
+from tapstar.sources.manifest import TEXT
 from tapstar.vocabulary import BATCH, LINEAGE, PERIOD, SOURCE_FILE
 
 # The columns known to occur in ridership files.
@@ -41,8 +42,11 @@ _RESERVED_NAME = re.compile(f"_*(?:{'|'.join((*LINEAGE, BATCH))})")
 
 
 def column_name(delivered: str) -> str:
-    """The column that keeps a delivered one. A name that loading itself uses gets another underscore."""
-    return f"_{delivered}" if _RESERVED_NAME.fullmatch(delivered) else delivered
+    """The column that keeps a delivered one, usually under the same name.
+
+    An underscore sets it apart from a name that loading itself uses, and from a SQL ``${variable}``.
+    """
+    return f"_{delivered}" if _RESERVED_NAME.fullmatch(delivered) else re.sub(r"\$(_*\{)", r"$_\1", delivered)
 
 
 @dataclass(frozen=True)
@@ -53,17 +57,15 @@ class Layout:
 
     def locate(self, headers: DataFrame) -> DataFrame:
         """Add the ``positions`` of the wanted names among each header's ``columns``."""
-        return headers.withColumn("positions", F.transform(F.lit(list(self.names)), _position))
+        positions = ", ".join(_position(literal(name)) for name in self.names)
+        return headers.withColumn("positions", F.expr(f"array({positions})"))
 
     def select(self, records: DataFrame) -> DataFrame:
         """The rows for ``records``, which carry their located header."""
-        return records.select(
-            *self._columns(), F.col("file_name").alias(SOURCE_FILE), F.col("period_label").alias(PERIOD)
-        )
+        return records.selectExpr(*self._columns(), f"file_name AS {SOURCE_FILE}", f"period_label AS {PERIOD}")
 
-    def _columns(self) -> list[Column]:
-        positions = F.col("positions")
-        return [_field(positions[index]).alias(column_name(name)) for index, name in enumerate(self.names)]
+    def _columns(self) -> list[str]:
+        return [f"{_field(f'positions[{at}]')} AS {quoted(column_name(name))}" for at, name in enumerate(self.names)]
 
 
 @dataclass(frozen=True)
@@ -76,20 +78,21 @@ class CommonLayout(Layout):
     names: Sequence[str] = KNOWN_COLUMNS
 
     def locate(self, headers: DataFrame) -> DataFrame:
-        others = F.sort_array(F.array_except("columns", F.lit(list(self.names))))
-        return super().locate(headers).withColumn("other_columns", others)
+        others = f"sort_array(array_except(columns, array({', '.join(map(literal, self.names))})))"
+        located = f"transform({others}, name -> named_struct('name', name, 'at', {_position('name')}))"
+        return super().locate(headers).withColumn("others", F.expr(located))
 
-    def _columns(self) -> list[Column]:
-        pairs = F.transform("other_columns", lambda name: F.concat(name, F.lit("="), _field(_position(name))))
-        extra = F.when(F.size("other_columns") > 0, F.nullif(F.array_join(pairs, "|"), F.lit("")))
-        return [F.col("dataset"), *super()._columns(), extra.alias("extra_columns")]
+    def _columns(self) -> list[str]:
+        pairs = f"transform(others, other -> other.name || '=' || {_field('other.at')})"
+        extra = f"if(size(others) > 0, nullif(array_join({pairs}, '|'), ''), NULL)"
+        return ["dataset", *super()._columns(), f"{extra} AS extra_columns"]
 
 
-def _position(name: Column) -> Column:
-    return F.array_position("columns", name).cast("int") - 1
+def _position(name: str) -> str:
+    return f"int(array_position(columns, {name})) - 1"
 
 
-def _field(position: Column) -> Column:
+def _field(position: str) -> str:
     """The field at a position. Text files cannot tell empty from null; Parquet files can."""
-    value = F.get("fields", position)
-    return F.when((F.col("format") == PARQUET) | (value != ""), value)
+    value = f"get(fields, {position})"
+    return f"if({value} = '' AND format = {literal(TEXT)}, NULL, {value})"

@@ -35,7 +35,7 @@ _BLOCK_SCHEMA = (
     "encoding string, first_line string, parquet_columns array<string>, "
     "block int, text string, records array<array<string>>"
 )
-_EMPTY_BLOCK = {"size": 0, "text": "", "records": []}
+_EMPTY_BLOCK = {"size": 0, "text": "", "rows": pa.array([], pa.list_(pa.string()))}
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -78,9 +78,17 @@ def _unpack_batches(
                 pending.append(block)
                 pending_size += block["size"]
                 if pending_size >= BLOCK_SIZE:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    yield _as_batch(pending, schema)
                     pending, pending_size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, schema)
+        if pending:
+            yield _as_batch(pending, schema)
+
+
+def _as_batch(blocks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """The blocks as a batch. Their rows go in as arrays, without becoming Python objects on the way."""
+    rows = [block["rows"] for block in blocks]
+    records = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), pa.concat_arrays(rows))
+    return pa.RecordBatch.from_pylist(blocks, schema).set_column(schema.get_field_index("records"), "records", records)
 
 
 def _blocks(file: dict, content: pa.Buffer | None, block_size: int | None) -> Iterator[dict]:
@@ -116,7 +124,7 @@ def _open_parquet(content: pa.Buffer, block_size: int | None) -> tuple[dict, Ite
         rows = block_size // (_CHARACTERS_PER_VALUE * len(names)) + 1
         for batch in file.iter_batches(rows, use_threads=False):
             records = _as_records([_as_text(column) for column in batch.columns])
-            yield {"size": records.nbytes, "records": pa.ListArray.from_arrays([0, len(records)], records)[0]}
+            yield {"size": records.nbytes, "rows": records}
 
     return ({"parquet_columns": names}, bodies()) if names else ({}, iter([]))
 

@@ -27,6 +27,10 @@ VACATION_WORKDAY = "JOVS"
 VACATION_SATURDAY = "SAVS"
 SUNDAY_OR_HOLIDAY = "DIJFP"
 
+# Hour slots of the profiles, from 0H-1H to 23H-0H, and that of validations without a time.
+SLOTS = tuple(f"{hour}H-{(hour + 1) % 24}H" for hour in range(24))
+UNKNOWN_SLOT = "ND"
+
 # Modes of a reference stop, by network.
 RAIL_MODES = ("rail", "metro")
 SURFACE_MODES = ("bus", "tram")

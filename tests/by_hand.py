@@ -97,11 +97,11 @@ def _text_lines(content: bytes, file: File) -> list:
     first, *lines = text.replace("\r\n", "\n").split("\n")
     separator = max("\t;", key=first.count)
     file.delimiter = {";": "SEMICOLON", "\t": "TAB"}[separator]
-    records = [[value or None for value in _fields(line, separator)] for line in lines if line]
-    return [_fields(first, separator) if first else None, *records]
+    records = [[value or None for value in split_line(line, separator)] for line in lines if line]
+    return [split_line(first, separator) if first else None, *records]
 
 
-def _fields(line: str, separator: str) -> list[str]:
+def split_line(line: str, separator: str) -> list[str]:
     """Split at every separator, then join again the pieces that make up a quoted field."""
     pieces, fields = line.split(separator), []
     while pieces:

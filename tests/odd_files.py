@@ -23,7 +23,8 @@ def _damaged_in_the_middle() -> bytes:
     return bytes(content)
 
 
-_RAIL = "JOUR\tLIBELLE_ARRET\tID_REFA_LDA\tNB_VALD\r\n01/07/2015\tCÔTE 🚇\t70001\t1\xa0200\r\n02/07/2015\tGARE\t70002\t7\r\n"
+_RAIL = "JOUR\tLIBELLE_ARRET\tID_REFA_LDA\tNB_VALD\r\n"
+_RAIL += "01/07/2015\tCÔTE 🚇\t70001\t1\xa0200\r\n02/07/2015\tGARE\t70002\t7\r\n"
 _QUOTED = (
     '"Jour" ;" Libelle_Ligne";id_groupoflines;nb_vald;Note.`x`;;a=b;a\n'
     '05/01/2016;"A;B";A01;12;n1;nameless;1;2\n'

@@ -63,7 +63,8 @@ def test_redelivered_files_replace_their_rows_in_adopted_tables(spark, dirty_tab
     raw = by_hand.raw_rows(dirty_tables)
     before = [(name, row["_period_label"], row["_source_file"]) for name, rows in raw.items() for row in rows]
     loaded = {(dataset, name) for dataset, _, name in before}
-    accepted = {(file.dataset, file.name): file for file in by_hand.landed_files(dirty_tables) if file.status == "ACCEPTED"}
+    files = by_hand.landed_files(dirty_tables)
+    accepted = {(file.dataset, file.name): file for file in files if file.status == "ACCEPTED"}
     sizes = Counter((dataset, period) for dataset, period, _ in before)
     removed = Counter((dataset, period) for dataset, period, name in before if (dataset, name) in accepted)
     added = Counter((file.dataset, file.period) for key, file in accepted.items() if key in loaded for _ in file.rows)
@@ -92,6 +93,15 @@ def test_a_new_column_is_null_in_earlier_rows_which_stay_as_they_are(spark, ware
     )
 
 
+def test_a_delivered_column_never_takes_the_place_of_the_lineage(spark, warehouse):
+    files = {"2015S1_NB_FER.csv": b"_SOURCE_FILE;__source_file;_batch;_period_label;it's ${x}\na;b;c;d;e\n"}
+    ingest.ingest_ridership(warehouse, landing_of(spark, files))
+    RawRidership(warehouse).publish()
+    names = ["_source_file", "__source_file", "___source_file", "__batch", "__period_label", "it's $_{x}"]
+    for stored in (rail_rows(warehouse, *names), warehouse.view("bronze", RAIL_DAILY.raw_table).select(names)):
+        assert_same_rows(stored, [("2015S1_NB_FER.csv", *"abcde")])
+
+
 def test_an_interrupted_load_shows_nothing_and_is_repeated_whole(spark, warehouse):
     landing = landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n7\n"})
     with interrupted_at("ridership_files"):

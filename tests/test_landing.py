@@ -79,7 +79,8 @@ def test_one_large_file_is_spread_over_tasks(spark):
 
 
 def test_parquet_columns_of_any_type_become_text(spark):
-    columns = {"a": [True], "b": [[1, 2]], "c": [b"\xff"], "d": [Decimal("1.50")], "e": pa.array(["x"]).dictionary_encode()}
+    columns = {"a": [True], "b": [[1, 2]], "c": [b"\xff"], "d": [Decimal("1.50")]}
+    columns["e"] = pa.array(["x"]).dictionary_encode()
     landing = landing_of(spark, {RECENT + "ferre-1er-trimestre.parquet": parquet_bytes(columns)}, default_year=2031)
     row = landing.open().tables()["NB_FER"].drop("_source_file").first().asDict()
     assert row.pop("_period_label") == "2031T1"
@@ -97,7 +98,14 @@ def test_a_landing_folder_reads_like_files_in_a_table(spark, tmp_path, large_fil
 
 @pytest.mark.parametrize(
     "value, text",
-    [(71.0, "71.0"), (0.14, "0.14"), (1e7, "1.0E7"), (200100411.0, "2.00100411E8"), (-9e-4, "-9.0E-4"), (2e23, "2.0E23")],
+    [
+        (71.0, "71.0"),
+        (0.14, "0.14"),
+        (1e7, "1.0E7"),
+        (200100411.0, "2.00100411E8"),
+        (-9e-4, "-9.0E-4"),
+        (2e23, "2.0E23"),
+    ],
 )
 def test_double_text(value, text):
     assert double_text(value) == text
