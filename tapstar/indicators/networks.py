@@ -1,10 +1,10 @@
 """Traffic of the rail and surface networks as a whole."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.functions.measures import distinct_sketch, point_id, share_within, total_validations
-from tapstar.indicators.points import POINT, slot_percents
+from tapstar.indicators.points import POINT, rated_days, slot_percents
 from tapstar.layers.dimensions import with_day_category
 from tapstar.operators.grouping import aggregate_complete
 from tapstar.vocabulary import FARES, LINE, RAIL, SURFACE
@@ -12,6 +12,9 @@ from tapstar.vocabulary import FARES, LINE, RAIL, SURFACE
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 1000
+# A network is disrupted when at least this share of its points, and this many, are far below their usual traffic.
+DISRUPTED_SHARE = 1 / 3
+MIN_DISRUPTED_POINTS = 3
 
 
 def time_rollup(daily: DataFrame) -> DataFrame:
@@ -54,11 +57,10 @@ def fare_mix(daily: DataFrame) -> DataFrame:
 
 def hourly_volume(totals: DataFrame, hourly: DataFrame, categories: DataFrame) -> DataFrame:
     """Validations per day, network and hour slot, from each point's daily total and its mean profile."""
-    network = F.when(F.col("point_type") == LINE, SURFACE).otherwise(RAIL)
     return (
         with_day_category(totals, categories)
         .join(slot_percents(hourly), [*POINT, "cat_jour"])
-        .groupBy("jour", network.alias("mode_reseau"), "tranche_horaire")
+        .groupBy("jour", _network(), "tranche_horaire")
         .agg(
             F.sum(F.col("total_validations") * F.col("percent") / 100).alias("estimated_validations"),
             F.count("*").alias("n_points"),
@@ -66,6 +68,49 @@ def hourly_volume(totals: DataFrame, hourly: DataFrame, categories: DataFrame) -
     )
 
 
+def weighted_profile(totals: DataFrame, hourly: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each network's hourly profile by day category, with every point weighted by its traffic.
+
+    In the published mean, a village stop counts as much as the busiest station.
+    """
+    return (
+        with_day_category(totals, categories)
+        .groupBy(*POINT, "cat_jour")
+        .agg(F.sum("total_validations").alias("n"))
+        .join(slot_percents(hourly), [*POINT, "cat_jour"])
+        .groupBy(_network(), "cat_jour", "tranche_horaire")
+        .agg(F.sum(F.col("n") * F.col("percent") / 100).alias("estimated_validations"), F.count("*").alias("n_points"))
+        .withColumn("share", share_within("estimated_validations", "mode_reseau", "cat_jour"))
+    )
+
+
+def disruptions(totals: DataFrame, categories: DataFrame, min_share: float = DISRUPTED_SHARE) -> DataFrame:
+    """The runs of days on which much of a network was far below its usual traffic, and the validations lost."""
+    days = (
+        rated_days(totals, categories)
+        .groupBy(_network(), "jour")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count_if(F.col("direction") == "LOW").alias("n_low"),
+            F.sum(F.col("median_validations") - F.col("total_validations")).alias("lost"),
+        )
+        .where((F.col("n_low") >= MIN_DISRUPTED_POINTS) & (F.col("n_low") / F.col("n_points") >= min_share))
+    )
+    run = F.unix_date("jour") - F.row_number().over(Window.partitionBy("mode_reseau").orderBy("jour"))
+    return (
+        days.withColumn("run", run)
+        .groupBy("mode_reseau", "run")
+        .agg(
+            F.min("jour").alias("first_day"),
+            F.max("jour").alias("last_day"),
+            F.max("n_low").alias("n_points_hit"),
+            (F.sum("n_low") / F.sum("n_points")).alias("share_hit"),
+            F.sum("lost").alias("lost_validations"),
+        )
+        .drop("run")
+    )
+
+
 def active_points(daily: DataFrame) -> DataFrame:
     """The estimated stops and lines that reported per MONTH, YEAR and in TOTAL.
 
@@ -98,6 +143,10 @@ def count_quantiles(daily: DataFrame) -> DataFrame:
     ).where(F.col("n_rows") > 0)
 
 
+def _network() -> Column:
+    return F.when(F.col("point_type") == LINE, SURFACE).otherwise(RAIL).alias("mode_reseau")
+
+
 def _periods(day: Column, *levels: str) -> Column:
     """One row for each ``level``, with the ``period_start`` of the period that holds ``day``."""
     starts = {"DAY": day, "MONTH": F.trunc(day, "month"), "YEAR": F.trunc(day, "year"), "TOTAL": F.lit(None)}

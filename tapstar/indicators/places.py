@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tapstar.functions.dates import first_full_day, is_weekend
 from tapstar.functions.measures import total, total_validations
+from tapstar.indicators.points import POINT, category_totals, daily_totals, slot_percents
 from tapstar.operators.frames import union_all
 from tapstar.operators.grouping import aggregate_complete
 from tapstar.operators.joins import as_of_day, lookup
 from tapstar.operators.median import exact_median
 from tapstar.operators.ranking import top_per_group
 from tapstar.session import checkpoint
-from tapstar.vocabulary import RAIL, RAIL_MODES, STOP, ZONE
+from tapstar.vocabulary import RAIL, RAIL_MODES, STOP
 
 TOP_PLACES = 20
 GRID_METRES = 1000
@@ -55,22 +56,6 @@ def commune_months(daily: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def key_ancestry(stops: DataFrame, areas: DataFrame, zones: DataFrame) -> DataFrame:
-    """For each rail key that the register knows: its ``stop_id``, ``area_id`` and ``zone_id``, if any."""
-    zone_ids = zones.select(F.col("id").alias("zone_id"))
-    area_ids = areas.select(F.col("id").alias("area_id"), "zone_correspondance_id")
-    chains = (
-        stops.select(F.col("id").alias("stop_id"), "zone_arrets_id")
-        .transform(lookup, "zone_arrets_id", area_ids, "area_id")
-        .transform(lookup, "zone_correspondance_id", zone_ids, "zone_id")
-    )
-    keyed = [
-        chains.withColumns({"id_point": F.col("stop_id"), "id_jointure_type": F.lit(STOP)}),
-        zone_ids.withColumns({"id_point": F.col("zone_id"), "id_jointure_type": F.lit(ZONE)}),
-    ]
-    return union_all(keyed).select(*_RAIL_KEY, "stop_id", "area_id", "zone_id")
-
-
 def level_months(daily: DataFrame, ancestry: DataFrame) -> DataFrame:
     """Monthly validations per STOP, AREA, ZONE and for the NETWORK.
 
@@ -99,6 +84,37 @@ def station_years(daily: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def zone_years(daily: DataFrame, resolved: DataFrame, zones: DataFrame) -> DataFrame:
+    """Yearly validations of each interchange zone over all key eras, 2025 included.
+
+    Every dated rail row counts exactly once; those whose key leads to no zone form a null one.
+    """
+    keys = resolved.select("id_jointure_type", F.col("id_arret_jointure").alias("id_point"), "zone_id")
+    return (
+        _per_key(daily, "annee", F.year("jour"))
+        .join(keys, _RAIL_KEY, "left")
+        .groupBy("annee", "zone_id")
+        .agg(F.count("id_point").alias("n_keys"), total_validations("total_validations"))
+        .transform(lookup, "zone_id", zones.select("id", "nom").toDF("zone_id", "nom"), "zone_id")
+        .select("annee", "zone_id", "nom", "n_keys", "total_validations")
+    )
+
+
+def zone_hours(daily: DataFrame, hourly: DataFrame, categories: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Estimated validations of each interchange zone per year, day category and hour slot.
+
+    A key's days are summed before they are spread over its profile, so no day becomes 24 rows.
+    """
+    keys = resolved.dropna(subset="zone_id").select("id_jointure_type", "id_arret_jointure", "zone_id")
+    return (
+        category_totals(daily_totals(_rail(daily)), categories)
+        .join(keys.toDF(*POINT, "zone_id"), list(POINT))
+        .join(slot_percents(_rail(hourly)), [*POINT, "cat_jour"])
+        .groupBy("zone_id", "annee", "cat_jour", "tranche_horaire")
+        .agg(F.sum(F.col("total_validations") * F.col("percent") / 100).alias("estimated_validations"))
+    )
+
+
 def grid_years(daily: DataFrame, places: DataFrame, cell_size: int = GRID_METRES) -> DataFrame:
     """Yearly validations per square map cell, and over that cell with the eight around it."""
     cell = [F.floor(F.col(f"{axis}_lambert93") / cell_size).alias(f"cell_{axis}") for axis in "xy"]

@@ -84,19 +84,29 @@ def typical_days(totals: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(totals: DataFrame, categories: DataFrame) -> DataFrame:
-    """The days on which a point was far above (HIGH) or below (LOW) its typical day."""
+def category_totals(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """The validations of each point by year and day category."""
+    return _comparable_days(totals, categories).groupBy(*_COMPARABLE_DAYS).agg(total_validations("total_validations"))
+
+
+def rated_days(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """The days that have enough comparable ones, with their median and, if far from it, a ``direction``."""
     peers = Window.partitionBy(*_COMPARABLE_DAYS)
     traffic, median = F.col("total_validations"), F.col("median_validations")
     direction = F.when(traffic > median * ANOMALY_FACTOR, "HIGH").when(traffic < median / ANOMALY_FACTOR, "LOW")
     return (
         _comparable_days(totals, categories)
         .withColumns({"n_days": F.count("*").over(peers), "median_validations": F.median(traffic).over(peers)})
-        .where((F.col("n_days") >= MIN_DAYS_JUDGED) & (median > 0) & direction.isNotNull())
+        .where((F.col("n_days") >= MIN_DAYS_JUDGED) & (median > 0))
         .select(*POINT, "jour", "cat_jour", traffic, median, direction.alias("direction"))
     )
 
 
+def anomalies(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """The days on which a point was far above (HIGH) or below (LOW) its typical day."""
+    return rated_days(totals, categories).dropna(subset="direction")
+
+
 def slot_percents(hourly: DataFrame) -> DataFrame:
     """Each point's mean ``percent`` for a day category and hour slot, over all periods."""
     means = aggregate_complete(

@@ -7,7 +7,9 @@ from tapstar.layers.model import open_model
 from tapstar.layers.register import INTERCHANGE_ZONES, LINES, OPERATORS, REFERENCE_STOPS, STOP_AREAS
 from tapstar.layers.ridership import RAIL_DAILY
 from tapstar.network.history import stop_edits
+from tapstar.network.queries import rail_key_resolution
 from tapstar.network.rail_keys import stations
+from tapstar.network.structure import key_ancestry
 
 
 def kpi_time_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -26,6 +28,18 @@ def kpi_hourly_volume(spark: SparkSession, location: str) -> DataFrame:
     return networks.hourly_volume(points.daily_totals(model.daily()), model.hourly(), model.day_categories())
 
 
+def kpi_weighted_hourly_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Each network's hourly profile with stops and lines weighted by their traffic."""
+    model = open_model(spark, location)
+    return networks.weighted_profile(points.daily_totals(model.daily()), model.hourly(), model.day_categories())
+
+
+def network_disruptions(spark: SparkSession, location: str) -> DataFrame:
+    """Spells such as strikes, in which much of a network was far below its usual traffic."""
+    model = open_model(spark, location)
+    return networks.disruptions(points.daily_totals(model.daily()), model.day_categories())
+
+
 def approx_active_points(spark: SparkSession, location: str) -> DataFrame:
     """About how many stops and lines reported in each month, each year and overall."""
     return networks.active_points(open_model(spark, location).daily())
@@ -84,7 +98,19 @@ def kpi_zone_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Monthly rail validations per stop, stop area and interchange zone, and for the network."""
     model = open_model(spark, location)
     levels = model.clean_tables([REFERENCE_STOPS, STOP_AREAS, INTERCHANGE_ZONES])
-    return places.level_months(model.daily(), places.key_ancestry(*levels.values()))
+    return places.level_months(model.daily(), key_ancestry(*levels.values()))
+
+
+def kpi_zone_yearly(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly rail validations of each interchange zone over all key eras, 2025 included."""
+    model = open_model(spark, location)
+    return places.zone_years(model.daily(), rail_key_resolution(spark, location), model.clean(INTERCHANGE_ZONES))
+
+
+def kpi_zone_hourly(spark: SparkSession, location: str) -> DataFrame:
+    """Each interchange zone's estimated validations by year, day category and hour slot."""
+    model, resolved = open_model(spark, location), rail_key_resolution(spark, location)
+    return places.zone_hours(model.daily(), model.hourly(), model.day_categories(), resolved)
 
 
 def kpi_station_yearly(spark: SparkSession, location: str) -> DataFrame:

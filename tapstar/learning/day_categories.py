@@ -47,10 +47,13 @@ def infer(totals: DataFrame) -> DataFrame:
     holiday_drop = to_sunday * F.when(is_saturday, _SATURDAY_HOLIDAY).otherwise(_WORKDAY_HOLIDAY)
     is_holiday = (weekday != SUNDAY) & (ordinary - index > F.greatest(holiday_drop, F.lit(_MIN_HOLIDAY_DROP)))
 
-    # Vacations start on a Saturday, which therefore goes with the week that follows it.
-    plain_workday, in_order = F.when(is_workday & ~F.col("is_holiday"), index), half.orderBy(F.unix_date("jour"))
-    around = F.collect_list(plain_workday).over(in_order.rangeBetween(-_SPELL_DAYS, _SPELL_DAYS))
-    ahead = F.collect_list(plain_workday).over(in_order.rangeBetween(0, 6))
+    def level_between(first: int, last: int) -> Column:
+        days = half.orderBy(F.unix_date("jour")).rangeBetween(first, last)
+        return _middle(F.collect_list(F.when(is_workday & ~F.col("is_holiday"), index)).over(days))
+
+    # Vacations run from a Saturday to a Sunday, so a weekend goes with the quieter of the weeks around it.
+    on_weekends = F.least(level_between(-6, 0), level_between(0, 6))
+    surroundings = F.when(is_workday, level_between(-_SPELL_DAYS, _SPELL_DAYS)).otherwise(on_weekends)
     spell = F.col("spell")
     between_term_and_vacation = (quantile(spell, is_workday, 0.1) + quantile(spell, is_workday, _ORDINARY)) / 2
     is_vacation = spell < F.least(between_term_and_vacation, F.lit(-_MIN_VACATION_DROP))
@@ -59,7 +62,7 @@ def infer(totals: DataFrame) -> DataFrame:
         day_effects(totals)
         .withColumn("index", F.col("effect") - quantile(F.col("effect"), is_workday, _ORDINARY))
         .withColumn("is_holiday", is_holiday.eqNullSafe(True))
-        .withColumn("spell", _middle(F.when(is_weekend("jour"), ahead).otherwise(around)))
+        .withColumn("spell", surroundings)
         .withColumn("is_vacation", is_vacation.eqNullSafe(True))
         .select(
             "jour",

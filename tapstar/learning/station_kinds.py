@@ -37,7 +37,9 @@ def workday_shapes(hourly: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, n_kinds: int = N_KINDS) -> tuple[DataFrame, DataFrame]:
     """Each point's ``cluster`` and ``distance`` to that cluster's mean, and each cluster's mean profile."""
     points = checkpoint(shapes.withColumn("features", array_to_vector(F.col("shape"))))
-    if points.isEmpty():
+    # k-means fails when asked for more clusters than there are distinct shapes, or for fewer than two.
+    n_kinds = points.select("shape").distinct().limit(n_kinds).count()
+    if n_kinds < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         assigned = _best_model(points, n_kinds).transform(points)

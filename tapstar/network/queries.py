@@ -30,6 +30,13 @@ def rail_key_crosswalk(spark: SparkSession, location: str) -> DataFrame:
     return rail_keys.crosswalk(*tables.values())
 
 
+def rail_key_resolution(spark: SparkSession, location: str) -> DataFrame:
+    """The interchange zone that each rail key stands for, whichever era it is from."""
+    tables = open_model(spark, location).clean_tables([RAIL_DAILY, REFERENCE_STOPS, STOP_AREAS, INTERCHANGE_ZONES])
+    rail, *levels = tables.values()
+    return rail_keys.resolved_keys(rail, structure.key_ancestry(*levels))
+
+
 def station_identity(spark: SparkSession, location: str) -> DataFrame:
     """One lasting station id for all rail keys that stop codes connect across the eras."""
     return rail_keys.stations(open_model(spark, location).clean(RAIL_DAILY))

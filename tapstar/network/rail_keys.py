@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tapstar.network.structure import with_parent_zone
 from tapstar.operators.components import with_component
 from tapstar.operators.edit_distance import close_pairs
+from tapstar.operators.grouping import aggregate_complete
 from tapstar.operators.joins import lookup
+from tapstar.operators.ranking import heaviest
 from tapstar.session import checkpoint, concurrently
 from tapstar.vocabulary import STOP, UNDETERMINED, ZONE
 
@@ -50,12 +52,10 @@ def stations(rail: DataFrame) -> DataFrame:
     Placeholders such as ``ND`` or ``-1`` would tie unrelated stations together, so only codes and
     keys made of digits count.
     """
-    parts = (*STOP_CODE, "id_arret_jointure")
     key, code = F.concat_ws(":", *RAIL_KEY), F.concat_ws(":", *STOP_CODE)
     uses = (
         checkpoint(rail.select(*STOP_CODE, *RAIL_KEY).distinct())
-        .dropna()
-        .where(F.least(*(F.col(name).rlike(r"^\d+\z") for name in parts)))
+        .where(_are_digits(*STOP_CODE, "id_arret_jointure"))
         .select(*RAIL_KEY, key.alias("key"), code.alias("code"))
     )
     # Linking a code's keys to the first of them connects them all without pairing them up.
@@ -68,6 +68,37 @@ def stations(rail: DataFrame) -> DataFrame:
     return lookup(members.select(*RAIL_KEY, "component"), "component", per_station, "component").drop("component")
 
 
+def resolved_keys(rail: DataFrame, ancestry: DataFrame) -> DataFrame:
+    """The interchange zone that each rail key stands for, in all three eras, and the ``basis`` for it.
+
+    A key of the first era is read as a STOP. A later one is read as a ZONE, unless the register has
+    it only as a stop, or its stop codes lay in that stop's zone during the first era. A key that
+    leads to no zone takes the one in which its STOP_CODE lay. Otherwise the basis is NONE.
+    """
+    key, is_first_era = "id_arret_jointure", F.col("id_jointure_type") == STOP
+    readings = ancestry.groupBy(F.col("id_point").alias(key)).agg(
+        F.max(F.when(is_first_era, F.col("zone_id"))).alias("as_stop"),
+        F.max(F.when(~is_first_era, F.col("zone_id"))).alias("as_zone"),
+    )
+    uses = aggregate_complete(rail, RAIL_KEY, F.count("*").alias("n_rows"), nullable=STOP_CODE)
+    code = F.when(_are_digits(*STOP_CODE), F.concat_ws(":", *STOP_CODE))
+    uses = checkpoint(lookup(uses.select(*RAIL_KEY, code.alias("code"), "n_rows"), key, readings, key))
+
+    homes = heaviest(uses.where(is_first_era), ["code"], "as_stop", "n_rows").toDF("code", "by_code")
+    votes = heaviest(lookup(uses, "code", homes, "code", "inner"), RAIL_KEY, "by_code", "n_rows")
+
+    as_stop, as_zone, by_code = F.col("as_stop"), F.when(~is_first_era, F.col("as_zone")), F.col("by_code")
+    is_stop = as_stop.isNotNull() & (as_zone.isNull() | ((by_code == as_stop) & (by_code != as_zone)))
+    basis = F.when(is_stop, "STOP").when(as_zone.isNotNull(), "ZONE").when(by_code.isNotNull(), "STOP_CODE")
+    zone = F.when(is_stop, as_stop).otherwise(F.coalesce(as_zone, by_code))
+    return (
+        uses.groupBy(*RAIL_KEY, "as_stop", "as_zone")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .join(votes, list(RAIL_KEY), "left")
+        .select(*RAIL_KEY, zone.alias("zone_id"), basis.otherwise("NONE").alias("basis"), "n_rows")
+    )
+
+
 def zones_by_name(rail: DataFrame, places: DataFrame, limit: int = MAX_NAME_DISTANCE) -> DataFrame:
     """For each label whose key the register does not know, the interchange zone with the closest name."""
     labels = (
@@ -110,3 +141,7 @@ def comparable_name(name: Column | str) -> Column:
         return pc.utf8_normalize(text, "NFD")
 
     return F.nullif(F.regexp_replace(F.upper(decomposed(name)), "[^A-Z0-9]", ""), F.lit(""))
+
+
+def _are_digits(*columns: str) -> Column:
+    return F.least(*(F.col(name).rlike(r"^\d+\z").eqNullSafe(True) for name in columns))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.layers.register import LINES
+from tapstar.operators.frames import union_all
 from tapstar.operators.joins import lookup
 from tapstar.operators.ranking import keep_greatest
+from tapstar.vocabulary import STOP, ZONE
 
 
 def flat_hierarchy(operator_stops: DataFrame, stops: DataFrame, areas: DataFrame, zones: DataFrame) -> DataFrame:
@@ -23,6 +25,22 @@ def flat_hierarchy(operator_stops: DataFrame, stops: DataFrame, areas: DataFrame
     return flat.drop("up").withColumn("levels_found", levels_found)
 
 
+def key_ancestry(stops: DataFrame, areas: DataFrame, zones: DataFrame) -> DataFrame:
+    """For each rail key that the register knows: its ``stop_id``, ``area_id`` and ``zone_id``, if any."""
+    zone_ids = zones.select(F.col("id").alias("zone_id"))
+    area_ids = areas.select(F.col("id").alias("area_id"), "zone_correspondance_id")
+    chains = (
+        stops.select(F.col("id").alias("stop_id"), "zone_arrets_id")
+        .transform(lookup, "zone_arrets_id", area_ids, "area_id")
+        .transform(lookup, "zone_correspondance_id", zone_ids, "zone_id")
+    )
+    keyed = [
+        chains.withColumns({"id_point": F.col("stop_id"), "id_jointure_type": F.lit(STOP)}),
+        zone_ids.withColumns({"id_point": F.col("zone_id"), "id_jointure_type": F.lit(ZONE)}),
+    ]
+    return union_all(keyed).select("id_point", "id_jointure_type", "stop_id", "area_id", "zone_id")
+
+
 def with_parent_zone(stops: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the ``zone_correspondance_id`` of the stop area that each row's ``zone_arrets_id`` names."""
     parents = areas.select(F.col("id").alias("zone_arrets_id"), "zone_correspondance_id")

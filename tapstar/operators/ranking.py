@@ -26,3 +26,9 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def heaviest(frame: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """For each key, the non-null ``value`` with the greatest sum of ``weight``; ties go to the smallest."""
+    tallies = frame.dropna(subset=value).groupBy(*keys, value).agg((-F.sum(weight)).alias("_lightness"))
+    return tallies.groupBy(*keys).agg(F.min(F.struct("_lightness", value))[value].alias(value))

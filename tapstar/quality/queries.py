@@ -18,6 +18,16 @@ def qc_period_coverage(spark: SparkSession, location: str) -> DataFrame:
     return raw_tables.period_coverage(_raw_by_name(spark, location))
 
 
+def qc_period_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """For each quarter, whether a raw ridership table lacks it or holds it under two periods."""
+    return raw_tables.period_gaps(_raw_by_name(spark, location))
+
+
+def qc_reload_inflation(spark: SparkSession, location: str) -> DataFrame:
+    """By how much files that were loaded twice inflate the published monthly totals."""
+    return raw_tables.reload_inflation(open_model(spark, location).raw_tables([RAIL_DAILY, SURFACE_DAILY]))
+
+
 def qc_key_aliases(spark: SparkSession, location: str) -> DataFrame:
     """Which column supplied the stop or line key in each period."""
     return raw_tables.key_aliases(_raw_by_name(spark, location))
@@ -51,6 +61,13 @@ def qc_null_keys(spark: SparkSession, location: str) -> DataFrame:
     return ridership.null_keys(open_model(spark, location).clean_tables(DATASETS))
 
 
+def qc_layer_sizes(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the clean tables and the facts still have as many rows as the raw tables."""
+    model = open_model(spark, location)
+    raw, clean = model.raw_tables(DATASETS), model.clean_tables(DATASETS)
+    return ridership.layer_sizes(raw, clean, model.daily(), model.hourly())
+
+
 def qc_out_of_period_rows(spark: SparkSession, location: str) -> DataFrame:
     """Each daily file's rows outside the period of its name: late rows, or a wrongly assumed year."""
     model = open_model(spark, location)

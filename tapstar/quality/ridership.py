@@ -33,6 +33,25 @@ def null_keys(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     return union_all(table.agg(*key_check(dataset)) for dataset, table in tables.items())
 
 
+def layer_sizes(
+    raw: Mapping[Dataset, DataFrame], clean: Mapping[Dataset, DataFrame], daily: DataFrame, hourly: DataFrame
+) -> DataFrame:
+    """Each data set's rows in the three layers. No step drops a row, so a difference means a stale layer."""
+
+    def sizes(dataset: Dataset) -> DataFrame:
+        fact = (daily if dataset.is_daily else hourly).where(F.col("mode_reseau") == dataset.network)
+        layers = {"raw_rows": raw[dataset], "clean_rows": clean[dataset], "fact_rows": fact}
+        return union_all(rows.agg(F.count("*").alias(name)) for name, rows in layers.items())
+
+    counts = ("raw_rows", "clean_rows", "fact_rows")
+    return (
+        labelled_union({dataset.name: sizes(dataset) for dataset in raw}, "dataset")
+        .groupBy("dataset")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("is_consistent", F.least(*counts) == F.greatest(*counts))
+    )
+
+
 def out_of_period_rows(rail: DataFrame, surface: DataFrame) -> DataFrame:
     """Per daily file, the rows dated before or after the period that its name gives, or not at all."""
     first, last = period_bounds(F.col(PERIOD))

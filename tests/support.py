@@ -9,11 +9,13 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapstar import definitions
 from tapstar.operators.frames import constant_table
 from tapstar.sources import folders
 from tapstar.sources.warehouse import Warehouse
@@ -74,6 +76,16 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_defined_as(result: DataFrame, name: str, folder: str) -> None:
+    """A result is what the SQL definition called ``name`` gives over a folder of input tables."""
+    assert_matches_sql(result, definitions.statement(name, definitions.load()), folder)
+
+
+def query_definitions(statement: str, folder: str) -> pd.DataFrame:
+    """Run a statement that may use the SQL definitions as tables."""
+    return run_sql(definitions.statement("asked", {**definitions.load(), "asked": statement}), folder).to_pandas()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in an in-process DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
@@ -105,14 +117,15 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 
 @contextmanager
-def interrupted_at(table_path: str):
-    """Expect the block to die after it has written a table's files, just before it marks them complete."""
+def interrupted_at(table_path: str, marked: bool = False):
+    """Expect the block to die once it has written a table's files, just before or after they are ``marked``."""
     touch = folders.touch
 
     def failing_touch(spark: SparkSession, path: str) -> None:
+        if marked or table_path not in path:
+            touch(spark, path)
         if table_path in path:
             raise RuntimeError("interrupted by the test")
-        touch(spark, path)
 
     with mock.patch.object(folders, "touch", failing_touch), pytest.raises(Exception, match="interrupted by the test"):
         yield

@@ -1,4 +1,6 @@
-"""Every query that has a SQL definition returns what the definition says."""
+"""Every query that has a SQL definition returns what it says, without cross joins or row-wise Python."""
+
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from tapstar import definitions
 from tapstar.catalogue import named_queries
 from tests.dirty_tables import TABLES
-from tests.support import assert_matches_sql
+from tests.support import assert_defined_as
 
 DEFINITIONS = definitions.load()
 QUERIES = named_queries()
@@ -22,9 +24,12 @@ def empty_tables(tmp_path_factory, given_tables):
 
 @pytest.mark.parametrize("tables", ["given_tables", "dirty_tables", "empty_tables"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, request, name, tables):
+def test_query_matches_its_definition(spark, request, capsys, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), definitions.statement(name, DEFINITIONS), folder)
+    result = QUERIES[name](spark, folder)
+    assert_defined_as(result, name, folder)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])

@@ -7,22 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tapstar import cli, definitions
+from tapstar import cli
 from tapstar.catalogue import named_queries
 from tapstar.layers import dimensions, facts, views
-from tapstar.layers.model import Model
+from tapstar.layers.model import Model, PublishedModel
 from tapstar.layers.register import REGISTER_TABLES
-from tapstar.plans import queries, rebuild, refresh
+from tapstar.plans import ingest, queries, rebuild, refresh
+from tapstar.sources.landing import Landing
 from tapstar.sources.warehouse import GOLD, LAYERS, MissingTableError, Warehouse
 from tests import by_hand
-from tests.odd_files import parquet_bytes
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, interrupted_at, write_files
-
-DEFINITIONS = definitions.load()
-
-
-def assert_defined_as(result, name, folder):
-    assert_matches_sql(result, definitions.statement(name, DEFINITIONS), folder)
+from tests.odd_files import TEXT, parquet_bytes
+from tests.support import assert_defined_as, assert_same_rows, executed_plan, interrupted_at, table, write_files
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +26,9 @@ def product(spark, tmp_path_factory, given_tables):
     folder = tmp_path_factory.mktemp("product")
     landed = pq.read_table(f"{given_tables}/landing_files.parquet").to_pylist()
     files = {file["file_path"]: file["content"] for file in landed}
-    for table in REGISTER_TABLES:
-        snapshots = pq.read_table(f"{given_tables}/{table.input_table}.parquet")
-        files[table.landing_file] = parquet_bytes(snapshots.drop_columns(["_source_file", "_ingested_at"]))
+    for register in REGISTER_TABLES:
+        snapshots = pq.read_table(f"{given_tables}/{register.input_table}.parquet")
+        files[register.landing_file] = parquet_bytes(snapshots.drop_columns(["_source_file", "_ingested_at"]))
     landing, root = write_files(folder / "landing", files), str(folder / "transit")
     cli.main(["full-load", "--landing", landing, "--warehouse", root, "--run-date", "2026-03-01"])
     return Warehouse(spark, root), by_hand.write_loaded_tables(given_tables, folder / "expected", from_scratch=True)
@@ -72,6 +67,18 @@ def test_reports_run_on_a_warehouse(spark, product, name):
     assert_defined_as(named_queries()[name](spark, warehouse.root), name, expected)
 
 
+def test_a_load_without_a_rebuild_shows_as_stale(spark, warehouse):
+    def load(name):
+        files = table(spark, "file_path string, content binary", [(TEXT + name, b"NB_VALD\n7\n")])
+        ingest.ingest_ridership(warehouse, Landing(files))
+
+    load("2015S1_NB_FER.csv")
+    rebuild.rebuild_clean_ridership(warehouse, PublishedModel(warehouse))
+    load("2015S2_NB_FER.csv")
+    sizes = named_queries()["qc_layer_sizes"](spark, warehouse.root)
+    assert_same_rows(sizes.where("NOT is_consistent"), [("NB_FER", 2, 1, 1, False)])
+
+
 def test_the_top_stops_view_reads_only_the_rail_partition(product):
     plan = executed_plan(product[0].view(GOLD, views.TOP_STOPS_VIEW))
     assert "PartitionFilters: [isnotnull(mode_reseau" in plan
@@ -81,9 +88,9 @@ def test_the_top_stops_view_reads_only_the_rail_partition(product):
 def test_a_forgotten_catalog_is_restored_from_the_folders(spark, product, tmp_path):
     warehouse, expected = product
     for layer in LAYERS:
-        for table in spark.catalog.listTables(f"transit_{layer}"):
-            if not table.isTemporary:
-                spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} transit_{layer}.{table.name}")
+        for entry in spark.catalog.listTables(f"transit_{layer}"):
+            if not entry.isTemporary:
+                spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} transit_{layer}.{entry.name}")
     statement, saved = f"SELECT * FROM transit_gold.{views.MONTHLY_VIEW}", str(tmp_path / "saved")
     cli.main(["sql", "--warehouse", warehouse.root, statement, "--save", saved])
     assert_defined_as(spark.read.parquet(saved), "kpi_monthly_by_mode", expected)
