@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.catalogue import named_queries
-from tapstar.plans import ingest, refresh
+from tapstar.plans import redelivery, refresh
 from tapstar.session import build_session
 from tapstar.sources.landing_folder import LandingFolder
 from tapstar.sources.manifest import ACCEPTED
@@ -52,7 +52,14 @@ def _reload(options: argparse.Namespace) -> None:
     landing = LandingFolder.at(warehouse.spark, options.landing)
     if options.since:
         landing = landing.where(F.col("deposited_at") >= options.since)
-    ingest.reload_redelivered(warehouse, landing).show(truncate=False)
+    redelivery.reload_redelivered(warehouse, landing).show(truncate=False)
+    refresh.rebuild_ridership(warehouse)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    """derive every table again from the raw ones, as after a change of rule"""
+    warehouse = _warehouse(options)
+    refresh.rebuild_register(warehouse, options.run_date)
     refresh.rebuild_ridership(warehouse)
 
 
@@ -66,7 +73,7 @@ def _watch(options: argparse.Namespace) -> None:
 def _list(_options: argparse.Namespace) -> None:
     """list the named queries"""
     for name, query in named_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -104,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     command("full-load", _full_load, stored, landed, dated)
     reload = command("reload", _reload, stored, landed)
     reload.add_argument("--since", type=date.fromisoformat, help="only files deposited from this day on")
+    command("rebuild", _rebuild, stored, dated)
     watch = command("watch", _watch, stored, landed)
     watch.add_argument("--interval", help='such as "10 minutes"; without it, stop once caught up')
     command("list", _list)
@@ -119,9 +127,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _show_rejected(files: DataFrame) -> None:
-    rejected = files.where(F.col("status") != ACCEPTED).select("status", "file_path")
-    if not rejected.isEmpty():
-        rejected.show(truncate=False)
+    for file in files.where(F.col("status") != ACCEPTED).toLocalIterator():
+        print(f"{file.status:12}{file.file_path}")
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -46,9 +46,9 @@ class RawRidership:
         self.spark = warehouse.spark
         self._ledger = warehouse.appended(BRONZE, LEDGER_TABLE)
 
-    def ledger(self, load: int | None = None) -> DataFrame:
-        """The files that one load, or any, took or rejected, with their ``status`` and ``n_rows``."""
-        return self._ledger.read(_LEDGER_SCHEMA, None if load is None else [load])
+    def ledger(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """The files that some loads, or any, took or rejected, with their ``status`` and ``n_rows``."""
+        return self._ledger.read(_LEDGER_SCHEMA, loads)
 
     def loaded_files(self) -> DataFrame:
         """The ledger entries of the files that are in the tables, header-only ones included."""

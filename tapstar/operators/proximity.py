@@ -26,20 +26,24 @@ def nearest_within(origins: DataFrame, targets: DataFrame, radius: float, box_si
 
     Ties go to the smallest id. Both inputs are read more than once.
     """
+    same_spot = Window.partitionBy("x", "y")
 
     def undecided(boxes: DataFrame) -> DataFrame:
-        may_hold_nearest = F.col("near") <= F.min("far").over(Window.partitionBy("x", "y"))
+        may_hold_nearest = F.col("near") <= F.min("far").over(same_spot)
         return boxes.withColumn("open", (F.col("far") > radius) | may_hold_nearest).where("open")
 
     # A little wider than the radius, so that rounding cannot put a target two cells away.
     cell_size = radius * 1.001
     probes = _probes(origins.select("x", "y").distinct(), radius, cell_size)
-    best = F.min(F.when(F.col("site").isNotNull(), F.struct("distance", "site")))
+    reached, sites = _reach(probes, _sites(targets, cell_size), radius, undecided, box_size)
     per_spot = (
-        _reach(probes, _sites(targets, cell_size), radius, undecided, box_size)
-        .groupBy("x", "y")
-        .agg(best["site"].alias("nearest"), best["distance"].alias("distance"), F.sum("weight").alias("n_within"))
-        .select(_label("x", "y").alias("spot"), "nearest", "distance", "n_within")
+        reached.withColumns({"n_within": F.sum("weight").over(same_spot), "least": F.min("distance").over(same_spot)})
+        .where(F.col("distance") == F.col("least"))
+        # Only the closest boxes are opened again, for the name of their site.
+        .join(sites, "box")
+        .where(_site_distance() == F.col("distance"))
+        .groupBy(_label("x", "y").alias("spot"))
+        .agg(F.min("site").alias("nearest"), F.min("distance").alias("distance"), F.min("n_within").alias("n_within"))
     )
     placed = origins.select("id", _label("x", "y").alias("spot"))
     return lookup(placed, "spot", per_spot, "spot").drop("spot").fillna(0, "n_within")
@@ -60,19 +64,20 @@ def with_walking_cluster(points: DataFrame, radius: float, box_size: int = MAX_B
         return lookup(links, "link", links.where(F.col("far") <= radius).select("link").distinct(), "link", "anti")
 
     probes = _probes(points.select("x", "y").distinct(), radius, cell_size).where(home < other)
-    links = _reach(probes, _sites(points, cell_size), radius, undecided, box_size).select(home, other)
-    return with_component(points.withColumn("_cell", home), "_cell", links).drop("_cell")
+    reached, _ = _reach(probes, _sites(points, cell_size), radius, undecided, box_size)
+    return with_component(points.withColumn("_cell", home), "_cell", reached.select(home, other)).drop("_cell")
 
 
 def _reach(
     probes: DataFrame, sites: DataFrame, radius: float, undecided: Callable[[DataFrame], DataFrame], box_size: int
-) -> DataFrame:
-    """What each probe finds in reach, box by box: the nearest ``site`` of a small box, or a crowded box whole.
+) -> tuple[DataFrame, DataFrame]:
+    """The boxes in which each probe has sites in reach, and the sites of the small boxes.
 
-    ``weight`` counts every site once, in one form or the other. ``undecided`` picks the boxes that
-    are worth splitting, given the least (``near``) and greatest (``far``) distance to them.
+    A small box comes with the ``distance`` to its closest site; a crowded one only if it is in reach
+    as a whole. ``weight`` counts every site once, in one form or the other. ``undecided`` picks the
+    boxes that are worth splitting, given the least (``near``) and greatest (``far``) distance to them.
     """
-    found = []
+    found, small = [], []
     while True:
         crowded = checkpoint(
             sites.groupBy("box")
@@ -84,9 +89,17 @@ def _reach(
             )
             .where(F.col("n_sites") > box_size)
         )
-        if crowded.isEmpty():
-            return union_all([*found, _search_small_boxes(probes, sites, radius)])
-        found.append(_search_small_boxes(probes, lookup(sites, "box", crowded, "box", "anti"), radius))
+        is_last = crowded.isEmpty()
+        small.append(sites if is_last else lookup(sites, "box", crowded, "box", "anti"))
+        found.append(
+            probes.join(small[-1], "box")
+            .withColumns({"distance": _site_distance(), "weight": F.when(~F.col("counted"), F.col("weight"))})
+            .where(F.col("distance") <= radius)
+            .groupBy("x", "y", "cell", "box")
+            .agg(F.sum("weight").alias("weight"), F.min("distance").alias("distance"))
+        )
+        if is_last:
+            return union_all(found), union_all(small)
 
         boxes = lookup(probes, "box", crowded, "box", "inner").withColumns(_box_distances())
         boxes = checkpoint(boxes.where(F.col("near") <= radius))
@@ -100,26 +113,6 @@ def _reach(
         sites = checkpoint(_descend(lookup(sites, "box", crowded, "box", "inner"), own_part).select(sites.columns))
 
 
-def _search_small_boxes(probes: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    """One row per probe and box with a site in reach. A box travels as one short array, so no pair becomes a row."""
-
-    def measured(site: Column) -> Column:
-        distance = _length(F.col("x") - site["site_x"], F.col("y") - site["site_y"])
-        return F.struct(distance.alias("distance"), site["site"].alias("site"), site["weight"].alias("weight"))
-
-    boxes = sites.groupBy("box").agg(F.collect_list(F.struct("site_x", "site_y", "site", "weight")).alias("sites"))
-    in_reach = F.filter(F.transform("sites", measured), lambda site: site["distance"] <= radius)
-    weight = F.aggregate("in_reach", F.lit(0).cast("bigint"), lambda total, site: total + site["weight"])
-    return (
-        lookup(probes, "box", boxes, "box", "inner")
-        # As a generated row it is computed once; a plain column would be computed again for the filter.
-        .withColumn("in_reach", F.explode(F.array(in_reach)))
-        .where(F.size("in_reach") > 0)
-        .withColumns({"nearest": F.array_min("in_reach"), "weight": F.when(~F.col("counted"), weight)})
-        .select("x", "y", "cell", "weight", "nearest.site", "nearest.distance")
-    )
-
-
 def _sites(points: DataFrame, cell_size: float) -> DataFrame:
     """The distinct spots of ``points``, each with its number of points, its smallest id and its cell as ``box``."""
     spots = points.groupBy(F.col("x").alias("site_x"), F.col("y").alias("site_y"))
@@ -151,6 +144,10 @@ def _length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _site_distance() -> Column:
+    return _length(F.col("x") - F.col("site_x"), F.col("y") - F.col("site_y"))
+
+
 def _box_distances() -> dict[str, Column]:
     gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in "xy"]
     return {

@@ -4,7 +4,7 @@ Tables go to ``output``, by default a new location in the session's shared folde
 again with the same ``output`` resumes it.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tapstar.layers.register import LINES, REFERENCE_STOPS, REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, RAIL_DAILY, Dataset
 from tapstar.network.history import stop_states
 from tapstar.operators.frames import constant_table, labelled_union, union_all
-from tapstar.plans import ingest, rebuild, refresh, repairs, upserts
+from tapstar.plans import ingest, rebuild, redelivery, refresh, repairs, upserts
 from tapstar.quality import raw_tables
 from tapstar.session import concurrently, fresh_folder
 from tapstar.sources import folders
@@ -84,7 +84,7 @@ def incremental_ingest(
 
 def reload_redelivered_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the rows of files delivered again under the same name; returns the periods that changed."""
-    return ingest.reload_redelivered(_adopting_warehouse(spark, folder, output), Model(spark, folder).landing())
+    return redelivery.reload_redelivered(_adopting_warehouse(spark, folder, output), Model(spark, folder).landing())
 
 
 def silver_ridership_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -102,10 +102,15 @@ def silver_reference_rebuild(spark: SparkSession, folder: str, output: str | Non
     return constant_table(spark, sizes, "table_name string, n_raw_rows bigint, n_rows bigint")
 
 
-def gold_dimensions_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace the five dimensions as of the register's last load; returns their rows and distinct ids."""
+def gold_dimensions_publish(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Replace the five dimensions; returns their rows and distinct ids.
+
+    The calendar ends a year after ``run_date``, by default the day of the register's last load.
+    """
     model, warehouse = Model(spark, folder), _warehouse(spark, output)
-    rebuild.publish_dimensions(warehouse, model, model.run_date())
+    rebuild.publish_dimensions(warehouse, model, run_date or model.run_date())
     sizes = {
         table: warehouse.read(GOLD, table).agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids"))
         for table, key in dimensions.DIMENSION_KEYS.items()

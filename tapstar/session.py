@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Keep sketches of all months and fares in a hash map instead of sorting their input rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Let Spark remove each of its checkpoints once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loading ICU's case tables takes seconds in every JVM; Java's own give the same for these labels.
     "spark.sql.icu.caseMappings.enabled": "false",
     # The cleaning rules generate the same code in many jobs.

@@ -86,6 +86,10 @@ class Landing:
         """The files whose ``dataset`` and ``file_name`` are in ``names``."""
         return self._by_name(names, "semi")
 
+    def portions(self) -> list[Self]:
+        """All the files, in as many parts as it takes to open them. Rows need no splitting."""
+        return [self]
+
     def manifest(self) -> DataFrame:
         """The :meth:`Delivery.manifest` alone, for which no row needs to be unpacked."""
         return Delivery(judge_headers(read_headers(self._contents())), self._large_files()).manifest()

@@ -11,8 +11,9 @@ from tapstar.layers.model import PublishedModel
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.register import OPERATORS
 from tapstar.layers.ridership import RAIL_DAILY
-from tapstar.plans import ingest, queries
+from tapstar.plans import ingest, queries, redelivery
 from tapstar.sources.landing import Landing
+from tapstar.sources.landing_folder import LandingFolder
 from tests import by_hand
 from tests.odd_files import TEXT, parquet_bytes
 from tests.support import assert_same_rows, at, interrupted_at, stored_files, table, write_files
@@ -126,14 +127,28 @@ def test_a_reload_rewrites_only_its_periods_and_can_be_repeated(spark, warehouse
         "2017S1_NB_FER.csv": b"NB_VALD\n6\n",
     }
     ingest.ingest_ridership(warehouse, landing_of(spark, first))
-    report = ingest.reload_redelivered(warehouse, landing_of(spark, again))
-    ingest.reload_redelivered(warehouse, landing_of(spark, again))
+    report = redelivery.reload_redelivered(warehouse, landing_of(spark, again))
+    redelivery.reload_redelivered(warehouse, landing_of(spark, again))
 
     assert_same_rows(report, [("NB_FER", "2015S1", 3, 2, 1, 2), ("NB_FER", "2015S2", 1, 1, 0, 0)])
     assert_same_rows(rail_rows(warehouse, "nb_vald", "note"), [("9", None), ("3", "kept"), ("5", None)])
     assert sum("2016S1" in path for path in stored_files(warehouse)) == 1
 
 
+def test_a_backlog_is_loaded_in_portions_and_resumes_after_the_finished_ones(spark, warehouse, tmp_path):
+    def landing(count):
+        files = {f"{TEXT}2015S1_NB_FER_{number}.csv": b"NB_VALD\n" + b"%d\n" % count * count for number in range(6)}
+        return LandingFolder.at(spark, write_files(tmp_path / "landing", files), portion_files=3)
+
+    with interrupted_at("ridership_files/_batch=2"):
+        ingest.ingest_ridership(warehouse, landing(1))
+    n_loaded = rail_rows(warehouse, "nb_vald").count()
+    assert 0 < n_loaded < 6 and ingest.ingest_ridership(warehouse, landing(1)).count() == 6 - n_loaded
+
+    assert_same_rows(redelivery.reload_redelivered(warehouse, landing(2)), [("NB_FER", "2015S1", 6, 6, 12, 12)])
+    assert_same_rows(rail_rows(warehouse, "nb_vald"), [("2",)] * 12)
+
+
 def test_tables_cannot_be_adopted_after_a_load(spark, warehouse, given_tables):
     ingest.ingest_ridership(warehouse, landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n"}))
     with pytest.raises(ValueError, match="before the first load"):
@@ -149,6 +164,8 @@ def test_a_snapshot_is_appended_once_with_its_own_types(warehouse, tmp_path):
     landing = drop({"operatorref": [1, 1]}, "2024-01-01")
     assert [ingest.append_snapshot(warehouse, OPERATORS, landing) for _ in range(2)] == [2, 0]
     assert ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": [2], "town": ["X"]}, "2024-01-02")) == 1
+    with pytest.raises(ingest.ChangedTypeError, match="operatorref"):
+        ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": ["3"]}, "2024-01-03"))
 
     stored = PublishedModel(warehouse).raw(OPERATORS).select("operatorref", "town", "_source_file", "_ingested_at")
     name = "liste-transporteurs.parquet"

@@ -97,6 +97,14 @@ def test_a_forgotten_catalog_is_restored_from_the_folders(spark, product, tmp_pa
     assert spark.table("transit_bronze.lignes").count() > spark.table("transit_silver.ligne").count() > 0
 
 
+def test_a_rebuild_replaces_all_but_the_raw_tables(product):
+    warehouse, expected = product
+    before = stored_files(warehouse)
+    cli.main(["rebuild", "--warehouse", warehouse.root, "--run-date", "2026-03-01"])
+    assert before.keys() & stored_files(warehouse).keys() == {path for path in before if "/bronze/" in path}
+    assert_defined_as(warehouse.view(GOLD, views.MONTHLY_VIEW), "kpi_monthly_by_mode", expected)
+
+
 def test_views_follow_a_replaced_fact(spark, given_tables, warehouse):
     queries.gold_facts_publish(spark, given_tables, warehouse.root)
     assert warehouse.view(GOLD, views.MONTHLY_VIEW).select("mode_reseau").distinct().count() == 2
