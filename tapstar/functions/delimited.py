@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 SEMICOLON = "SEMICOLON"
 TAB = "TAB"
 
-# A quoted field is a run of quoted pieces: "a""b" is "a" and "b". Possessive, so it never backtracks.
-_QUOTED = r'(?:"[^"]*+")++'
-# In fields that each end in a line feed: the first piece of a quoted one, or a piece right after another.
-_PIECE = rf'(?<![^\n])(?={_QUOTED}\n)"([^"]*+)"|\G(?<=")("[^"]*+)"'
+# A quoted field, in which a quote is doubled. Possessive, so that a long field cannot make the matcher backtrack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def delimiter_of(first_line: Column) -> Column:
@@ -19,16 +17,18 @@ def delimiter_of(first_line: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """The fields of a line. Double quotes around a field protect delimiters and are removed.
-
-    It takes no lambda, which would put the whole row outside Spark's generated code.
-    """
+    """The fields of a line. Double quotes around a field protect delimiters and are removed."""
     separator = F.when(delimiter == SEMICOLON, ";").otherwise("\t")
-    field = F.when(delimiter == SEMICOLON, _field_pattern(";")).otherwise(_field_pattern("\t"))
-    one_per_line = F.regexp_replace(F.concat(line, separator), field, F.lit("$1\n"))
-    unquoted = F.regexp_extract_all(F.regexp_replace(one_per_line, _PIECE, "$1$2"), F.lit(r"([^\n]*+)\n"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
+    field = F.concat(F.lit(f"({_QUOTED}|[^"), separator, F.lit("]*+)"), separator)
+    quoted_fields = F.regexp_extract_all(F.concat(line, separator), field)
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, separator))
+
+
+def split_values(line: Column, delimiter: Column) -> Column:
+    """Like :func:`split_fields`, with null for an empty field."""
+    return F.transform(split_fields(line, delimiter), lambda field: F.when(field != "", field))
 
 
-def _field_pattern(separator: str) -> str:
-    return f"({_QUOTED}|[^{separator}]*+){separator}"
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.rlike(rf"^{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

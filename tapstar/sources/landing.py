@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapstar.functions.delimited import split_fields
+from tapstar.functions.delimited import split_values
 from tapstar.operators.frames import union_all
 from tapstar.sources.large_files import LargeFiles
 from tapstar.sources.manifest import ACCEPTED, DEFAULT_PARQUET_YEAR, MANIFEST_COLUMNS, describe_paths, judge_headers
@@ -57,8 +57,8 @@ class Delivery:
         so that they are stored together, and spreads a large file or period over many tasks.
         """
         is_wanted = F.col("dataset") == dataset if dataset else F.lit(True)
-        blocks = self.blocks.where(is_wanted).hint("rebalance", "dataset", "period_label", "block")
-        parts = [_records(layout.locate(blocks)), *(self.large.records(layout, is_wanted) if self.large else [])]
+        blocks = layout.locate(self.blocks.where(is_wanted)).hint("rebalance", "dataset", "period_label", "block")
+        parts = [_records(blocks), *(self.large.records(layout, is_wanted) if self.large else [])]
         return union_all(map(layout.select, parts))
 
 
@@ -119,4 +119,4 @@ def _records(blocks: DataFrame) -> DataFrame:
     # A block has lines or records, never both, so zipping them gives one row for each.
     entries = F.arrays_zip(lines.alias("line"), F.col("records").alias("record"))
     exploded = blocks.select("*", F.inline(F.when(F.col("status") == ACCEPTED, entries)))
-    return exploded.withColumn("fields", F.coalesce("record", split_fields(F.col("line"), F.col("delimiter"))))
+    return exploded.withColumn("fields", F.coalesce("record", split_values(F.col("line"), F.col("delimiter"))))

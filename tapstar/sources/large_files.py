@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapstar.functions.delimited import split_fields
+from tapstar.functions.delimited import split_values
 from tapstar.functions.sql_text import quoted
 from tapstar.operators.frames import constant_table, union_all
 from tapstar.operators.joins import broadcast_if_small
@@ -82,7 +82,7 @@ class LargeFiles:
         return (
             lines.select(folders.scanned_path(self._root).alias("file_path"), line)
             .join(headers, "file_path")
-            .withColumn("fields", split_fields(F.col("line"), F.col("delimiter")))
+            .withColumn("fields", split_values(F.col("line"), F.col("delimiter")))
         )
 
     def _parquet_headers(self, paths: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.functions.sql_text import literal, quoted
-from tapstar.sources.manifest import TEXT
 from tapstar.vocabulary import BATCH, LINEAGE, PERIOD, SOURCE_FILE
 
 # The columns known to occur in ridership files.
@@ -65,7 +64,7 @@ class Layout:
         return records.selectExpr(*self._columns(), f"file_name AS {SOURCE_FILE}", f"period_label AS {PERIOD}")
 
     def _columns(self) -> list[str]:
-        return [f"{_field(f'positions[{at}]')} AS {quoted(column_name(name))}" for at, name in enumerate(self.names)]
+        return [f"get(fields, positions[{at}]) AS {quoted(column_name(name))}" for at, name in enumerate(self.names)]
 
 
 @dataclass(frozen=True)
@@ -83,16 +82,10 @@ class CommonLayout(Layout):
         return super().locate(headers).withColumn("others", F.expr(located))
 
     def _columns(self) -> list[str]:
-        pairs = f"transform(others, other -> other.name || '=' || {_field('other.at')})"
+        pairs = "transform(others, other -> other.name || '=' || get(fields, other.at))"
         extra = f"if(size(others) > 0, nullif(array_join({pairs}, '|'), ''), NULL)"
         return ["dataset", *super()._columns(), f"{extra} AS extra_columns"]
 
 
 def _position(name: str) -> str:
     return f"int(array_position(columns, {name})) - 1"
-
-
-def _field(position: str) -> str:
-    """The field at a position. Text files cannot tell empty from null; Parquet files can."""
-    value = f"get(fields, {position})"
-    return f"if({value} = '' AND format = {literal(TEXT)}, NULL, {value})"

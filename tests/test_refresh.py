@@ -17,7 +17,15 @@ from tapstar.sources.landing import Landing
 from tapstar.sources.warehouse import GOLD, LAYERS, MissingTableError, Warehouse
 from tests import by_hand
 from tests.odd_files import TEXT, parquet_bytes
-from tests.support import assert_defined_as, assert_same_rows, executed_plan, interrupted_at, table, write_files
+from tests.support import (
+    assert_defined_as,
+    assert_same_rows,
+    executed_plan,
+    interrupted_at,
+    stored_files,
+    table,
+    write_files,
+)
 
 
 @pytest.fixture(scope="module")
