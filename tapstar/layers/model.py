@@ -7,7 +7,7 @@ stored tables and prunes their partitions.
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,10 +109,8 @@ class PublishedModel(Model):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
         self._stored_layers = LAYERS[: LAYERS.index(stored_up_to) + 1]
-
-    @cached_property
-    def _ridership(self) -> dict[Dataset, RawTable]:
-        return RawRidership(self.warehouse).tables()
+        self._ridership: dict[Dataset, RawTable] = {}
+        self._opening = Lock()
 
     def _table(self, layer: str, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         is_stored = layer in self._stored_layers and self.warehouse.has(layer, name)
@@ -120,6 +118,9 @@ class PublishedModel(Model):
 
     def raw(self, table: Table) -> DataFrame:
         if isinstance(table, Dataset):
+            # All four come from one reading of the ledger, also when several threads ask at once.
+            with self._opening:
+                self._ridership = self._ridership or RawRidership(self.warehouse).tables()
             return self._ridership[table].read()
         return self.warehouse.appended(BRONZE, table.raw_table).read()
 

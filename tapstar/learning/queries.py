@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapstar.indicators.points import daily_totals
 from tapstar.layers.model import open_model
 from tapstar.learning import day_categories, forecast, station_kinds
-from tapstar.session import checkpoint, fresh_folder
+from tapstar.session import checkpoint
 from tapstar.sources.warehouse import GOLD, Warehouse
 from tapstar.vocabulary import SURFACE
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def profile_clusters(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Sort rail stops into four kinds by their working day, and store each kind's mean profile."""
     members, profiles = station_kinds.cluster_shapes(station_kinds.workday_shapes(open_model(spark, location).hourly()))
-    Warehouse(spark, output or fresh_folder(spark)).replace(GOLD, PROFILES_TABLE, profiles)
+    Warehouse(spark, output).replace(GOLD, PROFILES_TABLE, profiles)
     return members
 
 
@@ -34,7 +34,7 @@ def line_ridership_forecast(
     spark: SparkSession, location: str, output: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Forecast each surface line's days from ``test_from`` on out of earlier ones, and store the errors."""
-    model, warehouse = open_model(spark, location), Warehouse(spark, output or fresh_folder(spark))
+    model, warehouse = open_model(spark, location), Warehouse(spark, output)
     totals = daily_totals(model.daily().where(F.col("mode_reseau") == SURFACE))
     tested = checkpoint(forecast.backtest(totals, model.day_categories(), test_from))
     warehouse.replace(GOLD, ERRORS_TABLE, forecast.errors(tested))

@@ -18,7 +18,7 @@ from tapstar.network.history import stop_states
 from tapstar.operators.frames import constant_table, labelled_union, union_all
 from tapstar.plans import ingest, rebuild, redelivery, refresh, repairs, upserts
 from tapstar.quality import raw_tables
-from tapstar.session import concurrently, fresh_folder
+from tapstar.session import concurrently, fresh_folder, together
 from tapstar.sources import folders
 from tapstar.sources.inputs import table_path
 from tapstar.sources.manifest import ACCEPTED, TEXT_FOLDER
@@ -32,15 +32,19 @@ FIRST_MERGE_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
 
 def ridership_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The quarterly job on top of existing raw tables; returns the published monthly view."""
-    model, warehouse = Model(spark, folder), _adopting_warehouse(spark, folder, output)
-    warehouse.replace(GOLD, dimensions.PLACE_TABLE, model.places())
+    model, warehouse = Model(spark, folder), Warehouse(spark, output)
+    together(
+        spark,
+        lambda: _adopt(warehouse, folder),
+        lambda: warehouse.replace(GOLD, dimensions.PLACE_TABLE, model.places()),
+    )
     refresh.refresh_ridership(warehouse, model.landing())
     return warehouse.view(GOLD, views.MONTHLY_VIEW)
 
 
 def first_full_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the whole product from past snapshots and landed files; returns the published top stops."""
-    model, warehouse = Model(spark, folder), _warehouse(spark, output)
+    model, warehouse = Model(spark, folder), Warehouse(spark, output)
     refresh.set_up(warehouse, f"{warehouse.root}/landing")
     concurrently(spark, lambda table: ingest.import_snapshots(warehouse, table, model.raw(table)), REGISTER_TABLES)
     refresh.rebuild_register(warehouse)
@@ -50,7 +54,7 @@ def first_full_load(spark: SparkSession, folder: str, output: str | None = None)
 
 def bronze_ridership_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load every landed file into the four raw tables; returns their rows and files per period."""
-    raw = RawRidership(_warehouse(spark, output))
+    raw = RawRidership(Warehouse(spark, output))
     ingest.ingest_ridership(raw.warehouse, Model(spark, folder).landing())
     coverage = raw_tables.period_coverage({dataset.name: table.read() for dataset, table in raw.tables().items()})
     return coverage.select(F.col("table_name").alias("dataset"), PERIOD, "nb_lignes", "n_files")
@@ -58,7 +62,7 @@ def bronze_ridership_ingest(spark: SparkSession, folder: str, output: str | None
 
 def schema_merge_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the text files and then the Parquet files; returns how each stored column is filled."""
-    raw, landing = RawRidership(_warehouse(spark, output)), Model(spark, folder).landing()
+    raw, landing = RawRidership(Warehouse(spark, output)), Model(spark, folder).landing()
     is_historical = F.col("file_path").startswith(TEXT_FOLDER)
     for files in (landing.where(is_historical), landing.where(~is_historical)):
         ingest.ingest_ridership(raw.warehouse, files)
@@ -73,7 +77,8 @@ def incremental_ingest(
 
     Returns each loadable file with the run that took it (0 if it was loaded before) and its rows.
     """
-    warehouse, landing = _adopting_warehouse(spark, folder, output), Model(spark, folder).landing()
+    warehouse, landing = Warehouse(spark, output), Model(spark, folder).landing()
+    _adopt(warehouse, folder)
     for files in (landing.where(F.col("deposited_at") < first_run_until), landing, landing):
         ingest.ingest_ridership(warehouse, files)
     loaded, was_adopted = RawRidership(warehouse).loaded_files(), F.col("load") == ADOPTION
@@ -84,18 +89,20 @@ def incremental_ingest(
 
 def reload_redelivered_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the rows of files delivered again under the same name; returns the periods that changed."""
-    return redelivery.reload_redelivered(_adopting_warehouse(spark, folder, output), Model(spark, folder).landing())
+    warehouse = Warehouse(spark, output)
+    _adopt(warehouse, folder)
+    return redelivery.reload_redelivered(warehouse, Model(spark, folder).landing())
 
 
 def silver_ridership_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the four clean ridership tables; returns their sizes and their rows without a key."""
-    return rebuild.rebuild_clean_ridership(_warehouse(spark, output), Model(spark, folder))
+    return rebuild.rebuild_clean_ridership(Warehouse(spark, output), Model(spark, folder))
 
 
 def silver_reference_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the six clean register tables; returns their raw and stored rows."""
     model = Model(spark, folder)
-    written = rebuild.rebuild_clean_register(_warehouse(spark, output), model)
+    written = rebuild.rebuild_clean_register(Warehouse(spark, output), model)
     sizes = concurrently(
         spark, lambda table: (table.clean_table, model.raw(table).count(), written[table.clean_table]), REGISTER_TABLES
     )
@@ -109,7 +116,7 @@ def gold_dimensions_publish(
 
     The calendar ends a year after ``run_date``, by default the day of the register's last load.
     """
-    model, warehouse = Model(spark, folder), _warehouse(spark, output)
+    model, warehouse = Model(spark, folder), Warehouse(spark, output)
     rebuild.publish_dimensions(warehouse, model, run_date or model.run_date())
     sizes = {
         table: warehouse.read(GOLD, table).agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids"))
@@ -120,7 +127,7 @@ def gold_dimensions_publish(
 
 def gold_facts_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the two facts and the three views; returns the rows of each by network."""
-    model, warehouse = Model(spark, folder), _warehouse(spark, output)
+    model, warehouse = Model(spark, folder), Warehouse(spark, output)
     warehouse.replace(GOLD, dimensions.PLACE_TABLE, model.places())
     published = {table: warehouse.read(GOLD, table) for table in rebuild.publish_facts(warehouse, model)}
     published |= {view: warehouse.view(GOLD, view) for view in views.VIEWS}
@@ -131,12 +138,12 @@ def gold_facts_publish(spark: SparkSession, folder: str, output: str | None = No
 
 def fact_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the daily fact, partitioned by network, and return it."""
-    return _stored_fact(_warehouse(spark, output), facts.DAILY_TABLE, Model(spark, folder).daily())
+    return _stored_fact(Warehouse(spark, output), facts.DAILY_TABLE, Model(spark, folder).daily())
 
 
 def fact_hourly(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the hourly fact, partitioned by network, and return it."""
-    return _stored_fact(_warehouse(spark, output), facts.HOURLY_TABLE, Model(spark, folder).hourly())
+    return _stored_fact(Warehouse(spark, output), facts.HOURLY_TABLE, Model(spark, folder).hourly())
 
 
 def stop_snapshot_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -146,7 +153,7 @@ def stop_snapshot_upsert(spark: SparkSession, folder: str, output: str | None =
     """
     snapshots = Model(spark, folder).raw(REFERENCE_STOPS)
     newest = F.timestamp_micros(F.lit(snapshots.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0]).cast("bigint"))
-    stored = _warehouse(spark, output).versioned(SILVER, "arret_reference_courant")
+    stored = Warehouse(spark, output).versioned(SILVER, "arret_reference_courant")
     if stored.version() is None:
         upserts.upsert_current(stored, REFERENCE_STOPS, snapshots.where(F.col(INGESTED_AT) < newest))
     before = stored.read()
@@ -156,14 +163,14 @@ def stop_snapshot_upsert(spark: SparkSession, folder: str, output: str | None =
 
 def stop_history_scd2(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the table of each reference stop's dated states, and return it."""
-    warehouse = _warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
     warehouse.replace(SILVER, "arret_reference_historique", stop_states(Model(spark, folder).raw(REFERENCE_STOPS)))
     return warehouse.read(SILVER, "arret_reference_historique")
 
 
 def line_history_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the snapshots of lines, one by one, into their stored history, and return it."""
-    stored = _warehouse(spark, output).versioned(SILVER, "ligne_historique")
+    stored = Warehouse(spark, output).versioned(SILVER, "ligne_historique")
     return upserts.merge_line_snapshots(stored, Model(spark, folder).raw(LINES))
 
 
@@ -189,20 +196,14 @@ def merge_rail_corrections(
 ) -> DataFrame:
     """Store the early rail loads, then upsert the later ones; returns one count per day, stop code and fare."""
     raw = Model(spark, folder).raw(RAIL_DAILY)
-    counts = repairs.CorrectedCounts(spark, _warehouse(spark, output).path(SILVER, "frequentation_ferre_corrigee"))
+    counts = repairs.CorrectedCounts(spark, Warehouse(spark, output).path(SILVER, "frequentation_ferre_corrigee"))
     counts.merge(raw.where(F.col(INGESTED_AT) < first_merge_until))
     counts.merge(raw.where(F.col(INGESTED_AT) >= first_merge_until))
     return counts.read()
 
 
-def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
-    return Warehouse(spark, output or fresh_folder(spark))
-
-
-def _adopting_warehouse(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
-    warehouse = _warehouse(spark, output)
+def _adopt(warehouse: Warehouse, folder: str) -> None:
     RawRidership(warehouse).adopt({dataset: table_path(folder, dataset.input_table) for dataset in DATASETS})
-    return warehouse
 
 
 def _stored_fact(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:

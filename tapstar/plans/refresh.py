@@ -13,6 +13,7 @@ from tapstar.layers.model import PublishedModel
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.register import LINES_FOLDER, STOPS_FOLDER, RegisterTable
 from tapstar.plans import ingest, rebuild
+from tapstar.session import together
 from tapstar.sources import folders
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
@@ -44,10 +45,14 @@ def refresh_register(
 
 def rebuild_register(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Everything that follows from the raw register. ``run_date`` defaults to the day of its last load."""
-    ingest.publish_raw_register(warehouse)
     raw = PublishedModel(warehouse, stored_up_to=BRONZE)
-    rebuild.rebuild_clean_register(warehouse, raw)
-    rebuild.publish_dimensions(warehouse, PublishedModel(warehouse, stored_up_to=SILVER), run_date or raw.run_date())
+    *_, run_date = together(
+        warehouse.spark,
+        lambda: rebuild.rebuild_clean_register(warehouse, raw),
+        lambda: ingest.publish_raw_register(warehouse),
+        lambda: run_date or raw.run_date(),
+    )
+    rebuild.publish_dimensions(warehouse, PublishedModel(warehouse, stored_up_to=SILVER), run_date)
 
 
 def refresh_ridership(warehouse: Warehouse, landing: Landing | str) -> DataFrame:
@@ -65,8 +70,8 @@ def refresh_ridership(warehouse: Warehouse, landing: Landing | str) -> DataFrame
 
 def rebuild_ridership(warehouse: Warehouse) -> None:
     """Everything that follows from the raw ridership; also the job to run after a cleaning rule changed."""
-    RawRidership(warehouse).publish()
-    rebuild.rebuild_clean_ridership(warehouse, PublishedModel(warehouse, stored_up_to=BRONZE))
+    raw = PublishedModel(warehouse, stored_up_to=BRONZE)
+    together(warehouse.spark, lambda: rebuild.rebuild_clean_ridership(warehouse, raw), RawRidership(warehouse).publish)
     rebuild.publish_facts(warehouse, PublishedModel(warehouse, stored_up_to=SILVER))
 
 

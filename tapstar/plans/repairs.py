@@ -10,7 +10,7 @@ from tapstar.layers.ridership import RAIL_DAILY
 from tapstar.operators.frames import union_all
 from tapstar.operators.joins import broadcast_if_small
 from tapstar.operators.ranking import keep_greatest
-from tapstar.session import checkpoint, concurrently
+from tapstar.session import checkpoint, together
 from tapstar.sources import folders
 from tapstar.sources.sinks import AppendedTable
 from tapstar.vocabulary import INGESTED_AT, SOURCE_FILE
@@ -74,11 +74,11 @@ class CorrectedCounts:
         contenders = union_all([rows.dropna(subset=GRAIN).withColumn("n_rows", F.lit(1)), self._current(touched)])
         merged = keep_greatest(contenders, [*GRAIN, "quarter"], _PRECEDENCE, n_rows=F.sum("n_rows"))
         incomplete = rows.where(F.greatest(*(F.col(name).isNull() for name in GRAIN))).drop("quarter")
-        writes = [
+        together(
+            self.spark,
             lambda: self._counts.write(batch, merged.hint("rebalance", "quarter"), ["quarter"]),
             lambda: self._quarantine.write(batch, incomplete.hint("rebalance")),
-        ]
-        concurrently(self.spark, lambda write: write(), writes)
+        )
         self._loads.write(batch, loads)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,6 @@ from tapstar.layers.model import open_model
 from tapstar.layers.register import REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, RAIL_DAILY, RAIL_HOURLY, SURFACE_DAILY, SURFACE_HOURLY
 from tapstar.quality import raw_tables, register, ridership
-from tapstar.session import fresh_folder
 from tapstar.sources.warehouse import SILVER, Warehouse
 
 QUARANTINE_TABLE = "quarantaine"
@@ -40,7 +39,7 @@ def qc_unknown_columns(spark: SparkSession, location: str) -> DataFrame:
 
 def qc_unparsed_values(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The values that cleaning turns into null. Their rows go to a quarantine table under ``output``."""
-    warehouse = Warehouse(spark, output or fresh_folder(spark))
+    warehouse = Warehouse(spark, output)
     offending = raw_tables.unparsed_rows(open_model(spark, location).raw_tables(DATASETS))
     warehouse.replace(SILVER, QUARANTINE_TABLE, offending.hint("rebalance"))
     return raw_tables.unparsed_values(warehouse.read(SILVER, QUARANTINE_TABLE))

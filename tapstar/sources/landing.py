@@ -6,6 +6,7 @@ gets a status instead of stopping the others.
 """
 
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -115,8 +116,14 @@ class Landing:
 
 def _records(blocks: DataFrame) -> DataFrame:
     """The ``fields`` of each non-empty line or Parquet row in the blocks of accepted files."""
+    entries, fields = _record_expressions()
+    return blocks.select("*", entries).withColumn("fields", fields)
+
+
+@cache
+def _record_expressions() -> tuple[Column, Column]:
     lines = F.array_remove(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     # A block has lines or records, never both, so zipping them gives one row for each.
     entries = F.arrays_zip(lines.alias("line"), F.col("records").alias("record"))
-    exploded = blocks.select("*", F.inline(F.when(F.col("status") == ACCEPTED, entries)))
-    return exploded.withColumn("fields", F.coalesce("record", split_values(F.col("line"), F.col("delimiter"))))
+    fields = F.coalesce("record", split_values(F.col("line"), F.col("delimiter")))
+    return F.inline(F.when(F.col("status") == ACCEPTED, entries)), fields

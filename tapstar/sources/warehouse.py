@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapstar.functions.sql_text import literal, quoted
+from tapstar.session import fresh_folder
 from tapstar.sources import folders
 from tapstar.sources.sinks import AppendedTable, VersionedTable, counted
 
@@ -28,13 +29,14 @@ class MissingTableError(LookupError):
 class Warehouse:
     """Tables at ``<root>/<layer>/<table>``, known to SQL as ``<name>_<layer>.<table>``.
 
-    ``name`` defaults to that of the root folder. Jobs read tables from their folders, so they need
-    no metastore; the catalog names are there for dashboards and analysts.
+    Without a ``root`` they go to a new location in the session's shared folder. ``name`` defaults to
+    that of the root folder. Jobs read tables from their folders, so they need no metastore; the
+    catalog names are there for dashboards and analysts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, name: str | None = None):
         self.spark = spark
-        self.root = folders.qualified(spark, str(root))
+        self.root = folders.qualified(spark, fresh_folder(spark) if root is None else str(root))
         self.name = re.sub(r"\W", "_", name or self.root.rpartition("/")[2], flags=re.ASCII).lower()
         self._namespaces: set[str] = set()
         self._schemas: dict[str, StructType] = {}

@@ -15,7 +15,6 @@ from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.register import OPERATOR_STOPS
 from tapstar.layers.ridership import RAIL_DAILY, SURFACE_DAILY
 from tapstar.layers.views import monthly_by_network
-from tapstar.session import fresh_folder
 from tapstar.sources.inputs import read_table, stream_table
 from tapstar.sources.landing import FILES_SCHEMA, Landing
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
@@ -25,7 +24,7 @@ from tapstar.vocabulary import INGESTED_AT
 
 def stream_landing_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load ridership files as they land, each exactly once; returns every file's status and stored rows."""
-    warehouse = Warehouse(spark, output or fresh_folder(spark))
+    warehouse = Warehouse(spark, output)
     landing = Landing(stream_table(spark, folder, "landing_files", FILES_SCHEMA))
     _catch_up(warehouse, "landing", jobs.ingest_files(landing, warehouse))
     return RawRidership(warehouse).ledger().select("file_path", "status", "dataset", "period_label", "n_rows")
@@ -33,7 +32,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str, output: str | None =
 
 def stream_monthly_kpi(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the monthly validations of both networks up to date, however late a row arrives."""
-    warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "validations_mensuelles_en_continu"
+    warehouse, name = Warehouse(spark, output), "validations_mensuelles_en_continu"
     daily = daily_fact(
         RAIL_DAILY.clean(stream_table(spark, folder, RAIL_DAILY.input_table, schemas.RAIL_DAILY)),
         SURFACE_DAILY.clean(stream_table(spark, folder, SURFACE_DAILY.input_table, schemas.SURFACE_DAILY)),
@@ -45,7 +44,7 @@ def stream_monthly_kpi(spark: SparkSession, folder: str, output: str | None = No
 
 def stream_weekly_networks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the weekly validations of each commercial bus and tram network up to date."""
-    warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "validations_hebdomadaires_par_reseau"
+    warehouse, name = Warehouse(spark, output), "validations_hebdomadaires_par_reseau"
     surface = SURFACE_DAILY.clean(stream_table(spark, folder, SURFACE_DAILY.input_table, schemas.SURFACE_DAILY))
     stored = warehouse.versioned(GOLD, name)
     lines = Model(spark, folder).administrative_lines()
@@ -55,7 +54,7 @@ def stream_weekly_networks(spark: SparkSession, folder: str, output: str | None
 
 def stream_latest_stops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the current operator stops up to date, each with the last load that held it."""
-    warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "arret_transporteur_courant"
+    warehouse, name = Warehouse(spark, output), "arret_transporteur_courant"
     raw = stream_table(spark, folder, OPERATOR_STOPS.input_table, schemas.OPERATOR_STOPS)
     stored = warehouse.versioned(SILVER, name)
     _catch_up(warehouse, name, jobs.current_objects(raw, OPERATOR_STOPS, stored))
@@ -67,7 +66,7 @@ def stream_latest_stops(spark: SparkSession, folder: str, output: str | None = N
 
 def stream_clean_surface_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append clean surface counts as they arrive, without the rows that a repeated load sends again."""
-    warehouse, name = Warehouse(spark, output or fresh_folder(spark)), "frequentation_surface_en_continu"
+    warehouse, name = Warehouse(spark, output), "frequentation_surface_en_continu"
     # Rows that differ only in a column the table has gained since are not repeats, so it is read too.
     schema = StructType.fromDDL(schemas.SURFACE_DAILY)
     gained = read_table(spark, folder, SURFACE_DAILY.input_table).drop(*schema.names).schema
