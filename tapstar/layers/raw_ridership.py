@@ -94,6 +94,7 @@ class RawRidership:
 
     def tables(self) -> dict[Dataset, "RawTable"]:
         """The four tables as they are now; later loads do not show in them."""
+        filled_columns = F.when(F.col("n_rows") > 0, F.col("columns"))
         # One row per load, data set and period: the tables' partitions, however many files they hold.
         parts = (
             self.ledger()
@@ -102,7 +103,7 @@ class RawRidership:
             .agg(
                 F.sum("n_rows").alias("n_rows"),
                 F.bool_or(F.col("status") == REWRITTEN).alias("rewrites"),
-                F.array_distinct(F.flatten(F.collect_set("columns"))).alias("columns"),
+                F.array_distinct(F.flatten(F.collect_set(filled_columns))).alias("columns"),
             )
             .collect()
         )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tapstar.layers.register import REFERENCE_STOPS, RegisterTable
 from tapstar.operators.history import dated_states
+from tapstar.operators.joins import broadcast_if_small
+from tapstar.session import checkpoint
 from tapstar.vocabulary import INGESTED_AT
 
 # The attributes whose change starts a new state of a reference stop.
@@ -28,9 +30,10 @@ def snapshot_differences(table: RegisterTable, raw: DataFrame) -> DataFrame:
     An object has one row per snapshot here, so the number of loads bounds every window.
     """
     load = F.col(INGESTED_AT)
+    # One row per snapshot, whatever the size of the register.
     all_loads = Window.orderBy(load)
-    loads = raw.select(load).distinct()
-    loads = loads.withColumns({"previous": F.lag(load).over(all_loads), "next": F.lead(load).over(all_loads)})
+    neighbours = {"previous": F.lag(load).over(all_loads), "next": F.lead(load).over(all_loads)}
+    loads = broadcast_if_small(checkpoint(raw.select(load).distinct().withColumns(neighbours)))
 
     own_loads = Window.partitionBy("id").orderBy(load)
     row_before = F.when(F.lag(load).over(own_loads) == F.col("previous"), F.lag("row").over(own_loads))

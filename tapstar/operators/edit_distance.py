@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.operators.frames import union_all
+from tapstar.operators.joins import lookup
 from tapstar.session import checkpoint
 
 MAX_BUCKET_SIZE = 128
@@ -20,8 +21,8 @@ def close_pairs(texts: DataFrame, names: DataFrame, limit: int, bucket_size: int
 
     ``texts`` and ``names`` have one column of distinct values each. Both are read more than once.
     """
-    probes = texts.toDF("text").withColumns({"rest": F.col("text"), "bucket": F.lit(0)})
-    entries = names.toDF("name").withColumns({"rest": F.col("name"), "bucket": F.lit(0)})
+    probes = texts.toDF("text").withColumns({"rest": F.col("text"), "bucket": F.lit("")})
+    entries = names.toDF("name").withColumns({"rest": F.col("name"), "bucket": F.lit("")})
     own_segments = [(0, segment, 0) for segment in range(limit + 1)]
     candidates = []
     while True:
@@ -29,11 +30,12 @@ def close_pairs(texts: DataFrame, names: DataFrame, limit: int, bucket_size: int
         crowded = checkpoint(
             entries.where(F.length("rest") > limit).groupBy("bucket").count().where(F.col("count") > bucket_size)
         )
-        candidates.append(probes.join(entries.join(crowded, "bucket", "anti"), "bucket").select("text", "name"))
+        uncrowded = lookup(entries, "bucket", crowded, "bucket", "anti")
+        candidates.append(probes.join(uncrowded, "bucket").select("text", "name"))
         if crowded.isEmpty():
             break
-        probes = checkpoint(probes.join(crowded, "bucket", "semi").distinct())
-        entries = checkpoint(entries.join(probes.select("bucket").distinct(), "bucket", "semi"))
+        probes = checkpoint(lookup(probes, "bucket", crowded, "bucket", "semi").distinct())
+        entries = checkpoint(lookup(entries, "bucket", probes.select("bucket").distinct(), "bucket", "semi"))
 
     measured = union_all(candidates).withColumn("distance", F.levenshtein("text", "name", limit))
     return measured.where(F.col("distance") >= 0).distinct()
@@ -63,7 +65,7 @@ def _cut(rows: DataFrame, segments: list[tuple[int, int, int]], limit: int) -> D
         return F.floor(length * number / (limit + 1)).cast("int")
 
     start, size = boundary(segment) + shift + 1, boundary(segment + 1) - boundary(segment)
-    bucket = F.xxhash64("bucket", length, segment, F.substring("rest", start, size))
+    bucket = F.hex(F.xxhash64("bucket", length, segment, F.substring("rest", start, size)))
     return (
         rows.withColumn("cut", F.explode(F.lit([list(cut) for cut in segments])))
         .where((length >= 0) & (start >= 1) & (start + size <= F.length("rest") + 1))

@@ -46,8 +46,12 @@ class Delivery:
         return union_all(part.select(*MANIFEST_COLUMNS) for part in headers)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The rows of each data set that has an accepted file, under the union of its files' columns."""
-        accepted = self.manifest().where(F.col("status") == ACCEPTED)
+        """The rows of each data set that has an accepted file, under the union of its files' columns.
+
+        A file without rows brings no column, so junk that reads as one endless header widens no table.
+        """
+        filled = self.blocks.withColumn("columns", F.when(F.col("size") > 0, F.col("columns")))
+        accepted = replace(self, blocks=filled).manifest().where(F.col("status") == ACCEPTED)
         names = accepted.groupBy("dataset").agg(F.array_distinct(F.flatten(F.collect_set("columns")))).collect()
         return {dataset: self.rows(Layout(sorted(columns)), dataset) for dataset, columns in names}
 

@@ -33,7 +33,7 @@ _CHARACTERS_PER_VALUE = 16
 
 _BLOCK_SCHEMA = (
     "encoding string, first_line string, parquet_columns array<string>, "
-    "block int, text string, records array<array<string>>"
+    "block int, size bigint, text string, records array<array<string>>"
 )
 _EMPTY_BLOCK = {"size": 0, "text": "", "rows": pa.array([], pa.list_(pa.string()))}
 
@@ -47,7 +47,7 @@ def read_blocks(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Replace each file's ``content`` by blocks of whole lines (``text``) or rows (``records``), numbered from 0.
 
     Every block carries its file's header: ``encoding`` and ``first_line`` of text, or else
-    ``parquet_columns`` unless the file is broken. A file without rows has one empty block.
+    ``parquet_columns`` unless the file is broken. A file without rows has one block, of ``size`` 0.
     """
     return _unpack(files, block_size)
 

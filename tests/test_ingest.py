@@ -14,6 +14,7 @@ from tapstar.layers.ridership import RAIL_DAILY
 from tapstar.plans import ingest, queries, redelivery
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
+from tapstar.vocabulary import LINEAGE
 from tests import by_hand
 from tests.odd_files import TEXT, parquet_bytes
 from tests.support import assert_same_rows, at, interrupted_at, stored_files, table, write_files
@@ -103,6 +104,14 @@ def test_a_delivered_column_never_takes_the_place_of_the_lineage(spark, warehous
         assert_same_rows(stored, [("2015S1_NB_FER.csv", *"abcde")])
 
 
+def test_a_file_that_is_one_endless_header_widens_no_table(spark, warehouse):
+    junk = ";".join(map(str, range(5000))).encode()
+    files = {"2015S1_NB_FER.csv": b"NB_VALD\n7\n", "2015S2_NB_FER.csv": junk, "2015S2_NB_SURFACE.csv": junk}
+    report = ingest.ingest_ridership(warehouse, landing_of(spark, files))
+    assert_same_rows(report.select("status", "n_rows"), [("ACCEPTED", 1), ("ACCEPTED", 0), ("ACCEPTED", 0)])
+    assert rail_rows(warehouse, "*").columns == [*RAIL_DAILY.columns_read, *LINEAGE]
+
+
 def test_an_interrupted_load_shows_nothing_and_is_repeated_whole(spark, warehouse):
     landing = landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n7\n"})
     with interrupted_at("ridership_files"):
