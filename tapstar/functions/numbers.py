@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 _NUMERAL = r"^ *[+-]?(?:\d+(?:[.]\d*)?|[.]\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"^ *[+-]?\d+ *\z"
-# The usual cases, which need no further check: a whole number that a double holds exactly, and a percent.
+# The usual cases, which need no further check: a whole number that a double holds exactly, and a short decimal.
 _PLAIN_WHOLE_NUMBER = r"^\d{1,15}(?:[.]0)?\z"
-_PLAIN_DECIMAL = r"^\d{1,15}[.,]\d+\z"
+_PLAIN_DECIMAL = r"^\d{1,15}[.]?\d{0,15}\z"
 # ASCII white space, and the two no-break spaces that group digits.
 _BLANKS = r"[\s\u00a0\u202f]"
 
@@ -32,13 +32,12 @@ def _whole_number(text: Column, tidied: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """A decimal numeral (sign, exponent and outer spaces allowed) as a finite double."""
     value = _numeral(text)
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).when(F.abs(value) < float("inf"), value)
 
 
 def decimal_comma(text: Column) -> Column:
     """Like :func:`finite_number`, with ``12,5`` read as ``12.5``."""
-    pointed = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(text.rlike(_PLAIN_DECIMAL), pointed.cast("double")).otherwise(finite_number(pointed))
+    return finite_number(F.replace(text, F.lit(","), F.lit(".")))
 
 
 def strict_int(text: Column) -> Column:

@@ -48,8 +48,9 @@ def cluster_shapes(shapes: DataFrame, n_kinds: int = N_KINDS) -> tuple[DataFrame
     means = checkpoint(assigned.groupBy("cluster").agg(mean.alias("mean"), F.count("*").alias("n_points")))
     squares = F.zip_with("shape", "mean", lambda own, common: (own - common) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # One row per kind.
-    members = assigned.join(F.broadcast(means), "cluster").select(*_POINT, "cluster", distance.alias("distance"))
+    mean_of = means.agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean")))).scalar()
+    compared = assigned.withColumn("mean", F.element_at(mean_of, F.col("cluster")))
+    members = compared.select(*_POINT, "cluster", distance.alias("distance"))
 
     by_slot = F.explode(F.map_from_arrays(F.lit(list(SLOTS)), "mean")).alias("tranche_horaire", "share")
     return members, means.select("cluster", "n_points", by_slot)

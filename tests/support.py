@@ -94,10 +94,15 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan of a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan of a result after running it, with the choices of adaptive execution."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(result)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what it says, without cross joins or row-wise Python."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,25 @@ import pytest
 from tapstar import definitions
 from tapstar.catalogue import named_queries
 from tests.dirty_tables import TABLES
-from tests.support import assert_defined_as
+from tests.support import assert_defined_as, physical_plan
 
 DEFINITIONS = definitions.load()
 QUERIES = named_queries()
+# Queries without a definition have tests of their own; here they only meet the empty tables.
+CASES = [
+    (name, tables)
+    for name in QUERIES
+    for tables in (["given", "dirty", "empty"] if name in DEFINITIONS else ["empty"])
+]
+
+
+def check(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    if name in DEFINITIONS:
+        assert_defined_as(result, name, folder)
+    else:
+        assert result.collect() == []
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.fixture(scope="module")
@@ -22,19 +38,19 @@ def empty_tables(tmp_path_factory, given_tables):
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["given_tables", "dirty_tables", "empty_tables"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, request, capsys, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_defined_as(result, name, folder)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
-def test_query_without_a_definition_gives_nothing_for_empty_tables(spark, name, empty_tables):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+@pytest.fixture(scope="module")
+def outcomes(request, spark, given_tables, dirty_tables, empty_tables):
+    """The selected cases, run a few at a time: on tables this small, one alone leaves most cores idle."""
+    folders = {"given": given_tables, "dirty": dirty_tables, "empty": empty_tables}
+    selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()
 
 
 def test_a_statement_brings_along_the_definitions_it_uses():

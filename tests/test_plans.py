@@ -7,18 +7,17 @@ import pytest
 
 from tapstar.catalogue import named_queries
 from tapstar.session import shared_folder
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 QUERIES = named_queries()
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
-def plan_of(spark, given_tables, capsys):
+def plan_of(spark, given_tables):
     def explain(name):
         with settings(spark, AS_IF_LARGE):
-            QUERIES[name](spark, given_tables).explain()
-        return capsys.readouterr().out
+            return physical_plan(QUERIES[name](spark, given_tables))
 
     return explain
 
