@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
@@ -69,3 +70,18 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     """When a file was last written."""
     file_system, location = _locate(spark, path)
     return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
+def require_listable(spark: SparkSession, folder: str) -> None:
+    """Fail if Spark would pass over files in a :func:`qualified` folder without a word.
+
+    That happens to local files with accents in their names, unless Java was started in a UTF-8 locale.
+    """
+    if folder.startswith("file:") and _file_name_encoding(spark) != "UTF-8":
+        for path in Path(_prefix(folder)).rglob("*"):
+            if not path.name.isascii():
+                raise OSError(f"Spark cannot see {path} in this locale; start it with LC_ALL=C.UTF-8.")
+
+
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.System.getProperty("sun.jnu.encoding")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapstar.quality.queries import header_drift
-from tapstar.sources import queries
+from tapstar.sources import folders, queries
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
 from tapstar.sources.records import CommonLayout
@@ -96,6 +96,13 @@ def test_a_landing_folder_reads_like_files_in_a_table(spark, tmp_path, large_fil
         assert_same_rows(landing.open().rows(CommonLayout()), [row for file in ODD for row in file.scanned_rows()])
 
 
+def test_files_that_the_locale_hides_are_not_lost_silently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_file_name_encoding", lambda _: "ANSI_X3.4-1968")
+    LandingFolder.at(spark, write_files(tmp_path, {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}))
+    with pytest.raises(OSError, match="été.*LC_ALL"):
+        LandingFolder.at(spark, write_files(tmp_path, {TEXT + "2015S2_NB_FER été.csv": b"NB_VALD\n2\n"}))
+
+
 @pytest.mark.parametrize(
     "value, text",
     [
