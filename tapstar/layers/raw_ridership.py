@@ -33,7 +33,7 @@ REWRITTEN = "REWRITTEN"
 
 _LEDGER_SCHEMA = (
     "load int, file_path string, file_name string, dataset string, period_label string, status string, "
-    f"columns array<string>, n_rows bigint, adopted_from string, {BATCH} int"
+    "columns array<string>, n_rows bigint, adopted_from string"
 )
 _FILE = ["dataset", "period_label", "file_name"]
 
@@ -54,6 +54,10 @@ class RawRidership:
         """The ledger entries of the files that are in the tables, header-only ones included."""
         return self.ledger().where(F.col("status") == ACCEPTED)
 
+    def last_load(self) -> int:
+        """The number of the last finished load; 0 before the first."""
+        return self._ledger.next_batch() - 1
+
     def adopt(self, locations: Mapping[Dataset, str]) -> None:
         """Start from raw tables that exist elsewhere. They are read in place, and never copied or changed."""
         loads = self._ledger.batches()
@@ -114,8 +118,8 @@ class RawRidership:
 
     def publish(self) -> None:
         """Name the ledger and the four tables, as they are now, in the catalog."""
-        loads = [(load,) for load in self._ledger.batches()]
-        self.warehouse.attach_partitions(BRONZE, LEDGER_TABLE, StructType.fromDDL(_LEDGER_SCHEMA), [BATCH], loads)
+        schema = StructType.fromDDL(_LEDGER_SCHEMA).add(BATCH, IntegerType())
+        self.warehouse.attach_partitions(BRONZE, LEDGER_TABLE, schema, [BATCH], [(n,) for n in self._ledger.batches()])
         concurrently(self.spark, RawTable.publish, self.tables().values())
 
     def _store(self, load: int, rows: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -144,60 +148,55 @@ class RawTable:
 
     def read(self) -> DataFrame:
         """The rows, with a column for each one that the table's files ever had."""
-        loads = _loads_of(self.warehouse, self.dataset)
-        paths = [f"{loads.folder(load)}/{PERIOD}={period}" for load, period in self._partitions]
-        stored = loads.read_folders(paths, self._schema).select(*map(quoted, self._schema.names))
-        if not self._adopted:
-            return stored
-        adopted = self.warehouse.spark.read.schema(self._schema).parquet(self._adopted.adopted_from)
-        return stored.unionByName(adopted.where(self._is_not_rewritten))
+        loads = sorted({load for load, _ in self._partitions})
+        rows = _loads_of(self.warehouse, self.dataset).read(self._schema, loads)
+        if self._adopted:
+            adopted = self.warehouse.spark.read.schema(self._schema).parquet(self._adopted.adopted_from)
+            rows = rows.unionByName(adopted.withColumn(BATCH, F.lit(ADOPTION)))
+        return rows.where(self._is_current).select(*self._columns)
 
     def publish(self) -> None:
-        """Give the table its name in the catalog: a view of its current partitions and any adopted rows."""
-        schema = StructType([*self._schema, StructField(BATCH, IntegerType())])
-        stored = self.warehouse.attach_partitions(
-            BRONZE, _loads_table(self.dataset), schema, [BATCH, PERIOD], self._partitions
-        )
-        query = f"SELECT {', '.join(map(quoted, self._schema.names))} FROM {stored}"
+        """Give the table its name in the catalog, as a view of what :meth:`read` returns."""
+        table = _loads_table(self.dataset)
+        rows = self.warehouse.attach_partitions(BRONZE, table, self._schema, [BATCH, PERIOD], self._partitions)
+        columns = ", ".join(self._columns)
         if self._adopted:
-            present = {*self._adopted.columns, *LINEAGE}
-            columns = ", ".join(quoted(name) if name in present else "NULL" for name in self._schema.names)
-            source = f"parquet.{quoted(self._adopted.adopted_from)}"
-            query += f" UNION ALL SELECT {columns} FROM {source} WHERE {self._is_not_rewritten}"
-        comment = f"Rows of {self.dataset.name} files, as delivered"
-        self.warehouse.create_view(BRONZE, self.dataset.raw_table, query, comment)
+            present = set(map(quoted, (*self._adopted.columns, *LINEAGE)))
+            padded = ", ".join(name if name in present else "NULL" for name in self._columns)
+            adopted = f"SELECT {padded}, {ADOPTION} FROM parquet.{quoted(self._adopted.adopted_from)}"
+            rows = f"(SELECT {columns}, {BATCH} FROM {rows} UNION ALL {adopted})"
+        query = f"SELECT {columns} FROM {rows} WHERE {self._is_current}"
+        self.warehouse.create_view(BRONZE, self.dataset.raw_table, query, f"{self.dataset.name} rows, as delivered")
 
     @property
     def _schema(self) -> StructType:
-        """The columns that cleaning reads, then any others that were delivered, then the lineage."""
+        """The columns that cleaning reads, then any others that were delivered, the lineage and the load."""
         delivered = {
             name if part.load == ADOPTION else column_name(name) for part in self.parts for name in part.columns
         }
         texts = [*self.dataset.columns_read, *sorted(delivered - {*self.dataset.columns_read}), SOURCE_FILE, PERIOD]
-        return StructType([StructField(name, StringType()) for name in texts]).add(INGESTED_AT, TimestampType())
+        schema = StructType([StructField(name, StringType()) for name in texts])
+        return schema.add(INGESTED_AT, TimestampType()).add(BATCH, IntegerType())
 
     @property
-    def _adopted(self) -> Row | None:
-        return next((part for part in self.parts if part.load == ADOPTION), None)
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self._schema.names if name != BATCH]
 
     @property
-    def _last_rewrites(self) -> dict[str, int]:
-        return {part.period_label: part.load for part in self.parts if part.rewrites}
+    def _adopted(self) -> Row | None:
+        return next((part for part in self.parts if part.load == ADOPTION), None)
 
     @property
-    def _is_not_rewritten(self) -> str:
-        periods = ", ".join(map(literal, self._last_rewrites))
-        return f"{PERIOD} NOT IN ({periods})" if periods else "TRUE"
+    def _partitions(self) -> list[tuple[int, str]]:
+        """The loads and periods that have rows in the warehouse."""
+        return [(part.load, part.period_label) for part in self.parts if part.n_rows and part.load != ADOPTION]
 
     @property
-    def _partitions(self) -> list[tuple[int, str]]:
-        """The loads and periods that have stored rows and that no later load has rewritten."""
-        first_valid = self._last_rewrites
-        return [
-            (part.load, part.period_label)
-            for part in self.parts
-            if part.n_rows and part.load >= first_valid.get(part.period_label, ADOPTION + 1)
-        ]
+    def _is_current(self) -> str:
+        """The condition that no later load has rewritten a row's period. It prunes whole partitions."""
+        last_rewrites = {part.period_label: part.load for part in self.parts if part.rewrites}
+        conditions = (f"({PERIOD} != {literal(period)} OR {BATCH} >= {load})" for period, load in last_rewrites.items())
+        return " AND ".join(conditions) or "TRUE"
 
 
 def _loads_table(dataset: Dataset) -> str:

@@ -79,9 +79,10 @@ def incremental_ingest(
     """
     warehouse, landing = Warehouse(spark, output), Model(spark, folder).landing()
     _adopt(warehouse, folder)
-    for files in (landing.where(F.col("deposited_at") < first_run_until), landing, landing):
+    raw, runs = RawRidership(warehouse), [landing.where(F.col("deposited_at") < first_run_until), landing, landing]
+    for files in runs[raw.last_load() :] or [landing]:
         ingest.ingest_ridership(warehouse, files)
-    loaded, was_adopted = RawRidership(warehouse).loaded_files(), F.col("load") == ADOPTION
+    loaded, was_adopted = raw.loaded_files(), F.col("load") == ADOPTION
     skipped = landing.among(loaded.where(was_adopted)).manifest().where(F.col("status") == ACCEPTED)
     files = union_all([loaded.where(~was_adopted), skipped.withColumns({"load": F.lit(ADOPTION), "n_rows": F.lit(0)})])
     return files.selectExpr("file_path", "dataset", "load AS loaded_in_run", "n_rows AS rows_added")

@@ -53,14 +53,17 @@ class AppendedTable:
         return self.read_folders(paths, schema)
 
     def read_folders(self, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-        """The rows in some batch or partition folders of the table."""
+        """The rows in some batch or partition folders; with their batch number only if the ``schema`` has it."""
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been loaded into {self.path} yet.")
             return constant_table(self.spark, [], schema)
         reader = self.spark.read.option("basePath", self.path)
-        reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-        return reader.parquet(*paths).drop(BATCH)
+        if schema is None:
+            return reader.parquet(*paths, mergeSchema=True).drop(BATCH)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = reader.schema(declared).parquet(*paths)
+        return rows if BATCH in declared.names else rows.drop(BATCH)
 
 
 class VersionedTable:

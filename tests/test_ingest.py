@@ -47,7 +47,7 @@ def test_two_loads_keep_every_column(spark, dirty_tables):
     assert_same_rows(queries.schema_merge_append(spark, dirty_tables), expected)
 
 
-def test_each_file_is_loaded_by_the_first_run_that_sees_it(spark, dirty_tables):
+def test_each_file_is_loaded_by_the_first_run_that_sees_it(spark, dirty_tables, output):
     loaded = {(name, row["_source_file"]) for name, rows in by_hand.raw_rows(dirty_tables).items() for row in rows}
     deposits = pq.read_table(f"{dirty_tables}/landing_files.parquet")["deposited_at"].to_pylist()
     expected = [
@@ -58,7 +58,9 @@ def test_each_file_is_loaded_by_the_first_run_that_sees_it(spark, dirty_tables):
         if file.status == "ACCEPTED"
     ]
     assert {run for _, _, run, _ in expected} == {0, 1, 2}
-    assert_same_rows(queries.incremental_ingest(spark, dirty_tables), expected)
+    with interrupted_at("ridership_files/_batch=2"):
+        queries.incremental_ingest(spark, dirty_tables, output)
+    assert_same_rows(queries.incremental_ingest(spark, dirty_tables, output), expected)
 
 
 def test_redelivered_files_replace_their_rows_in_adopted_tables(spark, dirty_tables, warehouse):
@@ -144,6 +146,17 @@ def test_a_reload_rewrites_only_its_periods_and_can_be_repeated(spark, warehouse
     assert sum("2016S1" in path for path in stored_files(warehouse)) == 1
 
 
+def test_a_reload_keeps_adopted_rows_whose_period_is_no_folder_name(spark, warehouse, tmp_path):
+    rows = [("1", "2015S1_NB_FER.csv", "n/a ?"), ("2", "other", "n/a ?"), ("3", "other", "2016S1")]
+    adopted = table(spark, "nb_vald string, _source_file string, _period_label string", rows)
+    adopted.selectExpr("*", "now() AS _ingested_at").write.parquet(str(tmp_path / "adopted"))
+    RawRidership(warehouse).adopt({RAIL_DAILY: str(tmp_path / "adopted")})
+    redelivery.reload_redelivered(warehouse, landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n9\n"}))
+    RawRidership(warehouse).publish()
+    for stored in (rail_rows(warehouse, "*"), warehouse.view("bronze", RAIL_DAILY.raw_table)):
+        assert_same_rows(stored.select("nb_vald", "_period_label"), [("9", "2015S1"), ("2", "n/a ?"), ("3", "2016S1")])
+
+
 def test_a_backlog_is_loaded_in_portions_and_resumes_after_the_finished_ones(spark, warehouse, tmp_path):
     def landing(count):
         files = {f"{TEXT}2015S1_NB_FER_{number}.csv": b"NB_VALD\n" + b"%d\n" % count * count for number in range(6)}
@@ -170,11 +183,12 @@ def test_a_snapshot_is_appended_once_with_its_own_types(warehouse, tmp_path):
         os.utime(Path(root, OPERATORS.landing_file), (at(day).timestamp(),) * 2)
         return root
 
-    landing = drop({"operatorref": [1, 1]}, "2024-01-01")
+    landing = drop({"operatorref": [1, 1], "phone": [5, 5]}, "2024-01-01")
     assert [ingest.append_snapshot(warehouse, OPERATORS, landing) for _ in range(2)] == [2, 0]
     assert ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": [2], "town": ["X"]}, "2024-01-02")) == 1
-    with pytest.raises(ingest.ChangedTypeError, match="operatorref"):
-        ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": ["3"]}, "2024-01-03"))
+    for column in ("operatorref", "phone"):
+        with pytest.raises(ingest.ChangedTypeError, match=column):
+            ingest.append_snapshot(warehouse, OPERATORS, drop({column: ["3"]}, "2024-01-03"))
 
     stored = PublishedModel(warehouse).raw(OPERATORS).select("operatorref", "town", "_source_file", "_ingested_at")
     name = "liste-transporteurs.parquet"
