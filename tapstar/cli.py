@@ -13,7 +13,7 @@ from tapstar.catalogue import named_queries
 from tapstar.plans import redelivery, refresh
 from tapstar.session import build_session
 from tapstar.sources.landing_folder import LandingFolder
-from tapstar.sources.manifest import ACCEPTED
+from tapstar.sources.manifest import ACCEPTED, DEFAULT_PARQUET_YEAR
 from tapstar.sources.warehouse import Warehouse
 from tapstar.streaming import jobs
 
@@ -38,18 +38,18 @@ def _refresh_register(options: argparse.Namespace) -> None:
 
 def _refresh_ridership(options: argparse.Namespace) -> None:
     """quarterly: load new ridership files and rebuild the facts and views"""
-    _show_rejected(refresh.refresh_ridership(_warehouse(options), options.landing))
+    _show_rejected(refresh.refresh_ridership(_warehouse(options), options.landing, options.default_year))
 
 
 def _full_load(options: argparse.Namespace) -> None:
     """build everything: the register, then the ridership"""
-    _show_rejected(refresh.full_load(_warehouse(options), options.landing, options.run_date))
+    _show_rejected(refresh.full_load(_warehouse(options), options.landing, options.run_date, options.default_year))
 
 
 def _reload(options: argparse.Namespace) -> None:
     """replace the rows of loaded files by those of the landed files of the same name, and rebuild"""
     warehouse = _warehouse(options)
-    landing = LandingFolder.at(warehouse.spark, options.landing)
+    landing = LandingFolder.at(warehouse.spark, options.landing, default_year=options.default_year)
     if options.since:
         landing = landing.where(F.col("deposited_at") >= options.since)
     redelivery.reload_redelivered(warehouse, landing).show(truncate=False)
@@ -66,7 +66,7 @@ def _rebuild(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """load ridership files into the raw tables as they land"""
     warehouse = _warehouse(options)
-    writer = jobs.watch_folder(options.landing, warehouse)
+    writer = jobs.watch_folder(options.landing, warehouse, options.default_year)
     jobs.start(writer, warehouse.progress("landing_folder"), options.interval).awaitTermination()
 
 
@@ -89,10 +89,13 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, landed, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, landed, loading, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
     stored.add_argument("--name", help="prefix of the namespaces; default: the root folder's name")
     landed.add_argument("--landing", required=True, help="root folder of the landing zone")
+    loading.add_argument(
+        "--default-year", type=int, default=DEFAULT_PARQUET_YEAR, help="for Parquet files that name only a quarter"
+    )
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     shown.add_argument("--save", help="write the whole result as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=20, help="rows to print when not saving")
@@ -107,12 +110,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("set-up", _set_up, stored, landed)
     command("refresh-register", _refresh_register, stored, landed, dated)
-    command("refresh-ridership", _refresh_ridership, stored, landed)
-    command("full-load", _full_load, stored, landed, dated)
-    reload = command("reload", _reload, stored, landed)
+    command("refresh-ridership", _refresh_ridership, stored, landed, loading)
+    command("full-load", _full_load, stored, landed, loading, dated)
+    reload = command("reload", _reload, stored, landed, loading)
     reload.add_argument("--since", type=date.fromisoformat, help="only files deposited from this day on")
     command("rebuild", _rebuild, stored, dated)
-    watch = command("watch", _watch, stored, landed)
+    watch = command("watch", _watch, stored, landed, loading)
     watch.add_argument("--interval", help='such as "10 minutes"; without it, stop once caught up')
     command("list", _list)
     query = command("query", _query, shown)

@@ -84,9 +84,11 @@ def categorised_days(days: DataFrame, special_days: DataFrame) -> DataFrame:
 def with_day_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``cat_jour`` to dated rows, leaving out days beyond the calendar.
 
-    The calendar has 365 short rows a year whatever the traffic, so it is safe to broadcast.
+    The calendar has 365 short rows a year whatever the traffic, so it is safe to broadcast. A plain
+    equality would make Spark add a null check below the cleaning, and so parse every day twice.
     """
-    return rows.join(F.broadcast(categories.select("jour", "cat_jour")), "jour")
+    days = F.broadcast(categories.select(F.col("jour").alias("_day"), "cat_jour"))
+    return rows.join(days, F.col("jour").eqNullSafe(F.col("_day"))).drop("_day")
 
 
 def stops_and_zones(stops: DataFrame, zones: DataFrame) -> DataFrame:

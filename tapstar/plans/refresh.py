@@ -17,7 +17,7 @@ from tapstar.session import together
 from tapstar.sources import folders
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
-from tapstar.sources.manifest import PARQUET_FOLDER, TEXT_FOLDER
+from tapstar.sources.manifest import DEFAULT_PARQUET_YEAR, PARQUET_FOLDER, TEXT_FOLDER
 from tapstar.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
 LANDING_FOLDERS = (STOPS_FOLDER, LINES_FOLDER, TEXT_FOLDER, PARQUET_FOLDER)
@@ -55,14 +55,17 @@ def rebuild_register(warehouse: Warehouse, run_date: date | None = None) -> None
     rebuild.publish_dimensions(warehouse, PublishedModel(warehouse, stored_up_to=SILVER), run_date)
 
 
-def refresh_ridership(warehouse: Warehouse, landing: Landing | str) -> DataFrame:
+def refresh_ridership(
+    warehouse: Warehouse, landing: Landing | str, default_year: int = DEFAULT_PARQUET_YEAR
+) -> DataFrame:
     """The quarterly job: load new files, then rebuild clean tables, facts and views.
 
-    ``landing`` is the root of the landing zone, or files that come as rows. Returns the files that
-    this run loaded or rejected, with their status.
+    ``landing`` is the root of the landing zone, where a Parquet file that names only its quarter is
+    of ``default_year``, or else files that come as rows. Returns the files that this run loaded or
+    rejected, with their status.
     """
     if isinstance(landing, str):
-        landing = LandingFolder.at(warehouse.spark, landing)
+        landing = LandingFolder.at(warehouse.spark, landing, default_year=default_year)
     files = ingest.ingest_ridership(warehouse, landing)
     rebuild_ridership(warehouse)
     return files
@@ -85,7 +88,9 @@ def restore_catalog(warehouse: Warehouse) -> None:
     rebuild.publish_views(warehouse)
 
 
-def full_load(warehouse: Warehouse, landing_root: str, run_date: date | None = None) -> DataFrame:
+def full_load(
+    warehouse: Warehouse, landing_root: str, run_date: date | None = None, default_year: int = DEFAULT_PARQUET_YEAR
+) -> DataFrame:
     """Build the whole product from a landing zone: the register first, since the views need its dimensions."""
     refresh_register(warehouse, landing_root, run_date)
-    return refresh_ridership(warehouse, landing_root)
+    return refresh_ridership(warehouse, landing_root, default_year)

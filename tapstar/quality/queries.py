@@ -8,13 +8,14 @@ from tapstar.layers.register import REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, RAIL_DAILY, RAIL_HOURLY, SURFACE_DAILY, SURFACE_HOURLY
 from tapstar.quality import raw_tables, register, ridership
 from tapstar.sources.warehouse import SILVER, Warehouse
+from tapstar.vocabulary import PERIOD
 
 QUARANTINE_TABLE = "quarantaine"
 
 
 def qc_period_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """The periods that each raw ridership table covers, with their files and loads."""
-    return raw_tables.period_coverage(_raw_by_name(spark, location))
+    """The periods that each raw ridership table covers, in order, with their files and loads."""
+    return raw_tables.period_coverage(_raw_by_name(spark, location)).orderBy("table_name", PERIOD)
 
 
 def qc_period_gaps(spark: SparkSession, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tapstar.plans.ingest import ingest_ridership
 from tapstar.plans.upserts import upsert_current
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder, arrivals
+from tapstar.sources.manifest import DEFAULT_PARQUET_YEAR
 from tapstar.sources.sinks import AppendedTable, VersionedTable
 from tapstar.sources.warehouse import Warehouse
 from tapstar.vocabulary import INGESTED_AT, PERIOD
@@ -43,11 +44,11 @@ def ingest_files(landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
     return landing.files.writeStream.foreachBatch(ingest)
 
 
-def watch_folder(landing_root: str, warehouse: Warehouse) -> DataStreamWriter:
+def watch_folder(landing_root: str, warehouse: Warehouse, default_year: int = DEFAULT_PARQUET_YEAR) -> DataStreamWriter:
     """Load a landing folder's new files whenever some arrive. The stream itself reads only their names."""
 
     def ingest(_arrivals: DataFrame, _batch: int) -> None:
-        ingest_ridership(warehouse, LandingFolder.at(warehouse.spark, landing_root))
+        ingest_ridership(warehouse, LandingFolder.at(warehouse.spark, landing_root, default_year=default_year))
 
     return arrivals(warehouse.spark, landing_root).writeStream.foreachBatch(ingest)
 

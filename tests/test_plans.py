@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from tapstar.catalogue import named_queries
+from tapstar.indicators.places import ranked_places
+from tapstar.layers.model import open_model
 from tapstar.session import shared_folder
 from tests.support import physical_plan, settings
 
@@ -63,6 +65,17 @@ def test_one_network_is_read_once_and_summed_before_any_shuffle_or_join(plan_of,
     assert "Broadcast" not in plan
 
 
+def test_a_join_to_the_calendar_parses_no_day_twice(plan_of):
+    assert not re.search(r"Filter .*RLIKE\(jour", plan_of("kpi_typical_day"))
+
+
+def test_a_short_ranking_sorts_no_whole_table(spark, given_tables):
+    model = open_model(spark, given_tables)
+    top = ranked_places(model.daily(), model.places(), limit=3)
+    assert "TakeOrderedAndProject" in physical_plan(top)
+    assert top.collect() == ranked_places(model.daily(), model.places()).collect()[:3]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})

@@ -11,7 +11,7 @@ from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.ridership import RAIL_DAILY
 from tapstar.streaming import queries
 from tests import by_hand
-from tests.odd_files import TEXT
+from tests.odd_files import RECENT, TEXT, parquet_bytes
 from tests.support import assert_defined_as, assert_same_rows, interrupted_at, write_files
 
 
@@ -57,7 +57,10 @@ def test_a_stream_of_files_loads_each_once(spark, dirty_tables, output, marked):
 
 
 def test_watching_a_folder_loads_what_has_landed_since(warehouse, tmp_path):
-    for name, content in {"2015S1_NB_FER.csv": b"NB_VALD\n1\n", "2015S2_NB_FER.csv": b"NB_VALD\n2\n"}.items():
-        landing = write_files(tmp_path / "landing", {TEXT + name: content})
-        cli.main(["watch", "--landing", landing, "--warehouse", warehouse.root])
-    assert_same_rows(RawRidership(warehouse).tables()[RAIL_DAILY].read().select("nb_vald"), [("1",), ("2",)])
+    files = {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}
+    files[RECENT + "ferre-1er-trimestre.parquet"] = parquet_bytes({"nb_vald": [2]})
+    for path, content in files.items():
+        landing = write_files(tmp_path / "landing", {path: content})
+        cli.main(["watch", "--landing", landing, "--warehouse", warehouse.root, "--default-year", "2026"])
+    stored = RawRidership(warehouse).tables()[RAIL_DAILY].read()
+    assert_same_rows(stored.select("nb_vald", "_period_label"), [("1", "2015S1"), ("2", "2026T1")])
