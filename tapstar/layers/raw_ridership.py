@@ -6,10 +6,11 @@ learns what is loaded from the ledger without scanning any rows. Stored rows are
 column simply reads as null in earlier ones.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -54,6 +55,11 @@ class RawRidership:
         """The ledger entries of the files that are in the tables, header-only ones included."""
         return self.ledger().where(F.col("status") == ACCEPTED)
 
+    def current_files(self) -> DataFrame:
+        """Like :meth:`loaded_files`, without the deliveries that a later one of the same name has replaced."""
+        latest = F.max("load").over(Window.partitionBy("dataset", "file_name"))
+        return self.loaded_files().withColumn("latest", latest).where("load = latest").drop("latest")
+
     def last_load(self) -> int:
         """The number of the last finished load; 0 before the first."""
         return self._ledger.next_batch() - 1
@@ -194,8 +200,11 @@ class RawTable:
     @property
     def _is_current(self) -> str:
         """The condition that no later load has rewritten a row's period. It prunes whole partitions."""
-        last_rewrites = {part.period_label: part.load for part in self.parts if part.rewrites}
-        conditions = (f"({PERIOD} != {literal(period)} OR {BATCH} >= {load})" for period, load in last_rewrites.items())
+        rewritten = defaultdict(list)
+        for part in self.parts:
+            if part.rewrites:
+                rewritten[part.load].append(literal(part.period_label))
+        conditions = (f"({BATCH} >= {load} OR {PERIOD} NOT IN ({', '.join(rewritten[load])}))" for load in rewritten)
         return " AND ".join(conditions) or "TRUE"
 
 

@@ -78,6 +78,7 @@ def _reach(
     boxes that are worth splitting, given the least (``near``) and greatest (``far``) distance to them.
     """
     found, small = [], []
+    n_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         crowded = checkpoint(
             sites.groupBy("box")
@@ -109,7 +110,9 @@ def _reach(
 
         every_part = F.explode(F.sequence(F.lit(0), F.lit(_SPLIT**2 - 1)))
         own_part = _slice("x") * _SPLIT + _slice("y")
-        probes = _descend(undecided(boxes).withColumn("counted", inside), every_part).select(probes.columns)
+        # These rows are few bytes and much work, so they are spread by number rather than by size.
+        asked_again = undecided(boxes).repartition(n_tasks, "x", "y", "box")
+        probes = _descend(asked_again.withColumn("counted", inside), every_part).select(probes.columns)
         sites = checkpoint(_descend(lookup(sites, "box", crowded, "box", "inner"), own_part).select(sites.columns))
 
 

@@ -1,15 +1,15 @@
 """Replacing the rows of files that the publisher delivered again under a name that is already loaded."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.functions.measures import total
-from tapstar.layers.raw_ridership import RawRidership, RawTable
+from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.ridership import Dataset
-from tapstar.operators.frames import constant_table, labelled_union, union_all
+from tapstar.operators.frames import constant_table, union_all
 from tapstar.operators.joins import broadcast_if_small
 from tapstar.plans.ingest import stamped_tables
 from tapstar.session import checkpoint
@@ -18,9 +18,6 @@ from tapstar.sources.manifest import ACCEPTED
 from tapstar.sources.warehouse import Warehouse
 from tapstar.vocabulary import PERIOD, SOURCE_FILE
 
-# A data set's name and a period label.
-Period = tuple[str, str]
-
 _NAME = ["dataset", "file_name"]
 
 
@@ -28,50 +25,41 @@ def reload_redelivered(warehouse: Warehouse, landing: Landing, ingested_at: date
     """Replace the stored rows of each landed file whose name is already loaded.
 
     Only the periods that lose or gain rows are rewritten. Returns those periods with their rows
-    before, removed, added and after.
+    before, removed, added and after, as the ledger counts them.
     """
     raw = RawRidership(warehouse)
-    before, manifests, periods = raw.tables(), [], set()
+    before, manifests = raw.current_files(), []
     for portion in landing.among(raw.loaded_files()).portions():
         with portion.open() as delivery:
             manifests.append(checkpoint(delivery.manifest().where(F.col("status") == ACCEPTED)))
-            periods |= _rewrite_periods(raw, manifests[-1], stamped_tables(delivery, ingested_at))
-    sizes = [_rows_per_file(before, periods, "n_before"), _rows_per_file(raw.tables(), periods, "n_after")]
-    return _changes(union_all(sizes), union_all(manifests).select(_NAME))
+            _rewrite_periods(raw, manifests[-1], stamped_tables(delivery, ingested_at))
+    return _changes(before, raw.current_files(), union_all(manifests).select(_NAME))
 
 
-def _rewrite_periods(raw: RawRidership, manifest: DataFrame, arrived: Mapping[Dataset, DataFrame]) -> set[Period]:
+def _rewrite_periods(raw: RawRidership, manifest: DataFrame, arrived: Mapping[Dataset, DataFrame]) -> None:
     """Store the ``arrived`` rows with the other files' rows of the same periods, as one load."""
     names, tables = broadcast_if_small(manifest.select(_NAME)), raw.tables()
-    earlier = raw.loaded_files().join(names, _NAME, "semi")
-    periods = set(union_all([manifest, earlier]).select("dataset", "period_label").distinct().collect())
+    earlier = raw.current_files().join(names, _NAME, "semi")
+    periods = union_all([manifest, earlier]).select("dataset", "period_label").distinct().collect()
 
     def rewritten(dataset: Dataset) -> DataFrame:
+        is_affected = F.col(PERIOD).isin([label for name, label in periods if name == dataset.name])
         replaced = names.where(F.col("dataset") == dataset.name).select(F.col("file_name").alias(SOURCE_FILE))
-        return union_all([_within(tables[dataset], periods).join(replaced, SOURCE_FILE, "anti"), arrived[dataset]])
+        kept = tables[dataset].read().where(is_affected).join(replaced, SOURCE_FILE, "anti")
+        return union_all([kept, arrived[dataset]])
 
     listed = constant_table(raw.spark, periods, "dataset string, period_label string")
     raw.rewrite(listed, manifest, {dataset: rewritten(dataset) for dataset in arrived})
-    return periods
-
-
-def _within(table: RawTable, periods: Collection[Period]) -> DataFrame:
-    return table.read().where(F.col(PERIOD).isin([label for name, label in periods if name == table.dataset.name]))
-
-
-def _rows_per_file(tables: Mapping[Dataset, RawTable], periods: Collection[Period], count: str) -> DataFrame:
-    lineage = {dataset.name: _within(table, periods).select(PERIOD, SOURCE_FILE) for dataset, table in tables.items()}
-    files = labelled_union(lineage, "dataset").groupBy("dataset", PERIOD, F.col(SOURCE_FILE).alias("file_name"))
-    return files.agg(F.count("*").alias(count))
 
 
-def _changes(sizes: DataFrame, redelivered: DataFrame) -> DataFrame:
+def _changes(before: DataFrame, after: DataFrame, redelivered: DataFrame) -> DataFrame:
     def of_redelivered(count: str) -> Column:
         return total(F.when(F.col("is_redelivered"), F.col(count)))
 
     return (
-        sizes.join(redelivered.withColumn("is_redelivered", F.lit(True)), _NAME, "left")
-        .groupBy("dataset", PERIOD)
+        union_all([before.withColumnRenamed("n_rows", "n_before"), after.withColumnRenamed("n_rows", "n_after")])
+        .join(redelivered.withColumn("is_redelivered", F.lit(True)), _NAME, "left")
+        .groupBy("dataset", F.col("period_label").alias(PERIOD))
         .agg(
             total("n_before").alias("rows_before"),
             of_redelivered("n_before").alias("rows_removed"),

@@ -11,6 +11,7 @@ from tapstar.layers.model import PublishedModel
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.register import OPERATORS
 from tapstar.layers.ridership import RAIL_DAILY
+from tapstar.operators.frames import labelled_union
 from tapstar.plans import ingest, queries, redelivery
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
@@ -76,6 +77,9 @@ def test_redelivered_files_replace_their_rows_in_adopted_tables(spark, dirty_tab
 
     assert expected
     assert_same_rows(queries.reload_redelivered_files(spark, dirty_tables, warehouse.root), expected)
+    tables = {dataset.name: each.read() for dataset, each in RawRidership(warehouse).tables().items()}
+    stored = labelled_union(tables, "table_name").groupBy("table_name", "_period_label").count()
+    assert_same_rows(stored, [(*period, n_rows) for period, n_rows in (sizes - removed + added).items()])
     kept = [row["id_lieu"] for row in raw["NB_FER"] if ("NB_FER", row["_source_file"]) not in accepted]
     assert_same_rows(rail_rows(warehouse, "id_lieu").dropna(), [(value,) for value in kept if value is not None])
 
