@@ -8,13 +8,14 @@ compacted into one of the next level, so ``n`` batches leave a logarithmic numbe
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstar.functions.sql_text import literal
-from tapstar.operators.frames import constant_table, union_all
+from tapstar.operators.frames import constant_table
 from tapstar.sources import folders
 
 SCHEMA = "line_hash binary, n_documents bigint, keeper bigint"
@@ -74,10 +75,9 @@ class LineRuns:
 
     def merged(self, runs: Sequence[Run] | None = None) -> DataFrame:
         """``line_hash``, ``n_documents`` and ``keeper`` over the live runs, or over the given ones."""
-        tables = [self._read(run) for run in (self.live() if runs is None else runs)]
-        entries = union_all(tables) if tables else constant_table(self.spark, [], SCHEMA)
-        totals = F.sum("n_documents").alias("n_documents"), F.any_value("keeper", True).alias("keeper")
-        return entries.groupBy("line_hash").agg(*totals)
+        # The small, recent runs are merged first, so that the large ones are read where they lie.
+        tables = [self._read(run) for run in reversed(self.live() if runs is None else runs)]
+        return reduce(_merge, tables) if tables else constant_table(self.spark, [], SCHEMA)
 
     def unseen(self, hashes: DataFrame, runs: Sequence[Run] | None = None) -> DataFrame:
         """The rows of ``hashes`` whose ``line_hash`` is in no run, by one merge anti-join per run."""
@@ -116,6 +116,13 @@ class LineRuns:
         return entries
 
 
+def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """Two runs as one. Grouping their union would not do: Spark 4.1 then counts on buckets that it does not read."""
+    both = newer.join(older.toDF("line_hash", "n_before", "keeper_before").hint("merge"), "line_hash", "full")
+    n_documents = F.zeroifnull("n_documents") + F.zeroifnull("n_before")
+    return both.select("line_hash", n_documents, F.coalesce("keeper", "keeper_before")).toDF(*newer.columns)
+
+
 def _table_name() -> str:
     """Spark knows of buckets only through its catalog. The tables are external: dropping a name keeps the files."""
     return f"line_run_{uuid.uuid4().hex}"
