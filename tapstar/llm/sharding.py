@@ -64,7 +64,7 @@ def assign_shards(rows: DataFrame, directory: DataFrame, keys: Sequence[str] = (
     addressed = rows.select(_address(keys).alias("address"), carried.alias("row"))
     joined = addressed.join(slots.for_join(), _prefix(address, depth) == F.col("slot"), "left")
     own = F.filter("buckets", lambda bucket: _prefix(address, bucket["depth"]) == bucket["prefix"])[0]
-    return joined.select("row.*", own["shard"].alias("shard"))
+    return joined.withColumn("own", own).select("row.*", "own.shard")
 
 
 def write_shards(
