@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.functions.measures import distinct_sketch, point_id, share_within, total_validations
-from tapstar.indicators.points import POINT, rated_days, slot_percents
+from tapstar.indicators.points import POINT, rated_days, slot_percents, with_silent_days
 from tapstar.layers.dimensions import with_day_category
 from tapstar.operators.grouping import aggregate_complete
 from tapstar.vocabulary import FARES, LINE, RAIL, SURFACE
@@ -12,7 +12,7 @@ from tapstar.vocabulary import FARES, LINE, RAIL, SURFACE
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 1000
-# A network is disrupted when at least this share of its points, and this many, are far below their usual traffic.
+# A network is disrupted when at least this share of its points, and this many, are silent or far below usual.
 DISRUPTED_SHARE = 1 / 3
 MIN_DISRUPTED_POINTS = 3
 
@@ -85,16 +85,21 @@ def weighted_profile(totals: DataFrame, hourly: DataFrame, categories: DataFrame
 
 
 def disruptions(totals: DataFrame, categories: DataFrame, min_share: float = DISRUPTED_SHARE) -> DataFrame:
-    """The runs of days on which much of a network was far below its usual traffic, and the validations lost."""
+    """The runs of days on which much of a network was hit, and the validations lost.
+
+    A point is hit if it is far below its usual traffic, or silent: a closed station sends no row at all.
+    """
     days = (
-        rated_days(totals, categories)
+        rated_days(with_silent_days(totals), categories)
         .groupBy(_network(), "jour")
         .agg(
             F.count("*").alias("n_points"),
             F.count_if(F.col("direction") == "LOW").alias("n_low"),
-            F.sum(F.col("median_validations") - F.col("total_validations")).alias("lost"),
+            F.count_if(F.col("total_validations").isNull()).alias("n_silent"),
+            F.sum(F.col("median_validations") - F.zeroifnull("total_validations")).alias("lost"),
         )
-        .where((F.col("n_low") >= MIN_DISRUPTED_POINTS) & (F.col("n_low") / F.col("n_points") >= min_share))
+        .withColumn("n_hit", F.col("n_low") + F.col("n_silent"))
+        .where((F.col("n_hit") >= MIN_DISRUPTED_POINTS) & (F.col("n_hit") / F.col("n_points") >= min_share))
     )
     run = F.unix_date("jour") - F.row_number().over(Window.partitionBy("mode_reseau").orderBy("jour"))
     return (
@@ -103,8 +108,10 @@ def disruptions(totals: DataFrame, categories: DataFrame, min_share: float = DIS
         .agg(
             F.min("jour").alias("first_day"),
             F.max("jour").alias("last_day"),
-            F.max("n_low").alias("n_points_hit"),
-            (F.sum("n_low") / F.sum("n_points")).alias("share_hit"),
+            F.max("n_hit").alias("n_points_hit"),
+            F.max("n_low").alias("n_points_low"),
+            F.max("n_silent").alias("n_points_silent"),
+            (F.sum("n_hit") / F.sum("n_points")).alias("share_hit"),
             F.sum("lost").alias("lost_validations"),
         )
         .drop("run")

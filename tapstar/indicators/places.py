@@ -1,11 +1,14 @@
 """Rail traffic by place: stops, zones, stations, communes, fare zones and map cells."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.functions.dates import first_full_day, is_weekend
 from tapstar.functions.measures import total, total_validations
-from tapstar.indicators.points import POINT, category_totals, daily_totals, slot_percents
+from tapstar.indicators.points import slot_percents
+from tapstar.layers.dimensions import with_day_category
 from tapstar.operators.frames import union_all
 from tapstar.operators.grouping import aggregate_complete
 from tapstar.operators.joins import as_of_day, lookup
@@ -18,6 +21,7 @@ TOP_PLACES = 20
 GRID_METRES = 1000
 
 _RAIL_KEY = ["id_point", "id_jointure_type"]
+_NEGLIGIBLE_SHARE = 1e-9
 
 
 def ranked_places(daily: DataFrame, places: DataFrame, limit: int | None = None) -> DataFrame:
@@ -62,22 +66,24 @@ def level_months(daily: DataFrame, ancestry: DataFrame) -> DataFrame:
     Traffic without a place at some level goes to a null ``place_id``, so all levels add up alike.
     """
     levels = {"STOP": F.col("stop_id"), "AREA": F.col("area_id"), "ZONE": F.col("zone_id"), "NETWORK": F.lit(None)}
-    places = [F.struct(F.lit(level).alias("level"), place.alias("place_id")) for level, place in levels.items()]
     return (
         _per_key(daily, "month_start", F.trunc("jour", "month"))
         .join(ancestry, _RAIL_KEY, "left")
-        .select("month_start", F.inline(F.array(*places)), "total_validations")
+        .select("month_start", _each_level(levels), "total_validations")
         .groupBy("month_start", "level", "place_id")
         .agg(total_validations("total_validations"))
     )
 
 
 def station_years(daily: DataFrame, stations: DataFrame) -> DataFrame:
-    """Yearly validations of each station, unbroken by the changes of key in 2023 and 2025."""
+    """Yearly validations of each station, unbroken by the changes of key in 2023 and 2025.
+
+    Every dated rail row counts exactly once; those whose key belongs to no station form a null one.
+    """
     keys = stations.select("station_id", "id_jointure_type", F.col("id_arret_jointure").alias("id_point"))
     return (
         _per_key(daily, "jour", F.col("jour"))
-        .join(keys, _RAIL_KEY)
+        .join(keys, _RAIL_KEY, "left")
         .groupBy("station_id", F.year("jour").alias("annee"))
         .agg(F.count_distinct("jour").alias("n_days"), total_validations("total_validations"))
         .withColumn("daily_mean", F.col("total_validations") / F.col("n_days"))
@@ -89,10 +95,9 @@ def zone_years(daily: DataFrame, resolved: DataFrame, zones: DataFrame) -> DataF
 
     Every dated rail row counts exactly once; those whose key leads to no zone form a null one.
     """
-    keys = resolved.select("id_jointure_type", F.col("id_arret_jointure").alias("id_point"), "zone_id")
     return (
         _per_key(daily, "annee", F.year("jour"))
-        .join(keys, _RAIL_KEY, "left")
+        .join(_key_zones(resolved), _RAIL_KEY, "left")
         .groupBy("annee", "zone_id")
         .agg(F.count("id_point").alias("n_keys"), total_validations("total_validations"))
         .transform(lookup, "zone_id", zones.select("id", "nom").toDF("zone_id", "nom"), "zone_id")
@@ -103,15 +108,44 @@ def zone_years(daily: DataFrame, resolved: DataFrame, zones: DataFrame) -> DataF
 def zone_hours(daily: DataFrame, hourly: DataFrame, categories: DataFrame, resolved: DataFrame) -> DataFrame:
     """Estimated validations of each interchange zone per year, day category and hour slot.
 
-    A key's days are summed before they are spread over its profile, so no day becomes 24 rows.
+    All dated rail traffic is there. What has no zone or no day category shows under a null one, and what a key's
+    profile does not account for, or all if it has none, under a null slot. A profile above 100 percent is scaled
+    down. A key's days are summed before they are spread over its profile, so no day becomes 24 rows.
     """
-    keys = resolved.dropna(subset="zone_id").select("id_jointure_type", "id_arret_jointure", "zone_id")
+    profile = [*_RAIL_KEY, "cat_jour"]
+    percents = slot_percents(_rail(hourly)).where("percent > 0")
+    slots = percents.withColumnsRenamed({"point_id": "id_point", "point_type": "id_jointure_type"})
+    placed, peers = F.sum("percent"), Window.partitionBy(profile)
+    shares = union_all(
+        [
+            slots.withColumn("share", F.col("percent") / F.greatest(placed.over(peers), F.lit(100))),
+            slots.groupBy(profile).agg((1 - placed / 100).alias("share")).where(F.col("share") > _NEGLIGIBLE_SHARE),
+        ]
+    )
     return (
-        category_totals(daily_totals(_rail(daily)), categories)
-        .join(keys.toDF(*POINT, "zone_id"), list(POINT))
-        .join(slot_percents(_rail(hourly)), [*POINT, "cat_jour"])
+        with_day_category(_per_key(daily, "jour", F.col("jour")), categories, "left")
+        .groupBy(*profile, F.year("jour").alias("annee"))
+        .agg(total_validations("total_validations"))
+        .join(_key_zones(resolved), _RAIL_KEY, "left")
+        .join(shares, profile, "left")
         .groupBy("zone_id", "annee", "cat_jour", "tranche_horaire")
-        .agg(F.sum(F.col("total_validations") * F.col("percent") / 100).alias("estimated_validations"))
+        .agg(F.sum(F.col("total_validations") * F.coalesce("share", F.lit(1))).alias("estimated_validations"))
+    )
+
+
+def place_days(daily: DataFrame, ancestry: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Daily validations and masked counts of each stop AREA and each interchange ZONE.
+
+    Every dated rail row counts once at each ``level``, under a null ``place_id`` if it has no place there.
+    """
+    levels = {"AREA": F.col("area_id"), "ZONE": F.col("zone_id")}
+    return (
+        _per_key(daily, "jour", F.col("jour"), F.count_if("is_truncated").alias("n_masked"))
+        .join(ancestry.select(*_RAIL_KEY, "area_id"), _RAIL_KEY, "left")
+        .join(_key_zones(resolved), _RAIL_KEY, "left")
+        .select("*", _each_level(levels))
+        .groupBy("level", "place_id", "jour")
+        .agg(total_validations("total_validations"), F.sum("n_masked").alias("n_masked"))
     )
 
 
@@ -198,6 +232,16 @@ def _rail(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("mode_reseau") == RAIL)
 
 
+def _key_zones(resolved: DataFrame) -> DataFrame:
+    return resolved.select(F.col("id_arret_jointure").alias("id_point"), "id_jointure_type", "zone_id")
+
+
+def _each_level(places: Mapping[str, Column]) -> Column:
+    """One row for each ``level``, with its ``place_id``."""
+    rows = [F.struct(F.lit(level).alias("level"), place.alias("place_id")) for level, place in places.items()]
+    return F.inline(F.array(*rows))
+
+
 def _per_key(daily: DataFrame, name: str, period: Column, *also: Column) -> DataFrame:
     """Dated rail validations summed per key and period. Null keys form a group like any other."""
     return aggregate_complete(

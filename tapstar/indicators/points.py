@@ -19,6 +19,8 @@ YEAR_IN_DAYS = 364
 # A day is anomalous if it is this many times above or below a median of at least this many days.
 ANOMALY_FACTOR = 3
 MIN_DAYS_JUDGED = 8
+# A point that reports nothing for longer than this is taken to be missing from the files, not closed.
+MAX_SILENT_DAYS = 7
 
 _TIE_TOLERANCE = 1e-9
 _COMPARABLE_DAYS = (*POINT, "annee", "cat_jour")
@@ -84,9 +86,19 @@ def typical_days(totals: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(totals: DataFrame, categories: DataFrame) -> DataFrame:
-    """The validations of each point by year and day category."""
-    return _comparable_days(totals, categories).groupBy(*_COMPARABLE_DAYS).agg(total_validations("total_validations"))
+def with_silent_days(totals: DataFrame, longest: int = MAX_SILENT_DAYS) -> DataFrame:
+    """Each point's totals, and a null one for each day of a gap of at most ``longest`` days between two reports."""
+    gap = F.datediff(F.lead("jour").over(Window.partitionBy(*POINT).orderBy("jour")), "jour") - 1
+    days_after = F.explode(F.sequence(F.lit(0), F.when(F.col("gap") <= longest, F.col("gap")).otherwise(0)))
+    return (
+        totals.withColumn("gap", gap)
+        .withColumn("after", days_after)
+        .select(
+            *POINT,
+            F.date_add("jour", "after").alias("jour"),
+            F.when(F.col("after") == 0, F.col("total_validations")).alias("total_validations"),
+        )
+    )
 
 
 def rated_days(totals: DataFrame, categories: DataFrame) -> DataFrame:
@@ -96,7 +108,7 @@ def rated_days(totals: DataFrame, categories: DataFrame) -> DataFrame:
     direction = F.when(traffic > median * ANOMALY_FACTOR, "HIGH").when(traffic < median / ANOMALY_FACTOR, "LOW")
     return (
         _comparable_days(totals, categories)
-        .withColumns({"n_days": F.count("*").over(peers), "median_validations": F.median(traffic).over(peers)})
+        .withColumns({"n_days": F.count(traffic).over(peers), "median_validations": F.median(traffic).over(peers)})
         .where((F.col("n_days") >= MIN_DAYS_JUDGED) & (median > 0))
         .select(*POINT, "jour", "cat_jour", traffic, median, direction.alias("direction"))
     )

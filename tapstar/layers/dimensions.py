@@ -81,14 +81,14 @@ def categorised_days(days: DataFrame, special_days: DataFrame) -> DataFrame:
     return flagged.withColumn("cat_jour", day_category(F.col("jour"), F.col("is_holiday"), F.col("is_vacation")))
 
 
-def with_day_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``cat_jour`` to dated rows, leaving out days beyond the calendar.
+def with_day_category(rows: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``cat_jour`` to dated rows, leaving out days beyond the calendar unless ``how`` is ``left``.
 
     The calendar has 365 short rows a year whatever the traffic, so it is safe to broadcast. A plain
     equality would make Spark add a null check below the cleaning, and so parse every day twice.
     """
     days = F.broadcast(categories.select(F.col("jour").alias("_day"), "cat_jour"))
-    return rows.join(days, F.col("jour").eqNullSafe(F.col("_day"))).drop("_day")
+    return rows.join(days, F.col("jour").eqNullSafe(F.col("_day")), how).drop("_day")
 
 
 def stops_and_zones(stops: DataFrame, zones: DataFrame) -> DataFrame:

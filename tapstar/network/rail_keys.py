@@ -73,15 +73,16 @@ def resolved_keys(rail: DataFrame, ancestry: DataFrame) -> DataFrame:
 
     A key of the first era is read as a STOP. A later one is read as a ZONE, unless the register has
     it only as a stop, or its stop codes lay in that stop's zone during the first era. A key that
-    leads to no zone takes the one in which its STOP_CODE lay. Otherwise the basis is NONE.
+    leads to no zone takes the one in which its STOP_CODE lay. Otherwise the basis is NONE, as it is
+    for placeholders such as ``?``, ``-1`` or a blank, which stations all over the network share.
     """
     key, is_first_era = "id_arret_jointure", F.col("id_jointure_type") == STOP
-    readings = ancestry.groupBy(F.col("id_point").alias(key)).agg(
+    readings = ancestry.where(_are_digits("id_point")).groupBy(F.col("id_point").alias(key)).agg(
         F.max(F.when(is_first_era, F.col("zone_id"))).alias("as_stop"),
         F.max(F.when(~is_first_era, F.col("zone_id"))).alias("as_zone"),
     )
     uses = aggregate_complete(rail, RAIL_KEY, F.count("*").alias("n_rows"), nullable=STOP_CODE)
-    code = F.when(_are_digits(*STOP_CODE), F.concat_ws(":", *STOP_CODE))
+    code = F.when(_are_digits(*STOP_CODE, key), F.concat_ws(":", *STOP_CODE))
     uses = checkpoint(lookup(uses.select(*RAIL_KEY, code.alias("code"), "n_rows"), key, readings, key))
 
     homes = heaviest(uses.where(is_first_era), ["code"], "as_stop", "n_rows").toDF("code", "by_code")
@@ -144,4 +145,4 @@ def comparable_name(name: Column | str) -> Column:
 
 
 def _are_digits(*columns: str) -> Column:
-    return F.least(*(F.col(name).rlike(r"^\d+\z").eqNullSafe(True) for name in columns))
+    return F.least(F.lit(True), *(F.col(name).rlike(r"^\d+\z").eqNullSafe(True) for name in columns))

@@ -22,12 +22,13 @@ WITH uses AS MATERIALIZED (
     QUALIFY row_number() OVER (PARTITION BY id_jointure_type, id_arret_jointure ORDER BY count(*) DESC, by_code) = 1
 )
 SELECT id_jointure_type, id_arret_jointure,
-       CASE basis WHEN 'STOP' THEN as_stop WHEN 'ZONE' THEN as_zone ELSE by_code END AS zone_id,
+       CASE basis WHEN 'STOP' THEN as_stop WHEN 'ZONE' THEN as_zone WHEN 'STOP_CODE' THEN by_code END AS zone_id,
        basis,
        count(*) AS n_rows
 FROM (
     SELECT *,
-           CASE WHEN by_code = as_stop AND by_code <> as_zone THEN 'STOP'
+           CASE WHEN NOT regexp_full_match(id_arret_jointure, '\d+') THEN 'NONE'
+                WHEN by_code = as_stop AND by_code <> as_zone THEN 'STOP'
                 WHEN as_zone IS NOT NULL THEN 'ZONE'
                 WHEN as_stop IS NOT NULL THEN 'STOP'
                 WHEN by_code IS NOT NULL THEN 'STOP_CODE'

@@ -27,6 +27,9 @@ def test_stop_codes_settle_what_an_ambiguous_or_unknown_key_means(spark):
         ("4", "INCONNU_2025", "10"): ("100", "STOP"),
         ("ND", "ARRET", "400"): ("100", "STOP"),
         ("ND", "ARRET", "100"): (None, "NONE"),
+        ("1", "ARRET", "?"): (None, "NONE"),
+        ("1", "ZDC_A_CONFIRMER", ""): (None, "NONE"),
+        ("2", "INCONNU_2025", "-1"): (None, "NONE"),
     }
     ancestry = table(spark, "id_point string, id_jointure_type string, zone_id string", known)
     resolved = rail_keys.resolved_keys(rail_rows(spark, [*expected, ("1", None, None)]), ancestry)
