@@ -37,13 +37,13 @@ SURFACE_MODES = ("bus", "tram")
 
 # The documented fare categories, with the description that the fare dimension shows.
 FARES = {
-    "IMAGINE R": "Forfaits annuels Imagine R Scolaire / Etudiant",
-    "NAVIGO": "Forfaits Navigo Annuel / Mois / Semaine",
-    "AMETHYSTE": "Forfait personnes âgées ou handicapées sous conditions",
-    "TST": "Réduction Solidarité Transport (hebdo/mensuel)",
-    "FGT": "Forfait Navigo Gratuité Transport",
-    "AUTRE TITRE": "Forfaits spéciaux",
-    "NON DEFINI": "Titre non défini (anomalie)",
+    "IMAGINE R": "Abonnement à l'année des élèves et des étudiants",
+    "NAVIGO": "Abonnement tout public, quelle que soit sa durée",
+    "AMETHYSTE": "Abonnement aidé, accordé selon l'âge ou le handicap",
+    "TST": "Abonnement à prix réduit pour les faibles revenus",
+    "FGT": "Voyage gratuit au titre de l'aide sociale",
+    "AUTRE TITRE": "Tout titre qui n'entre dans aucune autre catégorie",
+    "NON DEFINI": "Le valideur n'a pas reconnu le titre",
 }
 
 # Counts under five are masked for privacy, so a masked row hides at most this many validations.
