@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapstar.catalogue import named_queries
-from tapstar.plans import redelivery, refresh
+from tapstar.functions.aliases import Alias
+from tapstar.layers.model import PublishedModel
+from tapstar.plans import backfill, place_traffic, redelivery, refresh, register_history
 from tapstar.session import build_session
 from tapstar.sources.landing_folder import LandingFolder
 from tapstar.sources.manifest import ACCEPTED, DEFAULT_PARQUET_YEAR
@@ -47,7 +49,7 @@ def _full_load(options: argparse.Namespace) -> None:
 
 
 def _reload(options: argparse.Namespace) -> None:
-    """replace the rows of loaded files by those of the landed files of the same name, and rebuild"""
+    """replace the rows of loaded files by those of changed landed files of the same name, and rebuild"""
     warehouse = _warehouse(options)
     landing = LandingFolder.at(warehouse.spark, options.landing, default_year=options.default_year)
     if options.since:
@@ -63,6 +65,24 @@ def _rebuild(options: argparse.Namespace) -> None:
     refresh.rebuild_ridership(warehouse)
 
 
+def _publish_places(options: argparse.Namespace) -> None:
+    """publish day categories and the rail traffic of stop areas and interchange zones"""
+    warehouse = _warehouse(options)
+    place_traffic.publish_place_traffic(warehouse, PublishedModel(warehouse))
+
+
+def _publish_history(options: argparse.Namespace) -> None:
+    """publish the history of the four stop levels and the dated hierarchy"""
+    warehouse = _warehouse(options)
+    register_history.publish_register_history(warehouse, PublishedModel(warehouse))
+
+
+def _backfill_key(options: argparse.Namespace) -> None:
+    """recover the daily rail keys that came under a new column name"""
+    warehouse = _warehouse(options)
+    backfill.backfill_rail_key(warehouse, PublishedModel(warehouse), Alias(options.column, meaning=options.type))
+
+
 def _watch(options: argparse.Namespace) -> None:
     """load ridership files into the raw tables as they land"""
     warehouse = _warehouse(options)
@@ -115,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     reload = command("reload", _reload, stored, landed, loading)
     reload.add_argument("--since", type=date.fromisoformat, help="only files deposited from this day on")
     command("rebuild", _rebuild, stored, dated)
+    command("publish-places", _publish_places, stored)
+    command("publish-history", _publish_history, stored)
+    backfill_key = command("backfill-key", _backfill_key, stored)
+    backfill_key.add_argument("--column", required=True, help="the raw column, such as id_lieu")
+    backfill_key.add_argument("--type", required=True, help="the id_jointure_type of its keys")
     watch = command("watch", _watch, stored, landed, loading)
     watch.add_argument("--interval", help='such as "10 minutes"; without it, stop once caught up')
     command("list", _list)

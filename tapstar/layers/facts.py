@@ -6,7 +6,7 @@ made distinct, so a fact has exactly the rows of its two raw tables.
 
 from pyspark.sql import DataFrame
 
-from tapstar.operators.frames import union_all
+from tapstar.operators.frames import constant_table, union_all
 
 DAILY_TABLE = "fait_validation_jour"
 HOURLY_TABLE = "fait_profil_horaire"
@@ -22,6 +22,11 @@ def daily_fact(rail: DataFrame, surface: DataFrame) -> DataFrame:
     )
 
 
+def rail_daily_fact(rail: DataFrame) -> DataFrame:
+    """The rail partition of the daily fact alone."""
+    return daily_fact(rail, constant_table(rail.sparkSession, [], "id_ligne_jointure string"))
+
+
 def hourly_fact(rail: DataFrame, surface: DataFrame) -> DataFrame:
     """Percent of a day's validations by stop or line, day category and hour slot, once per period."""
     return _both_networks(rail, surface).select(

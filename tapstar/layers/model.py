@@ -60,7 +60,7 @@ class Model:
 
     def landing(self) -> Landing:
         """The ridership files in the input table ``landing_files``."""
-        return Landing(read_table(self.spark, self.folder, "landing_files", FILES_SCHEMA))
+        return Landing.of_table(read_table(self.spark, self.folder, "landing_files", FILES_SCHEMA))
 
     def manifest(self) -> DataFrame:
         """The landed ridership files, with their status and column names."""

@@ -34,7 +34,7 @@ REWRITTEN = "REWRITTEN"
 
 _LEDGER_SCHEMA = (
     "load int, file_path string, file_name string, dataset string, period_label string, status string, "
-    "columns array<string>, n_rows bigint, adopted_from string"
+    "columns array<string>, n_rows bigint, adopted_from string, digest string, run int"
 )
 _FILE = ["dataset", "period_label", "file_name"]
 
@@ -60,10 +60,6 @@ class RawRidership:
         latest = F.max("load").over(Window.partitionBy("dataset", "file_name"))
         return self.loaded_files().withColumn("latest", latest).where("load = latest").drop("latest")
 
-    def last_load(self) -> int:
-        """The number of the last finished load; 0 before the first."""
-        return self._ledger.next_batch() - 1
-
     def adopt(self, locations: Mapping[Dataset, str]) -> None:
         """Start from raw tables that exist elsewhere. They are read in place, and never copied or changed."""
         loads = self._ledger.batches()
@@ -84,10 +80,11 @@ class RawRidership:
 
         self._record(ADOPTION, union_all(concurrently(self.spark, entries, locations)))
 
-    def append(self, manifest: DataFrame, rows: Mapping[Dataset, DataFrame]) -> int:
-        """Store the ``rows`` of the files in ``manifest`` as one load, and return its number."""
+    def append(self, manifest: DataFrame, rows: Mapping[Dataset, DataFrame], run: int | None = None) -> int:
+        """Store the ``rows`` of the files in ``manifest`` as one load of a ``run``, and return the load's number."""
         load = self._ledger.next_batch()
-        self._record(load, manifest.join(self._store(load, rows), _FILE, "left"))
+        entries = manifest.join(self._store(load, rows), _FILE, "left")
+        self._record(load, entries.withColumn("run", F.lit(run).cast("int")))
         return load
 
     def rewrite(self, periods: DataFrame, manifest: DataFrame, rows: Mapping[Dataset, DataFrame]) -> int:

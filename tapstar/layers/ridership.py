@@ -69,6 +69,20 @@ class Dataset:
         """The typed rows of a raw table or stream. Nothing is dropped; unreadable values become null."""
         return raw.select(*self.clean_columns(raw.columns))
 
+    def usual_raw_values(self) -> dict[str, Column]:
+        """What some raw columns held, judging by the clean row, unless cleaning changed it. Null stays null."""
+        values = {
+            "code_stif_trns": F.col("transporteur_id"),
+            "code_stif_res": F.col("reseau_id"),
+            f"code_stif_{self.place}": F.col(f"{self.place}_code_stif"),
+            f"libelle_{self.place}": F.col(f"{self.place}_libelle"),
+        }
+        if len(self.key.aliases) == 1:
+            values[self.key.columns[0]] = F.col(self.key.name)
+        if self.is_daily:
+            values |= {"jour": F.date_format("jour", "dd/MM/yyyy"), "nb_vald": F.col("nb_validations").cast("string")}
+        return values
+
 
 @cache
 def _clean_columns(dataset: Dataset, raw_columns: tuple[str, ...]) -> tuple[Column, ...]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.layers.register import REFERENCE_STOPS, RegisterTable
-from tapstar.operators.history import dated_states
+from tapstar.operators.history import dated_states, join_over_time
 from tapstar.operators.joins import broadcast_if_small
 from tapstar.session import checkpoint
 from tapstar.vocabulary import INGESTED_AT
@@ -13,10 +13,10 @@ from tapstar.vocabulary import INGESTED_AT
 TRACKED_STOP_COLUMNS = ("nom", "commune", "mode", "zone_tarifaire", "zone_arrets_id", "x_lambert93", "y_lambert93")
 
 
-def stop_edits(raw_stops: DataFrame) -> DataFrame:
-    """One clean row for each reference stop and time of change; undated rows are left out."""
-    dated = REFERENCE_STOPS.candidates(raw_stops).dropna(subset="derniere_modification")
-    return REFERENCE_STOPS.winners(dated, within=["derniere_modification"])
+def stop_edits(raw_stops: DataFrame, level: RegisterTable = REFERENCE_STOPS) -> DataFrame:
+    """One clean row for each object of a stop level and time of change; undated rows are left out."""
+    dated = level.candidates(raw_stops).dropna(subset="derniere_modification")
+    return level.winners(dated, within=["derniere_modification"])
 
 
 def stop_states(raw_stops: DataFrame) -> DataFrame:
@@ -24,6 +24,34 @@ def stop_states(raw_stops: DataFrame) -> DataFrame:
     return dated_states(stop_edits(raw_stops), "id", "derniere_modification", TRACKED_STOP_COLUMNS)
 
 
+def level_states(level: RegisterTable, raw: DataFrame) -> DataFrame:
+    """Like :func:`stop_states` for any of the four stop levels, tracking every clean attribute."""
+    tracked = [name for name in level.columns if name not in ("id", "version", "derniere_modification")]
+    return dated_states(stop_edits(raw, level), "id", "derniere_modification", tracked)
+
+
+def dated_hierarchy(operator_stops: DataFrame, stops: DataFrame, areas: DataFrame, zones: DataFrame) -> DataFrame:
+    """The stop, area and zone of each operator stop over time, from the :func:`level_states` of the four levels.
+
+    A new row starts whenever a name or a link on the way up changes. A parent is not found before its first state.
+    """
+    levels = {
+        "stop": (stops, F.col("zone_arrets_id")),
+        "area": (areas, F.col("zone_correspondance_id")),
+        "zone": (zones, F.lit(None).cast("string")),
+    }
+    paths = operator_stops.select("id", "nom", "arret_reference_id", "valid_from", "valid_to")
+    paths = paths.toDF("operator_stop_id", "operator_stop_name", "up", "valid_from", "valid_to")
+    for level, (states, parent) in levels.items():
+        # Edits of other attributes are merged first, so that they do not multiply a parent's many children.
+        named = {f"{level}_id": F.col("id"), f"{level}_name": F.col("nom"), "next_up": parent}
+        parents = dated_states(states.withColumns({**named, "up": F.col("id")}), "up", "valid_from", list(named))
+        paths = join_over_time(paths, parents, "up").drop("up").withColumnRenamed("next_up", "up")
+    levels_found = sum(F.col(f"{level}_id").isNotNull().cast("int") for level in levels)
+    path = ["operator_stop_name", *(f"{level}_{part}" for level in levels for part in ("id", "name")), "levels_found"]
+    return dated_states(paths.withColumn("levels_found", levels_found), "operator_stop_id", "valid_from", path)
+
+
 def snapshot_differences(table: RegisterTable, raw: DataFrame) -> DataFrame:
     """The objects that each snapshot ADDED, REMOVED or CHANGED, with the columns that differ.
 

@@ -44,6 +44,20 @@ def dated_states(observations: DataFrame, key: str, time: str, tracked: Sequence
     return _history_rows(weekly.where(~on_border).unionByName(stitched), key)
 
 
+def join_over_time(spans: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """Cut each of the ``spans`` wherever its key changes state in a gapless ``history``, and add that state.
+
+    Before the key's first state, or without any, the state's columns are null.
+    """
+    tracked = history.drop(key, "valid_from", "valid_to", "is_current").columns
+    states = history.select(key, F.col("valid_from").alias("since"), F.col("valid_to").alias("until"), *tracked)
+    not_yet = history.groupBy(key).agg(F.min("valid_from").alias("until"))
+    timeline = states.unionByName(not_yet, allowMissingColumns=True).withColumnRenamed(key, "_key")
+    start, end = F.greatest("valid_from", "since"), F.least("valid_to", "until")
+    joined = spans.join(timeline, (F.col(key) == F.col("_key")) & (end.isNull() | (start < end)), "left")
+    return joined.withColumns({"valid_from": start, "valid_to": end}).select(*spans.columns, *tracked)
+
+
 def empty_history(snapshot: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """A history without rows, ready for :func:`merge_snapshot`."""
     never = F.lit(None).cast("timestamp")

@@ -9,6 +9,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapstar.functions.aliases import Alias
+from tapstar.functions.measures import total_validations
 from tapstar.layers import dimensions, facts, views
 from tapstar.layers.model import Model
 from tapstar.layers.raw_ridership import ADOPTION, RawRidership
@@ -16,7 +18,17 @@ from tapstar.layers.register import LINES, REFERENCE_STOPS, REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, RAIL_DAILY, Dataset
 from tapstar.network.history import stop_states
 from tapstar.operators.frames import constant_table, labelled_union, union_all
-from tapstar.plans import ingest, rebuild, redelivery, refresh, repairs, upserts
+from tapstar.plans import (
+    backfill,
+    ingest,
+    place_traffic,
+    rebuild,
+    redelivery,
+    refresh,
+    register_history,
+    repairs,
+    upserts,
+)
 from tapstar.quality import raw_tables
 from tapstar.session import concurrently, fresh_folder, together
 from tapstar.sources import folders
@@ -28,6 +40,8 @@ from tapstar.vocabulary import INGESTED_AT, PERIOD, RAIL
 # Where the two backfills below stop for the first time, unless told otherwise.
 FIRST_RUN_UNTIL = datetime(2022, 1, 1, tzinfo=UTC)
 FIRST_MERGE_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
+# The publisher's latest name for the rail key. What its values designate is not known yet.
+NEW_KEY_ALIAS = Alias("id_lieu", meaning="INCONNU_LIEU")
 
 
 def ridership_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -79,13 +93,12 @@ def incremental_ingest(
     """
     warehouse, landing = Warehouse(spark, output), Model(spark, folder).landing()
     _adopt(warehouse, folder)
-    raw, runs = RawRidership(warehouse), [landing.where(F.col("deposited_at") < first_run_until), landing, landing]
-    for files in runs[raw.last_load() :] or [landing]:
-        ingest.ingest_ridership(warehouse, files)
-    loaded, was_adopted = raw.loaded_files(), F.col("load") == ADOPTION
+    for run, files in enumerate([landing.where(F.col("deposited_at") < first_run_until), landing, landing], 1):
+        ingest.ingest_ridership(warehouse, files, run=run)
+    loaded, was_adopted = RawRidership(warehouse).loaded_files(), F.col("load") == ADOPTION
     skipped = landing.among(loaded.where(was_adopted)).manifest().where(F.col("status") == ACCEPTED)
-    files = union_all([loaded.where(~was_adopted), skipped.withColumns({"load": F.lit(ADOPTION), "n_rows": F.lit(0)})])
-    return files.selectExpr("file_path", "dataset", "load AS loaded_in_run", "n_rows AS rows_added")
+    files = union_all([loaded.where(~was_adopted), skipped.withColumns({"run": F.lit(0), "n_rows": F.lit(0)})])
+    return files.selectExpr("file_path", "dataset", "run AS loaded_in_run", "n_rows AS rows_added")
 
 
 def reload_redelivered_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -137,6 +150,44 @@ def gold_facts_publish(spark: SparkSession, folder: str, output: str | None = No
     return rows.groupBy("object_name", "mode_reseau").agg(F.count("*").alias("n_rows"))
 
 
+def gold_place_traffic_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish day categories and the rail traffic of areas and zones; returns the monthly view by day category."""
+    warehouse = Warehouse(spark, output)
+    place_traffic.publish_place_traffic(warehouse, Model(spark, folder))
+    return warehouse.view(GOLD, place_traffic.MONTHLY_VIEW)
+
+
+def register_history_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Replace the history of the four stop levels; returns each operator stop's stop, area and zone over time."""
+    warehouse = Warehouse(spark, output)
+    register_history.publish_register_history(warehouse, Model(spark, folder))
+    return warehouse.read(GOLD, register_history.HIERARCHY_TABLE)
+
+
+def backfill_new_key_alias(
+    spark: SparkSession, folder: str, output: str | None = None, alias: Alias = NEW_KEY_ALIAS
+) -> DataFrame:
+    """Recover the rail keys under a new column name; returns the clean table's rows and validations per key.
+
+    If no clean table and fact are stored yet, they are first built without the alias.
+    """
+    model, warehouse = Model(spark, folder), Warehouse(spark, output)
+    clean = model.clean(RAIL_DAILY)
+    if not warehouse.has(GOLD, facts.DAILY_TABLE):
+        warehouse.replace(SILVER, RAIL_DAILY.clean_table, clean, [PERIOD])
+        stored = warehouse.read(SILVER, RAIL_DAILY.clean_table)
+        warehouse.replace(GOLD, facts.DAILY_TABLE, facts.rail_daily_fact(stored), facts.PARTITIONING)
+    periods = backfill.backfill_rail_key(warehouse, model, alias).periods
+    return (
+        warehouse.read(SILVER, RAIL_DAILY.clean_table, clean.schema)
+        # A label is never null, but a blank one reads back so from a folder's name.
+        .fillna("", PERIOD)
+        .groupBy(PERIOD, "id_jointure_type", RAIL_DAILY.key.name)
+        .agg(F.count("*").alias("n_rows"), total_validations())
+        .withColumn("period_affected", F.col(PERIOD).isin(periods))
+    )
+
+
 def fact_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the daily fact, partitioned by network, and return it."""
     return _stored_fact(Warehouse(spark, output), facts.DAILY_TABLE, Model(spark, folder).daily())
@@ -171,8 +222,8 @@ def stop_history_scd2(spark: SparkSession, folder: str, output: str | None = Non
 
 def line_history_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the snapshots of lines, one by one, into their stored history, and return it."""
-    stored = Warehouse(spark, output).versioned(SILVER, "ligne_historique")
-    return upserts.merge_line_snapshots(stored, Model(spark, folder).raw(LINES))
+    path = Warehouse(spark, output).path(SILVER, "ligne_historique")
+    return upserts.merge_line_snapshots(path, Model(spark, folder).raw(LINES))
 
 
 def drop_reloaded_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def rebuild_clean_ridership(warehouse: Warehouse, model: Model) -> DataFrame:
 def rebuild_clean_register(warehouse: Warehouse, model: Model) -> dict[str, int]:
     """Replace the six clean register tables, and return the rows written to each."""
     builders = {table.clean_table: partial(model.clean, table) for table in REGISTER_TABLES}
-    return _replace_all(warehouse, SILVER, builders)
+    return replace_all(warehouse, SILVER, builders)
 
 
 def publish_dimensions(warehouse: Warehouse, model: Model, run_date: date | None) -> dict[str, int]:
@@ -56,7 +56,7 @@ def publish_dimensions(warehouse: Warehouse, model: Model, run_date: date | None
         dimensions.OPERATOR_TABLE: partial(model.clean, OPERATORS),
         dimensions.FARE_TABLE: partial(dimensions.fares, warehouse.spark),
     }
-    return _replace_all(warehouse, GOLD, builders)
+    return replace_all(warehouse, GOLD, builders)
 
 
 def publish_facts(warehouse: Warehouse, model: Model) -> dict[str, int]:
@@ -67,7 +67,7 @@ def publish_facts(warehouse: Warehouse, model: Model) -> dict[str, int]:
     """
     warehouse.attach(GOLD, dimensions.PLACE_TABLE)
     builders = {facts.DAILY_TABLE: model.daily, facts.HOURLY_TABLE: model.hourly}
-    written = _replace_all(warehouse, GOLD, builders, facts.PARTITIONING)
+    written = replace_all(warehouse, GOLD, builders, facts.PARTITIONING)
     publish_views(warehouse)
     return written
 
@@ -83,9 +83,11 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.create_view(GOLD, view, query.format(**tables), COVERAGE_NOTICE)
 
 
-def _replace_all(
+def replace_all(
     warehouse: Warehouse, layer: str, builders: Mapping[str, Callable[[], DataFrame]], partition_by: Sequence[str] = ()
 ) -> dict[str, int]:
+    """Replace some tables of a layer side by side, and return the rows written to each."""
+
     def replace(table: str) -> tuple[str, int]:
         return table, warehouse.replace(layer, table, builders[table](), partition_by)
 

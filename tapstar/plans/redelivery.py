@@ -22,18 +22,24 @@ _NAME = ["dataset", "file_name"]
 
 
 def reload_redelivered(warehouse: Warehouse, landing: Landing, ingested_at: datetime | None = None) -> DataFrame:
-    """Replace the stored rows of each landed file whose name is already loaded.
+    """Replace the stored rows of each landed file whose name is already loaded, unless its digest is unchanged.
 
-    Only the periods that lose or gain rows are rewritten. Returns those periods with their rows
-    before, removed, added and after, as the ledger counts them.
+    Only the periods that lose or gain rows are rewritten, and each once: a period's files share a portion.
+    Returns those periods with their rows before, removed, added and after, as the ledger counts them.
     """
     raw = RawRidership(warehouse)
-    before, manifests = raw.current_files(), []
-    for portion in landing.among(raw.loaded_files()).portions():
+    before = raw.current_files()
+
+    def changed_in(portion: Landing) -> DataFrame:
+        accepted = portion.manifest().where(F.col("status") == ACCEPTED)
+        return checkpoint(accepted.join(before, [*_NAME, "digest"], "anti").select(_NAME))
+
+    changed = union_all(map(changed_in, landing.among(before).portions()))
+    for portion in [] if changed.isEmpty() else landing.among(changed).portions(["dataset", "period_label"]):
         with portion.open() as delivery:
-            manifests.append(checkpoint(delivery.manifest().where(F.col("status") == ACCEPTED)))
-            _rewrite_periods(raw, manifests[-1], stamped_tables(delivery, ingested_at))
-    return _changes(before, raw.current_files(), union_all(manifests).select(_NAME))
+            manifest = checkpoint(delivery.manifest().where(F.col("status") == ACCEPTED))
+            _rewrite_periods(raw, manifest, stamped_tables(delivery, ingested_at))
+    return _changes(before, raw.current_files(), changed)
 
 
 def _rewrite_periods(raw: RawRidership, manifest: DataFrame, arrived: Mapping[Dataset, DataFrame]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tapstar.layers.model import PublishedModel
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.register import LINES_FOLDER, STOPS_FOLDER, RegisterTable
-from tapstar.plans import ingest, rebuild
+from tapstar.plans import ingest, place_traffic, rebuild
 from tapstar.session import together
 from tapstar.sources import folders
 from tapstar.sources.landing import Landing
@@ -86,6 +86,8 @@ def restore_catalog(warehouse: Warehouse) -> None:
         for table in warehouse.tables(layer):
             warehouse.attach(layer, table)
     rebuild.publish_views(warehouse)
+    if warehouse.has(GOLD, place_traffic.TRAFFIC_TABLE):
+        place_traffic.publish_monthly_view(warehouse)
 
 
 def full_load(

@@ -1,5 +1,6 @@
 """Undoing the double counts that repeated loads and correction files leave in raw ridership."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tapstar.operators.joins import broadcast_if_small
 from tapstar.operators.ranking import keep_greatest
 from tapstar.session import checkpoint, together
 from tapstar.sources import folders
-from tapstar.sources.sinks import AppendedTable
+from tapstar.sources.sinks import AppendedTable, scratch_table
 from tapstar.vocabulary import INGESTED_AT, SOURCE_FILE
 
 GRAIN = ("jour", "transporteur_id", "reseau_id", "arret_code_stif", "categorie_titre")
@@ -64,22 +65,17 @@ class CorrectedCounts:
 
     def merge(self, raw: DataFrame) -> None:
         """Apply the loads of a raw rail table that are new; rows with a null in the grain are set aside."""
-        batch = self._loads.next_batch()
-        new = raw.join(self._loads.read(_LOADS_SCHEMA), _LOAD, "anti")
-        rows = new.select(*RAIL_DAILY.clean_columns(raw.columns), INGESTED_AT, F.col("jour").alias("raw_jour"))
-        rows = rows.withColumn("quarter", quarter("jour"))
-        loads = checkpoint(rows.groupBy(_LOAD).agg(F.collect_set("quarter").alias("quarters")))
-        touched = {name for (name,) in loads.select(F.explode("quarters")).distinct().collect()}
-
-        contenders = union_all([rows.dropna(subset=GRAIN).withColumn("n_rows", F.lit(1)), self._current(touched)])
-        merged = keep_greatest(contenders, [*GRAIN, "quarter"], _PRECEDENCE, n_rows=F.sum("n_rows"))
-        incomplete = rows.where(F.greatest(*(F.col(name).isNull() for name in GRAIN))).drop("quarter")
-        together(
-            self.spark,
-            lambda: self._counts.write(batch, merged.hint("rebalance", "quarter"), ["quarter"]),
-            lambda: self._quarantine.write(batch, incomplete.hint("rebalance")),
-        )
-        self._loads.write(batch, loads)
+        new = raw.join(broadcast_if_small(self._loads.read(_LOADS_SCHEMA)), _LOAD, "anti")
+        cleaned = new.select(*RAIL_DAILY.clean_columns(raw.columns), INGESTED_AT, F.col("jour").alias("raw_jour"))
+        with scratch_table(cleaned.withColumn("quarter", quarter("jour"))) as rows:
+            batch = self._loads.next_batch()
+            incomplete = rows.where(F.greatest(*(F.col(name).isNull() for name in GRAIN))).drop("quarter")
+            together(
+                self.spark,
+                lambda: self._counts.write(batch, self._merged(rows.dropna(subset=GRAIN)), ["quarter"]),
+                lambda: self._quarantine.write(batch, incomplete.hint("rebalance")),
+            )
+            self._loads.write(batch, rows.select(_LOAD).distinct())
 
     def read(self) -> DataFrame:
         """One row per grain, with the winning count, its file, and the raw rows that stated it."""
@@ -89,6 +85,16 @@ class CorrectedCounts:
         """The cleaned rows that were set aside, with their lineage and the day as it was written."""
         return self._quarantine.read(batches=self._loads.batches())
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The quarters of some new rows after the merge. One shuffle brings a grain together and lays out the files."""
+        touched = {name for (name,) in rows.select("quarter").distinct().collect()}
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Enough buckets that a quarter with a third of all rows fills no more than its share of a partition.
+        bucket = F.pmod(F.xxhash64(*GRAIN), F.lit(math.ceil(n_partitions / min(len(touched) or 1, 3))))
+        contenders = union_all([rows.withColumn("n_rows", F.lit(1)), self._current(touched)])
+        dealt = contenders.withColumn("bucket", bucket).repartition("quarter", "bucket")
+        return keep_greatest(dealt, ["quarter", "bucket", *GRAIN], _PRECEDENCE, n_rows=F.sum("n_rows")).drop("bucket")
+
     def _current(self, quarters: Collection[str] | None = None) -> DataFrame:
         """Each quarter, or each of the given ones, as the last merge that touched it wrote it."""
         newest = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tapstar.layers.register import LINES, RegisterTable
 from tapstar.operators.history import empty_history, merge_snapshot
-from tapstar.sources.sinks import VersionedTable
+from tapstar.session import checkpoint
+from tapstar.sources.sinks import AppendedTable, VersionedTable, scratch_table
 from tapstar.vocabulary import INGESTED_AT
 
 # The attributes whose change starts a new row in a line's history.
@@ -31,17 +32,26 @@ def upsert_actions(table: RegisterTable, before: DataFrame, after: DataFrame) ->
     return compared.select(*table.columns, action.alias("action"))
 
 
-def merge_line_snapshots(stored: VersionedTable, raw_lines: DataFrame) -> DataFrame:
-    """Merge the snapshots that the stored line history lacks, oldest first, and return the history.
+def merge_line_snapshots(path: str, raw_lines: DataFrame) -> DataFrame:
+    """Merge the snapshots that the line history at ``path`` lacks, oldest first, and return the history.
 
-    A version of the history is numbered by the time of its snapshot, so a restart goes on with the
-    first snapshot after it.
+    A snapshot appends the rows that it closes and replaces only the open ones, so its cost does not grow
+    with the history. Both are numbered by its time, and a restart goes on with the first snapshot after
+    the open rows'. The raw table is read once, however many snapshots are pending.
     """
+    spark = raw_lines.sparkSession
+    closed, current = AppendedTable(spark, f"{path}/closed"), VersionedTable(spark, f"{path}/open")
     schema = empty_history(LINES.clean(raw_lines), "id", TRACKED_LINE_COLUMNS).schema
-    load_times = raw_lines.select(F.unix_micros(INGESTED_AT)).distinct().collect()
-    for (micros,) in sorted(load_times):
-        if not stored.has_reached(micros):
-            taken_at = F.timestamp_micros(F.lit(micros))
-            snapshot = LINES.clean(raw_lines.where(F.col(INGESTED_AT) == taken_at))
-            stored.write(merge_snapshot(stored.read(schema), snapshot, taken_at, "id", TRACKED_LINE_COLUMNS), micros)
-    return stored.read(schema)
+    if (reached := current.version()) is not None:
+        raw_lines = raw_lines.where(F.col(INGESTED_AT) > F.timestamp_micros(F.lit(reached)))
+    columns = "id", *TRACKED_LINE_COLUMNS, F.unix_micros(INGESTED_AT).alias("at")
+
+    with scratch_table(LINES.clean_snapshots(raw_lines).select(*columns), ["at"]) as pending:
+        for (micros,) in sorted(pending.select("at").distinct().collect()):
+            snapshot, taken_at = pending.where(F.col("at") == micros), F.timestamp_micros(F.lit(micros))
+            merged = checkpoint(merge_snapshot(current.read(schema), snapshot, taken_at, "id", TRACKED_LINE_COLUMNS))
+            closed.write(micros, merged.where(~F.col("is_current")))
+            current.write(merged.where("is_current"), micros)
+    reached = current.version()
+    finished = [batch for batch in closed.batches() if reached is not None and batch <= reached]
+    return closed.read(schema, finished).unionByName(current.read(schema))

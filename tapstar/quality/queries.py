@@ -1,5 +1,7 @@
 """The quality checks, each on a warehouse or a folder of raw tables at ``location``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapstar.indicators.points import daily_totals
@@ -18,9 +20,12 @@ def qc_period_coverage(spark: SparkSession, location: str) -> DataFrame:
     return raw_tables.period_coverage(_raw_by_name(spark, location)).orderBy("table_name", PERIOD)
 
 
-def qc_period_gaps(spark: SparkSession, location: str) -> DataFrame:
-    """For each quarter, whether a raw ridership table lacks it or holds it under two periods."""
-    return raw_tables.period_gaps(_raw_by_name(spark, location))
+def qc_period_gaps(spark: SparkSession, location: str, until: date | None = None) -> DataFrame:
+    """For each quarter, whether a raw ridership table lacks it or holds it under two periods.
+
+    Give the day ``until`` which deliveries are due to see a quarter that all four tables lack.
+    """
+    return raw_tables.period_gaps(_raw_by_name(spark, location), until)
 
 
 def qc_reload_inflation(spark: SparkSession, location: str) -> DataFrame:
@@ -62,10 +67,8 @@ def qc_null_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def qc_layer_sizes(spark: SparkSession, location: str) -> DataFrame:
-    """Whether the clean tables and the facts still have as many rows as the raw tables."""
-    model = open_model(spark, location)
-    raw, clean = model.raw_tables(DATASETS), model.clean_tables(DATASETS)
-    return ridership.layer_sizes(raw, clean, model.daily(), model.hourly())
+    """Whether the clean tables and the facts are stored, and with as many rows as the raw tables."""
+    return ridership.layer_sizes(open_model(spark, location).raw_tables(DATASETS), Warehouse(spark, location))
 
 
 def qc_out_of_period_rows(spark: SparkSession, location: str) -> DataFrame:

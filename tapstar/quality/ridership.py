@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tapstar.functions.dates import period_bounds
 from tapstar.functions.measures import point_id, share_within, total, total_validations
+from tapstar.layers.facts import DAILY_TABLE, HOURLY_TABLE
 from tapstar.layers.ridership import Dataset
 from tapstar.operators.frames import labelled_union, union_all
 from tapstar.operators.grouping import aggregate_complete
+from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.vocabulary import FARES, PERIOD, RAIL, SLOTS, SOURCE_FILE, STOP, SURFACE, UNKNOWN_SLOT, ZONE
 
 # A whole day is 100 percent, give or take the rounding of its slots.
 _PERCENT_RANGE = (99, 101)
+_LAYER_COUNTS = ("raw_rows", "clean_rows", "fact_rows")
 
 
 def key_check(dataset: Dataset) -> list[Column]:
@@ -33,22 +36,28 @@ def null_keys(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     return union_all(table.agg(*key_check(dataset)) for dataset, table in tables.items())
 
 
-def layer_sizes(
-    raw: Mapping[Dataset, DataFrame], clean: Mapping[Dataset, DataFrame], daily: DataFrame, hourly: DataFrame
-) -> DataFrame:
-    """Each data set's rows in the three layers. No step drops a row, so a difference means a stale layer."""
+def layer_sizes(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Each data set's raw rows, and those that a warehouse stores as clean rows and as facts.
 
-    def sizes(dataset: Dataset) -> DataFrame:
-        fact = (daily if dataset.is_daily else hourly).where(F.col("mode_reseau") == dataset.network)
-        layers = {"raw_rows": raw[dataset], "clean_rows": clean[dataset], "fact_rows": fact}
-        return union_all(rows.agg(F.count("*").alias(name)) for name, rows in layers.items())
+    No step drops a row, so a difference means a stale layer. A table that was never written to its end counts
+    null, which is inconsistent too.
+    """
 
-    counts = ("raw_rows", "clean_rows", "fact_rows")
+    def sizes(dataset: Dataset) -> DataFrame:
+        layers, fact = {"raw_rows": raw[dataset]}, DAILY_TABLE if dataset.is_daily else HOURLY_TABLE
+        if warehouse.has(SILVER, dataset.clean_table):
+            layers["clean_rows"] = warehouse.read(SILVER, dataset.clean_table)
+        if warehouse.has(GOLD, fact):
+            layers["fact_rows"] = warehouse.read(GOLD, fact).where(F.col("mode_reseau") == dataset.network)
+        return labelled_union({name: rows.groupBy().count() for name, rows in layers.items()}, "layer")
+
+    counts = {name: F.sum(F.when(F.col("layer") == name, F.col("count"))) for name in _LAYER_COUNTS}
+    raw_rows, clean_rows, fact_rows = counts.values()
+    is_consistent = raw_rows.eqNullSafe(clean_rows) & raw_rows.eqNullSafe(fact_rows)
     return (
         labelled_union({dataset.name: sizes(dataset) for dataset in raw}, "dataset")
         .groupBy("dataset")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .withColumn("is_consistent", F.least(*counts) == F.greatest(*counts))
+        .agg(*(count.alias(name) for name, count in counts.items()), is_consistent.alias("is_consistent"))
     )
 
 

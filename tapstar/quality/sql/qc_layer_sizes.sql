@@ -1,5 +1,5 @@
--- Over raw tables alone, the other layers are derived and so cannot be stale.
-SELECT dataset, n AS raw_rows, n AS clean_rows, n AS fact_rows, true AS is_consistent
+-- Over raw tables alone, no other layer is stored.
+SELECT dataset, n AS raw_rows, NULL::BIGINT AS clean_rows, NULL::BIGINT AS fact_rows, false AS is_consistent
 FROM (VALUES
     ('NB_FER', (SELECT count(*) FROM rail_daily_raw)),
     ('NB_SURFACE', (SELECT count(*) FROM surface_daily_raw)),

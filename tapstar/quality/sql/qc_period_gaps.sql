@@ -9,6 +9,9 @@ SELECT table_name,
        (n // 4) || 'T' || (n % 4 + 1) AS quarter,
        count(covered.n) AS n_periods,
        ['MISSING', 'COVERED', 'OVERLAP'][n_periods + 1] AS status
-FROM (SELECT table_name, unnest(generate_series(min(n), max(n))) AS n FROM covered GROUP BY table_name)
+FROM (
+    SELECT unnest(['rail_daily_raw', 'surface_daily_raw', 'rail_hourly_raw', 'surface_hourly_raw']) AS table_name, n
+    FROM (SELECT unnest(generate_series(min(n), max(n))) AS n FROM covered)
+)
 LEFT JOIN covered USING (table_name, n)
 GROUP BY table_name, n

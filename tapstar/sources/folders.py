@@ -1,15 +1,22 @@
 """Listing and creating folders on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapstar.session import fresh_folder
+
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
+# Reader options that overrule a session which would pass over files that it fails to read.
+SKIP_NOTHING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 def escape_glob(path: str) -> str:
     """A path that readers take literally, although they treat their argument as a pattern."""
@@ -22,9 +29,17 @@ def scanned_path(root: str, uri: str = "_metadata.file_path") -> Column:
     return F.substr(F.url_decode(encoded), F.lit(len(_prefix(root)) + 1))
 
 
-def listed_path(root: str, uri: str) -> str:
-    """Like :func:`scanned_path`, for one of a DataFrame's ``inputFiles``."""
-    return unquote(re.sub(_SCHEME_AND_HOST, "", uri)).removeprefix(_prefix(root))
+def literal_path(uri: str) -> str:
+    """The path by which a reader finds the one file that a scan knew as ``uri``."""
+    return escape_glob(unquote(uri))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file under a scan, empty ones included. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def _prefix(root: str) -> str:
@@ -60,6 +75,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new location in the shared folder, which is removed again when the block ends."""
+    folder = fresh_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")

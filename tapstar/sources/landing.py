@@ -5,21 +5,31 @@ inside one Spark job, so the number of jobs does not grow with the number of fil
 gets a status instead of stopping the others.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapstar.functions.delimited import split_values
+from tapstar.functions.measures import total
+from tapstar.functions.sql_text import literal
 from tapstar.operators.frames import union_all
+from tapstar.operators.joins import MAX_BROADCAST_ROWS
+from tapstar.session import checkpoint
 from tapstar.sources.large_files import LargeFiles
 from tapstar.sources.manifest import ACCEPTED, DEFAULT_PARQUET_YEAR, MANIFEST_COLUMNS, describe_paths, judge_headers
 from tapstar.sources.records import Layout
 from tapstar.sources.unpack import BLOCK_SIZE, read_blocks, read_headers
 
 FILES_SCHEMA = "file_path string, deposited_at timestamp, content binary"
+# A backlog is loaded in portions of about this size. That bounds the list of names given to a reader, the
+# blocks that are kept at a time, and the work that an interruption loses.
+PORTION_FILES = 50_000
+PORTION_BYTES = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -62,26 +72,45 @@ class Delivery:
         so that they are stored together, and spreads a large file or period over many tasks.
         """
         is_wanted = F.col("dataset") == dataset if dataset else F.lit(True)
-        blocks = layout.locate(self.blocks.where(is_wanted)).hint("rebalance", "dataset", "period_label", "block")
-        parts = [_records(blocks), *(self.large.records(layout, is_wanted) if self.large else [])]
-        return union_all(map(layout.select, parts))
+        parts = [self.blocks.where(is_wanted).hint("rebalance", "dataset", "period_label", "block")]
+        parts += self.large.blocks(is_wanted) if self.large else []
+        return layout.select(_records(layout.locate(union_all(parts))))
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Files that come as rows: ``file_path`` within the landing zone, ``deposited_at``, ``content``."""
+    """Files that come as rows: ``file_path`` within the landing zone, ``deposited_at``, ``content``.
+
+    Files are ``chosen`` by their names alone, and their bytes are then fetched without a shuffle.
+    """
 
     files: DataFrame
     default_year: int | None = DEFAULT_PARQUET_YEAR
     block_size: int = BLOCK_SIZE
+    portion_files: int = PORTION_FILES
+    chosen: DataFrame | None = None
+
+    @classmethod
+    def of_table(cls, scan: DataFrame, **options) -> Self:
+        """Files in a stored table or a stream over one. A portion opens only the table's own files that hold it."""
+        return cls(scan.selectExpr("*", "_metadata.file_path AS uri", "_metadata.file_size AS length"), **options)
+
+    def listing(self) -> DataFrame:
+        """The files without their bytes, each with the ``uri`` and ``length`` of the stored file that holds it."""
+        if self.chosen is not None:
+            return self.chosen
+        names = self.files.drop("content")
+        return names if "uri" in names.columns else names.selectExpr("*", "string(NULL) AS uri", "0L AS length")
 
-    def with_files(self, files: DataFrame) -> Self:
-        """Other files, such as one micro-batch of a stream, read in the same way."""
-        return replace(self, files=files)
+    def only(self, listing: DataFrame) -> Self:
+        """The files in a part of the :meth:`listing`, such as one micro-batch of a stream."""
+        return replace(self, chosen=listing)
 
     def where(self, condition: Column) -> Self:
         """The files that meet a condition on their path or time of deposit."""
-        return self.with_files(self.files.where(condition))
+        if self.chosen is None:
+            return replace(self, files=self.files.where(condition))
+        return self.only(self.chosen.where(condition))
 
     def without(self, names: DataFrame) -> Self:
         """The files whose ``dataset`` and ``file_name`` are not in ``names``."""
@@ -91,33 +120,54 @@ class Landing:
         """The files whose ``dataset`` and ``file_name`` are in ``names``."""
         return self._by_name(names, "semi")
 
-    def portions(self) -> list[Self]:
-        """All the files, in as many parts as it takes to open them. Rows need no splitting."""
-        return [self]
+    def portions(self, together: Sequence[str] = ()) -> list[Self]:
+        """All the files in parts of bounded size, cut by where they are stored unless some must stay ``together``."""
+        files = checkpoint(self._described().withColumn("n_alike", F.count("*").over(Window.partitionBy("uri"))))
+        n_files, n_bytes = files.agg(F.count("*"), total(F.col("length") / F.col("n_alike"))).first()
+        n_portions = math.ceil(max(n_files / self.portion_files, n_bytes / PORTION_BYTES, 1))
+        share = F.pmod(F.xxhash64("file_path"), F.ceil(F.col("n_alike") / self.portion_files))
+        portion = F.pmod(F.hash(*together) if together else F.hash("uri") + share, n_portions)
+        filled = sorted(files.select(portion).distinct().collect()) if n_portions > 1 else [(0,)]
+        return [self.only(files.where(portion == number).select(self.listing().columns)) for (number,) in filled]
 
     def manifest(self) -> DataFrame:
         """The :meth:`Delivery.manifest` alone, for which no row needs to be unpacked."""
-        return Delivery(judge_headers(read_headers(self._contents())), self._large_files()).manifest()
+        return Delivery(judge_headers(read_headers(self._contents())), self._large_files).manifest()
 
     def open(self) -> Delivery:
         """The files, ready for their manifest and their rows to be read."""
-        return Delivery(judge_headers(read_blocks(self._contents(), self.block_size)), self._large_files())
+        return Delivery(judge_headers(read_blocks(self._contents(), self.block_size)), self._large_files)
 
     def _described(self) -> DataFrame:
-        return describe_paths(self.files, self.default_year)
+        return describe_paths(self.listing(), self.default_year)
 
     def _by_name(self, names: DataFrame, how: str) -> Self:
         kept = self._described().join(names.select("dataset", "file_name"), ["dataset", "file_name"], how)
-        return self.with_files(kept.select(self.files.columns))
+        return self.only(kept.select(self.listing().columns))
 
     def _contents(self) -> DataFrame:
-        """The described files that are read whole, with their ``content``."""
-        return describe_paths(self.files.select("file_path", "content"), self.default_year)
-
+        """The described files that are read whole, with their ``content`` and its ``digest``."""
+        digest = F.concat_ws(":", F.length("content"), F.xxhash64("content")).alias("digest")
+        return describe_paths(self._fetch().select("file_path", "content", digest), self.default_year)
+
+    def _fetch(self) -> DataFrame:
+        if self.chosen is None:
+            return self.files
+        counts = dict(self.chosen.groupBy("uri").count().collect())
+        files = stored_in(self.files, list(counts)) if "uri" in self.files.columns else self.files
+        paths, are_few = self.chosen.select("file_path"), sum(counts.values()) <= MAX_BROADCAST_ROWS
+        return files.join(F.broadcast(paths) if are_few else paths, "file_path", "semi")
+
+    @property
     def _large_files(self) -> LargeFiles | None:
         return None
 
 
+def stored_in(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """The rows of a scan that lie in some files. Spark applies this to its listing, and so opens no other file."""
+    return scan.where(f"uri IN ({', '.join(map(literal, uris)) or 'NULL'})")
+
+
 def _records(blocks: DataFrame) -> DataFrame:
     """The ``fields`` of each non-empty line or Parquet row in the blocks of accepted files."""
     entries, fields = _record_expressions()

@@ -1,6 +1,13 @@
-"""Landed files that are too large for one task. Spark's own readers split them, whatever their size."""
+"""Landed files that are too large for one task.
 
+Spark's readers only cut them into lines and rows. Decoding, and turning values into text, is left to the same
+functions as for small files, and a file that Spark could not cut faithfully is read whole after all. A file's
+size therefore changes no row.
+"""
+
+import codecs
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -8,22 +15,29 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, IntegralType, StringType, StructType
 
-from tapstar.functions.delimited import split_values
+from tapstar.functions.digests import rows_digest
 from tapstar.functions.sql_text import quoted
 from tapstar.operators.frames import constant_table, union_all
 from tapstar.operators.joins import broadcast_if_small
 from tapstar.session import checkpoint, concurrently
 from tapstar.sources import folders
 from tapstar.sources.manifest import ACCEPTED, TEXT, describe_paths, judge_headers
-from tapstar.sources.records import Layout
-from tapstar.sources.unpack import read_headers
-
-# With these options the CSV reader only decodes, drops the header and skips lines of white space.
-# Fields are split afterwards, by the same rule as for small files.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\x01\x02\x03", "quote": ""}
-_HEADERS_SCHEMA = "file_path string, read_as string, encoding string, first_line string, parquet_columns array<string>"
+from tapstar.sources.unpack import lines_to_blocks, read_headers, rows_to_blocks
+
+_HEADERS_SCHEMA = (
+    "file_path string, can_split boolean, read_as string, digest string, "
+    "parquet_columns array<string>, encoding string, first_line string"
+)
+# The types that reach a task from Spark's reader just as they would from the file's bytes.
+_FAITHFUL_TYPES = (StringType, IntegralType, DoubleType, DateType)
+# What the root cause of a failure says if the bytes were read and make no sense, or Spark has no use for them.
+_CORRUPT = re.compile(
+    "is not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException|InvalidParquetMetadata|"
+    "FAILED_TO_UNCOMPRESS|PARSING_ERROR|Zstd\\w*Exception|ZipException|ArrayIndexOutOfBounds"
+)
+_UNSUPPORTED = re.compile(r"PARQUET_TYPE_|UNSUPPORTED_\w*TYPE|COLUMN_ALREADY_EXISTS")
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +45,8 @@ log = logging.getLogger(__name__)
 class LargeFiles:
     """Text and Parquet files at the given paths below ``root``.
 
-    ``headers`` has one judged row per file. Its ``read_as`` is the file's character set or schema,
-    and all files that agree on it are read by a single scan.
+    ``headers`` has one judged row per file that can be split. Its ``read_as`` is the file's character set or
+    schema, and all files that agree on it are read by a single scan. ``unsplit`` names the other files.
     """
 
     def __init__(
@@ -40,82 +54,138 @@ class LargeFiles:
     ):
         self._spark, self._root = spark, root
         headers = union_all([self._parquet_headers(parquet), *([self._text_headers(text)] if text else [])])
-        self.headers = checkpoint(judge_headers(describe_paths(headers, default_year)))
+        judged = checkpoint(judge_headers(describe_paths(headers, default_year)))
+        self.headers = judged.where("can_split")
+        self.unsplit = {path for (path,) in judged.where("NOT can_split").select("file_path").collect()}
 
-    def records(self, layout: Layout, is_wanted: Column) -> list[DataFrame]:
-        """The ``fields`` of the wanted and accepted files, each record with its located header."""
+    def blocks(self, is_wanted: Column) -> list[DataFrame]:
+        """The blocks of the wanted and accepted files, each with its file's header."""
         headers = self.headers.where(is_wanted & (F.col("status") == ACCEPTED))
-        located = broadcast_if_small(layout.locate(headers))
         scans = headers.groupBy("format", "read_as").agg(F.collect_list("file_path")).collect()
         return [
-            self._text_records(paths, read_as, located)
-            if file_format == TEXT
-            else self._parquet_records(paths, StructType.fromDDL(read_as), located)
+            (self._text_blocks if file_format == TEXT else self._parquet_blocks)(paths, read_as)
+            .withColumn("file_path", folders.scanned_path(self._root, "uri"))
+            .join(broadcast_if_small(headers), "file_path")
             for file_format, read_as, paths in scans
         ]
 
-    def _locations(self, paths: Sequence[str]) -> list[str]:
-        return [folders.escape_glob(f"{self._root}/{path}") for path in paths]
+    def _scan(self, paths: Sequence[str], file_format: str, schema: str | None = None, **options: str) -> DataFrame:
+        locations = [folders.escape_glob(f"{self._root}/{path}") for path in paths]
+        return self._spark.read.load(locations, file_format, schema, **folders.SKIP_NOTHING, **options)
 
     def _text_headers(self, paths: Sequence[str]) -> DataFrame:
-        """Each file's header, from the first line of its first split."""
-        first_lines = (
-            self._spark.read.text(self._locations(paths), lineSep="\n")
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select("value", "_metadata", F.monotonically_increasing_id().alias("position"))
-            .groupBy(F.col("_metadata.file_path").alias("uri"))
-            .agg(F.min_by("value", "position").cast("binary").alias("line"))
+        """Each file's header, from one pass over the pieces between its line feed bytes."""
+        piece, split = F.col("value").cast("binary"), F.col("_metadata.file_block_start")
+        pieces = self._scan(paths, "text", lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_size",
+            F.struct(split, F.monotonically_increasing_id()).alias("position"),
+            F.when(split == 0, piece).alias("early"),
+            F.length(piece).alias("size"),
+            F.hex(F.substring(piece, -2, 2)).rlike("0D(00)?$").alias("ends_in_return"),
+            (F.substring(piece, 1, 1) == b"\x00").alias("starts_with_zero"),
+            (F.substring(piece, -1, 1) == b"\x00").alias("ends_with_zero"),
+            F.xxhash64(piece).alias("hash"),
+        )
+        # A UTF-16 line feed has a zero byte after or before it, so an odd number of bytes lies between two. Where
+        # that fails, other than at the file's own ends, the byte belongs to some other character.
+        is_odd = F.col("size") % 2 == 1
+        follows_line, closes_line = is_odd & F.col("starts_with_zero"), is_odd & F.col("ends_with_zero")
+        files = pieces.groupBy("uri", "file_size").agg(
+            F.min_by("early", "position").alias("first"),
+            F.max_by(F.struct(closes_line.alias("closes_line"), "ends_in_return"), "position").alias("last"),
+            (F.col("file_size") - F.sum(F.col("size") + 1)).alias("unseen_bytes"),
+            F.count_if(~follows_line).alias("n_unfollowing"),
+            F.count_if(~closes_line).alias("n_unclosed"),
+            rows_digest(["hash"]).alias("digest"),
+        )
+        # The reader hides a UTF-8 byte order mark, and whether the last line has a line feed. The size tells both.
+        has_mark, is_open_ended = F.col("unseen_bytes") > 0, F.col("unseen_bytes").isin(-1, 2)
+        first = F.concat(F.when(has_mark, F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b"")), "first")
+        mark, is_even = F.hex(F.substring(first, 1, 2)), F.col("file_size") % 2 == 0
+        n_open = (is_open_ended & ~F.col("last.closes_line")).cast("int")
+        is_aligned = (
+            F.when(mark == "FFFE", is_even & is_open_ended & (F.col("n_unfollowing") == 1))
+            .when(mark == "FEFF", is_even & (F.col("n_unclosed") == n_open))
+            .otherwise(True)
         )
-        mark = F.hex(F.substring("line", 1, 2))
-        starts = first_lines.select(
+        starts = files.select(
             folders.scanned_path(self._root, "uri").alias("file_path"),
             F.lit(TEXT).alias("format"),
+            (is_aligned & ~(is_open_ended & F.col("last.ends_in_return"))).alias("can_split"),
             F.when(mark == "FFFE", "UTF-16LE").when(mark == "FEFF", "UTF-16BE").otherwise("UTF-8").alias("read_as"),
+            F.concat_ws(":", F.xxhash64("first"), "digest").alias("digest"),
             # The line was cut at its line feed byte. These two bytes end it again in any of the encodings.
-            F.concat("line", F.lit(b"\n\x00")).alias("content"),
+            F.concat(first, F.lit(b"\n\x00")).alias("content"),
         )
         return read_headers(starts).select(StructType.fromDDL(_HEADERS_SCHEMA).names)
 
-    def _text_records(self, paths: Sequence[str], charset: str, headers: DataFrame) -> DataFrame:
-        lines = self._spark.read.csv(self._locations(paths), "line string", encoding=charset, **_WHOLE_LINES)
-        line = F.regexp_replace("line", r"\r\z", "").alias("line")
-        return (
-            lines.select(folders.scanned_path(self._root).alias("file_path"), line)
-            .join(headers, "file_path")
-            .withColumn("fields", split_values(F.col("line"), F.col("delimiter")))
+    def _text_blocks(self, paths: Sequence[str], charset: str) -> DataFrame:
+        lines = self._scan(paths, "text", lineSep="\n", encoding=charset).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").cast("binary").alias("line"),
         )
+        return lines_to_blocks(lines, charset)
 
     def _parquet_headers(self, paths: Sequence[str]) -> DataFrame:
-        """Each file's column names, or none if it cannot be read to its end."""
-        by_schema = defaultdict(list)
-        for path, schema in zip(paths, concurrently(self._spark, self._parquet_schema, paths), strict=True):
-            if schema:
+        """Each file's column names, or none if it is corrupt anywhere."""
+        by_schema, headers = defaultdict(list), []
+        for path, (can_split, schema) in zip(paths, concurrently(self._spark, self._schema, paths), strict=True):
+            if can_split and schema:
                 by_schema[schema].append(path)
-        intact = {path: schema for schema, alike in by_schema.items() for path in self._intact(alike, schema)}
-        headers = [(path, schema.toDDL(), None, None, schema.names) for path, schema in intact.items()]
-        headers += [(path, None, None, None, None) for path in paths if path not in intact]
-        return constant_table(self._spark, headers, _HEADERS_SCHEMA)
-
-    def _parquet_schema(self, path: str) -> StructType | None:
+            else:
+                headers.append((path, can_split, None, None, None))
+        for schema, alike in by_schema.items():
+            digests = self._digests_of_intact(alike, schema)
+            names = dict.fromkeys(digests, schema.names)
+            headers += [(path, True, schema.toDDL(), digests.get(path), names.get(path)) for path in alike]
+        return constant_table(self._spark, [(*header, None, None) for header in headers], _HEADERS_SCHEMA)
+
+    def _schema(self, path: str) -> tuple[bool, StructType | None]:
+        """Whether Spark can judge and split a Parquet file, and its schema unless the footer is corrupt."""
         try:
-            return self._spark.read.parquet(*self._locations([path])).schema
+            schema = self._scan([path], "parquet").schema
         except (PySparkException, Py4JJavaError) as error:
-            log.warning("%s cannot be opened: %s", path, error)
-            return None
-
-    def _intact(self, paths: Sequence[str], schema: StructType) -> Sequence[str]:
-        """The files that can be read to their end. One scan tries them all; only a failure halves the list."""
+            if _UNSUPPORTED.search(_root_cause(error)):
+                return False, None
+            _raise_unless_corrupt(error, [path])
+            return True, None
+        return all(isinstance(field.dataType, _FAITHFUL_TYPES) for field in schema), schema
+
+    def _digests_of_intact(self, paths: Sequence[str], schema: StructType) -> dict[str, str]:
+        """The files that can be read to their end. One scan tries them all; only corruption halves the list."""
+        rows = self._scan(paths, "parquet", schema.toDDL())
+        digests = rows.groupBy(_uri(rows)).agg(rows_digest(schema.names)).toDF("uri", "digest")
         try:
-            self._spark.read.load(self._locations(paths), "parquet", schema).write.save(format="noop", mode="append")
+            found = digests.select(folders.scanned_path(self._root, "uri"), "digest").collect()
         except (PySparkException, Py4JJavaError) as error:
-            if len(paths) == 1:
-                log.warning("%s cannot be read: %s", paths[0], error)
-                return []
-            middle = len(paths) // 2
-            return [*self._intact(paths[:middle], schema), *self._intact(paths[middle:], schema)]
-        return paths
-
-    def _parquet_records(self, paths: Sequence[str], schema: StructType, headers: DataFrame) -> DataFrame:
-        rows = self._spark.read.load(self._locations(paths), "parquet", schema)
-        fields = F.array(*(F.col(quoted(name)).cast("string") for name in schema.names)).alias("fields")
-        return rows.select(folders.scanned_path(self._root).alias("file_path"), fields).join(headers, "file_path")
+            _raise_unless_corrupt(error, paths)
+            halves = [paths[: len(paths) // 2], paths[len(paths) // 2 :]] if len(paths) > 1 else []
+            return {path: digest for half in halves for path, digest in self._digests_of_intact(half, schema).items()}
+        return dict.fromkeys(paths, "") | dict(found)
+
+    def _parquet_blocks(self, paths: Sequence[str], schema: str) -> DataFrame:
+        rows = self._scan(paths, "parquet", schema)
+        values = (F.col(quoted(name)).alias(f"value_{at}") for at, name in enumerate(rows.columns))
+        return rows_to_blocks(rows.select(_uri(rows).alias("uri"), *values))
+
+
+def _uri(scan: DataFrame) -> Column:
+    """The file of each row, even where a delivered column is itself called ``_metadata``."""
+    return scan.metadataColumn("_metadata")["file_path"]
+
+
+def _root_cause(error: Exception) -> str:
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    return str(error) if cause is None else cause.toString()
+
+
+def _raise_unless_corrupt(error: Exception, paths: Sequence[str]) -> None:
+    """A failure of the storage or the cluster says nothing about a file, and must stop the job."""
+    if not _CORRUPT.search(cause := _root_cause(error)):
+        raise error
+    if len(paths) == 1:
+        log.warning("%s is corrupt: %s", paths[0], cause)

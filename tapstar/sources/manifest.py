@@ -33,6 +33,7 @@ MANIFEST_COLUMNS = (
     "delimiter",
     "status",
     "columns",
+    "digest",
 )
 
 

@@ -11,7 +11,7 @@ from tapstar.sources.records import CommonLayout
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's data set, period, encoding and delimiter, and whether it can be loaded."""
-    return _landing(spark, folder).manifest().drop("columns")
+    return _landing(spark, folder).manifest().drop("columns", "digest")
 
 
 def scan_delimited_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Two ways of writing plain Parquet so that an interrupted job can simply be run again."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, F.count("*").alias("rows")), observation
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``frame`` computed once into the shared folder, to be read as often as needed until the block ends."""
+    with folders.scratch_folder(frame.sparkSession) as folder:
+        frame.write.partitionBy(*partition_by).parquet(folder)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 class AppendedTable:
     """A table that grows by numbered batches, each in a folder of its own.
 
@@ -86,12 +95,17 @@ class VersionedTable:
         """The number of the current version; None before the first write."""
         return self._current()[0]
 
+    def folder(self) -> str | None:
+        """Where the current version lies; None before the first write."""
+        side = self._current()[1]
+        return side and f"{self.path}/{side}"
+
     def has_reached(self, version: int) -> bool:
         """Whether this version or a later one has been written."""
         current = self.version()
         return current is not None and current >= version
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
+    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the current version, under the given number or else the next one."""
         current, side = self._current()
         if version is None:
@@ -99,15 +113,18 @@ class VersionedTable:
         if current is not None and version <= current:
             raise ValueError(f"{self.path} is already at version {current}; cannot write version {version}.")
         folder = f"{self.path}/{'b' if side == 'a' else 'a'}"
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
+        if partition_by and not folders.matching(self.spark, folder, "*=*"):
+            # A partitioned table without rows has no file, and so no schema for its readers.
+            constant_table(self.spark, [], rows.schema).write.mode("overwrite").parquet(folder)
         folders.touch(self.spark, f"{folder}/_VERSION_{version}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current version. Given a ``schema``, a table that was never written is empty."""
-        side = self._current()[1]
-        if side is None:
+        folder = self.folder()
+        if folder is None:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
             return constant_table(self.spark, [], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/{side}")
+        return reader.parquet(folder)

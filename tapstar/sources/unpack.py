@@ -11,10 +11,11 @@ import math
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Characters of text in a block, and about as many for Parquet at this many characters per value.
 BLOCK_SIZE = 4 << 20
 _CHARACTERS_PER_VALUE = 16
+# A Parquet file of up to this many blocks is held decoded; a longer one is decoded twice instead.
+_BLOCKS_HELD = 16
 
 _BLOCK_SCHEMA = (
     "encoding string, first_line string, parquet_columns array<string>, "
@@ -52,6 +55,17 @@ def read_blocks(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     return _unpack(files, block_size)
 
 
+def lines_to_blocks(lines: DataFrame, charset: str) -> DataFrame:
+    """Decode each undecoded ``line`` of a scan, by its ``uri`` and ``split``, into blocks without the headers."""
+    blocks = lines.mapInArrow(partial(_decode_lines, charset=charset), "uri string, text string")
+    return blocks.withColumn("records", F.array())
+
+
+def rows_to_blocks(rows: DataFrame) -> DataFrame:
+    """Turn scanned Parquet rows, each after its file's ``uri``, into blocks of ``records``."""
+    return rows.mapInArrow(_format_rows, "uri string, records array<array<string>>").withColumn("text", F.lit(""))
+
+
 def double_text(value: float) -> str:
     """The shortest digits that read back equal, laid out as the JVM does: ``71.0``, ``2.00100411E8``."""
     if not math.isfinite(value):
@@ -114,23 +128,52 @@ def _open_text(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterat
 def _open_parquet(content: pa.Buffer, block_size: int | None) -> tuple[dict, Iterator[dict]]:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
-        # Decode every page first: a file that is damaged anywhere must give no row at all.
-        file.scan_contents()
         names = file.schema_arrow.names
-    except (pa.ArrowException, OSError, ValueError):
+        n_rows = (block_size or BLOCK_SIZE) // (_CHARACTERS_PER_VALUE * len(names) or 1) + 1
+        batches = file.iter_batches(n_rows, use_threads=False)
+        # Decode every page first: a file that is damaged anywhere must give no row at all.
+        if file.metadata.num_rows <= n_rows * _BLOCKS_HELD:
+            batches = list(batches)
+        else:
+            file.scan_contents()
+    except (pa.ArrowException, OSError, ValueError) as error:
+        if isinstance(error, MemoryError):
+            raise
         return {}, iter([])
 
     def bodies() -> Iterator[dict]:
-        rows = block_size // (_CHARACTERS_PER_VALUE * len(names)) + 1
-        for batch in file.iter_batches(rows, use_threads=False):
-            records = _as_records([_as_text(column) for column in batch.columns])
+        for batch in batches:
+            records = _as_records(batch)
             yield {"size": records.nbytes, "rows": records}
 
     return ({"parquet_columns": names}, bodies()) if names else ({}, iter([]))
 
 
-def _as_records(columns: list[pa.Array]) -> pa.ListArray:
-    values, width = pa.concat_arrays(columns), len(columns)
+def _decode_lines(batches: Iterator[pa.RecordBatch], charset: str) -> Iterator[pa.RecordBatch]:
+    line_end, previous = "\n".encode(charset), None
+    for batch in batches:
+        for run in _runs(batch, "uri", "split"):
+            place = run["uri"][0].as_py(), run["split"][0].as_py()
+            n_headers, previous = int(place != previous and place[1] == 0), place
+            text = line_end.join([*run["line"][n_headers:].to_pylist(), b""]).decode(charset, "replace")
+            yield pa.record_batch({"uri": run["uri"][:1], "text": [text]})
+
+
+def _format_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in _runs(batch, "uri"):
+            records = pa.ListArray.from_arrays([0, run.num_rows], _as_records(run.drop_columns("uri")))
+            yield pa.record_batch({"uri": run["uri"][:1], "records": records})
+
+
+def _runs(batch: pa.RecordBatch, *keys: str) -> list[pa.RecordBatch]:
+    """The stretches of a batch in which the keys stay the same."""
+    changes = np.any([np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys], axis=0)
+    return [batch[first:stop] for first, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows])]
+
+
+def _as_records(rows: pa.RecordBatch) -> pa.ListArray:
+    values, width = pa.concat_arrays([_as_text(column) for column in rows.columns]), rows.num_columns
     row_by_row = np.arange(len(values)).reshape(width, -1).T.ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width), values.take(row_by_row))
 

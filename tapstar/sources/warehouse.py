@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 class MissingTableError(LookupError):
-    """A job needs a table that has not been published, or whose last write did not finish."""
+    """A job needs a table that has not been published."""
 
 
 class Warehouse:
@@ -40,6 +40,7 @@ class Warehouse:
         self.name = re.sub(r"\W", "_", name or self.root.rpartition("/")[2], flags=re.ASCII).lower()
         self._namespaces: set[str] = set()
         self._schemas: dict[str, StructType] = {}
+        self._attached: dict[str, str] = {}
 
     def path(self, layer: str, table: str) -> str:
         """Where a table lies."""
@@ -73,55 +74,65 @@ class Warehouse:
         self._namespaces.add(layer)
 
     def replace(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace a table, schema included, and return the number of rows written."""
-        self.create_namespace(layer)
-        identifier, path = self.identifier(layer, table), self.path(layer, table)
+        """Replace a table, schema included, and return the number of rows written.
+
+        The rows go beside the old ones and the name is then pointed at them, so after a failure the old table
+        and its views still answer.
+        """
+        if self.has(layer, table):
+            # An interrupted replace may have left the name on the folder that is written next.
+            self.attach(layer, table)
         observed, written = counted(rows)
-        observed.write.saveAsTable(identifier, "parquet", "overwrite", list(partition_by), path=path)
-        if partition_by and not written.get["rows"]:
-            # A partitioned table without rows has no file, and so no schema for its readers.
-            return self.replace(layer, table, rows.limit(0))
-        folders.touch(self.spark, f"{path}/_SUCCESS")
-        self._schemas[path] = rows.schema
-        log.info("%s: %d rows written", identifier, written.get["rows"])
+        self.versioned(layer, table).write(observed, partition_by=partition_by)
+        self._schemas[self._required(layer, table)] = rows.schema
+        log.info("%s: %d rows written", self.attach(layer, table), written.get["rows"])
         return written.get["rows"]
 
+    def replace_partitions(self, layer: str, table: str, rows: DataFrame, column: str) -> None:
+        """Replace the partitions of a table for which ``rows`` has a value of ``column``, and touch no other.
+
+        A table that is not partitioned by that column yet is laid out so on the way.
+        """
+        folder = self._required(layer, table)
+        if self._partitioning(folder) == [column]:
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+            self._attached.pop(self.identifier(layer, table), None)
+            self.attach(layer, table)
+        else:
+            others = self.read(layer, table).join(rows.select(column).distinct(), column, "anti")
+            self.replace(layer, table, rows.unionByName(others), [column])
+
     def has(self, layer: str, table: str) -> bool:
-        """Whether the last :meth:`replace` of a table ran to its end."""
-        return folders.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
+        """Whether some :meth:`replace` of a table ran to its end."""
+        return self.versioned(layer, table).folder() is not None
 
     def tables(self, layer: str) -> list[str]:
         """The names of a layer's finished tables."""
-        return [marker.split("/")[-2] for marker in folders.matching(self.spark, f"{self.root}/{layer}", "*/_SUCCESS")]
+        markers = folders.matching(self.spark, f"{self.root}/{layer}", "*/?/_VERSION_*")
+        return sorted({marker.split("/")[-3] for marker in markers})
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         """A stored table."""
-        path = self._required(layer, table)
-        return self.spark.read.load(path, "parquet", self._schemas.get(path))
+        folder = self._required(layer, table)
+        return self.spark.read.load(folder, "parquet", schema or self._schemas.get(folder))
 
     def attach(self, layer: str, table: str) -> str:
-        """The catalog name of a stored table, registered anew if the catalog does not have it."""
-        identifier, path = self.identifier(layer, table), self._required(layer, table)
-        self.create_namespace(layer)
-        if not self.spark.catalog.tableExists(identifier):
-            self.spark.catalog.createTable(identifier, path, "parquet")
-            if folders.matching(self.spark, path, "*=*"):
+        """The catalog name of a stored table, made to point at its current folder."""
+        identifier, folder = self.identifier(layer, table), self._required(layer, table)
+        if self._attached.get(identifier) != folder or not self.spark.catalog.tableExists(identifier):
+            schema = self._schemas.get(folder) or self.read(layer, table).schema
+            partition_by = self._partitioning(folder)
+            self._register(layer, table, folder, schema, partition_by)
+            if partition_by:
                 self.spark.catalog.recoverPartitions(identifier)
+            self._attached[identifier] = folder
         return identifier
 
     def attach_partitions(
         self, layer: str, table: str, schema: StructType, partition_by: Sequence[str], partitions: Iterable[Sequence]
     ) -> str:
         """Register a partitioned folder with the given partitions only, and return its catalog name."""
-        identifier, path = self.identifier(layer, table), self.path(layer, table)
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        self.create_namespace(layer)
-        # The table is external: dropping it takes away the name and leaves the files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        self.spark.sql(
-            f"CREATE TABLE {identifier} ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {literal(path)}"
-        )
+        identifier = self._register(layer, table, self.path(layer, table), schema, partition_by)
         specs = [
             ", ".join(f"{name} = {literal(value)}" for name, value in zip(partition_by, values, strict=True))
             for values in partitions
@@ -130,6 +141,10 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {identifier} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
         return identifier
 
+    def describe(self, layer: str, table: str, comment: str) -> None:
+        """Give a stored table the comment that SQL users see."""
+        self.spark.sql(f"COMMENT ON TABLE {self.attach(layer, table)} IS {literal(comment)}")
+
     def create_view(self, layer: str, view: str, query: str, comment: str) -> None:
         """Create or replace a named view."""
         self.create_namespace(layer)
@@ -139,7 +154,23 @@ class Warehouse:
         """The rows of a named view."""
         return self.spark.table(self.identifier(layer, view))
 
+    def _register(self, layer: str, table: str, folder: str, schema: StructType, partition_by: Sequence[str]) -> str:
+        identifier = self.identifier(layer, table)
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.create_namespace(layer)
+        # The table is external: dropping it takes away the name and leaves the files.
+        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+        self.spark.sql(f"CREATE TABLE {identifier} ({columns}) USING parquet {partitioning} LOCATION {literal(folder)}")
+        return identifier
+
+    def _partitioning(self, folder: str) -> list[str]:
+        """The columns by which a folder is partitioned."""
+        below = folders.matching(self.spark, folder, "*=*")
+        return [below[0].rpartition("/")[2].partition("=")[0], *self._partitioning(below[0])] if below else []
+
     def _required(self, layer: str, table: str) -> str:
-        if not self.has(layer, table):
+        folder = self.versioned(layer, table).folder()
+        if folder is None:
             raise MissingTableError(f"{layer}/{table} is missing from {self.root}; run the job that publishes it.")
-        return self.path(layer, table)
+        return folder

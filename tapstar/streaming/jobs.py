@@ -4,7 +4,7 @@ No job sets a watermark: files arrive years after their days and must still coun
 a micro-batch again after a restart, so every sink recognises the batches that it already has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,17 +13,22 @@ from tapstar.layers.register import RegisterTable
 from tapstar.layers.ridership import Dataset
 from tapstar.layers.views import monthly_by_network
 from tapstar.operators.grouping import aggregate_complete
+from tapstar.operators.joins import broadcast_if_small
 from tapstar.plans.ingest import ingest_ridership
 from tapstar.plans.upserts import upsert_current
+from tapstar.session import checkpoint
+from tapstar.sources import folders
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder, arrivals
 from tapstar.sources.manifest import DEFAULT_PARQUET_YEAR
 from tapstar.sources.sinks import AppendedTable, VersionedTable
 from tapstar.sources.warehouse import Warehouse
-from tapstar.vocabulary import INGESTED_AT, PERIOD
+from tapstar.vocabulary import INGESTED_AT, LINEAGE, PERIOD, SOURCE_FILE
 
-# The raw values of a stored clean row, by which a repeat of it is recognised.
-RAW_ROW = "_raw_row"
+# The raw values that a stored clean row does not show. With them, a repeat of it is recognised.
+RAW_REMAINDER = "_raw_remainder"
+# The period as a folder name, which unlike a label is never blank.
+PERIOD_FOLDER = "_period"
 
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -35,20 +40,25 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None = None)
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def ingest_files(landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
-    """Append arriving ridership files to the raw tables, whose ledger lets each name in only once."""
+def ingest_files(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append the ridership files in a streamed table to the raw tables, whose ledger lets each name in only once.
 
-    def ingest(files: DataFrame, _batch: int) -> None:
-        ingest_ridership(warehouse, landing.with_files(files))
+    The stream itself reads only their names; the bytes are fetched for those that are new.
+    """
+
+    def ingest(arrived: DataFrame, _batch: int) -> None:
+        paths = [folders.literal_path(uri) for (uri,) in arrived.select("uri").distinct().collect()]
+        stored = arrived.sparkSession.read.load(paths, "parquet", stream.schema)
+        ingest_ridership(warehouse, Landing.of_table(stored).only(arrived))
 
-    return landing.files.writeStream.foreachBatch(ingest)
+    return Landing.of_table(stream).listing().writeStream.foreachBatch(ingest)
 
 
 def watch_folder(landing_root: str, warehouse: Warehouse, default_year: int = DEFAULT_PARQUET_YEAR) -> DataStreamWriter:
-    """Load a landing folder's new files whenever some arrive. The stream itself reads only their names."""
+    """Load the files that arrive in a landing folder. The stream itself reads only their names."""
 
-    def ingest(_arrivals: DataFrame, _batch: int) -> None:
-        ingest_ridership(warehouse, LandingFolder.at(warehouse.spark, landing_root, default_year=default_year))
+    def ingest(arrived: DataFrame, _batch: int) -> None:
+        ingest_ridership(warehouse, LandingFolder.of_arrivals(arrived, landing_root, default_year=default_year))
 
     return arrivals(warehouse.spark, landing_root).writeStream.foreachBatch(ingest)
 
@@ -104,24 +114,50 @@ def distinct_clean_rows(raw: DataFrame, dataset: Dataset, stored: AppendedTable)
     """Append arriving rows, cleaned, except those that came before with another load time.
 
     A repeat may come years later, so a state store would have to hold every row for good. The stored
-    table is asked instead, and only for the periods of the rows at hand.
+    table is asked instead. A repeat has the period and the file name of the original, so the table is
+    partitioned by the one and sorted by the other, and only what the arriving files left there is read.
     """
 
     def append(rows: DataFrame, batch: int) -> None:
         earlier = stored.batches()
         if batch in earlier:
             return
-        distinct = rows.drop(INGESTED_AT).distinct()
-        new = distinct.select(*dataset.clean_columns(rows.columns), F.struct("*").alias(RAW_ROW))
+        new = _with_remainder(rows.drop(INGESTED_AT), dataset).distinct()
         if earlier:
-            periods = [period for (period,) in rows.select(PERIOD).distinct().collect()]
-            seen = stored.read(new.schema).where(F.col(PERIOD).isin(periods))
-            new = new.join(seen, RAW_ROW, "anti").select(new.columns)
-        stored.write(batch, new)
+            whole_row = F.struct(*new.columns)
+            seen = rows_of_same_files(stored.read(new.schema), rows).select(whole_row.alias("seen"))
+            new = new.join(seen, whole_row == F.col("seen"), "anti")
+        laid_out = new.hint("rebalance", PERIOD_FOLDER).sortWithinPartitions(PERIOD_FOLDER, SOURCE_FILE)
+        stored.write(batch, laid_out, [PERIOD_FOLDER])
 
     return raw.writeStream.foreachBatch(append)
 
 
+def rows_of_same_files(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The rows that :func:`distinct_clean_rows` has stored of the files from which some raw rows are arriving."""
+    files = checkpoint(arriving.select(_period_folder(), SOURCE_FILE).distinct())
+    periods, first, last = files.agg(F.collect_set(PERIOD_FOLDER), F.min(SOURCE_FILE), F.max(SOURCE_FILE)).first()
+    pruned = stored.where(F.col(PERIOD_FOLDER).isin(periods) & F.col(SOURCE_FILE).between(F.lit(first), F.lit(last)))
+    return pruned.join(broadcast_if_small(files), [PERIOD_FOLDER, SOURCE_FILE], "semi")
+
+
+def _period_folder() -> Column:
+    return F.concat(F.lit("p"), PERIOD).alias(PERIOD_FOLDER)
+
+
+def _with_remainder(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Clean rows that are equal exactly if the raw ones are. A raw value is kept only where cleaning changed it."""
+    rows = raw.select(*dataset.clean_columns(raw.columns), F.struct("*").alias("raw"))
+    shown = dataset.usual_raw_values()
+
+    def remainder(name: str) -> Column:
+        value = F.col("raw")[name]
+        return (F.when(~value.eqNullSafe(shown[name]), value) if name in shown else value).alias(name)
+
+    unshown = F.struct(*(remainder(name) for name in raw.columns if name not in LINEAGE))
+    return rows.select("*", unshown.alias(RAW_REMAINDER), _period_folder()).drop("raw")
+
+
 def _sum_weeks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("week_start", "reseau_commercial", "mode").agg(
         total_validations("total_validations"), F.sum("n_rows").alias("n_rows")

@@ -16,7 +16,7 @@ from tapstar.layers.register import OPERATOR_STOPS
 from tapstar.layers.ridership import RAIL_DAILY, SURFACE_DAILY
 from tapstar.layers.views import monthly_by_network
 from tapstar.sources.inputs import read_table, stream_table
-from tapstar.sources.landing import FILES_SCHEMA, Landing
+from tapstar.sources.landing import FILES_SCHEMA
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.streaming import jobs, schemas
 from tapstar.vocabulary import INGESTED_AT
@@ -25,8 +25,8 @@ from tapstar.vocabulary import INGESTED_AT
 def stream_landing_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load ridership files as they land, each exactly once; returns every file's status and stored rows."""
     warehouse = Warehouse(spark, output)
-    landing = Landing(stream_table(spark, folder, "landing_files", FILES_SCHEMA))
-    _catch_up(warehouse, "landing", jobs.ingest_files(landing, warehouse))
+    files = stream_table(spark, folder, "landing_files", FILES_SCHEMA)
+    _catch_up(warehouse, "landing", jobs.ingest_files(files, warehouse))
     return RawRidership(warehouse).ledger().select("file_path", "status", "dataset", "period_label", "n_rows")
 
 
@@ -73,7 +73,7 @@ def stream_clean_surface_rows(spark: SparkSession, folder: str, output: str | No
     raw = stream_table(spark, folder, SURFACE_DAILY.input_table, StructType([*schema, *gained]))
     stored = warehouse.appended(SILVER, name)
     _catch_up(warehouse, name, jobs.distinct_clean_rows(raw, SURFACE_DAILY, stored))
-    return stored.read(SURFACE_DAILY.clean(raw).schema)
+    return stored.read(SURFACE_DAILY.clean(raw).schema).drop(jobs.PERIOD_FOLDER)
 
 
 def _catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:

@@ -1,7 +1,7 @@
 """Landed files with every kind of oddity. All are made up for the tests, the corrupted ones included."""
 
 import io
-from datetime import date
+from datetime import date, time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +34,9 @@ _QUOTED = (
     ";;;\n"
     " 08/01/2016 ; tab\tinside ;A02\n"
 )
+_BLANK_LINES = "JOUR\tNB_VALD\r\n   \r\n\t\r\n\r\n01/01/2020\t1\n\n \n#\x01\x02\x03\n\x00\n\ufeff\r\r\n"
+# In UTF-16 these characters have the bytes of a line feed between them, in either byte order.
+_FALSE_LINE_FEED = "JOUR\tLIBELLE_ARRET\n01/01/2020\t\u0100\u0a05\u0100\n02/01/2020\t\u010a\n"
 _DOUBLES = [71.0, 0.14, 200100411.0, 1e7, 9999999.0, 0.001, 0.00099, -0.0, 0.0, float("nan"), float("-inf"), None]
 
 FILES = {
@@ -41,6 +44,11 @@ FILES = {
     TEXT + "2015S2_NB_FER_be.txt": b"\xfe\xff" + _RAIL.encode("utf-16-be"),
     TEXT + "2015S2_NB_FER_cut.txt": b"\xff\xfe" + _RAIL.encode("utf-16-le")[:-5],
     TEXT + "2015_s2_nb_fer (copie+été) 100% [x] {y} .TXT": b"\xef\xbb\xbf" + _RAIL.encode(),
+    **{
+        f"{TEXT}2020S1_NB_FER_{name}_{charset}.txt": f"\ufeff{text}".encode(charset)
+        for name, text in {"blank": _BLANK_LINES, "false": _FALSE_LINE_FEED, "return": "JOUR\r\nlast\r"}.items()
+        for charset in ("utf-8", "utf-16-le", "utf-16-be")
+    },
     TEXT + "2016T1_NB_BUS.Csv": _QUOTED.encode(),
     TEXT + "2017_S1_NB_FER_latin.csv": "nb_vald;jour;libelle_arret\n5;03/01/2017;CÔTE\rX".encode("latin-1"),
     TEXT + "2017_S1_NB_FER_repeats.txt": b"JOUR\tID_LIEU\nJOUR\tID_LIEU\n01/01/17\t9\n01/01/17\t9\n",
@@ -61,6 +69,8 @@ FILES = {
         row_group_size=5,
     ),
     RECENT + "ferre-text-2eme-trimestre-2026.PARQUET": parquet_bytes({"ida": ["70001", ""], "nb_vald": ["a\nb", None]}),
+    RECENT + "ferre-digits-1er-trimestre.parquet": parquet_bytes({"ida": [2e23, 1e23, 5e-324], "_metadata": [1, 2, 3]}),
+    RECENT + "ferre-clock-1er-trimestre.parquet": parquet_bytes({"heure": [time(8, 30, 0, 1)]}),
     RECENT + "surface-no-rows-1er-trimestre.parquet": parquet_bytes({"jour": pa.array([], pa.string())}),
     RECENT + "ferre-twice-1er-trimestre.parquet": parquet_bytes({"jour": ["a"], "Jour ": ["b"]}),
     RECENT + "ferre-cut-1er-trimestre.parquet": parquet_bytes({"jour": ["01/01/25"]})[:-9],

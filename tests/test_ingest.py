@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,16 @@ from tapstar.sources.landing_folder import LandingFolder
 from tapstar.vocabulary import LINEAGE
 from tests import by_hand
 from tests.odd_files import TEXT, parquet_bytes
-from tests.support import assert_same_rows, at, interrupted_at, stored_files, table, write_files
+from tests.support import (
+    assert_same_rows,
+    at,
+    executed_plan,
+    interrupted_at,
+    settings,
+    stored_files,
+    table,
+    write_files,
+)
 
 
 def landing_of(spark, files):
@@ -173,6 +183,40 @@ def test_a_backlog_is_loaded_in_portions_and_resumes_after_the_finished_ones(spa
 
     assert_same_rows(redelivery.reload_redelivered(warehouse, landing(2)), [("NB_FER", "2015S1", 6, 6, 12, 12)])
     assert_same_rows(rail_rows(warehouse, "nb_vald"), [("2",)] * 12)
+    written = stored_files(warehouse)
+    assert sum(pq.read_metadata(path).num_rows for path in written if "2015S1" in path) == 6 + 12
+
+    assert redelivery.reload_redelivered(warehouse, landing(2)).collect() == []
+    assert stored_files(warehouse) == written
+
+
+def landing_table(spark, folder, **options):
+    """Twelve landed files in a table of four files."""
+    for part in range(4):
+        paths = [f"{TEXT}2015S1_NB_FER_{part}_{number}.csv" for number in range(3)]
+        write_files(folder, {f"{part}.parquet": parquet_bytes({"file_path": paths, "content": [b"NB_VALD\n1"] * 3})})
+    return Landing.of_table(spark.read.parquet(str(folder)), **options)
+
+
+def test_a_backlog_in_a_table_is_cut_by_its_files_and_resumes(spark, warehouse, tmp_path):
+    landing = landing_table(spark, tmp_path / "table", portion_files=2)
+    with interrupted_at("ridership_files/_batch=2"):
+        ingest.ingest_ridership(warehouse, landing, run=1)
+    n_loaded = rail_rows(warehouse, "nb_vald").count()
+    rest = ingest.ingest_ridership(warehouse, replace(landing, portion_files=12), run=1)
+    assert 0 < n_loaded < 12 and rest.count() == 12 - n_loaded
+    assert_same_rows(RawRidership(warehouse).loaded_files().select("run", "n_rows"), [(1, 1)] * 12)
+
+
+def test_choosing_new_files_neither_shuffles_bytes_nor_opens_loaded_ones(spark, tmp_path):
+    landing = landing_table(spark, tmp_path)
+    loaded = landing.manifest().where("file_name NOT RLIKE '_0_[12]'")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (portion,) = landing.without(loaded).portions()
+        # Made up for the test: were these opened again, the read would fail.
+        write_files(tmp_path, {f"{part}.parquet": b"junk" for part in (1, 2, 3)})
+        blocks = portion.open().blocks
+        assert "Exchange hashpartitioning" not in executed_plan(blocks) and blocks.count() == 2
 
 
 def test_tables_cannot_be_adopted_after_a_load(spark, warehouse, given_tables):
@@ -190,6 +234,9 @@ def test_a_snapshot_is_appended_once_with_its_own_types(warehouse, tmp_path):
     landing = drop({"operatorref": [1, 1], "phone": [5, 5]}, "2024-01-01")
     assert [ingest.append_snapshot(warehouse, OPERATORS, landing) for _ in range(2)] == [2, 0]
     assert ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": [2], "town": ["X"]}, "2024-01-02")) == 1
+    assert ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": [2], "town": ["X"]}, "2024-01-05")) == 0
+    with pytest.raises(ingest.ClashingSnapshotError, match="new time"):
+        ingest.append_snapshot(warehouse, OPERATORS, drop({"operatorref": [2], "town": ["Y"]}, "2024-01-02"))
     for column in ("operatorref", "phone"):
         with pytest.raises(ingest.ChangedTypeError, match=column):
             ingest.append_snapshot(warehouse, OPERATORS, drop({column: ["3"]}, "2024-01-03"))

@@ -92,10 +92,29 @@ def test_a_landing_folder_reads_like_files_in_a_table(spark, tmp_path, large_fil
     root = write_files(tmp_path / "zone d'arrivée+1", odd_files.FILES)
     landing = LandingFolder.at(spark, root, large_file_bytes=large_file_bytes)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
-        assert_same_rows(landing.manifest().drop("columns"), [file.manifest_row() for file in ODD])
+        assert_same_rows(landing.manifest().drop("columns", "digest"), [file.manifest_row() for file in ODD])
         assert_same_rows(landing.open().rows(CommonLayout()), [row for file in ODD for row in file.scanned_rows()])
 
 
+@pytest.mark.parametrize("large_file_bytes", [10**9, 1], ids=["read whole", "read in splits"])
+def test_blank_lines_and_long_doubles_do_not_depend_on_the_size_of_a_file(spark, tmp_path, large_file_bytes):
+    files = {f"{TEXT}2020S1_NB_FER.txt": "JOUR\tIDA\n  \n\t\n\n".encode("utf-16")}
+    files[RECENT + "ferre-1er-trimestre.parquet"] = parquet_bytes({"ida": [2e23]})
+    landing = LandingFolder.at(spark, write_files(tmp_path, files), large_file_bytes=large_file_bytes)
+    rows = landing.open().rows(CommonLayout()).select("jour", "ida")
+    assert_same_rows(rows, [("  ", None), (None, None), (None, "2.0E23")])
+
+
+@pytest.mark.parametrize("large_file_bytes", [10**9, 1], ids=["read whole", "read in splits"])
+def test_a_storage_failure_fails_the_job_and_condemns_no_file(spark, tmp_path, large_file_bytes):
+    name = "ferre-1er-trimestre.parquet"
+    # A wrong checksum, made up for the test, makes the file system fail every read of a sound file.
+    files = {RECENT + name: parquet_bytes({"ida": [1.0]}), f"{RECENT}.{name}.crc": b"crc\0\0\0\2\0" + b"\1" * 64}
+    landing = LandingFolder.at(spark, write_files(tmp_path, files), large_file_bytes=large_file_bytes)
+    with pytest.raises(Exception, match="Checksum"):
+        landing.manifest().collect()
+
+
 def test_files_that_the_locale_hides_are_not_lost_silently(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_file_name_encoding", lambda _: "ANSI_X3.4-1968")
     LandingFolder.at(spark, write_files(tmp_path, {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}))

@@ -75,18 +75,43 @@ def test_reports_run_on_a_warehouse(spark, product, name):
     assert_defined_as(named_queries()[name](spark, warehouse.root), name, expected)
 
 
-def test_a_load_without_a_rebuild_shows_as_stale(spark, warehouse):
+def test_absent_half_written_and_stale_layers_are_inconsistent(spark, warehouse):
     def load(name):
         files = table(spark, "file_path string, content binary", [(TEXT + name, b"NB_VALD\n7\n")])
         ingest.ingest_ridership(warehouse, Landing(files))
 
+    def rail_sizes():
+        return named_queries()["qc_layer_sizes"](spark, warehouse.root).where("dataset = 'NB_FER'")
+
     load("2015S1_NB_FER.csv")
-    rebuild.rebuild_clean_ridership(warehouse, PublishedModel(warehouse))
+    assert_same_rows(rail_sizes(), [("NB_FER", 1, None, None, False)])
+    model = PublishedModel(warehouse)
+    rebuild.rebuild_clean_ridership(warehouse, model)
+    with interrupted_at(facts.DAILY_TABLE):
+        warehouse.replace(GOLD, facts.DAILY_TABLE, model.daily(), facts.PARTITIONING)
+    assert_same_rows(rail_sizes(), [("NB_FER", 1, 1, None, False)])
+    rebuild.replace_all(warehouse, GOLD, {facts.DAILY_TABLE: model.daily, facts.HOURLY_TABLE: model.hourly})
     load("2015S2_NB_FER.csv")
     sizes = named_queries()["qc_layer_sizes"](spark, warehouse.root)
     assert_same_rows(sizes.where("NOT is_consistent"), [("NB_FER", 2, 1, 1, False)])
 
 
+def test_a_failed_replace_leaves_the_old_table_and_its_views(spark, warehouse):
+    def numbers(count, value="id"):
+        return spark.range(count).selectExpr(f"{value} AS n", "if(id % 2 = 0, 'even', 'odd') AS kind")
+
+    warehouse.replace(GOLD, "numbers", numbers(4), ["kind"])
+    warehouse.create_view(GOLD, "total", f"SELECT sum(n) AS n FROM {warehouse.identifier(GOLD, 'numbers')}", "")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace(GOLD, "numbers", numbers(9, "8 div (id - 8)"), ["kind"])
+    assert warehouse.view(GOLD, "total").first().n == 6 and warehouse.read(GOLD, "numbers").count() == 4
+
+    for marked in (True, False):
+        with interrupted_at("gold/numbers", marked):
+            warehouse.replace(GOLD, "numbers", numbers(5 if marked else 9), ["kind"])
+    assert warehouse.view(GOLD, "total").first().n == 10
+
+
 def test_the_top_stops_view_reads_only_the_rail_partition(product):
     plan = executed_plan(product[0].view(GOLD, views.TOP_STOPS_VIEW))
     assert "PartitionFilters: [isnotnull(mode_reseau" in plan

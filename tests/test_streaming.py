@@ -9,10 +9,10 @@ import pytest
 from tapstar import cli
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.ridership import RAIL_DAILY
-from tapstar.streaming import queries
+from tapstar.streaming import queries, schemas
 from tests import by_hand
 from tests.odd_files import RECENT, TEXT, parquet_bytes
-from tests.support import assert_defined_as, assert_same_rows, interrupted_at, write_files
+from tests.support import assert_defined_as, assert_same_rows, at, interrupted_at, stored_files, table, write_files
 
 
 def run_in_two_deliveries(spark, query, source, folder, output, marked):
@@ -56,6 +56,27 @@ def test_a_stream_of_files_loads_each_once(spark, dirty_tables, output, marked):
     assert_same_rows(queries.stream_landing_ingest(spark, dirty_tables, output), expected)
 
 
+def test_the_search_for_repeats_opens_only_the_periods_that_arrive(spark, warehouse, tmp_path):
+    def deliver(day, rows):
+        loaded = [
+            {"nb_vald": count, "_source_file": f"{period}.csv", "_period_label": period, "_ingested_at": at(day)}
+            for period, count in rows
+        ]
+        raw = table(spark, schemas.SURFACE_DAILY, loaded)
+        raw.write.mode("append").parquet(str(tmp_path / "surface_daily_raw.parquet"))
+        return queries.stream_clean_surface_rows(spark, str(tmp_path), warehouse.root)
+
+    deliver("2024-01-01", [("2015S1", "7"), ("2016S1", "7"), ("", "7")])
+    other_period = {path: Path(path).read_bytes() for path in stored_files(warehouse) if "2015S1" in path}
+    # Made up for the test: were the other period opened, the read would fail.
+    write_files(tmp_path, {path: bytes(len(content)) for path, content in other_period.items()})
+    stored = deliver("2025-01-01", [("2016S1", "7"), ("2016S1", "7.0"), ("2016S1", None), ("", "7")])
+    write_files(tmp_path, other_period)
+    expected = [("2015S1", 7), ("2016S1", 7), ("2016S1", 7), ("2016S1", None), ("", 7)]
+    assert other_period
+    assert_same_rows(stored.select("_period_label", "nb_validations"), expected)
+
+
 def test_watching_a_folder_loads_what_has_landed_since(warehouse, tmp_path):
     files = {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}
     files[RECENT + "ferre-1er-trimestre.parquet"] = parquet_bytes({"nb_vald": [2]})

@@ -6,6 +6,7 @@ import pytest
 
 from tapstar.plans import queries
 from tapstar.plans.repairs import CorrectedCounts
+from tapstar.plans.upserts import merge_line_snapshots
 from tapstar.quality.queries import QUARANTINE_TABLE, qc_unparsed_values
 from tapstar.sources.sinks import AppendedTable, VersionedTable
 from tapstar.sources.warehouse import SILVER
@@ -51,7 +52,7 @@ def test_upserting_the_same_snapshot_again_changes_nothing(spark, dirty_tables,
 
 
 def test_the_line_history_goes_on_after_its_last_merged_snapshot(spark, dirty_tables, warehouse):
-    with interrupted_at("ligne_historique/b"):
+    with interrupted_at("ligne_historique/open/b"):
         queries.line_history_merge(spark, dirty_tables, warehouse.root)
     history = queries.line_history_merge(spark, dirty_tables, warehouse.root)
     assert_defined_as(history, "line_history_merge", dirty_tables)
@@ -61,6 +62,31 @@ def test_the_line_history_goes_on_after_its_last_merged_snapshot(spark, dirty_ta
     assert stored_files(warehouse) == written
 
 
+def test_a_closed_row_of_the_line_history_is_written_once(spark, given_tables, warehouse):
+    lines = spark.read.parquet(f"{given_tables}/transit_lines.parquet")
+    names = {at(f"2024-01-0{day}"): name for day, name in enumerate("ABBC", 1)}
+    snapshots = [{"id_line": "L", "name_line": name, "_ingested_at": time} for time, name in names.items()]
+    for count in (2, 4):
+        history = merge_line_snapshots(warehouse.root, table(spark, lines.schema.toDDL(), snapshots[:count]))
+    spans = [("A", at("2024-01-02")), ("B", at("2024-01-04")), ("C", None)]
+    assert_same_rows(history.select("nom", "valid_to"), spans)
+    on_disk = spark.read.schema(history.schema).parquet(*stored_files(warehouse))
+    assert_same_rows(on_disk.where("NOT is_current").select("nom", "valid_to"), spans[:2])
+
+
+def test_a_merge_of_corrections_reads_each_raw_row_once(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    raw = rail_load(spark, "first", "2024-07-01", [("01/01/24", "10"), ("01/04/24", "20"), ("ND", "30")])
+    CorrectedCounts(spark, warehouse.root).merge(raw.mapInArrow(counting, raw.schema))
+    assert rows_read.value == 3
+
+
 def test_corrections_do_not_depend_on_the_split_or_a_restart(spark, given_tables, output):
     with interrupted_at("loads/_batch=2"):
         queries.merge_rail_corrections(spark, given_tables, output, first_merge_until=at("2020-01-01"))
