@@ -23,6 +23,8 @@ from tapstar.sources.warehouse import Warehouse
 
 def data_folder(size: str) -> str:
     """A folder of input tables, such as ``sf0.001``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
