@@ -22,6 +22,8 @@ STOP_WORDS = (
     "der die und den von zu das mit sich auf für ist im nicht dem ein eine als "
     "el y los se del las por con no su una para es al lo"
 ).split()
+_BULLET = r"^[-*•‣◦]\s"
+_ELLIPSIS = r"\.{3}|…$"
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,8 @@ def counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
             "n_stop_words": F.size(F.filter(tokens, lambda word: F.lower(word).isin(*stop_words))),
             "n_capital_words": F.regexp_count(or_empty(text), F.lit(r"\p{Lu}{2}\S*")),
             "n_lines": F.size(rows),
-            "n_bullet_lines": F.size(F.filter(rows, lambda row: F.left(strip(row), F.lit(2)).rlike(r"^[-*•‣◦]\s"))),
-            "n_ellipsis_lines": F.size(F.filter(rows, lambda row: F.right(strip(row), F.lit(3)).rlike(r"\.{3}|…$"))),
+            "n_bullet_lines": F.size(F.filter(rows, lambda row: F.left(strip(row), F.lit(2)).rlike(_BULLET))),
+            "n_ellipsis_lines": F.size(F.filter(rows, lambda row: F.right(strip(row), F.lit(3)).rlike(_ELLIPSIS))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 

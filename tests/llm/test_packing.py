@@ -26,8 +26,8 @@ def pieces_by_hand(rows, name, size):
 
 def fills_of(packed, capacity):
     """The length of each sequence, all of which must be gapless and within the capacity."""
-    fills = defaultdict(int)
-    for sequence, offset, length in sorted(packed.fillna(0, "length").select("sequence_id", "offset", "length").collect()):
+    fills, places = defaultdict(int), packed.fillna(0, "length").select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == fills[sequence] and offset + length <= capacity
         fills[sequence] += length
     return list(fills.values())

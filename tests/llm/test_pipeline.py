@@ -18,7 +18,8 @@ ROWS = [
 
 
 def write_tables(spark, folder, rows):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    sized = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    sized.write.parquet(f"{folder}/documents.parquet")
     table(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
 
 

@@ -42,7 +42,8 @@ def test_odd_rows_make_the_round_trip_with_one_file_per_shard(spark, output):
     written = sharding.read_shards(spark, output, rows.schema)
     assert_same_rows(written.drop("shard"), rows)
     assert_same_rows(written.groupBy("shard").count(), directory.select("shard", "n_rows"))
-    assert_same_rows(written.join(directory.where("n_bytes > 8000"), "shard").select("doc_id", "oversized"), [(905, True)])
+    too_large = written.join(directory.where("n_bytes > 8000"), "shard")
+    assert_same_rows(too_large.select("doc_id", "oversized"), [(905, True)])
     assert len(list(Path(output, "shards").rglob("*.parquet"))) == directory.count()
 
 

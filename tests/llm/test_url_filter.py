@@ -103,7 +103,8 @@ def test_components_equal_a_union_find(spark):
 def test_the_given_pages(spark, given_tables):
     def by_hand(page_id, url):
         host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
-        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [rule for rule in of_host if path.startswith(rule[1])]
         domain, prefix, verdict = max(fitting, key=lambda rule: len(rule[0] + rule[1]), default=("", "", "allow"))
         return page_id, host, path, domain + prefix or None, verdict
 
