@@ -22,7 +22,7 @@ def components(edges: DataFrame) -> Stored:
         steps.append(_leaders(remaining.rows, seed=len(steps)))
         remaining = store(_simple(relabel(relabel(remaining.rows, "a", steps[-1]), "b", steps[-1])))
     if not steps:
-        return Stored(remaining.rows.toDF("node", "component"), 0)
+        return remaining._replace(rows=remaining.rows.toDF("node", "component"))
     final = steps.pop()
     while steps:
         final = store(relabel(steps.pop().rows, "component", final))
@@ -49,4 +49,4 @@ def _leaders(edges: DataFrame, seed: int) -> Stored:
     around = edges.select(F.inline(F.array(*directions)))
     best = store(around.groupBy("node").agg(F.min(ranked("other"))["node"].alias("component")))
     lowest = best.rows.select("node", F.least(ranked("node"), ranked("component"))["node"])
-    return store(relabel(best.rows, "component", Stored(lowest, best.size)))
+    return store(relabel(best.rows, "component", best._replace(rows=lowest)))

@@ -2,36 +2,42 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tapstar.functions.measures import total
+from tapstar.functions.sql_text import quoted
 from tapstar.operators.joins import MAX_BROADCAST_ROWS
 from tapstar.session import fresh_folder
-from tapstar.sources.sinks import counted
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Stored(NamedTuple):
-    """A table that outlives any executor, and its number of rows."""
+    """A table that outlives any executor, with its number of rows and about the bytes that they take in memory."""
 
     rows: DataFrame
     size: int
+    n_bytes: int
 
     def for_join(self) -> DataFrame:
-        """These short rows as the hashed side of a join: broadcast if they are few, else by partition."""
-        return F.broadcast(self.rows) if self.size <= MAX_BROADCAST_ROWS else self.rows.hint("shuffle_hash")
+        """The rows as the hashed side of a join: broadcast if they are few and small, else by partition."""
+        is_small = self.size <= MAX_BROADCAST_ROWS and self.n_bytes <= MAX_BROADCAST_BYTES
+        return F.broadcast(self.rows) if is_small else self.rows.hint("shuffle_hash")
 
 
 def store(frame: DataFrame) -> Stored:
-    """Compute ``frame`` once into the shared folder.
+    """Compute ``frame`` once into the shared folder, measuring it on the way.
 
     Unlike a checkpoint, a Parquet table is compressed by column and starts the optimiser's size estimates
     afresh, which would otherwise multiply with every turn of a loop.
     """
-    spark = frame.sparkSession
+    spark, written = frame.sparkSession, Observation()
     folder = fresh_folder(spark)
-    rows, written = counted(frame)
-    rows.write.parquet(folder)
-    return Stored(spark.read.schema(frame.schema).parquet(folder), written.get["rows"])
+    n_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
+    frame.observe(written, F.count("*").alias("size"), total(n_bytes).alias("n_bytes")).write.parquet(folder)
+    return Stored(spark.read.schema(frame.schema).parquet(folder), **written.get)
 
 
 def identity(documents: DataFrame) -> Column:
@@ -43,3 +49,12 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose :func:`identity` is not in ``unwanted.document``."""
     listed = store(unwanted.select("document")).for_join()
     return documents.join(listed, identity(documents) == listed["document"], "left_anti")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda so_far, part: so_far + _bytes(part, kind.elementType)), word)
+    return word + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else word
