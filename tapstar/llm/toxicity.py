@@ -23,7 +23,8 @@ FEATURE_BITS = 22
 N_FEATURES = 1 << FEATURE_BITS
 # Words are paired with their neighbour and, skipping one, with the next but one.
 PAIR_DISTANCES = (1, 2)
-MAX_EXAMPLES = 1_000_000
+# So few labels can be broadcast, and finding their texts then shuffles no corpus.
+MAX_EXAMPLES = 150_000
 SHARD_BYTES = 32 << 20
 _INTERCEPT = np.zeros(1, np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
