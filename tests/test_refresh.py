@@ -134,7 +134,10 @@ def test_a_rebuild_replaces_all_but_the_raw_tables(product):
     warehouse, expected = product
     before = stored_files(warehouse)
     cli.main(["rebuild", "--warehouse", warehouse.root, "--run-date", "2026-03-01"])
-    assert before.keys() & stored_files(warehouse).keys() == {path for path in before if "/bronze/" in path}
+    assert not any("/bronze/" in path for path, _ in before.items() ^ stored_files(warehouse).items())
+    published = [warehouse.view(layer, name) for layer in ("silver", GOLD) for name in warehouse.tables(layer)]
+    in_use = {uri.removeprefix("file://") for rows in published for uri in rows.inputFiles()}
+    assert len(published) == 17 and in_use == stored_files(warehouse).keys() - before.keys()
     assert_defined_as(warehouse.view(GOLD, views.MONTHLY_VIEW), "kpi_monthly_by_mode", expected)
 
 
