@@ -4,7 +4,7 @@ Each text is cut into words and lines once and reduced to the counts of :func:`c
 bounds one count or the ratio of two. There is no shuffle, join or user function, whatever the table holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,6 +22,7 @@ STOP_WORDS = (
     "der die und den von zu das mit sich auf für ist im nicht dem ein eine als "
     "el y los se del las por con no su una para es al lo"
 ).split()
+_START_BITS = 31
 _BULLET = r"^[-*•‣◦]\s"
 _ELLIPSIS = r"\.{3}|…$"
 
@@ -119,24 +120,37 @@ def _broken(counted: Column, thresholds: Sequence[Threshold]) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        in_order = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at"))))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(in_order, _repeated_starts), _union_length)).otherwise(0)
+    """A window is held as one long, a hash above its start. Its words are compared only where hashes agree."""
 
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(tokens, start, REPEAT_WINDOW), " "))
-    return F.when(F.size(tokens) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    def start_of(window: Column) -> Column:
+        return window.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+
+    def hash_of(window: Column) -> Column:
+        return F.shiftright(window, _START_BITS)
+
+    def content(window: Column) -> Column:
+        return F.struct(hash_of(window).alias("hash"), F.slice(tokens, start_of(window), REPEAT_WINDOW).alias("words"))
 
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(content(one) == content(other), 0).when(content(one) < content(other), -1).otherwise(1)
+
+    def covered(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda value, index: F.shiftleft(value, _START_BITS) + index + 1)
+        suspects = _like_a_neighbour(F.sort_array(windows), hash_of)
+        repeated = _like_a_neighbour(F.array_sort(suspects, compare), content)
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, let(F.sort_array(F.transform(repeated, start_of)), _union_length)).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
+    every = F.transform(starts, lambda start: F.xxhash64(F.slice(tokens, start, REPEAT_WINDOW)))
+    return F.when(F.size(tokens) > REPEAT_WINDOW, let(every, covered)).otherwise(0)
 
-def _repeated_starts(in_order: Column) -> Column:
-    """The ascending starts of the sorted windows that equal a neighbour."""
 
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = (F.get(in_order, index + step)["text"] for step in (-1, 1))
-        return (window["text"] == before) | (window["text"] == after)
+def _like_a_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    def twins(bound: Column) -> Column:
+        return F.filter(bound, lambda value, at: key(value).isin(key(F.get(bound, at - 1)), key(F.get(bound, at + 1))))
 
-    return F.sort_array(F.filter(in_order, has_twin)["at"])
+    return let(values, twins)
 
 
 def _union_length(starts: Column) -> Column:
