@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 1000
+_WORDS_AT_ONCE = 500
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 
 
 def tokenizer_file(name: str) -> str:
@@ -30,7 +31,8 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def load_tokenizer(shared: Broadcast) -> Tokenizer:
-    """The shared tokenizer, for use in one task."""
+    """The shared tokenizer, for use in one task and so on one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_str(shared.value)
 
 
@@ -47,16 +49,23 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once, which gives the same ids where a tokenizer drops white space."""
+    """Encodes each distinct word once.
+
+    That gives the same ids for a BPE that drops white space, takes each run of letters on its own and marks its end.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
+        if not (mark := getattr(tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("Only a tokenizer that marks the ends of words can encode by word.")
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that bound each text's."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, f"({_LETTER})([,.:;!?])", r"\1 \2"))
         occurrences = split.flatten().dictionary_encode()
         word_ids = self._look_up(occurrences.dictionary.cast(pa.large_string())).take(occurrences.indices)
         return word_ids.flatten().to_numpy(), word_ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
@@ -66,13 +75,22 @@ class WordEncoder(TextEncoder):
             # Words are remembered in the order in which they first came, so the frequent ones lie in front.
             self.words, self.ids = self.words[: _MAX_REMEMBERED_WORDS // 2], self.ids[: _MAX_REMEMBERED_WORDS // 2]
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        encoded = [self._encode_words(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
-        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *encoded])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), f"^{_LETTER}+$"))
+        for chosen, encode in ((unknown[is_plain], self._encode_plain), (unknown[~is_plain], self._encode_any)):
+            new = words.take(chosen)
+            places[chosen] = len(self.words) + np.arange(len(new))
+            encoded = [encode(new[at : at + _WORDS_AT_ONCE].to_pylist()) for at in range(0, len(new), _WORDS_AT_ONCE)]
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *encoded])
         return self.ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """Words of letters alone have one end mark each, so they can go as one text, which takes half as long."""
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int32), ids)
+
+    def _encode_any(self, words: list[str]) -> pa.ListArray:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoding.word_ids, np.int32), np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.array(encoding.ids, np.uint32))
