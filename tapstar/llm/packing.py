@@ -7,25 +7,26 @@ left. Only their sizes travel; the tokens are written once, where they were read
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapstar.functions.sql_text import quoted
-from tapstar.llm.pieces import SEQUENCE_TOKENS
+from tapstar.llm.pieces import SEQUENCE_TOKENS, Cutter
 from tapstar.llm.tables import Stored, store
 
 NEARLY_FULL = 0.99
 PACKER_ITEMS = 16_384
 # A packer passes up one bin for this many items that it can take, the emptiest, so every level shrinks.
 FAN_IN = 32
-_PACKER_BYTES = 48 << 20
-_PLACEMENT = "bin long, offset long, residual long"
+_PACKER_BYTES = 32 << 20
+_PARTITION_SHIFT = 33
+_PLACED = "bin long, offset long, residual long, item long"
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, packer_items: int = PACKER_ITEMS) -> DataFrame:
@@ -35,32 +36,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, packer_items: int =
     equal lengths in the order of their partition. A null length counts as 0, and one above ``capacity`` is an
     error. Other columns are kept, except earlier placements under the same two names. No pieces give no rows.
     """
-    if packer_items < FAN_IN:
-        raise ValueError(f"A packer must take at least {FAN_IN} items.")
-    carried = [F.col(quoted(name)) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    items = pieces.select(
-        F.monotonically_increasing_id().alias("item"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"),
-        F.struct(*carried).alias("row"),
-    )
-    levels, is_root = [_pack_partitions(items, capacity, packer_items)], False
-    while not is_root:
-        residuals = levels[-1].rows.where(F.col("residual").isNotNull() & (F.col("item") == F.col("bin")))
-        # Packers are given half of what they can take, as a hash deals the bins out unevenly.
-        n_packers = math.ceil(2 * max(residuals.count(), 1) / packer_items)
-        dealt = residuals.select("item", F.col("residual").alias("size")).repartitionById(
-            n_packers, F.pmod(F.hash("item", F.lit(len(levels))), F.lit(n_packers))
-        )
-        levels.append(_pack_partitions(dealt.sortWithinPartitions("item"), capacity, packer_items))
-        is_root = n_packers == 1
 
-    moves = levels.pop()
-    while len(levels) > 1:
-        moves = store(_moved(levels.pop().rows, moves))
-    placed = levels[0].rows
-    moved = _moved(placed.where(F.col("residual").isNotNull()), moves)
-    everything = placed.where(F.col("residual").isNull()).unionByName(moved)
-    return everything.select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    def unwrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches)
+
+    rows = pieces.drop("sequence_id", "offset")
+    return _pack(rows.select(F.struct("*").alias("row")), unwrapped, rows.schema, capacity, packer_items)
+
+
+def pack_documents(documents: DataFrame, cutter: Cutter) -> DataFrame:
+    """:func:`pack` the ``cutter``'s pieces in the very tasks that cut them, so that no id leaves its task twice."""
+    return _pack(cutter.texts(documents), cutter.cut, cutter.schema, cutter.max_tokens, PACKER_ITEMS)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -89,13 +75,43 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_partitions(items: DataFrame, capacity: int, packer_items: int) -> Stored:
-    """Add ``bin``, ``offset`` and ``residual``, which is the bin's fill if it moves up a level and else null."""
-    schema = StructType([*items.schema, *StructType.fromDDL(_PLACEMENT)])
-    return store(items.mapInArrow(partial(_pack_batches, capacity=capacity, packer_items=packer_items), schema))
+def _pack(source: DataFrame, cut: Callable, schema: StructType, capacity: int, packer_items: int) -> DataFrame:
+    """Pack the pieces, of this ``schema``, that ``cut`` makes of each partition's batches."""
+    if packer_items < FAN_IN:
+        raise ValueError(f"A packer must take at least {FAN_IN} items.")
+    packer = partial(_pack_batches, capacity=capacity, packer_items=packer_items)
+    with_rows = StructType.fromDDL(_PLACED).add("row", schema)
+    levels, is_root = [store(source.mapInArrow(lambda batches: packer(_as_items(cut(batches))), with_rows))], False
+    while not is_root:
+        residuals = levels[-1].rows.where(F.col("residual").isNotNull() & (F.col("item") == F.col("bin")))
+        # Packers are given half of what they can take, as a hash deals the bins out unevenly.
+        n_packers = math.ceil(2 * max(residuals.count(), 1) / packer_items)
+        dealt = residuals.select("item", F.col("residual").alias("size")).repartitionById(
+            n_packers, F.pmod(F.hash("item", F.lit(len(levels))), F.lit(n_packers))
+        )
+        levels.append(store(dealt.sortWithinPartitions("item").mapInArrow(packer, _PLACED)))
+        is_root = n_packers == 1
+
+    moves = levels.pop()
+    while len(levels) > 1:
+        moves = store(_moved(levels.pop().rows, moves))
+    placed = levels[0].rows
+    moved = _moved(placed.where(F.col("residual").isNotNull()), moves)
+    everything = placed.where(F.col("residual").isNull()).unionByName(moved)
+    return everything.select("row.*", F.col("bin").alias("sequence_id"), "offset")
+
+
+def _as_items(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece as a ``row`` with its ``size`` and an ``item`` number that no other partition uses."""
+    first = TaskContext.get().partitionId() << _PARTITION_SHIFT
+    for batch in pieces:
+        items, sizes = np.arange(first, first + batch.num_rows), batch["length"].cast(pa.int64()).fill_null(0)
+        first += batch.num_rows
+        yield pa.record_batch({"item": items, "size": sizes, "row": batch.to_struct_array()})
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], capacity: int, packer_items: int) -> Iterator[pa.RecordBatch]:
+    """Place each item in a ``bin`` at an ``offset``. ``residual`` is the bin's fill if it moves up, and else null."""
     for items in _portions(batches, packer_items):
         sizes = items["size"].to_numpy()
         bins, offsets = best_fit(sizes, capacity)
@@ -103,8 +119,9 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], capacity: int, packer_items
         underfull = np.flatnonzero((bins == np.arange(len(bins))) & (fills < NEARLY_FULL * capacity))
         passed_up = underfull[np.argsort(fills[underfull], kind="stable")[: packer_items // FAN_IN]]
         residuals = pa.array(fills[bins], mask=~np.isin(bins, passed_up))
-        columns = [*items.columns, items["item"].take(bins), offsets, residuals]
-        yield from pa.table(columns, names=[*items.column_names, "bin", "offset", "residual"]).to_batches()
+        carried = items.drop_columns("size")
+        columns = [items["item"].take(bins), offsets, residuals, *carried.columns]
+        yield from pa.table(columns, names=["bin", "offset", "residual", *carried.column_names]).to_batches()
 
 
 def _portions(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:

@@ -1,12 +1,14 @@
 """Tokenising documents and cutting those that are longer than a training sequence."""
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapstar.llm.batches import bounded_slices, ranges
 from tapstar.llm.text import or_empty
@@ -14,42 +16,69 @@ from tapstar.llm.tokens import TextEncoder, WordEncoder, load_tokenizer, share_t
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
-_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _BYTES_AT_ONCE = 4 << 20
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = SEQUENCE_TOKENS, by_word: bool = False
-) -> DataFrame:
-    """Each document's ids and a closing ``end_id``, in pieces of ``max_tokens``; only the last may be shorter.
+class Cutter:
+    """Cuts each document's ids and a closing ``end_id`` into pieces of ``max_tokens``; only the last may be shorter.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length``, and ``ids`` as
-    little-endian unsigned 32-bit integers. Set ``by_word`` for a tokenizer that drops white space: the ids are the
-    same, several times sooner.
+    A piece has its ``doc_id``, its number ``piece`` from 0, ``start`` (the document's ids before it), ``length``,
+    and the checksum ``ids_crc32`` of its ``ids``. These are little-endian unsigned 32-bit integers, left out unless
+    ``with_ids``. Set ``by_word`` for a tokenizer that suits :class:`WordEncoder`: the ids are the same, several
+    times sooner.
 
     A null or empty text is one piece holding ``end_id``. Long texts lose nothing. Null ids and repeated rows each
     give their pieces, other columns are ignored, and no documents give no rows.
     """
-    shared = share_tokenizer(documents.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (WordEncoder if by_word else TextEncoder)(load_tokenizer(shared))
+    def __init__(
+        self,
+        spark: SparkSession,
+        tokenizer_path: str,
+        end_id: int,
+        max_tokens: int = SEQUENCE_TOKENS,
+        by_word: bool = False,
+        with_ids: bool = True,
+    ):
+        self.tokenizer = share_tokenizer(spark, tokenizer_path)
+        self.encoder = WordEncoder if by_word else TextEncoder
+        self.end_id = end_id
+        self.max_tokens = max_tokens
+        self.schema = StructType.fromDDL(_SCHEMA + ", ids binary" * with_ids)
+
+    def pieces(self, documents: DataFrame) -> DataFrame:
+        """One row per piece."""
+        return self.texts(documents).mapInArrow(self.cut, self.schema)
+
+    @staticmethod
+    def texts(documents: DataFrame) -> DataFrame:
+        """The documents as :meth:`cut` takes them."""
+        return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of one partition's texts."""
+        encoder = self.encoder(load_tokenizer(self.tokenizer))
         for batch in batches:
             for some in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][some])
-                closed = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
-                yield _pieces(batch["doc_id"][some], closed, np.diff(offsets) + 1, max_tokens)
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(cut, _SCHEMA)
-
-
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
-    counts = -(-sizes // max_tokens)
-    owners = np.repeat(np.arange(len(sizes)), counts)
-    numbers = ranges(np.zeros_like(counts), counts)
-    lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
-    bounds = (np.append(0, np.cumsum(lengths)) * ID_TYPE.itemsize).astype(np.int32)
-    content = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
-    columns = [doc_ids.take(owners), numbers.astype(np.int32), numbers * max_tokens, lengths, content]
-    return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+                closed = np.insert(ids, offsets[1:], self.end_id).astype(ID_TYPE, copy=False)
+                yield self._cut_ids(batch["doc_id"][some], closed, np.diff(offsets) + 1).select(self.schema.names)
+
+    def _cut_ids(self, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        counts = -(-sizes // self.max_tokens)
+        owners = np.repeat(np.arange(len(sizes)), counts)
+        numbers = ranges(np.zeros_like(counts), counts)
+        lengths = np.minimum(sizes[owners] - numbers * self.max_tokens, self.max_tokens)
+        bounds = (np.append(0, np.cumsum(lengths)) * ID_TYPE.itemsize).astype(np.int32)
+        content = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(owners),
+                "piece": numbers.astype(np.int32),
+                "start": numbers * self.max_tokens,
+                "length": lengths,
+                "ids_crc32": [zlib.crc32(piece.as_buffer()) for piece in content],
+                "ids": content,
+            }
+        )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tapstar.llm import chat_trees, sharding, toxicity
 from tapstar.llm.decontamination import find_contamination
 from tapstar.llm.line_dedup import dedup_lines
-from tapstar.llm.packing import pack
-from tapstar.llm.pieces import token_pieces
+from tapstar.llm.packing import pack_documents
+from tapstar.llm.pieces import Cutter
 from tapstar.llm.quality_rules import BASE_THRESHOLDS, judge_quality
 from tapstar.llm.secret_rules import BASE_RULES
 from tapstar.llm.secret_scan import BlobLedger
@@ -93,13 +93,12 @@ def document_shards(spark: SparkSession, folder: str, output: str | None = None)
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return pack(pretraining_pieces(read_table(spark, folder, "documents")).drop("ids"))
+    return pack_documents(read_table(spark, folder, "documents"), pretraining_cutter(spark, with_ids=False))
 
 
-def pretraining_pieces(documents: DataFrame) -> DataFrame:
-    """The documents' token pieces under the pretraining tokenizer, each with the ``ids_crc32`` of its ``ids``."""
-    pieces = token_pieces(documents, tokenizer_file(PRETRAINING_TOKENIZER), END_OF_DOCUMENT, by_word=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def pretraining_cutter(spark: SparkSession, with_ids: bool = True) -> Cutter:
+    """How documents become token pieces for pretraining."""
+    return Cutter(spark, tokenizer_file(PRETRAINING_TOKENIZER), END_OF_DOCUMENT, by_word=True, with_ids=with_ids)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tapstar.llm import queries
-from tapstar.llm.packing import best_fit, pack, sequences
-from tapstar.llm.pieces import ID_TYPE, token_pieces
+from tapstar.llm import queries, tokens
+from tapstar.llm.packing import best_fit, pack, pack_documents, sequences
+from tapstar.llm.pieces import ID_TYPE, Cutter
 from tapstar.llm.tokens import tokenizer_file
 from tests.llm.corpora import documents, given, odd_documents, with_clashes
 from tests.support import assert_same_rows, table
@@ -33,11 +34,22 @@ def fills_of(packed, capacity):
     return list(fills.values())
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.PRETRAINING_TOKENIZER, True), (queries.CHAT_TOKENIZER, False)])
+@pytest.mark.parametrize("name, by_word", [(queries.PRETRAINING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     rows = [*odd_documents(), (1, "a " * 99), (2, "a " * 100), (3, "It's 12́ ́x\x1cy\x85z 's")]
-    pieces = token_pieces(documents(spark, rows), tokenizer_file(name), 0, max_tokens=100, by_word=by_word)
-    assert_same_rows(pieces, pieces_by_hand(rows, name, 100))
+    pieces = Cutter(spark, tokenizer_file(name), 0, max_tokens=100, by_word=by_word).pieces(documents(spark, rows))
+    assert_same_rows(pieces.drop("ids_crc32"), pieces_by_hand(rows, name, 100))
+
+
+def test_encoding_by_word_changes_no_id_even_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 500)
+    tokenizer, choice = Tokenizer.from_file(tokenizer_file(queries.PRETRAINING_TOKENIZER)), random.Random(3)
+    encoder, parts = tokens.WordEncoder(tokenizer), [*"aJÉßÿİΣ語7 \n\x1c\xa0.,!?'×\u030c", "'s", "<|endoftext|>", "the"]
+    for _ in range(10):
+        texts = ["".join(choice.choices(parts, k=choice.randrange(30))) for _ in range(200)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_an_item_goes_where_it_leaves_the_least_room():
@@ -66,7 +78,7 @@ def test_a_piece_above_the_capacity_is_refused(spark):
 
 
 def test_sequences_hold_each_piece_at_its_offset(spark):
-    packed = pack(queries.pretraining_pieces(documents(spark, odd_documents())))
+    packed = pack_documents(documents(spark, odd_documents()), queries.pretraining_cutter(spark))
     found = [
         (piece.doc_id, piece.piece, row.ids[4 * piece.offset : 4 * (piece.offset + piece.length)])
         for row in sequences(packed).collect()
@@ -76,7 +88,7 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
 
 
 def test_no_documents(spark):
-    assert pack(queries.pretraining_pieces(documents(spark, []))).collect() == []
+    assert pack_documents(documents(spark, []), queries.pretraining_cutter(spark)).collect() == []
 
 
 def test_the_given_documents(spark, given_tables):
