@@ -4,17 +4,20 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns they were given, whatever their names. No documents give no rows at every stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstar.llm.decontamination import drop_contaminated
 from tapstar.llm.line_dedup import as_documents, dedup_lines
-from tapstar.llm.packing import pack
+from tapstar.llm.packing import pack_documents
 from tapstar.llm.quality_rules import keep_quality
-from tapstar.llm.queries import pretraining_pieces
+from tapstar.llm.queries import pretraining_cutter
 from tapstar.llm.simhash import drop_near_duplicates
 from tapstar.llm.tables import store
 from tapstar.sources.inputs import read_table
+from tapstar.sources.sinks import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end-of-document id alone, and repeated rows are each packed.
     """
-    columns = "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
-    return pack(pretraining_pieces(docs)).select(*columns)
+    return pack_documents(docs, pretraining_cutter(spark))
 
 
 STAGES = [
@@ -63,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it again."""
+    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it again.
+
+    Only the last result stays there.
+    """
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).rows
-    return docs
+    with ExitStack() as written:
+        for _, stage in filters:
+            docs = written.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+        return store(last(spark, docs, sf_dir)).rows
