@@ -8,7 +8,7 @@ ever longer chains prune the candidates, and only the survivors get the full Ham
 
 A crowded bucket is split by the same principle. The chain of ``l`` segments allows ``l - 1`` differences, so of
 ``l`` parts of its bits that are not yet in the key, one is equal and joins the key. What is still crowded when the
-chain has gone round the ring is cut into slices that meet two by two. Either way no link is lost.
+chain covers the whole ring is cut into slices that meet two by two. Either way no link is lost.
 """
 
 from collections.abc import Iterator

@@ -32,9 +32,9 @@ PRETRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES`` and by the rules that block its aliases."""
-    return judge_urls(read_table(spark, folder, "pages"), constant_table(spark, URL_RULES, RULE_SCHEMA))
+def url_verdicts(spark: SparkSession, folder: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page by ``URL_RULES``, following its own links and a crawl's ``redirects`` to its aliases."""
+    return judge_urls(read_table(spark, folder, "pages"), constant_table(spark, URL_RULES, RULE_SCHEMA), redirects)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
