@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapstar.functions.sql_text import literal, quoted
@@ -99,7 +100,8 @@ class Warehouse:
             self._attached.pop(self.identifier(layer, table), None)
             self.attach(layer, table)
         else:
-            others = self.read(layer, table).join(rows.select(column).distinct(), column, "anti")
+            replaced = [value for (value,) in rows.select(column).distinct().collect()]
+            others = self.read(layer, table).where(~F.col(column).isin(replaced).eqNullSafe(True))
             self.replace(layer, table, rows.unionByName(others), [column])
 
     def has(self, layer: str, table: str) -> bool:
