@@ -28,6 +28,7 @@ BITS = 64
 MAX_BUCKET_SIZE = 2048
 # A fifth split would copy each fingerprint of a bucket 720 times; slices are cheaper by then.
 _MAX_SPLITS = 4
+_NEIGHBOURS = 32
 _MEMBERS_AT_ONCE = 1 << 17
 _LINKS_AT_ONCE = 1 << 20
 
@@ -66,7 +67,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket_size:
     """
     ring = Ring(max_distance)
     buckets = _buckets(store(fingerprints.select("fingerprint").distinct()).rows, ring, max_bucket_size)
-    members = buckets.groupBy("start", "bucket").agg(F.collect_list("fingerprint").alias("members"))
+    members = buckets.groupBy("start", "bucket").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     shared = members.where(F.size("members") > 1).select("start", "members")
     return store(shared.mapInArrow(partial(_link_buckets, ring=ring), "a long, b long")).rows
 
@@ -114,35 +115,52 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.
             buckets = batch["members"].filter(batch["start"].to_numpy() == start)
             for some in bounded_slices(buckets.value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
                 members, offsets = flat(buckets[some])
-                roots = _roots(len(members), _close_pairs(members.view(np.uint64), offsets, ring, start))
+                roots = _connect(members.view(np.uint64), offsets, ring, start)
                 linked = members != members[roots]
                 yield pa.record_batch([members[roots][linked], members[linked]], names=["a", "b"])
 
 
-def _close_pairs(members: np.ndarray, offsets: np.ndarray, ring: Ring, start: int) -> Iterator[np.ndarray]:
-    """The positions of close members of one bucket, for all buckets at once and by their distance in the list."""
+def _connect(members: np.ndarray, offsets: np.ndarray, ring: Ring, start: int) -> np.ndarray:
+    """For each member of some buckets, the position of the first that links within its bucket connect it with.
+
+    Neighbours in the list are compared first. That joins most of a dense cluster, and only members that are
+    still apart need to be compared afterwards.
+    """
+    places, sizes = np.arange(len(members)), np.diff(offsets)
+    stops = np.repeat(offsets[1:], sizes)
+    nearby = _close_pairs(members, places + 1, np.minimum(places + 1 + _NEIGHBOURS, stops), ring, start)
+    roots = _folded(places, nearby)
+
+    unfinished = np.flatnonzero(np.repeat(sizes > _NEIGHBOURS + 1, sizes))
+    order = unfinished[np.argsort(roots[unfinished], kind="stable")]
+    apart_from = np.searchsorted(roots[order], roots[order], side="right")
+    others = _close_pairs(members[order], apart_from, np.searchsorted(unfinished, stops[order]), ring, start)
+    return _folded(roots, (order[pairs] for pairs in others))
+
+
+def _close_pairs(members: np.ndarray, firsts: np.ndarray, stops: np.ndarray, ring: Ring, start: int) -> Iterator:
+    """The positions of close pairs, of each member with those from its entry in ``firsts`` to that in ``stops``."""
     chains = [(_mask(ring.bits(start, length)), length) for length in range(2, ring.size)]
-    left = np.arange(len(members))
-    following = np.repeat(offsets[1:], np.diff(offsets)) - left - 1
-    for gap in range(1, following.max() + 1):
-        left = left[following[left] >= gap]
-        viable, differing = left, members[left] ^ members[left + gap]
+    left, counts = np.arange(len(members)), stops - firsts
+    for step in range(counts.max(initial=0)):
+        left = left[counts[left] > step]
+        viable, differing = left, members[left] ^ members[firsts[left] + step]
         for mask, share in chains:
             within = np.bitwise_count(differing & mask) < share
             viable, differing = viable[within], differing[within]
         close = viable[np.bitwise_count(differing) < ring.size]
-        yield np.stack([close, close + gap])
+        yield np.stack([close, firsts[close] + step])
 
 
-def _roots(size: int, links: Iterator[np.ndarray]) -> np.ndarray:
-    """For each of ``size`` positions the smallest that the links connect it with, holding few links at a time."""
-    roots, waiting, n_waiting = np.arange(size), [], 0
+def _folded(roots: np.ndarray, links: Iterator[np.ndarray]) -> np.ndarray:
+    """The smallest connected position for each, after further links, of which few are held at a time."""
+    roots, waiting, n_waiting = roots.copy(), [], 0
     for pairs in links:
-        if n_waiting > _LINKS_AT_ONCE:
-            roots, waiting, n_waiting = _united(roots, np.hstack(waiting)), [], 0
         waiting.append(pairs)
         n_waiting += pairs.shape[1]
-    return _united(roots, np.hstack(waiting))
+        if n_waiting > _LINKS_AT_ONCE:
+            roots, waiting, n_waiting = _united(roots, np.hstack(waiting)), [], 0
+    return _united(roots, np.hstack(waiting)) if waiting else roots
 
 
 def _united(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
