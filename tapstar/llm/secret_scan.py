@@ -51,8 +51,7 @@ class BlobLedger:
         pending = store(self._pending(holders, rules))
         if pending.size:
             texts = history.select(holder, _blob().alias("blob"), F.make_valid_utf8(or_empty("text")).alias("text"))
-            # Matching on the holder too spreads the copies of one blob over all partitions.
-            chosen = texts.join(pending.for_join(), ["holder", "blob"]).drop("holder")
+            chosen = _with_rules_due(texts, holders, pending.rows).where(F.size("rules") > 0)
             entries = chosen.mapInArrow(partial(_scan_batches, rules=rules), from_arrow_schema(_ENTRIES))
             self.table.write(self.table.next_batch(), entries)
         located = holders.join(store(self._spans(rules)).rows, "blob", "left")
@@ -80,6 +79,19 @@ class BlobLedger:
         return current.agg(F.transform(in_order, span).alias("spans"))
 
 
+def _with_rules_due(texts: DataFrame, holders: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each row's ``blob`` and ``text``, and the ``rules`` to apply to it.
+
+    Most rows are due the same: all rules in a first run, none later, one after it changed. Only the exceptions are
+    joined, so the texts are not shuffled while those are few. Matching on the holder spreads the copies of a blob.
+    """
+    due = holders.join(pending, ["holder", "blob"], "left").withColumn("rules", F.coalesce("rules", F.array()))
+    usual = due.groupBy("rules").count().orderBy(F.desc("count")).first().rules
+    usual = F.lit(usual).cast("array<string>")
+    joined = texts.join(store(due.where(F.col("rules") != usual).distinct()).for_join(), ["holder", "blob"], "left")
+    return joined.select("blob", "text", F.coalesce("rules", usual).alias("rules"))
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
