@@ -1,8 +1,8 @@
 """Scoring toxicity with a sparse logistic regression over hashed words, word pairs and skip-grams.
 
 Labelled texts are dealt into shards of bounded size. Each task learns from one shard by FTRL-proximal, and the
-shards' weights are averaged. The L1 penalty leaves few of them, never more than ``N_FEATURES``, so they are
-broadcast and a corpus is scored in one pass without a shuffle.
+shards' weights are averaged by their numbers of examples. The L1 penalty leaves few of them, never more than
+``N_FEATURES``, so they are broadcast and a corpus is scored in one pass without a shuffle.
 """
 
 import math
@@ -78,11 +78,12 @@ def train(
     is toxic, a null id or label teaches nothing, and a repeated document is learnt from as often as it comes.
     Without any example every score is 0.5.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    toxic = F.col("toxic").cast("int")
+    known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     sample = store(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_examples))
     labelled = documents.select("doc_id", or_empty("text").alias("text")).join(sample.for_join(), "doc_id")
-    examples = store(labelled.withColumn("bytes", F.octet_length("text"))).rows
-    n_shards = math.ceil((examples.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
+    examples, n_examples, n_bytes = store(labelled)
+    n_shards = math.ceil(max(n_bytes, 1) / shard_bytes)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, answers = [], []
@@ -90,9 +91,9 @@ def train(
             texts += map(_features, each_list(batch["words"]))
             answers += batch["toxic"].to_pylist()
         if texts:
-            weights = learner.fit(texts, answers, N_FEATURES).astype(np.float64)
+            weights = learner.fit(texts, answers, N_FEATURES).astype(np.float64) * len(texts) / n_examples
             features = np.flatnonzero(weights)
-            yield pa.record_batch([features, weights[features] / n_shards], names=["feature", "weight"])
+            yield pa.record_batch([features, weights[features]], names=["feature", "weight"])
 
     shard = F.pmod(F.hash("doc_id"), F.lit(n_shards))
     dealt = examples.repartitionById(n_shards, shard).sortWithinPartitions("doc_id", "text")
