@@ -1,5 +1,6 @@
 """The scheduled jobs from end to end, and what they publish."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from tapstar.sources.landing import Landing
 from tapstar.sources.warehouse import GOLD, LAYERS, MissingTableError, Warehouse
 from tests import by_hand
 from tests.odd_files import TEXT, parquet_bytes
+from tests.small_network import write_network
 from tests.support import (
     assert_defined_as,
     assert_same_rows,
@@ -141,6 +143,27 @@ def test_a_rebuild_replaces_all_but_the_raw_tables(product):
     assert_defined_as(warehouse.view(GOLD, views.MONTHLY_VIEW), "kpi_monthly_by_mode", expected)
 
 
+def test_the_command_line_publishes_places_and_history_and_backfills_keys(spark, given_tables, output, tmp_path):
+    network = write_network(given_tables, tmp_path / "network")
+    queries.first_full_load(spark, network, output)
+    content = b"JOUR;ID_REFA_LDA;ID_LIEU;NB_VALD\n03/01/2022;10;;7\n03/01/2022;;88;2\n"
+    landing = write_files(tmp_path / "landing", {TEXT + "2022S1_NB_FER.csv": content})
+    shutil.copy(f"{network}/special_days.parquet", output)
+    for command in (
+        ["refresh-ridership", "--landing", landing],
+        ["backfill-key", "--column", "id_lieu", "--type", "INCONNU_LIEU"],
+        ["publish-places"],
+        ["publish-history"],
+    ):
+        cli.main([*command, "--warehouse", output])
+
+    warehouse = Warehouse(spark, output)
+    assert_same_rows(warehouse.view(GOLD, facts.DAILY_TABLE).select("id_point"), [("10",), ("88",)])
+    traffic = warehouse.view(GOLD, "kpi_trafic_lieu_mensuel").select("nom", "total_validations")
+    assert_same_rows(traffic, [("Aire Nord", 7), ("Pôle Nord", 7), (None, 2), (None, 2)])
+    assert_same_rows(warehouse.view(GOLD, "hierarchie_arrets_datee").select("zone_name"), [("Pôle Nord",)])
+
+
 def test_views_follow_a_replaced_fact(spark, given_tables, warehouse):
     queries.gold_facts_publish(spark, given_tables, warehouse.root)
     assert warehouse.view(GOLD, views.MONTHLY_VIEW).select("mode_reseau").distinct().count() == 2

@@ -78,7 +78,7 @@ def test_the_search_for_repeats_opens_only_the_periods_that_arrive(spark, wareho
 
 
 def test_watching_a_folder_loads_what_has_landed_since(warehouse, tmp_path):
-    files = {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}
+    files = {TEXT + "2015S1_NB_FER (été+1) 100% [x].csv": b"NB_VALD\n1\n", TEXT + "2015S2_NB_FER.csv": b""}
     files[RECENT + "ferre-1er-trimestre.parquet"] = parquet_bytes({"nb_vald": [2]})
     for path, content in files.items():
         landing = write_files(tmp_path / "landing", {path: content})
