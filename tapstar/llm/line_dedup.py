@@ -41,7 +41,7 @@ def dedup_lines(
     keyed = store(_keyed_lines(documents, min_chars)).rows
     for number, batch in enumerate(_descending_ranges(keyed, batches)):
         runs.add(number, keyed.where(batch))
-    return _drop_common(documents, keyed, runs, min_documents)
+    return _drop_common(documents, keyed, runs.merged(), min_documents)
 
 
 def dedup_batch(
@@ -53,7 +53,7 @@ def dedup_batch(
     """
     keyed = store(_keyed_lines(documents, min_chars)).rows
     runs.add(batch, keyed)
-    return _drop_common(documents, keyed, runs, min_documents)
+    return _drop_common(documents, keyed, runs.look_up(keyed), min_documents)
 
 
 def as_documents(deduplicated: DataFrame, columns: list[str]) -> DataFrame:
@@ -80,8 +80,8 @@ def _descending_ranges(keyed: DataFrame, batches: int) -> list[Column]:
     return [doc_id > cuts[0], *middle, (doc_id <= cuts[-1]) | doc_id.isNull()]
 
 
-def _drop_common(documents: DataFrame, keyed: DataFrame, runs: LineRuns, min_documents: int) -> DataFrame:
-    common = store(runs.merged().where(F.col("n_documents") >= min_documents).drop("n_documents"))
+def _drop_common(documents: DataFrame, keyed: DataFrame, totals: DataFrame, min_documents: int) -> DataFrame:
+    common = store(totals.where(F.col("n_documents") >= min_documents).drop("n_documents"))
     lost = keyed.join(common.for_join(), "line_hash").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     drops = lost.groupBy(F.struct("doc_id", "digest").alias("document")).agg(F.collect_set("position").alias("drops"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapstar.functions.sql_text import literal
-from tapstar.operators.frames import constant_table
+from tapstar.operators.frames import constant_table, union_all
 from tapstar.sources import folders
 
 SCHEMA = "line_hash binary, n_documents bigint, keeper bigint"
@@ -79,6 +79,13 @@ class LineRuns:
         tables = [self._read(run) for run in reversed(self.live() if runs is None else runs)]
         return reduce(_merge, tables) if tables else constant_table(self.spark, [], SCHEMA)
 
+    def look_up(self, hashes: DataFrame) -> DataFrame:
+        """Like :meth:`merged` for the given ``line_hash`` values alone, which shuffles no run."""
+        entries = union_all([constant_table(self.spark, [], SCHEMA), hashes.select("line_hash").distinct()])
+        for run in self.live():
+            entries = _merge(entries, self._read(run), "left")
+        return entries
+
     def unseen(self, hashes: DataFrame, runs: Sequence[Run] | None = None) -> DataFrame:
         """The rows of ``hashes`` whose ``line_hash`` is in no run, by one merge anti-join per run."""
         for run in self.live() if runs is None else runs:
@@ -116,9 +123,9 @@ class LineRuns:
         return entries
 
 
-def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+def _merge(newer: DataFrame, older: DataFrame, how: str = "full") -> DataFrame:
     """Two runs as one. Grouping their union would not do: Spark 4.1 then counts on buckets that it does not read."""
-    both = newer.join(older.toDF("line_hash", "n_before", "keeper_before").hint("merge"), "line_hash", "full")
+    both = newer.join(older.toDF("line_hash", "n_before", "keeper_before").hint("merge"), "line_hash", how)
     n_documents = F.zeroifnull("n_documents") + F.zeroifnull("n_before")
     return both.select("line_hash", n_documents, F.coalesce("keeper", "keeper_before")).toDF(*newer.columns)
 
