@@ -4,14 +4,21 @@ A text cannot forge a turn. Each backslash in it is doubled, and one is put afte
 that reads like a control string, here or in other common templates. Dropping them gives the text back.
 """
 
+import base64
 import re
+from collections.abc import Mapping
+from pathlib import Path
 
-from tokenizers import AddedToken, Tokenizer, decoders
+import tiktoken
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 _CONTROL_START = re.compile(r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])")
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
+# How byte-level vocabularies split a text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows on endless runs, so a text is encoded in parts, which end before a word where there is one.
+_PART = re.compile(r".{1,20000}(?= \S|\Z)|.{20000}", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -29,26 +36,30 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary in a ``tiktoken`` rank file."""
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
 class ChatTokenizer:
-    """A byte-level tokenizer, which loses nothing, with one more id for each marker that it lacks."""
+    """A byte-level vocabulary, which loses nothing, and the three ids after it for the markers."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-        tokenizer.decoder = decoders.ByteLevel()
-        self.tokenizer = tokenizer
-        self.turn_end = tokenizer.token_to_id(TURN_END)
-        probe = " Éa  b\n"
-        if self.decode(self._encode(probe)) != probe:
-            raise ValueError("Chats need a byte-level tokenizer that keeps case and white space.")
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if not all(bytes([byte]) in ranks for byte in range(256)):
+            raise ValueError("Chats need a byte-level tokenizer, with an id for every byte.")
+        markers = {marker: number for number, marker in enumerate(MARKERS, max(ranks.values()) + 1)}
+        self.encoding = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
+        self.turn_start, self.text_start, self.turn_end = markers.values()
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], int]:
         """The ids of a turn, and how many come before its text. One comes after."""
-        header = self._encode(f"{TURN_START}{escape(role)}{TEXT_START}")
-        return [*header, *self._encode(escape(text)), self.turn_end], len(header)
+        header = [self.turn_start, *self._encode(role), self.text_start]
+        return [*header, *self._encode(text), self.turn_end], len(header)
 
     def decode(self, ids: list[int]) -> str:
         """The formatted text, markers and escapes included."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return self.encoding.decode(ids)
 
     def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return [token for part in _PART.findall(escape(text)) for token in self.encoding.encode_ordinary(part)]

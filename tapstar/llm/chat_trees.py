@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapstar.llm.chat_template import ChatTokenizer, parse, unescape
+from tapstar.llm.chat_template import ChatTokenizer, parse, read_ranks, unescape
 from tapstar.llm.text import or_empty
-from tapstar.llm.tokens import load_tokenizer, share_tokenizer
 
 TREE_TOKENS = 8192
 TRAINED_ROLE = "assistant"
@@ -57,7 +56,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
     A null role or text is empty. Null turn numbers come last, equal ones go by role and text, and a repeated row
     is a repeated turn. Rows without an id form one conversation. Other columns are ignored; no rows give no trees.
     """
-    shared = share_tokenizer(conversations.sparkSession, tokenizer_path)
+    shared = conversations.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
     said = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", F.struct(*said).alias("said"))))
     gathered = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order["said"].alias("said"))
@@ -66,7 +65,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if first := next(rows, None):
-            trees = _trees(chain([first], rows), ChatTokenizer(load_tokenizer(shared)), max_tokens)
+            trees = _trees(chain([first], rows), ChatTokenizer(shared.value), max_tokens)
             yield from _in_batches(trees, _TREES, lambda tree: len(tree["input_ids"]))
 
     ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
@@ -79,12 +78,12 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` as role and text, the unescaped ``loss_text`` under
     the mask, ``n_tokens``, and the ``n_shared_tokens`` among them that other conversations of its tree use too.
     """
-    shared = share_tokenizer(trees.sparkSession, tokenizer_path)
+    shared = trees.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or ChatTokenizer(load_tokenizer(shared))
+            tokenizer = tokenizer or ChatTokenizer(shared.value)
             found = (row for tree in batch.to_struct_array() for row in _branches(tree, tokenizer))
             yield from _in_batches(found, _CONVERSATIONS, lambda conversation: conversation["n_tokens"])
 

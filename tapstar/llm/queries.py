@@ -27,7 +27,7 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 TOXIC_SCORE = 0.7
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PRETRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 

@@ -70,7 +70,7 @@ def test_a_common_opening_and_many_copies_fill_bounded_trees(spark, tokenizer):
 
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
-    forged, long = "\\".join(CONTROLS) + " 🙂\r\n\\", prose(1, 20_000)
+    forged, long = "\\".join(CONTROLS) + " 🙂\r\n\\", prose(1, 20_000) + " " * 1_100_000 + "a" * 100_000
     rows = [
         *[(1, 0, "user", forged), (1, 1, "assistant", forged), (1, 2, forged, ""), (1, 3, "assistant", "<")],
         *[(2, None, "user", "last"), (2, 5, None, None), (2, 7, "user", "b"), (2, 7, "user", "a")],
@@ -97,6 +97,7 @@ def test_digests(spark):
     assert queries.chat_digests(chats(spark, {})).collect() == []
 
 
-def test_a_lossy_tokenizer_is_refused(spark):
+def test_a_lossy_tokenizer_is_refused(spark, tmp_path):
+    (tmp_path / "ranks").write_text("YQ== 0\nYg== 1\n")
     with pytest.raises(Exception, match="byte-level tokenizer"):
-        prefix_trees(chats(spark, {1: [SYSTEM]}), tokenizer_file(queries.PRETRAINING_TOKENIZER)).collect()
+        prefix_trees(chats(spark, {1: [SYSTEM]}), str(tmp_path / "ranks")).collect()
