@@ -5,7 +5,7 @@ one before, so appending its remaining turns writes the tree depth-first. The so
 at a token budget: a system prompt that opens a third of all chats is spread over many tasks and many trees.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -59,8 +59,8 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
     shared = conversations.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
     said = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", F.struct(*said).alias("said"))))
-    gathered = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order["said"].alias("said"))
-    keyed = gathered.withColumn("path", F.transform("said", lambda turn: F.xxhash64(turn)))
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+    gathered = conversations.groupBy(key).agg(in_order["said"].alias("said"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -68,8 +68,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
             trees = _trees(chain([first], rows), ChatTokenizer(shared.value), max_tokens)
             yield from _in_batches(trees, _TREES, lambda tree: len(tree["input_ids"]))
 
-    ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.drop("path").mapInArrow(build, from_arrow_schema(_TREES))
+    return _in_tree_order(gathered).mapInArrow(build, from_arrow_schema(_TREES))
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -90,6 +89,17 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     return trees.select(*_TREES.names).drop("position_ids").mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
 
+def _in_tree_order(gathered: DataFrame) -> DataFrame:
+    """``conv_id`` and ``said``, sorted where a first turn is shared. The other conversations need not move again."""
+    openings = gathered.select("key", F.xxhash64(F.col("said")[0]).alias("opening"))
+    common = openings.groupBy("opening").count().where(F.col("count") > 1)
+    related = openings.join(common, "opening", "left_semi").select("key").hint("shuffle_hash")
+    alone, together = (gathered.join(related, "key", how) for how in ("left_anti", "left_semi"))
+    keyed = together.withColumn("path", F.transform("said", lambda turn: F.xxhash64(turn)))
+    ordered = keyed.repartitionByRange("path", "key").sortWithinPartitions("path", "key")
+    return ordered.drop("path").union(alone).select("key.conv_id", "said")
+
+
 @dataclass
 class _Tree:
     """A tree being written. Only the ``branch`` of the latest conversation can still be shared."""
@@ -162,7 +172,7 @@ def _branches(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[dict]
         }
 
 
-def _in_batches(rows: Iterator[dict], schema: pa.Schema, tokens_of) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterator[dict], schema: pa.Schema, tokens_of: Callable) -> Iterator[pa.RecordBatch]:
     held, n_tokens = [], 0
     for row in rows:
         held.append(row)
