@@ -76,8 +76,10 @@ def write_shards(
     """
     directory = store(plan_shards(documents, max_bytes, keys))
     assigned = assign_shards(documents, directory.rows, keys)
-    # With partitions to spare, few shards have to share a task.
-    writer = assigned.repartition(4 * directory.size, "shard").write.partitionBy("shard")
+    # A task takes the shards that start with its number in binary, and so an equal share of the addresses.
+    n_bits = min(directory.size, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    task = F.conv(F.rpad(F.substring("shard", 2, n_bits), n_bits, "0"), 2, 10).cast("int")
+    writer = assigned.repartitionById(1 << n_bits, task).write.partitionBy("shard")
     writer.parquet(f"{folder}/shards", compression="zstd")
     directory.rows.write.parquet(f"{folder}/directory")
     return documents.sparkSession.read.parquet(f"{folder}/directory")
