@@ -1,5 +1,6 @@
 """Reading landed files, against a file-by-file reading in plain Python."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 from itertools import pairwise
@@ -115,6 +116,17 @@ def test_a_storage_failure_fails_the_job_and_condemns_no_file(spark, tmp_path, l
         landing.manifest().collect()
 
 
+def test_a_split_may_fall_anywhere_even_inside_a_line_end(spark, tmp_path):
+    text = "\ufeffJOUR\n" + "".join(random.Random(5).choices(["\n", "\r\n", "é", "7", " ", "🚇"], k=260)) + "\n"
+    files = {f"{TEXT}2020S1_NB_FER_{name}.txt": text.encode(name) for name in ("utf-8", "utf-16-le", "utf-16-be")}
+    expected = [row for file in files.items() for row in by_hand.read_file(*file).scanned_rows()]
+    landing = LandingFolder.at(spark, write_files(tmp_path, files), large_file_bytes=1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
+        delivery = landing.open()
+        assert not delivery.large.unsplit
+        assert_same_rows(delivery.rows(CommonLayout()), expected)
+
+
 def test_files_that_the_locale_hides_are_not_lost_silently(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_file_name_encoding", lambda _: "ANSI_X3.4-1968")
     LandingFolder.at(spark, write_files(tmp_path, {TEXT + "2015S1_NB_FER.csv": b"NB_VALD\n1\n"}))
