@@ -11,6 +11,22 @@ def sigmoid(margin):
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def log_count_ratios(
+    examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int, smoothing: float = 20.0
+) -> np.ndarray:
+    """By how much each feature raises the log odds of label 1, taken alone (Wang and Manning, ACL 2012).
+
+    As scales, these keep common and neutral features from explaining what rare and telling ones should. Every
+    feature starts with ``smoothing`` average examples, and one that a single example has is no evidence.
+    """
+    counts = np.zeros((2, n_features), np.float32)
+    for features, label in zip(examples, labels, strict=True):
+        counts[label][features] += 1
+    share = (sum(labels) + 1) / (len(labels) + 2)
+    ratios = np.log1p(counts[1] / (smoothing * share)) - np.log1p(counts[0] / (smoothing * (1 - share)))
+    return ratios * (counts.sum(axis=0) > 1)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """A coordinate learns at ``alpha / (beta + sqrt(its squared gradients))``, so a rare feature learns fast.
@@ -19,26 +35,33 @@ class Ftrl:
     examples again is thus no new evidence for a feature.
     """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.2
+    l1: float = 0.6
     l2: float = 0.0
     passes: int = 5
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int) -> np.ndarray:
-        """The weights learnt from examples that each list their distinct features."""
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: Sequence[int], n_features: int, scales: np.ndarray | None = None
+    ) -> np.ndarray:
+        """What each feature adds to the margin, learnt from examples that each list their distinct features.
+
+        While learning, a feature that is present has its value in ``scales``, or else 1.
+        """
+        scales = np.ones(n_features, np.float32) if scales is None else scales
+        examples = [features[scales.take(features) != 0] for features in examples]
         adjusted, norms = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
         shuffler = np.random.default_rng(0)
         for passes in range(1, self.passes + 1):
             for example in shuffler.permutation(len(examples)):
-                features = examples[example]
-                z, norm = adjusted[features], norms[features]
+                features = examples[example].astype(np.intp)
+                z, norm, values = adjusted[features], norms[features], scales[features]
                 weights = self._weights(z, norm, passes)
-                gradient = np.float32(sigmoid(weights.sum()) - labels[example])
+                gradient = np.float32(sigmoid((weights * values).sum()) - labels[example]) * values
                 grown = np.sqrt(norm * norm + gradient * gradient)
                 adjusted[features] = z + gradient - (grown - norm) / self.alpha * weights
                 norms[features] = grown
-        return self._weights(adjusted, norms, self.passes)
+        return self._weights(adjusted, norms, self.passes) * scales
 
     def _weights(self, z: np.ndarray, norm: np.ndarray, passes: int) -> np.ndarray:
         penalty = self.l1 * passes

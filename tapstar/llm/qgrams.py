@@ -12,9 +12,9 @@ from typing import NamedTuple
 import numpy as np
 
 from tapstar.llm.batches import ranges
+from tapstar.llm.characters import SPACE, folded
 
-_SPACE, _NO_CHARACTER = ord(" "), 0
-_FIRST_UNCASED_PLANE, _CODE_POINTS = 0x20000, 0x110000
+_NO_CHARACTER = 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # What one step holds in memory, however long or repetitive a text is.
 _CHARS_AT_ONCE, _HITS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 1 << 17, 1 << 19, 1 << 13
@@ -58,7 +58,6 @@ class QGramIndex:
     def __init__(self, texts: Sequence[str], tolerance: Tolerance):
         self.tolerance = tolerance
         self.band_step = max(tolerance.max_edits, 1)
-        self.folding = _folding_table()
         items = [self._fold(f" {text} ")[0][1:-1] for text in texts]
         lengths = np.array([len(item) for item in items], np.int64)
         self.chars = np.concatenate([*items, np.full(tolerance.window, _NO_CHARACTER, np.uint32)])
@@ -97,9 +96,9 @@ class QGramIndex:
 
     def _fold(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The characters that are compared, and which of the text's code points they stand for."""
-        chars = self.folding.take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
-        kept = chars != _SPACE
-        kept[1:] |= chars[:-1] != _SPACE
+        chars = folded(text)
+        kept = chars != SPACE
+        kept[1:] |= chars[:-1] != SPACE
         kept[:1] = True
         return chars[kept], kept
 
@@ -173,11 +172,3 @@ class QGramIndex:
         edits, ends = final.min(axis=0), np.clip(origins + lengths + final.argmin(axis=0), 1, len(text))
         found = np.stack([items, offset + np.maximum(ends - lengths, 0), offset + ends, edits], axis=1)
         return map(tuple, found[edits <= self.budgets[items]].tolist())
-
-
-def _folding_table() -> np.ndarray:
-    """For each code point its lower case, or a space if it is no letter or digit."""
-    table = np.arange(_CODE_POINTS, dtype=np.uint32)
-    characters = map(chr, range(_FIRST_UNCASED_PLANE))
-    table[:_FIRST_UNCASED_PLANE] = [ord(each.lower()[0]) if each.isalnum() else _SPACE for each in characters]
-    return table

@@ -1,8 +1,9 @@
-"""Scoring toxicity with a sparse logistic regression over hashed words, word pairs and skip-grams.
+"""Scoring toxicity with a sparse logistic regression over hashed words, stems, word pairs and skip-grams.
 
-Labelled texts are dealt into shards of bounded size. Each task learns from one shard by FTRL-proximal, and the
-shards' weights are averaged by their numbers of examples. The L1 penalty leaves few of them, never more than
-``N_FEATURES``, so they are broadcast and a corpus is scored in one pass without a shuffle.
+Labelled texts are dealt into shards of bounded size. Each task learns from one shard by FTRL-proximal, with each
+feature scaled by how one-sided it is there, and the shards' weights are averaged by their numbers of examples.
+The L1 penalty leaves few of them, never more than ``N_FEATURES``, so they are broadcast and a corpus is scored in
+one pass without a shuffle.
 """
 
 import math
@@ -14,20 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapstar.llm.batches import each_list
-from tapstar.llm.ftrl import Ftrl, sigmoid
+from tapstar.llm.ftrl import Ftrl, log_count_ratios, sigmoid
 from tapstar.llm.tables import store
 from tapstar.llm.text import or_empty
+from tapstar.llm.word_features import INTERCEPT, N_FEATURES, features_of
 
-FEATURE_BITS = 22
-N_FEATURES = 1 << FEATURE_BITS
-# Words are paired with their neighbour and, skipping one, with the next but one.
-PAIR_DISTANCES = (1, 2)
 # So few labels can be broadcast, and finding their texts then shuffles no corpus.
 MAX_EXAMPLES = 150_000
 SHARD_BYTES = 32 << 20
-_INTERCEPT = np.zeros(1, np.uint64)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -58,11 +53,11 @@ class ToxicityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = np.zeros(N_FEATURES, np.float32)
             weights[shared.value[0]] = shared.value[1]
-            for hashes in batches:
-                margins = [weights[_features(text)].sum() for text in each_list(hashes)]
+            for texts in batches:
+                margins = [weights.take(features_of(text.as_py())).sum() for text in texts]
                 yield pa.array(sigmoid(np.array(margins, np.float64)))
 
-        return documents.select("doc_id", F.arrow_udf(scores, "double")(_word_hashes("text")).alias("score"))
+        return documents.select("doc_id", F.arrow_udf(scores, "double")(_text()).alias("score"))
 
 
 def train(
@@ -81,35 +76,27 @@ def train(
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     sample = store(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_examples))
-    labelled = documents.select("doc_id", or_empty("text").alias("text")).join(sample.for_join(), "doc_id")
+    labelled = documents.select("doc_id", _text().alias("text")).join(sample.for_join(), "doc_id")
     examples, n_examples, n_bytes = store(labelled)
     n_shards = math.ceil(max(n_bytes, 1) / shard_bytes)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, answers = [], []
         for batch in batches:
-            texts += map(_features, each_list(batch["words"]))
+            texts += (features_of(text.as_py()) for text in batch["text"])
             answers += batch["toxic"].to_pylist()
         if texts:
-            weights = learner.fit(texts, answers, N_FEATURES).astype(np.float64) * len(texts) / n_examples
+            scales = log_count_ratios(texts, answers, N_FEATURES)
+            scales[INTERCEPT] = 1
+            weights = learner.fit(texts, answers, N_FEATURES, scales).astype(np.float64) * len(texts) / n_examples
             features = np.flatnonzero(weights)
             yield pa.record_batch([features, weights[features]], names=["feature", "weight"])
 
     shard = F.pmod(F.hash("doc_id"), F.lit(n_shards))
     dealt = examples.repartitionById(n_shards, shard).sortWithinPartitions("doc_id", "text")
-    learnt = dealt.select("toxic", _word_hashes("text").alias("words")).mapInArrow(fit, "feature long, weight double")
+    learnt = dealt.select("toxic", "text").mapInArrow(fit, "feature long, weight double")
     return ToxicityModel.from_table(learnt.groupBy("feature").agg(F.sum("weight").alias("weight")))
 
 
-def _word_hashes(text: str) -> Column:
-    tokens = F.regexp_extract_all(or_empty(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(tokens, lambda word: F.xxhash64(F.lower(word)))
-
-
-def _features(word_hashes: np.ndarray) -> np.ndarray:
-    """The distinct features of one text: the intercept, its words and its word pairs."""
-    hashes = word_hashes.view(np.uint64)
-    pairs = [hashes[:-distance] * np.uint64(2 * distance + 1) + hashes[distance:] for distance in PAIR_DISTANCES]
-    mixed = np.concatenate([_INTERCEPT, hashes, *pairs]) * _GOLDEN_RATIO
-    features = np.sort((mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
-    return features[np.append(True, features[1:] != features[:-1])]
+def _text() -> Column:
+    return F.make_valid_utf8(or_empty("text"))

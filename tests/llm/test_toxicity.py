@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tapstar.llm import queries, toxicity
-from tapstar.llm.ftrl import Ftrl
+from tapstar.llm.ftrl import Ftrl, log_count_ratios
+from tapstar.llm.word_features import INTERCEPT, features_of
 from tests.llm.corpora import documents, given, odd_documents, prose
 from tests.support import assert_same_rows, data_folder, table
 
@@ -58,6 +59,33 @@ def test_two_steps_worked_by_hand():
     assert weights.tolist() == pytest.approx([(0.5 - gradient + (norm - 0.5) * first - 0.1) / (1 + norm), 0])
 
 
+def test_an_insult_is_known_in_forms_that_no_example_had(spark):
+    def inflected(number):
+        return f"{prose(number, 10)} {'plimber' if number % 4 else 'Grözzle'}{prose(number + 3000, 1)}."
+
+    rows = documents(spark, [(number, inflected(number)) for number in range(240)])
+    labels = table(spark, LABELS, [(number, int(number % 4 == 0)) for number in range(200)])
+    scores = toxicity.train(rows, labels).score(rows.where("doc_id >= 200")).collect()
+    assert all((score >= 0.7) == (number % 4 == 0) for number, score in scores)
+
+
+def test_features_are_words_stems_and_pairs():
+    n_words, n_stems, n_pairs, n_skips = 3, 2, 2, 1
+    assert len(features_of("ab ba Écoles")) == 1 + n_words + n_stems + n_pairs + n_skips
+    assert features_of("AB,\nba -- écoles!").tolist() == features_of("ab ba Écoles").tolist()
+    assert features_of("").tolist() == features_of(" ?! ").tolist() == [INTERCEPT]
+
+
+def test_hashing_a_long_text_in_parts_cuts_no_word():
+    assert features_of("onomatopoeia is long " * 60_000).tolist() == features_of("onomatopoeia is long " * 2).tolist()
+
+
+def test_count_ratios_worked_by_hand():
+    examples = [np.array([0, 1]), np.array([0, 1, 3]), np.array([0, 2]), np.array([0, 2])]
+    ratios = log_count_ratios(examples, [1, 1, 0, 0], n_features=5, smoothing=2)
+    assert ratios.tolist() == pytest.approx([0, math.log(3), -math.log(3), 0, 0])
+
+
 def test_held_out_accuracy_on_the_given_documents(spark):
     folder = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder).toPandas()
