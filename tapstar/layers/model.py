@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapstar.functions.dates import utc_day
 from tapstar.layers import dimensions, facts
+from tapstar.layers.added_aliases import with_added_aliases
 from tapstar.layers.raw_ridership import RawRidership, RawTable
 from tapstar.layers.register import INTERCHANGE_ZONES, LINES, REFERENCE_STOPS, RegisterTable
 from tapstar.layers.ridership import RAIL_DAILY, RAIL_HOURLY, SURFACE_DAILY, SURFACE_HOURLY, Dataset
@@ -46,9 +47,13 @@ class Model:
         """A raw ridership table, or all snapshots of a register table."""
         return self._input(table.input_table)
 
+    def rules(self, table: Table) -> Table:
+        """How a table is cleaned here."""
+        return table
+
     def clean(self, table: Table) -> DataFrame:
         """A typed ridership table, or the current rows of a register table."""
-        return self._table(SILVER, table.clean_table, lambda: table.clean(self.raw(table)))
+        return self._table(SILVER, table.clean_table, lambda: self.rules(table).clean(self.raw(table)))
 
     def raw_tables(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """Several raw tables. Opening one takes a small Spark job, so they are opened together."""
@@ -124,6 +129,9 @@ class PublishedModel(Model):
             return self._ridership[table].read()
         return self.warehouse.appended(BRONZE, table.raw_table).read()
 
+    def rules(self, table: Table) -> Table:
+        return with_added_aliases(self.warehouse, table) if isinstance(table, Dataset) else table
+
     def manifest(self) -> DataFrame:
         return RawRidership(self.warehouse).ledger().dropna(subset="file_path")
 

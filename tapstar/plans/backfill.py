@@ -1,13 +1,13 @@
 """Recovering the rail keys that were lost while the publisher used a column name that no alias covered."""
 
 import logging
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from tapstar.functions.aliases import Alias
 from tapstar.layers import facts
+from tapstar.layers.added_aliases import add_alias
 from tapstar.layers.model import Model
 from tapstar.layers.ridership import RAIL_DAILY
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
@@ -28,20 +28,20 @@ def backfill_rail_key(warehouse: Warehouse, model: Model, alias: Alias) -> Backf
     """Clean the periods again in which ``alias``, ranked last, supplies a daily rail key, and renew the rail fact.
 
     No file is reloaded, and the other clean periods and the surface fact stay as they are. The periods are
-    found in the raw table, so after an interruption the job can simply be run again. A later rebuild knows
-    only the aliases of :mod:`tapstar.layers.ridership`; add the new one there to keep its keys.
+    found in the raw table, so after an interruption the job can simply be run again. The warehouse
+    remembers the alias, so later refreshes and backfills keep its keys.
     """
     raw, table = model.raw(RAIL_DAILY), RAIL_DAILY.clean_table
-    key = replace(RAIL_DAILY.key, aliases=(*RAIL_DAILY.key.aliases, alias))
-    takes_alias = key.within(raw.columns).supplier() == alias.column
+    rules = add_alias(warehouse, RAIL_DAILY, alias)
+    takes_alias = rules.key.within(raw.columns).supplier() == alias.column
     periods = sorted(period for (period,) in raw.where(takes_alias).select(PERIOD).distinct().collect())
 
     def null_keys() -> int:
-        return warehouse.read(SILVER, table).where(F.col(key.name).isNull()).count()
+        return warehouse.read(SILVER, table).where(F.col(rules.key.name).isNull()).count()
 
     before = null_keys()
     if periods:
-        cleaned = replace(RAIL_DAILY, key=key).clean(raw.where(F.col(PERIOD).isin(periods)))
+        cleaned = rules.clean(raw.where(F.col(PERIOD).isin(periods)))
         warehouse.replace_partitions(SILVER, table, cleaned, PERIOD)
         rail_fact = facts.rail_daily_fact(warehouse.read(SILVER, table))
         warehouse.replace_partitions(GOLD, facts.DAILY_TABLE, rail_fact, *facts.PARTITIONING)

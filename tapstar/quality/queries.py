@@ -40,7 +40,8 @@ def qc_key_aliases(spark: SparkSession, location: str) -> DataFrame:
 
 def qc_unknown_columns(spark: SparkSession, location: str) -> DataFrame:
     """Columns that the publisher delivers and no cleaning rule reads."""
-    return raw_tables.unknown_columns(open_model(spark, location).raw_tables(DATASETS))
+    model = open_model(spark, location)
+    return raw_tables.unknown_columns({model.rules(each): raw for each, raw in model.raw_tables(DATASETS).items()})
 
 
 def qc_unparsed_values(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

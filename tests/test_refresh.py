@@ -164,6 +164,21 @@ def test_the_command_line_publishes_places_and_history_and_backfills_keys(spark,
     assert_same_rows(warehouse.view(GOLD, "hierarchie_arrets_datee").select("zone_name"), [("Pôle Nord",)])
 
 
+def test_recovered_keys_outlast_a_further_backfill_and_a_rebuild(spark, given_tables, warehouse, output, tmp_path):
+    queries.gold_dimensions_publish(spark, write_network(given_tables, tmp_path / "network"), output)
+    content = b"JOUR;ID_REFA_LDA;ID_LIEU;ID_SITE;NB_VALD\n03/01/2022;10;1;;7\n03/01/2022;;88;2;2\n03/01/2022;;;99;5\n"
+    refresh.refresh_ridership(warehouse, write_files(tmp_path / "landing", {TEXT + "2022S1_NB_FER.csv": content}))
+    for column, meaning in (("id_lieu", "MISTYPED"), ("id_site", "SITE"), ("id_lieu", "LIEU")):
+        cli.main(["backfill-key", "--column", column, "--type", meaning, "--warehouse", output])
+
+    def added_keys():
+        return warehouse.read(GOLD, facts.DAILY_TABLE).where("nb_validations < 7")[["id_point", "id_jointure_type"]]
+
+    assert_same_rows(added_keys(), [("88", "LIEU"), ("99", "SITE")])
+    refresh.rebuild_ridership(warehouse)
+    assert_same_rows(added_keys(), [("88", "LIEU"), ("99", "SITE")])
+
+
 def test_views_follow_a_replaced_fact(spark, given_tables, warehouse):
     queries.gold_facts_publish(spark, given_tables, warehouse.root)
     assert warehouse.view(GOLD, views.MONTHLY_VIEW).select("mode_reseau").distinct().count() == 2
