@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,20 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and the offsets that bound each list in them."""
     offsets = lists.offsets.to_numpy()
-    return lists.flatten().to_numpy(), offsets - offsets[0]
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0]
 
 
 def each_list(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """The lists of a column one by one, without copying."""
+    """The lists of a column one by one, as views of its values."""
     values, offsets = flat(lists)
     return (values[first:stop] for first, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True))
 
 
+def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """A column with one list for each of some arrays."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
+
+
 def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All integers of the ranges with these first values and lengths, one range after the other."""
     return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -7,14 +7,15 @@ that reads like a control string, here or in other common templates. Dropping th
 import base64
 import re
 from collections.abc import Mapping
-from pathlib import Path
+from functools import cached_property, lru_cache
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 _CONTROL_START = re.compile(r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])")
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 # How byte-level vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # That pattern overflows on endless runs, so a text is encoded in parts, which end before a word where there is one.
@@ -23,23 +24,18 @@ _PART = re.compile(r".{1,20000}(?= \S|\Z)|.{20000}", re.DOTALL)
 
 def escape(text: str) -> str:
     """The text with no control string left in it."""
-    return _CONTROL_START.sub(r"\g<0>\\", text)
+    return _CONTROL_START.sub(r"\g<0>\\", text) if "\\" in text or "<" in text or "[" in text else text
 
 
 def unescape(text: str) -> str:
     """The inverse of :func:`escape`."""
-    return _ESCAPE.sub(r"\1", text)
+    return _ESCAPE.sub(r"\1", text) if "\\" in text else text
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The role and text of each turn of a formatted conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary in a ``tiktoken`` rank file."""
-    entries = map(bytes.split, Path(path).read_bytes().splitlines())
-    return {base64.b64decode(token): int(rank) for token, rank in entries}
+    turns = (turn.removeprefix(TURN_START).split(TEXT_START) for turn in formatted.split(TURN_END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 class ChatTokenizer:
@@ -48,18 +44,37 @@ class ChatTokenizer:
     def __init__(self, ranks: Mapping[bytes, int]):
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("Chats need a byte-level tokenizer, with an id for every byte.")
-        markers = {marker: number for number, marker in enumerate(MARKERS, max(ranks.values()) + 1)}
-        self.encoding = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
-        self.turn_start, self.text_start, self.turn_end = markers.values()
+        self.ranks = ranks
+        self.markers = {marker.encode(): number for number, marker in enumerate(MARKERS, max(ranks.values()) + 1)}
+        self.turn_start, self.text_start, self.turn_end = np.array(list(self.markers.values()), np.int32)[:, None]
 
-    def encode_turn(self, role: str, text: str) -> tuple[list[int], int]:
+    def encode_turn(self, role: str, text: str) -> tuple[np.ndarray, int]:
         """The ids of a turn, and how many come before its text. One comes after."""
         header = [self.turn_start, *self._encode(role), self.text_start]
-        return [*header, *self._encode(text), self.turn_end], len(header)
+        return np.concatenate([*header, *self._encode(text), self.turn_end]), sum(map(len, header))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The formatted text, markers and escapes included."""
-        return self.encoding.decode(ids)
+        spelt = self._spellings.take(ids)
+        return spelt.buffers()[-1][: spelt.total_values_length].to_pybytes().decode() if len(ids) else ""
+
+    def _encode(self, text: str) -> list[np.ndarray]:
+        parts = _PART.findall(escape(text))
+        return [self._encoding.encode_to_numpy(part, disallowed_special=()).view(np.int32) for part in parts]
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        markers = dict(zip(MARKERS, self.markers.values(), strict=True))
+        return tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=markers)
+
+    @cached_property
+    def _spellings(self) -> pa.BinaryArray:
+        by_id = {number: token for token, number in (*self.ranks.items(), *self.markers.items())}
+        return pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
+
 
-    def _encode(self, text: str) -> list[int]:
-        return [token for part in _PART.findall(escape(text)) for token in self.encoding.encode_ordinary(part)]
+@lru_cache(maxsize=1)
+def chat_tokenizer(rank_file: bytes) -> ChatTokenizer:
+    """The tokenizer for the content of a ``tiktoken`` rank file, built once for all the tasks of a worker."""
+    entries = map(bytes.split, rank_file.splitlines())
+    return ChatTokenizer({base64.b64decode(token): int(rank) for token, rank in entries})

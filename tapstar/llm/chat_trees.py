@@ -8,6 +8,7 @@ at a token budget: a system prompt that opens a third of all chats is spread ove
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapstar.llm.chat_template import ChatTokenizer, parse, read_ranks, unescape
+from tapstar.llm.batches import as_lists, each_list
+from tapstar.llm.chat_template import ChatTokenizer, chat_tokenizer, parse, unescape
 from tapstar.llm.text import or_empty
 
 TREE_TOKENS = 8192
@@ -23,11 +25,10 @@ TRAINED_ROLE = "assistant"
 _TOKENS_AT_ONCE = 1 << 19
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _TURN = {**_INTERVAL, "ancestors": pa.list_(pa.struct(_INTERVAL)), "n_conversations": pa.int32()}
+_PER_TOKEN = {"input_ids": pa.int32(), "position_ids": pa.int32(), "loss_mask": pa.bool_()}
 _TREES = pa.schema(
     {
-        "input_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
-        "loss_mask": pa.list_(pa.bool_()),
+        **{name: pa.list_(kind) for name, kind in _PER_TOKEN.items()},
         "turns": pa.list_(pa.struct(_TURN)),
         "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_turn": pa.int32()})),
     }
@@ -56,7 +57,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
     A null role or text is empty. Null turn numbers come last, equal ones go by role and text, and a repeated row
     is a repeated turn. Rows without an id form one conversation. Other columns are ignored; no rows give no trees.
     """
-    shared = conversations.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
+    shared = conversations.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
     said = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", F.struct(*said).alias("said"))))
     key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
@@ -65,7 +66,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str, max_tokens: int
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if first := next(rows, None):
-            trees = _trees(chain([first], rows), ChatTokenizer(shared.value), max_tokens)
+            trees = _trees(chain([first], rows), chat_tokenizer(shared.value), max_tokens)
             yield from _in_batches(trees, _TREES, lambda tree: len(tree["input_ids"]))
 
     return _in_tree_order(gathered).mapInArrow(build, from_arrow_schema(_TREES))
@@ -77,13 +78,14 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` as role and text, the unescaped ``loss_text`` under
     the mask, ``n_tokens``, and the ``n_shared_tokens`` among them that other conversations of its tree use too.
     """
-    shared = trees.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
+    shared = trees.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or ChatTokenizer(shared.value)
-            found = (row for tree in batch.to_struct_array() for row in _branches(tree, tokenizer))
+            tokenizer = chat_tokenizer(shared.value)
+            tokens = each_list(batch["input_ids"]), each_list(batch["loss_mask"])
+            parts = zip(*tokens, batch["turns"].to_pylist(), batch["conversations"].to_pylist(), strict=True)
+            found = (row for tree in parts for row in _branches(*tree, tokenizer))
             yield from _in_batches(found, _CONVERSATIONS, lambda conversation: conversation["n_tokens"])
 
     return trees.select(*_TREES.names).drop("position_ids").mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
@@ -107,12 +109,13 @@ class _Tree:
     row: dict[str, list] = field(default_factory=lambda: {name: [] for name in _TREES.names})
     said: list[dict] = field(default_factory=list)
     branch: list[int] = field(default_factory=list)
+    n_tokens: int = 0
 
     def shared_turns(self, said: list[dict]) -> int:
         differing = (depth for depth, (old, new) in enumerate(zip(self.said, said, strict=False)) if old != new)
         return next(differing, min(len(self.said), len(said)))
 
-    def add(self, conv_id: int | None, said: list[dict], new_turns: list[tuple[list[int], int]]) -> None:
+    def add(self, conv_id: int | None, said: list[dict], new_turns: list[tuple[np.ndarray, int]]) -> None:
         self.said, self.branch = said, self.branch[: len(said) - len(new_turns)]
         for ids, n_header in new_turns:
             self._append(ids, n_header, is_trained=said[len(self.branch)]["role"] == TRAINED_ROLE)
@@ -120,15 +123,20 @@ class _Tree:
             self.row["turns"][turn]["n_conversations"] += 1
         self.row["conversations"].append((conv_id, self.branch[-1]))
 
-    def _append(self, ids: list[int], n_header: int, is_trained: bool) -> None:
-        row, start = self.row, len(self.row["input_ids"])
+    def closed(self) -> dict:
+        return self.row | {name: np.concatenate(self.row[name]) for name in _PER_TOKEN}
+
+    def _append(self, ids: np.ndarray, n_header: int, is_trained: bool) -> None:
+        row, start = self.row, self.n_tokens
         ancestors = _visible(row["turns"][self.branch[-1]]) if self.branch else []
         position = sum(interval["end"] - interval["start"] for interval in ancestors)
         self.branch.append(len(row["turns"]))
         row["turns"].append({"start": start, "end": start + len(ids), "ancestors": ancestors, "n_conversations": 0})
-        row["input_ids"] += ids
-        row["position_ids"] += range(position, position + len(ids))
-        row["loss_mask"] += [False] * n_header + [is_trained] * (len(ids) - n_header - 1) + [False]
+        row["input_ids"].append(ids)
+        row["position_ids"].append(np.arange(position, position + len(ids), dtype=np.int32))
+        row["loss_mask"].append(np.zeros(len(ids), bool))
+        row["loss_mask"][-1][n_header:-1] = is_trained
+        self.n_tokens += len(ids)
 
 
 def _visible(turn: dict) -> list[dict]:
@@ -145,30 +153,31 @@ def _trees(conversations: Iterator[dict], tokenizer: ChatTokenizer, max_tokens:
         said = conversation["said"]
         n_shared = tree.shared_turns(said)
         new_turns = [tokenizer.encode_turn(**turn) for turn in said[n_shared:]]
-        is_too_long = new_turns and len(tree.row["input_ids"]) + sum(len(ids) for ids, _ in new_turns) > max_tokens
+        is_too_long = new_turns and tree.n_tokens + sum(len(ids) for ids, _ in new_turns) > max_tokens
         # Copies add no tokens, so their number is bounded as well.
         if tree.said and (not n_shared or is_too_long or len(tree.row["conversations"]) >= max_tokens):
-            yield tree.row
+            yield tree.closed()
             tree, new_turns = _Tree(), [tokenizer.encode_turn(**turn) for turn in said[:n_shared]] + new_turns
         tree.add(conversation["conv_id"], said, new_turns)
-    yield tree.row
+    yield tree.closed()
 
 
-def _branches(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[dict]:
-    ids, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask"))
-    turns = tree["turns"].as_py()
-    users = np.repeat([turn["n_conversations"] for turn in turns], [turn["end"] - turn["start"] for turn in turns])
-    for conversation in tree["conversations"].as_py():
-        intervals = _visible(turns[conversation["last_turn"]])
-        seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
-        formatted = tokenizer.decode(ids[seen].tolist())
+def _branches(
+    ids: np.ndarray, mask: np.ndarray, turns: list[dict], conversations: list[dict], tokenizer: ChatTokenizer
+) -> Iterator[dict]:
+    lengths = [turn["end"] - turn["start"] for turn in turns]
+    is_shared = np.repeat([turn["n_conversations"] > 1 for turn in turns], lengths)
+    for conversation in conversations:
+        seen = [slice(interval["start"], interval["end"]) for interval in _visible(turns[conversation["last_turn"]])]
+        own, trained, shared = (np.concatenate([values[part] for part in seen]) for values in (ids, mask, is_shared))
+        formatted = tokenizer.decode(own)
         yield {
             "conv_id": conversation["conv_id"],
             "formatted": formatted,
             "turns": parse(formatted),
-            "loss_text": unescape(tokenizer.decode(ids[seen][mask[seen]].tolist())),
-            "n_tokens": len(seen),
-            "n_shared_tokens": int((users[seen] > 1).sum()),
+            "loss_text": unescape(tokenizer.decode(own[trained])),
+            "n_tokens": len(own),
+            "n_shared_tokens": np.count_nonzero(shared),
         }
 
 
@@ -178,6 +187,15 @@ def _in_batches(rows: Iterator[dict], schema: pa.Schema, tokens_of: Callable) ->
         held.append(row)
         n_tokens += tokens_of(row)
         if n_tokens >= _TOKENS_AT_ONCE:
-            yield pa.RecordBatch.from_pylist(held, schema)
+            yield _batch(held, schema)
             held, n_tokens = [], 0
-    yield pa.RecordBatch.from_pylist(held, schema)
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        values = [row[name] for row in rows]
+        return as_lists(values) if name in _PER_TOKEN else pa.array(values, kind)
+
+    return pa.record_batch(list(map(column, schema.names, schema.types)), schema=schema)
