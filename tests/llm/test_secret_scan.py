@@ -23,9 +23,9 @@ def found(result):
 
 def test_what_the_rules_find(spark, output):
     expected = {
-        f'🙂 TOKEN" = \'{HEX}\'': [("assign", 12, 44), ("hex", 12, 44)],
+        f'🙂 TOKEN" = \'{HEX}\'': [("assign", 2, 44), ("hex", 12, 44)],
         f"{ACCESS} {ACCESS[:-1]} {HEX[:-1]} {HEX.upper()}": [("access", 0, 16)],
-        "passwd:1234567 ApiKey=12345678": [("assign", 22, 30)],
+        "passwd:1234567 ApiKey=12345678": [("assign", 15, 30)],
         "token=secret: hidden-behind-a-short-match": [],
         "paſſword=not-ascii-letters": [],
         "-----BEGIN RSA PRIVATE KEY-----\nbm9wZQ==\n-----END RSA PRIVATE KEY----- after": [("private_key", 0, 70)],
@@ -39,6 +39,14 @@ def test_what_the_rules_find(spark, output):
     assert_same_rows(found(result), [*enumerate(expected.values()), *((doc_id, []) for doc_id, _ in odd_documents())])
 
 
+def test_an_assignment_is_located_whole_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, "é secret = 'abcdefgh'"), (2, "password = 'abcdefg'"), (3, f"token={ACCESS}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = {1: "assign:2:20", 2: "", 3: "assign:0:22,access:6:22"}
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256"), expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, output):
     ledger, access = BlobLedger(spark, output), [("access", 0, 16)]
 
@@ -70,7 +78,7 @@ def test_no_history(spark, output):
 
 def test_the_given_documents(spark, given_tables):
     def by_hand(doc_id, text):
-        spans = [(*match.span(2), 0) for match in re.finditer(BASE_RULES[0].pattern, text) if len(match[2]) >= 8]
+        spans = [(*match.span(), 0) for match in re.finditer(BASE_RULES[0].pattern, text) if len(match[2]) >= 8]
         spans += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
         spans += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
         spans.sort(key=lambda span: (span[0], span[2]))
