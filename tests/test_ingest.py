@@ -190,6 +190,16 @@ def test_a_backlog_is_loaded_in_portions_and_resumes_after_the_finished_ones(spa
     assert stored_files(warehouse) == written
 
 
+def test_small_files_share_few_tasks(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    files = {f"{TEXT}2015S1_NB_FER_{number}.csv": b"NB_VALD\n%d\n" % number for number in range(10 * n_cores)}
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        delivery = LandingFolder.at(spark, write_files(tmp_path, files)).open()
+        assert delivery.blocks.selectExpr("spark_partition_id()").distinct().count() == n_cores
+        counts = delivery.tables()[RAIL_DAILY.name].select("nb_vald")
+        assert_same_rows(counts, [(str(number),) for number in range(len(files))])
+
+
 def landing_table(spark, folder, **options):
     """Twelve landed files in a table of four files."""
     for part in range(4):
