@@ -4,11 +4,15 @@ No job sets a watermark: files arrive years after their days and must still coun
 a micro-batch again after a restart, so every sink recognises the batches that it already has.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapstar.functions.measures import total_validations
+from tapstar.functions.sql_text import quoted
 from tapstar.layers.register import RegisterTable
 from tapstar.layers.ridership import Dataset
 from tapstar.layers.views import monthly_by_network
@@ -29,6 +33,8 @@ from tapstar.vocabulary import INGESTED_AT, LINEAGE, PERIOD, SOURCE_FILE
 RAW_REMAINDER = "_raw_remainder"
 # The period as a folder name, which unlike a label is never blank.
 PERIOD_FOLDER = "_period"
+# About this many rows are compared by one task, which then holds them in memory.
+ROWS_PER_TASK = 400_000
 
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -122,13 +128,12 @@ def distinct_clean_rows(raw: DataFrame, dataset: Dataset, stored: AppendedTable)
         earlier = stored.batches()
         if batch in earlier:
             return
-        new = _with_remainder(rows.drop(INGESTED_AT), dataset).distinct()
+        arrived, seen = rows.drop(INGESTED_AT), None
         if earlier:
-            whole_row = F.struct(*new.columns)
-            seen = rows_of_same_files(stored.read(new.schema), rows).select(whole_row.alias("seen"))
-            new = new.join(seen, whole_row == F.col("seen"), "anti")
-        laid_out = new.hint("rebalance", PERIOD_FOLDER).sortWithinPartitions(PERIOD_FOLDER, SOURCE_FILE)
-        stored.write(batch, laid_out, [PERIOD_FOLDER])
+            kept = stored.read(_with_remainder(arrived, dataset).schema)
+            seen = _as_raw(rows_of_same_files(kept, rows), dataset, arrived.columns)
+        new = _with_remainder(_unseen(arrived, seen), dataset)
+        stored.write(batch, new.sortWithinPartitions(PERIOD_FOLDER, SOURCE_FILE), [PERIOD_FOLDER])
 
     return raw.writeStream.foreachBatch(append)
 
@@ -141,6 +146,21 @@ def rows_of_same_files(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     return pruned.join(broadcast_if_small(files), [PERIOD_FOLDER, SOURCE_FILE], "semi")
 
 
+def _unseen(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Each raw row that has ``arrived`` once, unless it has been ``seen``, gathered by period and file.
+
+    One shuffle by ranges of whole rows does both: equal rows meet, a task gets few files, and a large file is
+    spread over many tasks. Their number follows the rows, since compressed bytes say little about memory.
+    """
+    names = [PERIOD, SOURCE_FILE, *(quoted(name) for name in arrived.columns if name not in LINEAGE)]
+    rows = arrived.withColumn("_is_seen", F.lit(False))
+    if seen is not None:
+        rows = rows.union(seen.withColumn("_is_seen", F.lit(True)))
+    n_tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    distinct = rows.repartitionByRange(n_tasks, *names).groupBy(*names).agg(F.bool_or("_is_seen").alias("_is_seen"))
+    return distinct.where(~F.col("_is_seen")).drop("_is_seen")
+
+
 def _period_folder() -> Column:
     return F.concat(F.lit("p"), PERIOD).alias(PERIOD_FOLDER)
 
@@ -158,6 +178,17 @@ def _with_remainder(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.select("*", unshown.alias(RAW_REMAINDER), _period_folder()).drop("raw")
 
 
+def _as_raw(stored: DataFrame, dataset: Dataset, names: Sequence[str]) -> DataFrame:
+    """The raw rows that :func:`_with_remainder` was given."""
+    shown = dataset.usual_raw_values()
+
+    def value(name: str) -> Column:
+        kept = F.col(name) if name in LINEAGE else F.col(RAW_REMAINDER)[name]
+        return (F.coalesce(kept, shown[name]) if name in shown else kept).alias(name)
+
+    return stored.select(*map(value, names))
+
+
 def _sum_weeks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("week_start", "reseau_commercial", "mode").agg(
         total_validations("total_validations"), F.sum("n_rows").alias("n_rows")

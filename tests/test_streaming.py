@@ -3,16 +3,27 @@
 import os
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tapstar import cli
 from tapstar.layers.raw_ridership import RawRidership
 from tapstar.layers.ridership import RAIL_DAILY
+from tapstar.sources.sinks import AppendedTable
 from tapstar.streaming import queries, schemas
 from tests import by_hand
 from tests.odd_files import RECENT, TEXT, parquet_bytes
-from tests.support import assert_defined_as, assert_same_rows, at, interrupted_at, stored_files, table, write_files
+from tests.support import (
+    assert_defined_as,
+    assert_same_rows,
+    at,
+    interrupted_at,
+    physical_plan,
+    stored_files,
+    table,
+    write_files,
+)
 
 
 def run_in_two_deliveries(spark, query, source, folder, output, marked):
@@ -77,6 +88,21 @@ def test_the_search_for_repeats_opens_only_the_periods_that_arrive(spark, wareho
     assert_same_rows(stored.select("_period_label", "nb_validations"), expected)
 
 
+def test_repeats_are_dropped_by_their_raw_values_in_one_shuffle(spark, output, tmp_path):
+    def deliver(day, rows):
+        lineage = {"_source_file": "2015S1.csv", "_period_label": "2015S1", "_ingested_at": at(day)}
+        loaded = [dict(zip(("jour", "libelle_ligne", "nb_vald"), row, strict=True)) | lineage for row in rows]
+        table(spark, schemas.SURFACE_DAILY, loaded).write.parquet(str(tmp_path / "surface_daily_raw.parquet"), "append")
+        return queries.stream_clean_surface_rows(spark, str(tmp_path), output).select("ligne_libelle", "nb_validations")
+
+    rows = [("05/02/2015", "A", "7"), ("2015-02-05", " A ", "7.0"), ("ND", None, "Moins de 5"), (None, None, None)]
+    with mock.patch.object(AppendedTable, "write", autospec=True, side_effect=AppendedTable.write) as write:
+        deliver("2024-01-01", rows * 2)
+    assert physical_plan(write.call_args.args[2]).count("Exchange") == 1
+    stored = deliver("2025-01-01", [*rows, ("05/02/15", "A", "7")])
+    assert_same_rows(stored, [("A", 7)] * 3 + [(None, None)] * 2)
+
+
 def test_watching_a_folder_loads_what_has_landed_since(warehouse, tmp_path):
     files = {TEXT + "2015S1_NB_FER (été+1) 100% [x].csv": b"NB_VALD\n1\n", TEXT + "2015S2_NB_FER.csv": b""}
     files[RECENT + "ferre-1er-trimestre.parquet"] = parquet_bytes({"nb_vald": [2]})
