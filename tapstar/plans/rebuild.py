@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -13,10 +14,13 @@ from tapstar.layers.register import OPERATORS, REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS, Dataset
 from tapstar.operators.frames import constant_table
 from tapstar.quality.ridership import key_check
-from tapstar.session import concurrently
+from tapstar.session import concurrently, tuned
 from tapstar.sources.warehouse import GOLD, SILVER, Warehouse
 from tapstar.vocabulary import COVERAGE_NOTICE
 
+# Stored ridership takes about four bytes a row. At Spark's 128 MB a task runs for minutes, and idle cores wait for it.
+SPLIT_BYTES = 32 << 20
+
 _KEY_CHECK_SCHEMA = "table_name string, key_column string, n_rows bigint, nb_null bigint, statut string"
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,8 @@ def rebuild_clean_ridership(warehouse: Warehouse, model: Model) -> DataFrame:
         return list(check.values())
 
     warehouse.create_namespace(SILVER)
-    return constant_table(warehouse.spark, concurrently(warehouse.spark, replace, DATASETS), _KEY_CHECK_SCHEMA)
+    with _short_tasks(warehouse):
+        return constant_table(warehouse.spark, concurrently(warehouse.spark, replace, DATASETS), _KEY_CHECK_SCHEMA)
 
 
 def rebuild_clean_register(warehouse: Warehouse, model: Model) -> dict[str, int]:
@@ -67,7 +72,8 @@ def publish_facts(warehouse: Warehouse, model: Model) -> dict[str, int]:
     """
     warehouse.attach(GOLD, dimensions.PLACE_TABLE)
     builders = {facts.DAILY_TABLE: model.daily, facts.HOURLY_TABLE: model.hourly}
-    written = replace_all(warehouse, GOLD, builders, facts.PARTITIONING)
+    with _short_tasks(warehouse):
+        written = replace_all(warehouse, GOLD, builders, facts.PARTITIONING)
     publish_views(warehouse)
     return written
 
@@ -93,3 +99,7 @@ def replace_all(
 
     warehouse.create_namespace(layer)
     return dict(concurrently(warehouse.spark, replace, builders))
+
+
+def _short_tasks(warehouse: Warehouse) -> AbstractContextManager:
+    return tuned(warehouse.spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
