@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +17,10 @@ from tapstar.operators.frames import labelled_union
 from tapstar.plans import ingest, queries, redelivery
 from tapstar.sources.landing import Landing
 from tapstar.sources.landing_folder import LandingFolder
+from tapstar.sources.sinks import AppendedTable
 from tapstar.vocabulary import LINEAGE
 from tests import by_hand
-from tests.odd_files import TEXT, parquet_bytes
+from tests.odd_files import FILES, TEXT, parquet_bytes
 from tests.support import (
     assert_same_rows,
     at,
@@ -128,6 +130,39 @@ def test_a_file_that_is_one_endless_header_widens_no_table(spark, warehouse):
     assert rail_rows(warehouse, "*").columns == [*RAIL_DAILY.columns_read, *LINEAGE]
 
 
+def test_a_load_is_not_read_back_to_count_its_rows(spark, warehouse):
+    with mock.patch.object(AppendedTable, "write", autospec=True, side_effect=AppendedTable.write) as write:
+        report = ingest.ingest_ridership(warehouse, landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n\n7\n"}))
+    ledger, _, entries = write.call_args.args
+    assert ledger.path.endswith("ridership_files") and entries.inputFiles() == []
+    assert_same_rows(report.select("n_rows"), [(2,)])
+
+
+def test_files_are_listed_and_counted_without_fetching_their_content(spark):
+    with landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n"}).open() as delivery:
+        for summary in (delivery.manifest(), delivery.block_sizes()):
+            kept = summary._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+            assert kept.nodeName() == "InMemoryRelation"
+            assert not {"text", "records"} & set(kept.schema().fieldNames())
+
+
+def test_the_ledger_counts_the_stored_rows_of_odd_and_repeated_files(spark, warehouse):
+    files = table(spark, "file_path string, content binary", [*FILES.items()] * 2)
+    report = ingest.ingest_ridership(warehouse, Landing(files, block_size=20))
+    expected = [(file, 2 * len(file.rows)) for file in map(by_hand.read_file, FILES, FILES.values())]
+    assert_same_rows(report.select("file_path", "n_rows"), [(file.path, n_rows) for file, n_rows in expected] * 2)
+    tables = {dataset.name: each.read()[["_source_file"]] for dataset, each in RawRidership(warehouse).tables().items()}
+    stored = labelled_union(tables, "dataset").groupBy("dataset", "_source_file").count()
+    assert_same_rows(stored, [(file.dataset, file.name, n_rows) for file, n_rows in expected if n_rows])
+
+
+def test_the_ledger_counts_small_and_split_files_of_one_load(spark, warehouse, tmp_path):
+    sizes = {f"{TEXT}2015S1_NB_FER_{n_rows}.csv": n_rows for n_rows in (0, 2, 50)}
+    root = write_files(tmp_path / "landing", {path: b"NB_VALD\n" + b"7\n\n" * n_rows for path, n_rows in sizes.items()})
+    report = ingest.ingest_ridership(warehouse, LandingFolder.at(spark, root, large_file_bytes=100))
+    assert_same_rows(report.select("file_path", "n_rows"), sizes.items())
+
+
 def test_an_interrupted_load_shows_nothing_and_is_repeated_whole(spark, warehouse):
     landing = landing_of(spark, {"2015S1_NB_FER.csv": b"NB_VALD\n7\n7\n"})
     with interrupted_at("ridership_files"):
