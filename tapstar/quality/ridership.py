Stop qc_grain_duplicates from spilling by bounding the rows per task

Symptom: qc_grain_duplicates held nearly one hash entry per fact row in each of three stages, over a fixed number of shuffle partitions, and spilled as the fact grew.
Evidence: On 0.05 GB, grouping before the shuffle only cut 12,688,240 rows to 12,243,343, at 151 MB a task; the next stage held 319 MB a task.
Fix: Rows are shuffled before they are grouped, to one task per 400,000 rows; equal counts are merged in a step of their own, so a crowded group is spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1091 s, shuffle 6.62 -> 6.33 GB, spill 1.81 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 7396 -> 5353 s, shuffle 39.43 -> 40.59 GB, spill 17.03 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 1141 -> 705 MB; with hot keys, at 1 GB of input CPU 1241 -> 1128 s, shuffle 6.24 -> 6.17 GB, spill 1.66 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -1,5 +1,6 @@
 """Checks on the clean ridership tables and on the daily fact."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from tapstar.vocabulary import FARES, PERIOD, RAIL, SLOTS, SOURCE_FILE, STOP, SU
 # A whole day is 100 percent, give or take the rounding of its slots.
 _PERCENT_RANGE = (99, 101)
 _LAYER_COUNTS = ("raw_rows", "clean_rows", "fact_rows")
+# About this many fact rows are compared by one task, which then holds them in memory.
+ROWS_PER_TASK = 400_000
 
 
 def key_check(dataset: Dataset) -> list[Column]:
@@ -115,13 +118,29 @@ def incomplete_profiles(rail: DataFrame, surface: DataFrame) -> DataFrame:
 
 
 def grain_duplicates(daily: DataFrame) -> DataFrame:
-    """Where the daily fact has several rows for one network, day, stop or line, and fare."""
+    """Where the daily fact has several rows for one network, day, stop or line, and fare.
+
+    Most rows are alone in their group, so grouping before a shuffle would hold a whole split in memory and save
+    little. Rows are shuffled first, to as many tasks as their number needs. Equal counts are merged in a step of
+    their own, which spreads a crowded group over the tasks and leaves it one row per distinct count.
+    """
+    keys, count = ["mode_reseau", "jour", "point_id"], F.col("nb_validations")
+    grain = [*keys, "categorie_titre"]
+    n_tasks = max(math.ceil(daily.count() / ROWS_PER_TASK), daily.sparkSession.sparkContext.defaultParallelism)
+    distinct_counts = (
+        daily.select("*", point_id())
+        # After a change of headers whole files read as nulls, and would all meet in one task.
+        .where(F.col("point_id").isNotNull())
+        .repartition(n_tasks, *grain, count)
+        .groupBy(*grain, count)
+        .agg(F.count("*").alias("n_copies"))
+    )
     return aggregate_complete(
-        daily.select("*", point_id()),
-        ["mode_reseau", "jour", "point_id"],
-        F.count("*").alias("n_rows"),
-        F.count_distinct("nb_validations").alias("n_distinct_counts"),
-        total_validations(),
+        distinct_counts.repartition(n_tasks, *grain),
+        keys,
+        F.sum("n_copies").alias("n_rows"),
+        F.count(count).alias("n_distinct_counts"),
+        total_validations(count * F.col("n_copies")),
         nullable=["categorie_titre"],
     ).where(F.col("n_rows") > 1)
 
