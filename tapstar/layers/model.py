@@ -115,6 +115,7 @@ class PublishedModel(Model):
         self.warehouse = warehouse
         self._stored_layers = LAYERS[: LAYERS.index(stored_up_to) + 1]
         self._ridership: dict[Dataset, RawTable] = {}
+        self._snapshots: dict[tuple[RegisterTable, tuple[int, ...]], DataFrame] = {}
         self._opening = Lock()
 
     def _table(self, layer: str, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
@@ -123,11 +124,19 @@ class PublishedModel(Model):
 
     def raw(self, table: Table) -> DataFrame:
         if isinstance(table, Dataset):
-            # All four come from one reading of the ledger, also when several threads ask at once.
-            with self._opening:
-                self._ridership = self._ridership or RawRidership(self.warehouse).tables()
-            return self._ridership[table].read()
-        return self.warehouse.appended(BRONZE, table.raw_table).read()
+            return self.raw_ridership()[table].read()
+        # Opening merges the schemas of all the snapshots' files, so it is only repeated after a new one has come.
+        stored = self.warehouse.appended(BRONZE, table.raw_table)
+        batches = tuple(stored.batches())
+        if (table, batches) not in self._snapshots:
+            self._snapshots[table, batches] = stored.read(batches=batches)
+        return self._snapshots[table, batches]
+
+    def raw_ridership(self) -> dict[Dataset, RawTable]:
+        """The four raw ridership tables from one reading of the ledger, also when several threads ask at once."""
+        with self._opening:
+            self._ridership = self._ridership or RawRidership(self.warehouse).tables()
+        return self._ridership
 
     def rules(self, table: Table) -> Table:
         return with_added_aliases(self.warehouse, table) if isinstance(table, Dataset) else table

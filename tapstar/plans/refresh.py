@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tapstar.layers.model import PublishedModel
 from tapstar.layers.raw_ridership import RawRidership
-from tapstar.layers.register import LINES_FOLDER, STOPS_FOLDER, RegisterTable
+from tapstar.layers.register import LINES_FOLDER, REGISTER_TABLES, STOPS_FOLDER, RegisterTable
 from tapstar.plans import ingest, place_traffic, rebuild
 from tapstar.session import together
 from tapstar.sources import folders
@@ -46,10 +46,12 @@ def refresh_register(
 def rebuild_register(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Everything that follows from the raw register. ``run_date`` defaults to the day of its last load."""
     raw = PublishedModel(warehouse, stored_up_to=BRONZE)
+    # Opened here, once, for the three steps that run side by side.
+    raw.raw_tables(REGISTER_TABLES)
     *_, run_date = together(
         warehouse.spark,
         lambda: rebuild.rebuild_clean_register(warehouse, raw),
-        lambda: ingest.publish_raw_register(warehouse),
+        lambda: ingest.publish_raw_register(warehouse, raw),
         lambda: run_date or raw.run_date(),
     )
     rebuild.publish_dimensions(warehouse, PublishedModel(warehouse, stored_up_to=SILVER), run_date)
@@ -74,7 +76,11 @@ def refresh_ridership(
 def rebuild_ridership(warehouse: Warehouse) -> None:
     """Everything that follows from the raw ridership; also the job to run after a cleaning rule changed."""
     raw = PublishedModel(warehouse, stored_up_to=BRONZE)
-    together(warehouse.spark, lambda: rebuild.rebuild_clean_ridership(warehouse, raw), RawRidership(warehouse).publish)
+    together(
+        warehouse.spark,
+        lambda: rebuild.rebuild_clean_ridership(warehouse, raw),
+        lambda: RawRidership(warehouse).publish(raw.raw_ridership()),
+    )
     rebuild.publish_facts(warehouse, PublishedModel(warehouse, stored_up_to=SILVER))
 
 

@@ -1,12 +1,18 @@
-"""How the work of a rebuild is cut into tasks."""
+"""How the work of a rebuild is cut into tasks, and shared between its steps."""
 
-from tapstar.layers.model import Model
+from unittest import mock
+
+from tapstar.layers.model import Model, PublishedModel
+from tapstar.layers.raw_ridership import RawRidership
+from tapstar.layers.register import OPERATORS, REGISTER_TABLES
 from tapstar.layers.ridership import DATASETS
-from tapstar.plans import rebuild
-from tapstar.sources.warehouse import SILVER
+from tapstar.plans import queries, rebuild
+from tapstar.sources.sinks import AppendedTable
+from tapstar.sources.warehouse import BRONZE, SILVER
 from tapstar.vocabulary import PERIOD, SOURCE_FILE
 from tests.odd_files import parquet_bytes
-from tests.support import settings, write_files
+from tests.small_network import write_network
+from tests.support import assert_same_rows, settings, table, write_files
 
 
 def test_raw_ridership_is_cleaned_in_short_tasks(spark, warehouse, tmp_path):
@@ -18,3 +24,23 @@ def test_raw_ridership_is_cleaned_in_short_tasks(spark, warehouse, tmp_path):
         rebuild.rebuild_clean_ridership(warehouse, Model(spark, str(tmp_path)))
     stored = [warehouse.read(SILVER, dataset.clean_table) for dataset in DATASETS]
     assert [(len(rows.inputFiles()), rows.count()) for rows in stored] == [(3, 6)] * 4
+
+
+def test_a_full_load_opens_each_raw_table_once(spark, given_tables, warehouse, tmp_path):
+    with (
+        mock.patch.object(AppendedTable, "read_folders", autospec=True, side_effect=AppendedTable.read_folders) as read,
+        mock.patch.object(RawRidership, "tables", autospec=True, side_effect=RawRidership.tables) as open_ridership,
+    ):
+        queries.first_full_load(spark, write_network(given_tables, tmp_path / "network"), warehouse.root)
+    merged = [stored.path for (stored, _, schema), _ in read.call_args_list if schema is None]
+    assert sorted(merged) == sorted(warehouse.path(BRONZE, register.raw_table) for register in REGISTER_TABLES)
+    assert open_ridership.call_count == 1
+
+
+def test_an_open_model_sees_later_snapshots_with_their_nulls_and_repeats(spark, warehouse):
+    model, stored = PublishedModel(warehouse), warehouse.appended(BRONZE, OPERATORS.raw_table)
+    stored.write(1, table(spark, "operatorref string", []))
+    assert model.raw(OPERATORS).collect() == []
+    rows = [("1", "X"), ("1", "X"), (None, None)]
+    stored.write(2, table(spark, "operatorref string, town string", rows))
+    assert_same_rows(model.raw(OPERATORS), rows)
